@@ -1,5 +1,8 @@
 """What the columns of rides, requests and metric rows mean."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +11,9 @@ from tripflow.functions.times import MINUTE, shift
 # The statuses that senders are meant to use. Other spellings are kept but match none of them.
 COMPLETED, CANCELLED, ACTIVE = STATUSES = ("completed", "cancelled", "active")
 
+# The fields that every metric needs.
+REQUIRED = ("event_time", "city", "fare")
+
 
 def has_status(status: str) -> Column:
     """Whether the row's status is exactly `status`; false for null."""
@@ -20,8 +26,8 @@ def completed_only(column: str) -> Column:
 
 
 def is_ride() -> Column:
-    """Whether a parsed message has the three fields that every metric needs."""
-    return F.col("event_time").isNotNull() & F.col("city").isNotNull() & F.col("fare").isNotNull()
+    """Whether a parsed message has all the required fields."""
+    return reduce(and_, map(F.isnotnull, REQUIRED))
 
 
 def ride_duration() -> Column:

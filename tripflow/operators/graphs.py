@@ -1,10 +1,19 @@
-"""Graph searches as repeated joins. Each pass is stored, so none is repeated after a failure."""
+"""Graph searches. Those that take several passes store each, so a failure repeats only one."""
 
+from collections import defaultdict
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.scratch import materialize
 
+BROADCAST_EDGES = 100_000
+
+_PLACE = ["layer", "node"]
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Two-column edges as (`node`, `neighbor`), once in each direction."""
@@ -51,39 +60,74 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def nearest_sources(
-    targets: DataFrame, sources: DataFrame, edges: DataFrame, hops_per_pass: int = 4
+    nodes: DataFrame, edges: DataFrame, broadcast_edges: int = BROADCAST_EDGES
 ) -> DataFrame:
     """For each target, the fewest `hops` to a source of its layer and the least such `source`.
 
-    `targets` and `sources` have the columns `layer` and `node`, and all layers share the undirected
-    `edges`. Both results are null where no source can be reached. The search spreads from all
-    sources at once, and leaves a layer when its targets are found or it has stopped growing.
+    `nodes` has a `layer`, a numeric `node` and `is_source`; the rows that are no source are the
+    targets. All layers share the undirected `edges`. Both results are null where no source can be
+    reached. A graph of up to `broadcast_edges` edges is handed to the tasks, which then search one
+    layer at a time. A larger one is searched with joins.
     """
-    steps = both_directions(edges).distinct()
-    keys = ["layer", "node"]
-    targets = targets.select(*keys)
-    reached = sources.join(targets, "layer", "left_semi").select(
-        *keys, F.lit(0).cast("long").alias("hops"), F.col("node").alias("source")
+    edge_list = edges.take(broadcast_edges + 1)
+    if len(edge_list) <= broadcast_edges:
+        found = _search_in_tasks(nodes.join(both_directions(edges), "node", "left_semi"), edge_list)
+    else:
+        found = _search_with_joins(nodes, edges)
+    return nodes.where(~F.col("is_source")).select(*_PLACE).join(found, _PLACE, "left")
+
+
+def _search_in_tasks(nodes: DataFrame, edge_list: Sequence[tuple[int, int]]) -> DataFrame:
+    """Breadth-first search per layer. A layer has no more nodes than the graph, which is small."""
+    neighbors = defaultdict(list)
+    for one, other in edge_list:
+        neighbors[one].append(other)
+        neighbors[other].append(one)
+
+    def search(sources: np.ndarray, targets: np.ndarray) -> list[tuple[int, int, int]]:
+        # Starting in ascending order makes the least source the first to arrive at equal distance.
+        queue = [(source, 0, source) for source in sorted(sources.tolist())]
+        seen, wanted = set(sources.tolist()), set(targets.tolist())
+        for node, hops, source in queue:
+            for neighbor in neighbors[node]:
+                if neighbor not in seen:
+                    seen.add(neighbor)
+                    queue.append((neighbor, hops + 1, source))
+        return [entry for entry in queue if entry[0] in wanted]
+
+    @F.pandas_udf("array<struct<node: long, hops: long, source: long>>")
+    def search_layers(sources: pd.Series, targets: pd.Series) -> pd.Series:
+        return pd.Series(map(search, sources, targets))
+
+    sides = (F.when(F.col("is_source") == side, F.col("node")) for side in (True, False))
+    layers = nodes.groupBy("layer").agg(search_layers(*map(F.collect_set, sides)).alias("found"))
+    return layers.select("layer", F.inline_outer("found"))
+
+
+def _search_with_joins(nodes: DataFrame, edges: DataFrame, hops_per_pass: int = 4) -> DataFrame:
+    """Spread from all sources at once. A layer ends when its targets are found or it stops growing."""
+    steps = materialize(both_directions(edges).distinct(), "steps")
+    targets = nodes.where(~F.col("is_source")).select(*_PLACE)
+    reached = nodes.where("is_source").select(
+        *_PLACE, F.lit(0).cast("long").alias("hops"), F.col("node").alias("source")
     )
     stay = F.struct("node", "hops")
     move = F.struct(F.col("neighbor").alias("node"), (F.col("hops") + 1).alias("hops"))
-    found, depth = reached.join(targets, keys, "left_semi"), 0
-    while True:
+    found, waiting, depth = reached.limit(0), targets, 0
+    while not waiting.isEmpty():
+        reached = reached.join(waiting.select("layer").distinct(), "layer")
         for _ in range(hops_per_pass):
             reached = (
                 reached.join(steps, "node", "left")
                 .select("layer", "source", F.inline(F.array(stay, move)))
                 .where(F.col("node").isNotNull())
-                .groupBy(*keys)
+                .groupBy(*_PLACE)
                 .agg(F.min(F.struct("hops", "source")).alias("best"))
-                .select(*keys, "best.*")
+                .select(*_PLACE, "best.*")
             )
         reached = materialize(reached, "reached")
-        newly_reached = reached.where(F.col("hops") > depth)
-        found = found.unionByName(newly_reached.join(targets, keys, "left_semi"))
+        found = found.unionByName(reached.where(F.col("hops") > depth).join(targets, _PLACE))
         depth += hops_per_pass
-        growing = reached.where(F.col("hops") == depth).select("layer")
-        waiting = targets.join(growing, "layer", "left_semi").join(reached, keys, "left_anti")
-        if waiting.isEmpty():
-            return targets.join(found, keys, "left")
-        reached = reached.join(waiting, "layer", "left_semi")
+        growing = reached.where(F.col("hops") == depth).select("layer").distinct()
+        waiting = targets.join(growing, "layer").join(reached, _PLACE, "left_anti")
+    return found

@@ -13,7 +13,7 @@ from tripflow.functions.json_text import (
     payload_text,
     read_object,
 )
-from tripflow.functions.rides import is_ride, ride_duration
+from tripflow.functions.rides import REQUIRED, is_ride, ride_duration
 from tripflow.functions.times import parse_instant
 
 _TIME_FIELDS = ("event_time", "pickup_ts", "dropoff_ts")
@@ -31,9 +31,10 @@ _WIRE_FORMAT = {
 }
 
 
-def _evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column. Filters stay above a generator instead of each getting a copy of it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+def _evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns. Filters stay above a generator instead of each getting their own copy."""
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
 
 
 def parse_events(messages: DataFrame) -> DataFrame:
@@ -46,24 +47,23 @@ def parse_events(messages: DataFrame) -> DataFrame:
     the same fault, so the few payloads it faults are read again as text to tell which it was.
     """
     typed, reread = F.col("_typed"), F.col("_reread")
-    is_sound = typed.isNotNull() & typed[FAULT].isNull()
-    is_object = is_sound | (reread.isNotNull() & reread[FAULT].isNull())
+    is_object = typed.isNotNull() & reread[FAULT].isNull()
 
     def field(name: str) -> Column:
-        if name in _NUMBER_FIELDS:
+        value = typed[name]
+        if name in _TIME_FIELDS:
+            value = parse_instant(value)
+        elif name in _NUMBER_FIELDS:
             from_text = reread[STRING_MARK + name].try_cast(schemas.EVENT[name].dataType)
-            number = F.when(is_sound, typed[name]).when(is_object, from_text)
-            return finite(number) if name == "fare" else number
-        value = parse_instant(typed[name]) if name in _TIME_FIELDS else typed[name]
-        return F.when(is_object, value)
-
-    first_pass = read_object(payload_text(F.col("payload")), _WIRE_MEMBERS)
-    second_pass = read_object(mark_strings(typed[FAULT]), _NUMBERS_AS_TEXT)
-    rows = _evaluate_once(messages, "_typed", first_pass)
-    rows = _evaluate_once(rows, "_reread", second_pass)
-    rows = _evaluate_once(rows, "event_time", field("event_time"))
-    others = [field(name).alias(name) for name in schemas.EVENT.names if name != "event_time"]
-    return rows.select(*messages.columns, "event_time", *others, is_object.alias("is_object"))
+            value = F.when(reread.isNull(), value).otherwise(from_text)
+        return F.when(is_object, finite(value) if name == "fare" else value)
+
+    rows = messages.withColumn("_text", payload_text(F.col("payload")))
+    rows = _evaluate_once(rows, _typed=read_object(F.col("_text"), _WIRE_MEMBERS))
+    rows = rows.withColumn("_reread", read_object(mark_strings(typed[FAULT]), _NUMBERS_AS_TEXT))
+    rows = _evaluate_once(rows, is_object=is_object, **{name: field(name) for name in REQUIRED})
+    fields = [name if name in REQUIRED else field(name).alias(name) for name in schemas.EVENT.names]
+    return rows.select(*messages.columns, *fields, "is_object")
 
 
 def valid_rides(messages: DataFrame) -> DataFrame:

@@ -103,8 +103,9 @@ def nearest_calm_zone(
         ),
         "zone-hours",
     )
-    calm = zone_hours.where(~F.col("surges") & F.col("has_driver"))
-    nearest = nearest_sources(zone_hours.where("surges"), calm, _edges(borders))
+    surging_or_calm = zone_hours.where(F.col("surges") | F.col("has_driver"))
+    nodes = surging_or_calm.withColumn("is_source", ~F.col("surges"))
+    nearest = nearest_sources(nodes, _edges(borders))
     return nearest.select(
         F.col("layer").alias("hour_start"),
         F.col("node").alias("zone_id"),

@@ -14,16 +14,15 @@ from tripflow.scratch import materialize, scratch_folder
 from tripflow.sources import dataset
 from tripflow.sources.archive import read_archive
 from tripflow.sources.dataset import read_table, recorded_topic, stream_table
-from tripflow.sources.files import read_folder
 from tripflow.sources.folder_tables import HistoryFolder, KeyedFolder
-from tripflow.sources.keyed import METRICS_LAYOUT, VERSIONED_METRICS_LAYOUT, TableLayout
+from tripflow.sources.keyed import METRICS_LAYOUT, VERSIONED_METRICS_LAYOUT
 from tripflow.sources.topic import Topic
-from tripflow.streaming import alerts, drivers, live_metrics, sinks
-from tripflow.streaming.dedup import start_dedup
+from tripflow.streaming.live_job import LiveJob, LiveOutput
+from tripflow.streaming.live_tables import CurrentRows
 from tripflow.streaming.monitor import await_all, reporting_batches
 from tripflow.streaming.replay import TopicReplay
 from tripflow.streaming.ride_job import MetricsOutput, RideJob, WriteStrategy, start_archive
-from tripflow.streaming.sinks import RunOptions
+from tripflow.streaming.sinks import RunOptions, upsert_changes
 
 _QUARTER_HOUR = 15 * MINUTE
 _INPUT_BYTES_PER_STATE_PARTITION = 32 * 2**20
@@ -46,10 +45,6 @@ def _replay(spark: SparkSession, data_dir: str, step: timedelta) -> TopicReplay:
     return TopicReplay(recorded_topic(spark, data_dir).read(spark), slot_of("broker_ts", step))
 
 
-def _live_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_rides(recorded_topic(spark, data_dir).stream(spark))
-
-
 def _new_job(spark: SparkSession, topic: Topic, options: RunOptions, **metrics: object) -> RideJob:
     root = scratch_folder(spark, "ride-job")
     output = MetricsOutput(KeyedFolder(spark, f"{root}/serving", METRICS_LAYOUT), **metrics)
@@ -64,19 +59,17 @@ def _archived_per_window(spark: SparkSession, job: RideJob) -> DataFrame:
     )
 
 
-def _kept_current(state: DataFrame, key: tuple[str, ...], options: RunOptions) -> DataFrame:
-    """Upsert a streaming aggregate into a new table, batch by batch, and return that table."""
-    root = scratch_folder(state.sparkSession, "live")
-    table = KeyedFolder(state.sparkSession, f"{root}/table", TableLayout(state.schema, key))
-    await_all([sinks.upsert_changes(state, table, f"{root}/live-table", options)])
-    return table.read()
+def _new_live_job(spark: SparkSession, topic: Topic, history: DataFrame | None = None) -> LiveJob:
+    root = scratch_folder(spark, "live-job")
+    return LiveJob(spark, topic, f"{root}/tables", f"{root}/checkpoints", history=history)
 
 
-def _live_metric(
-    metric: WindowedMetric, rows: DataFrame, data_dir: str, table: str = dataset.MESSAGES
+def _live_output(
+    spark: SparkSession, data_dir: str, output: LiveOutput, history: DataFrame | None = None
 ) -> DataFrame:
-    options = _to_the_end(rows.sparkSession, data_dir, table)
-    return _kept_current(metric.compute(rows), metric.table_key, options)
+    job = _new_live_job(spark, recorded_topic(spark, data_dir), history)
+    await_all(job.start([output], _to_the_end(spark, data_dir)))
+    return job.read(output)
 
 
 def ride_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +139,8 @@ def stream_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_archive_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date-partitioned archive that streaming the topic leaves behind."""
     root = scratch_folder(spark, "archive")
-    rides, options = _live_rides(spark, data_dir), _to_the_end(spark, data_dir)
+    rides = valid_rides(recorded_topic(spark, data_dir).stream(spark))
+    options = _to_the_end(spark, data_dir)
     await_all([start_archive(rides, f"{root}/rides", f"{root}/archive", options)])
     return read_archive(spark, f"{root}/rides").select(*schemas.DATED_RIDE.names)
 
@@ -159,77 +153,67 @@ def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table.replace(served.withColumn("batch_id", F.lit(None)))
     updates = stream_table(spark, data_dir, dataset.METRIC_UPDATES)
     options = _to_the_end(spark, data_dir, dataset.METRIC_UPDATES)
-    await_all([sinks.upsert_changes(updates, table, f"{root}/updates", options)])
+    await_all([upsert_changes(updates, table, f"{root}/updates", options)])
     return table.read().withColumnRenamed("batch_id", "last_batch_id")
 
 
 def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages received, accepted and rejected in every 5 seconds of arrival time."""
-    messages = live_metrics.observed_messages(recorded_topic(spark, data_dir).stream(spark))
     with reporting_batches(spark):
-        counts = _live_metric(live_metrics.ingest_counts(), messages, data_dir)
+        counts = _live_output(spark, data_dir, LiveOutput.INGEST_COUNTS)
     return counts.drop("window_end").withColumnRenamed("window_start", "interval_start")
 
 
 def custom_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A user-defined metric on the stream of requests: count and mean fare per 5 minutes and zone."""
+    """A user-defined metric on streamed requests: count and mean fare per 5 minutes and zone."""
     measures = {"requests": F.count("*"), "avg_fare": F.avg("fare")}
     metric = WindowedMetric("request_ts", "5 minutes", ["zone_id"], measures)
-    requests = stream_table(spark, data_dir, dataset.REQUESTS)
-    return _live_metric(metric, requests, data_dir, dataset.REQUESTS)
+    requests, root = stream_table(spark, data_dir, dataset.REQUESTS), scratch_folder(spark, "custom")
+    table = CurrentRows(metric.compute(requests), f"{root}/table", metric.table_key)
+    await_all([table.start(f"{root}/custom", _to_the_end(spark, data_dir, dataset.REQUESTS))])
+    return table.read()
 
 
 def stream_rides_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed, cancelled and active rides per minute."""
-    rides = _live_rides(spark, data_dir)
-    return _live_metric(live_metrics.rides_by_status(), rides, data_dir).drop("window_end")
+    return _live_output(spark, data_dir, LiveOutput.RIDES_BY_STATUS).drop("window_end")
 
 
 def stream_sliding_ride_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's rides in the last five minutes, renewed every minute."""
-    return _live_metric(live_metrics.sliding_ride_counts(), _live_rides(spark, data_dir), data_dir)
+    return _live_output(spark, data_dir, LiveOutput.SLIDING_RIDE_COUNTS)
 
 
 def stream_active_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct drivers per city and hour."""
-    hours = _live_metric(live_metrics.active_drivers(), _live_rides(spark, data_dir), data_dir)
+    hours = _live_output(spark, data_dir, LiveOutput.ACTIVE_DRIVERS)
     return hours.drop("window_end").withColumnRenamed("window_start", "hour_start")
 
 
 def stream_driver_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's working sessions, which pauses of over 30 minutes separate."""
-    rides = drivers.with_driver(_live_rides(spark, data_dir))
-    return drivers.sessions(_live_metric(drivers.session_pieces(), rides, data_dir))
+    return _live_output(spark, data_dir, LiveOutput.DRIVER_SESSIONS)
 
 
 def stream_driver_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's last known city, status and dropoff."""
-    state = drivers.current_state(_live_rides(spark, data_dir))
-    return _kept_current(state, ("driver_id",), _to_the_end(spark, data_dir))
+    return _live_output(spark, data_dir, LiveOutput.DRIVER_STATE)
 
 
 def stream_dedup_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct ride of the topic, once."""
-    root = scratch_folder(spark, "dedup")
-    output = HistoryFolder(spark, f"{root}/rides", schemas.EVENT)
-    rides, options = _live_rides(spark, data_dir), _to_the_end(spark, data_dir)
-    await_all([start_dedup(rides, output, f"{root}/dedup", options)])
-    return output.read().drop("batch_id")
+    return _live_output(spark, data_dir, LiveOutput.DISTINCT_RIDES)
 
 
 def stream_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts raised when a city's arrivals drop by 40% or more from one 5 minutes to the next."""
-    replay, root = _replay(spark, data_dir, HOUR), scratch_folder(spark, "alerts")
-    drops = alerts.volume_drops(valid_rides(replay.topic.stream(spark)))
-    options = _in_step(spark, data_dir, idle_batches=True)
-    replay.play([sinks.append_to_folder(drops, f"{root}/table", f"{root}/alerts", options)])
-    return read_folder(spark, f"{root}/table", drops.schema)
+    """The alerts raised when a city's arrivals fall by 40% or more between five-minute windows."""
+    replay = _replay(spark, data_dir, HOUR)
+    job = _new_live_job(spark, replay.topic)
+    replay.play(job.start([LiveOutput.VOLUME_ALERTS], _in_step(spark, data_dir, idle_batches=True)))
+    return job.read(LiveOutput.VOLUME_ALERTS)
 
 
 def stream_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live rides put up for review because they top their city's historical 99th percentile."""
-    root, history = scratch_folder(spark, "review"), read_table(spark, data_dir, dataset.ARCHIVE)
-    flagged = alerts.fare_outliers(_live_rides(spark, data_dir), history)
-    options = _to_the_end(spark, data_dir)
-    await_all([sinks.append_to_folder(flagged, f"{root}/table", f"{root}/review", options)])
-    return read_folder(spark, f"{root}/table", flagged.schema)
+    history = read_table(spark, data_dir, dataset.ARCHIVE)
+    return _live_output(spark, data_dir, LiveOutput.FARE_OUTLIERS, history)

@@ -12,6 +12,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Several streams in one session need more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of each expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _SETTINGS_LOCK = RLock()
 
 
@@ -20,10 +27,8 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """A UTC session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={"spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    """A session for the jobs. Without `master`, the one given to spark-submit applies."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -34,6 +34,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.isFile(self._location)
 
+    def is_local(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
     def overlaps(self, other: Folder) -> bool:
         """Whether the two are the same folder or one lies inside the other."""
         one, two = (f"{f._system.makeQualified(f._location).toString()}/" for f in (self, other))

@@ -2,21 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tripflow import schemas
-from tripflow.sources.keyed import HistoryTable
-from tripflow.streaming.sinks import RunOptions, append_changes
 
 
-def start_dedup(
-    rides: DataFrame,
-    output: HistoryTable,
-    checkpoint: str,
-    run: RunOptions,
-    horizon: str | None = None,
-) -> StreamingQuery:
-    """Append each distinct ride to `output` once, in the batch that first brings it.
+def first_sightings(rides: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Each distinct ride once, in the batch that first brings it; for `sinks.append_changes`.
 
     This is an aggregate rather than `dropDuplicates`, which on a stream would send every copy from
     a sender caught in a retry loop to the same task. A ride is new while all its sightings carry
@@ -27,11 +18,10 @@ def start_dedup(
     """
     if horizon is not None:
         rides = rides.withWatermark("event_time", horizon)
-    first_sightings = (
+    return (
         rides.withColumn("batch_time", F.current_timestamp())
         .groupBy(*schemas.EVENT.names)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
         .drop("is_new")
     )
-    return append_changes(first_sightings, output, checkpoint, run)

@@ -2,7 +2,7 @@
 
 import logging
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -24,6 +24,18 @@ def stop_all(queries: Sequence[StreamingQuery]) -> None:
         query.stop()
 
 
+def start_all(starters: Iterable[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
+    """Start several queries. If one cannot be started, none is left running."""
+    queries = []
+    try:
+        for start in starters:
+            queries.append(start())
+    except BaseException:
+        stop_all(queries)
+        raise
+    return queries
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:

@@ -12,7 +12,7 @@ from tripflow.sources.archive import DATE_COLUMN, archive_rows, require_streamab
 from tripflow.sources.keyed import HistoryTable, KeyedTable
 from tripflow.sources.topic import Topic
 from tripflow.streaming import sinks
-from tripflow.streaming.monitor import await_all
+from tripflow.streaming.monitor import await_all, start_all
 from tripflow.streaming.sinks import RunOptions
 
 
@@ -75,13 +75,13 @@ class RideJob:
     def start(self, spark: SparkSession) -> list[StreamingQuery]:
         """Start both outputs and return their queries."""
         rides = valid_rides(self.topic.stream(spark))
-        checkpoints = self.checkpoint_path
-        archive = start_archive(rides, self.archive_path, f"{checkpoints}/archive", self.options)
-        try:
-            return [archive, self.metrics.start(rides, f"{checkpoints}/metrics", self.options)]
-        except BaseException:
-            archive.stop()
-            raise
+        root, run = self.checkpoint_path, self.options
+        return start_all(
+            [
+                lambda: start_archive(rides, self.archive_path, f"{root}/archive", run),
+                lambda: self.metrics.start(rides, f"{root}/metrics", run),
+            ]
+        )
 
     def run(self, spark: SparkSession) -> None:
         """Run until both outputs have ended. If either fails, stop and raise its error."""

@@ -9,10 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripflow.session import session_settings
+from tripflow.sources.files import Folder
 from tripflow.sources.keyed import HistoryTable, KeyedTable
 
 log = logging.getLogger(__name__)
 
+# On a local disk, the default checkpoint writer starts several shell processes for every file.
+_CHECKPOINT_WRITER = "spark.sql.streaming.checkpointFileManagerClass"
+_LOCAL_CHECKPOINT_WRITER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -43,8 +50,11 @@ def _start(
     stream: DataFrame, writer: DataStreamWriter, checkpoint: str, run: RunOptions
 ) -> StreamingQuery:
     trigger = {"processingTime": run.trigger} if run.trigger else {"availableNow": True}
+    spark, settings = stream.sparkSession, run.settings()
+    if Folder(spark, checkpoint).is_local():
+        settings[_CHECKPOINT_WRITER] = spark.conf.get(_CHECKPOINT_WRITER, _LOCAL_CHECKPOINT_WRITER)
     # A query copies the session's settings when it starts, so they can be put back right away.
-    with session_settings(stream.sparkSession, run.settings()):
+    with session_settings(spark, settings):
         return writer.trigger(**trigger).start(
             queryName=_query_name(checkpoint), checkpointLocation=checkpoint
         )
