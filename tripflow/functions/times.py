@@ -96,7 +96,8 @@ def parse_instant(text: Column) -> Column:
     The senders' usual spelling is cast directly. Only other spellings pay for the pattern, which
     also keeps out what a bare cast would accept, such as a lone year or a time without a date.
     """
-    is_usual = text.endswith("+00:00") & (F.substring(text, 17, 1) == ":")
+    has_date_and_seconds = (F.substring(text, 11, 1) == "T") & (F.substring(text, 17, 1) == ":")
+    is_usual = text.endswith("+00:00") & has_date_and_seconds
     checked = F.regexp_extract(text, _ISO_INSTANT, 0)
     with_seconds = F.regexp_replace(checked, _LACKS_SECONDS, "$0:00")
     with_offset = F.regexp_replace(with_seconds, _LACKS_OFFSET, "$0Z")

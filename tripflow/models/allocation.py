@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tripflow.functions.times import DAY, HOUR, slot_of, slot_start, utc_hour
 from tripflow.models.forecast import HOURS_PER_DAY, observed_days, seasonal_forecast
 from tripflow.operators.bookings import each_request_once
-from tripflow.operators.graphs import both_directions
+from tripflow.operators.graphs import both_directions, connected_components
 from tripflow.operators.ranking import top_per_group
 from tripflow.scratch import materialize
 
 _MOVE = (
-    "hour long, city string, from_zone_id long, to_zone_id long, hops long, drivers long, "
+    "hour long, from_zone_id long, to_zone_id long, hops long, drivers long, "
     "forecast_requests double, drivers_present long, drivers_wanted long"
 )
 
@@ -42,12 +42,12 @@ def expected_drivers(requests: DataFrame, rides: DataFrame) -> DataFrame:
 
 
 def plan_moves(outlook: DataFrame, borders: DataFrame) -> DataFrame:
-    """Moves that even out each city's drivers, for every hour of `outlook`.
+    """Moves that even out each area's drivers, for every hour of `outlook`.
 
-    `outlook` has a `forecast` and a `supply` per `city`, `hour` and `zone_id`, and `borders` a
-    `city`, `node` and `neighbor`. The city's whole drivers are shared out by forecast. Zones with
+    `outlook` has a `forecast` and a `supply` per `area`, `hour` and `zone_id`, and `borders` an
+    `area`, `node` and `neighbor`. The area's whole drivers are shared out by forecast. Zones with
     too many then fill zones with too few, all one-border moves first, then those across two, and
-    so on. A task handles one city's map, whose size does not depend on the number of rides.
+    so on. A task handles one area's map, whose size does not depend on the number of rides.
     """
 
     def share_out(drivers: int, weights: np.ndarray) -> np.ndarray:
@@ -74,11 +74,11 @@ def plan_moves(outlook: DataFrame, borders: DataFrame) -> DataFrame:
                     del rings[origin]
         return moves
 
-    def plan_city(zone_hours: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+    def plan_area(zone_hours: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
         neighbors, plan = defaultdict(set), []
         for zone, neighbor in zip(links["node"], links["neighbor"], strict=True):
             neighbors[zone].add(neighbor)
-        for (hour, city), zones in zone_hours.groupby(["hour", "city"]):
+        for hour, zones in zone_hours.groupby("hour"):
             zones = zones.set_index("zone_id").sort_index()
             fleet = round(zones["supply"].sum())
             if not fleet or not zones["forecast"].any():
@@ -88,10 +88,10 @@ def plan_moves(outlook: DataFrame, borders: DataFrame) -> DataFrame:
             spare = (zones["present"] - zones["wanted"]).to_dict()
             for origin, target, hops, moved in nearest_first(spare, neighbors):
                 need = (zones.at[target, name] for name in ("forecast", "present", "wanted"))
-                plan.append((hour, city, origin, target, hops, moved, *need))
+                plan.append((hour, origin, target, hops, moved, *need))
         return pd.DataFrame(plan)
 
-    return outlook.groupBy("city").cogroup(borders.groupBy("city")).applyInPandas(plan_city, _MOVE)
+    return outlook.groupBy("area").cogroup(borders.groupBy("area")).applyInPandas(plan_area, _MOVE)
 
 
 def allocation_plan(
@@ -99,33 +99,22 @@ def allocation_plan(
 ) -> DataFrame:
     """How many drivers to send from zone to zone in each of the `hours` after the newest request.
 
-    Every hour is planned from where drivers were last seen. A zone belongs to the city that most
-    of its requests name. The last three columns describe the receiving zone.
+    Every hour is planned from where drivers were last seen, and separately for each area of zones
+    that borders connect. The last three columns describe the receiving zone.
     """
-    located = requests.where(F.col("zone_id").isNotNull())
-    counts = materialize(
-        each_request_once(located, "city", "zone_id", "request_ts")
-        .groupBy("city", "zone_id", slot_of("request_ts", HOUR).alias("hour"))
-        .count(),
-        "zone-hours",
-    )
+    located = each_request_once(requests.dropna(subset="zone_id"), "zone_id", "request_ts")
+    counts = hourly_counts(located, "request_ts", "zone_id")
     first_hour = (counts.agg(F.max("hour")).first()[0] or 0) + 1
     horizon = range(first_hour, first_hour + hours)
     demand = seasonal_forecast(counts, "zone_id", observed_days(counts), horizon)
 
-    named = counts.groupBy("zone_id", "city").agg(F.sum("count").alias("requests"))
-    cities = top_per_group(named, ["zone_id"], [F.desc("requests"), "city"]).drop("requests")
+    edges = borders.select("zone_id", "neighbor_id")
+    areas = connected_components(edges).withColumnRenamed("component", "area")
     outlook = (
         demand.withColumn("hour_of_day", F.pmod("hour", F.lit(HOURS_PER_DAY)))
         .join(expected_drivers(requests, rides), ["zone_id", "hour_of_day"], "left")
         .fillna({"supply": 0.0})
-        .join(cities, "zone_id")
-    )
-    # Taking a border for the cities at both its ends lets moves pass through zones without requests.
-    city_borders = (
-        both_directions(borders.select("zone_id", "neighbor_id"))
-        .withColumn("zone_id", F.explode(F.array("node", "neighbor")))
-        .join(cities, "zone_id")
+        .join(areas.toDF("zone_id", "area"), "zone_id")
     )
-    moves = plan_moves(outlook, city_borders)
+    moves = plan_moves(outlook, both_directions(edges).join(areas, "node"))
     return moves.select(slot_start(F.col("hour"), HOUR).alias("hour_start"), *moves.columns[1:])

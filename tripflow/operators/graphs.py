@@ -1,17 +1,19 @@
 """Graph searches. Those that take several passes store each, so a failure repeats only one."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.scratch import materialize
 
 BROADCAST_EDGES = 100_000
 
+_BATCHES_PER_CHUNK = 100
 _PLACE = ["layer", "node"]
 
 
@@ -25,30 +27,53 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(*ends)))
 
 
+def _merge_locally(links: DataFrame, seed: int) -> DataFrame:
+    """Map each `node` to the first one, in a seeded order, that one chunk of edges joins it to."""
+
+    def first_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
+        first = np.arange(size)
+        while (first[one] != first[other]).any():
+            ends = np.sort([first[one], first[other]], axis=0)
+            np.minimum.at(first, ends[1], ends[0])
+            while (first[first] != first).any():
+                first = first[first]
+        return first
+
+    def merge_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            ends, orders = np.hsplit(pd.concat(chunk).to_numpy(), 2)
+            _, examples, ranks = np.unique(orders.ravel(), return_index=True, return_inverse=True)
+            nodes = ends.ravel()[examples]
+            first = first_connected(ranks[0::2], ranks[1::2], len(nodes))
+            yield pd.DataFrame({"node": nodes, "component": nodes[first]})
+
+    def order(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    return (
+        links.select("node", "neighbor", order("node").alias("a"), order("neighbor").alias("b"))
+        .mapInPandas(merge_chunks, "node long, component long")
+        .groupBy("node")
+        .agg(F.min_by("component", order("component")).alias("component"))
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A `component` label for each `node` that has an edge to another node.
+    """A `component` label for each `node` that occurs in the two bigint columns of `edges`.
 
-    Each pass gives the nodes a fresh pseudo-random order, merges every node into the first one
-    among itself and its neighbours, and keeps the edges between different merged nodes. The graph
-    shrinks by a constant factor per pass, even along chains (Lacki, Mirrokni and Wlodarczyk,
-    "Connected Components at Scale via Local Contractions", 2018).
+    Each pass gives the nodes a fresh pseudo-random order, merges every node into the first one that
+    any task finds it connected with, and keeps the edges between different merged nodes. However
+    the edges are spread, that shrinks the graph by a constant factor per pass (Lacki, Mirrokni and
+    Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018).
     """
-    node, neighbor = F.col("node"), F.col("neighbor")
-    links = materialize(both_directions(edges).where(node != neighbor).distinct(), "links")
-    merges = []
+    links, merges = materialize(edges.toDF("node", "neighbor").distinct(), "links"), []
     while not merges or not links.isEmpty():
-        own, other = (
-            F.struct(F.xxhash64(F.lit(len(merges)), end).alias("order"), end.alias("id"))
-            for end in (node, neighbor)
-        )
-        merge = links.groupBy("node").agg(F.min(F.least(own, other))["id"].alias("component"))
+        merge = materialize(_merge_locally(links, seed=len(merges)), "merged")
         merges.append(merge)
-        # The edges are symmetric, so renaming one end and flipping them, twice, renames both.
+        # Renaming one end and flipping the edge, done twice, renames both ends.
         for _ in range(2):
-            links = links.join(merge, "node").select(
-                neighbor.alias("node"), F.col("component").alias("neighbor")
-            )
-        links = materialize(links.where(node != neighbor).distinct(), "links")
+            links = links.join(merge, "node").select("neighbor", "component").toDF(*links.columns)
+        links = materialize(links.where(F.col("node") != F.col("neighbor")).distinct(), "links")
 
     labels = merges.pop()
     for merge in reversed(merges):

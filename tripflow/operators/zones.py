@@ -6,7 +6,7 @@ holds both ways, however it is listed.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import HOUR, MINUTE, floor_time, slot_of, slot_start
@@ -69,7 +69,9 @@ def surge_regions(
         .where(F.col("peak") >= multiplier)
     )
     spells = with_run_start(surging, ["zone_id"], "slot", "first_slot")
-    cells = materialize(spells.withColumn("node", F.struct("first_slot", "zone_id")), "cells")
+    spell_id = F.min("cell_id").over(Window.partitionBy("zone_id", "first_slot"))
+    numbered = spells.withColumn("cell_id", F.monotonically_increasing_id())
+    cells = materialize(numbered.withColumn("node", spell_id), "cells")
 
     across = cells.select("zone_id", "slot", "node").toDF("neighbor_id", "slot", "other")
     touching = cells.join(_edges(borders), "zone_id").join(across, ["neighbor_id", "slot"])
@@ -79,7 +81,7 @@ def surge_regions(
         .groupBy(F.coalesce("component", "node").alias("region"))
         .agg(
             slot_start(F.min("slot"), window).alias("region_start"),
-            F.min("node")["zone_id"].alias("first_zone_id"),
+            F.min(F.struct("slot", "zone_id"))["zone_id"].alias("first_zone_id"),
             slot_start(F.max("slot") + 1, window).alias("region_end"),
             F.count_distinct("zone_id").alias("zones"),
             F.count("*").alias("cells"),

@@ -39,9 +39,12 @@ class Folder:
 
     def overlaps(self, other: Folder) -> bool:
         """Whether the two are the same folder or one lies inside the other."""
-        one, two = (f"{f._system.makeQualified(f._location).toString()}/" for f in (self, other))
+        one, two = self._full_prefix(), other._full_prefix()
         return one.startswith(two) or two.startswith(one)
 
+    def _full_prefix(self) -> str:
+        return self._system.makeQualified(self._location).toString().rstrip("/") + "/"
+
     def create(self) -> None:
         self._system.mkdirs(self._location)
 
