@@ -103,9 +103,14 @@ def _requests(random: Random) -> list[dict]:
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     random = Random(seed)
     key = ("window_start", "window_end", "city")
-    runs = [("2024-03-14T00:00", 4000, 40), ("2024-03-17T19:40", 50, 300), ("2024-03-17T23:20", 44, 500)]
+    runs = [
+        ("2024-03-14T00:00", 4000, 40),
+        ("2024-03-17T19:40", 50, 300),
+        ("2024-03-17T23:20", 44, 500),
+    ]
     stored = [_metric(random, start, span) for start, span, rows in runs for _ in range(rows)]
-    updates = _unique([_metric(random, "2024-03-17T23:55", 15) for _ in range(400)], *key, "batch_id")
+    drawn = [_metric(random, "2024-03-17T23:55", 15) for _ in range(400)]
+    updates = _unique(drawn, *key, "batch_id")
     chain = [(zone, zone + 1) for zone in range(1, 8)]
     return {
         dataset.MESSAGES: _unique(_messages(random), "topic_partition", "msg_offset"),

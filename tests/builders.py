@@ -1,4 +1,4 @@
-"""Small, made-up rows for the tests. Each builder fills in plain values for what a test leaves out."""
+"""Small, made-up rows for the tests. What a test leaves out is filled with plain values."""
 
 import itertools
 import json

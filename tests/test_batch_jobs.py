@@ -2,7 +2,17 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
-from tests.builders import GrowingTopic, at, message, messages, metric, metrics, ride, rides, rows_of
+from tests.builders import (
+    GrowingTopic,
+    at,
+    message,
+    messages,
+    metric,
+    metrics,
+    ride,
+    rides,
+    rows_of,
+)
 from tests.comparison import assert_same_rows
 from tripflow.jobs import archive_upkeep
 from tripflow.jobs.compaction import Compaction
@@ -76,8 +86,9 @@ def test_a_backlog_is_loaded_once_and_into_its_own_days(spark, landing):
 
 
 def test_a_backlog_without_offsets_is_refused(spark, tmp_path):
+    backlog = messages(spark, message(ride(), msg_offset=None))
     with pytest.raises(ValueError, match="offset"):
-        archive_upkeep.load_backlog(messages(spark, message(ride(), msg_offset=None)), str(tmp_path))
+        archive_upkeep.load_backlog(backlog, str(tmp_path))
 
 
 def test_backlog_and_compaction_work_on_the_streams_own_archive(spark, tmp_path):

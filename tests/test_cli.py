@@ -40,8 +40,8 @@ def test_the_jobs_work_together_from_topic_to_cold_storage(spark, run, tmp_path)
 
     run("compact --archive @archive --output @compacted --catch-up")
     run("dedup --archive @archive --output @distinct")
-    sizes = [spark.read.parquet(f"{tmp_path}/{n}").count() for n in ("cold", "compacted", "distinct")]
-    assert sizes == [1, 4, 3]
+    for folder, rows in {"cold": 1, "compacted": 4, "distinct": 3}.items():
+        assert spark.read.parquet(f"{tmp_path}/{folder}").count() == rows
 
     run("quarantine --recording @topic --output @sorted")
     assert [side.count() for side in read_sorted_messages(spark, f"{tmp_path}/sorted")] == [4, 1]

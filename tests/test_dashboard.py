@@ -65,7 +65,8 @@ def test_durations_that_are_equal_as_decimals_tie(spark):
 
 @pytest.mark.parametrize("keep, start", [("newest", "00:04"), ("oldest", "00:00")])
 def test_recent_rows_come_from_either_end(served, keep, start):
-    assert rows_of(panels.recent_rows(served, 2, keep), "sort_position", "window_start", "city") == [
+    kept = panels.recent_rows(served, 2, keep)
+    assert rows_of(kept, "sort_position", "window_start", "city") == [
         (1, at(start), "Aster"),
         (2, at(start), "Norby"),
     ]

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, borders, metric, metrics, request, requests, ride, rides, rows_of
 from tests.comparison import assert_same_rows, run_sql
-from tripflow.models import allocation, cancellations, fares, forecast, metric_text, patterns, pricing
+from tripflow.models import (
+    allocation,
+    cancellations,
+    fares,
+    forecast,
+    metric_text,
+    patterns,
+    pricing,
+)
 from tripflow.models.neighbors import nearest_by_cosine
 from tripflow.plans import predictions
 from tripflow.plans.definitions import sql_definition
@@ -91,8 +99,10 @@ def test_clusters_have_converged_and_explain_the_rhythms(spark, recorded, hourly
 
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     sent = [ride("01:00", city="a"), ride("02:00", city="c"), *[ride("01:30", city="b")] * 3]
-    (_, _, a, _), (_, _, b, _), (_, _, c, far) = rows_of(patterns.cluster_cities(rides(spark, *sent)))
-    assert a == b and {a, c} == {0, 1} and far == 0
+    clustered = patterns.cluster_cities(rides(spark, *sent))
+    cluster = dict(rows_of(clustered, "city", "cluster_id"))
+    assert cluster["a"] == cluster["b"] and set(cluster.values()) == {0, 1}
+    assert set(rows_of(clustered, "distance")) == {(0.0,)}
 
 
 def test_similar_days_are_nearly_the_best_there_are(spark, recorded, hourly):
@@ -165,9 +175,11 @@ def test_cancellation_risk_beats_the_base_rate_on_the_held_out_week(spark, recor
 
 
 def test_risk_ignores_what_is_unknown_at_booking(spark):
-    earlier = [request(multiplier=1.0 + n % 2, status=["ok", "cancelled"][n % 2]) for n in range(40)]
+    earlier = [request() for _ in range(20)]
+    earlier += [request(multiplier=2.0, status="cancelled") for _ in range(20)]
     week = after(days=9)
-    booked = [request(week), request(week, None, None, city="new", fare=None), request(week, 8, 1e9)]
+    unseen = {"zone": None, "multiplier": None, "city": "new", "fare": None}
+    booked = [request(week), request(week, **unseen), request(week, 8, 1e9)]
     outcome = {"status": "cancelled", "cancelled_by": "rider", "driver_id": None}
     plain, changed = (
         cancellations.backtest_last_week(requests(spark, *earlier, *({**r, **o} for r in booked)))
@@ -184,9 +196,9 @@ def test_suggested_prices_earn_more_under_the_true_response(spark):
 
     prices = {1: 1.0, 2: 1.5, 3: 2.0, 4: 3.0}
     booked = [
-        request("08:00", zone, price, fare=10 * price, status=status)
+        request("08:00", zone, price, fare=10 * price, status="cancelled" if left else "completed")
         for zone, price in prices.items()
-        for status in np.where(np.arange(2000) < 2000 * true_risk(price), "cancelled", "ok").tolist()
+        for left in np.arange(2000) < 2000 * true_risk(price)
     ]
     unusable = [request(zone=None), request(multiplier=None)]
     result = pricing.suggest_multipliers(requests(spark, *booked, *unusable))
@@ -209,7 +221,8 @@ def test_drivers_are_sent_from_where_they_idle_to_where_demand_is(spark):
     ]
     last_seen = [request(after(days=3, hours=6), 1, driver_id=n) for n in drivers]
     chain = borders(spark, (1, 2), (3, 2), (3, 4), (4, 5), (5, 6))
-    plan = allocation.allocation_plan(requests(spark, *demand, *last_seen), chain, rides(spark, *shifts))
+    booked = requests(spark, *demand, *last_seen)
+    plan = allocation.allocation_plan(booked, chain, rides(spark, *shifts))
     assert rows_of(plan, "hour_start", "from_zone_id", "to_zone_id", "hops", "drivers") == [
         (after(days=3, hours=9), 1, 2, 1, 2),
         (after(days=3, hours=9), 1, 6, 5, 4),

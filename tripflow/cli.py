@@ -81,8 +81,8 @@ def _stream_flags(command: ArgumentParser) -> None:
     flag = command.add_argument
     flag("--checkpoints", required=True, metavar="PATH", help="where to resume from")
     flag("--lateness", type=_duration_or_none, default="30 seconds", help="'none' counts all rides")
-    flag("--trigger", type=_duration_or_none, default="5 seconds", help="'none' catches up and ends")
-    flag("--state-partitions", type=int, help="tasks that share the state; fixed at the first start")
+    flag("--trigger", type=_duration_or_none, default="5 seconds", help="'none': catch up and end")
+    flag("--state-partitions", type=int, help="state tasks; fixed at the first start")
     flag("--batch-limit", type=int, help="most Kafka messages, or bytes of files, in one batch")
 
 

@@ -55,7 +55,7 @@ class Compaction:
         return days
 
     def report(self) -> DataFrame:
-        """Per compacted day: its rows on both sides, its fares, its files and the run it is from."""
+        """Per compacted day: its rows on both sides, its fares, its files and its run."""
         landing = read_archive(self._spark, self._landing_path)
         source = landing.groupBy(DATE_COLUMN).agg(F.count("*").alias("source_rows"))
         compacted = (

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import DAY, HOUR, slot_of, slot_start, utc_hour
-from tripflow.models.forecast import HOURS_PER_DAY, observed_days, seasonal_forecast
+from tripflow.models.forecast import HOURS_PER_DAY, Calendar, hourly_counts, seasonal_forecast
 from tripflow.operators.bookings import each_request_once
 from tripflow.operators.graphs import both_directions, connected_components
 from tripflow.operators.ranking import top_per_group
-from tripflow.scratch import materialize
 
 _MOVE = (
     "hour long, from_zone_id long, to_zone_id long, hops long, drivers long, "
@@ -104,9 +103,9 @@ def allocation_plan(
     """
     located = each_request_once(requests.dropna(subset="zone_id"), "zone_id", "request_ts")
     counts = hourly_counts(located, "request_ts", "zone_id")
-    first_hour = (counts.agg(F.max("hour")).first()[0] or 0) + 1
-    horizon = range(first_hour, first_hour + hours)
-    demand = seasonal_forecast(counts, "zone_id", observed_days(counts), horizon)
+    calendar = Calendar.of(counts)
+    horizon = range(calendar.next_hour, calendar.next_hour + hours)
+    demand = seasonal_forecast(counts, "zone_id", calendar.finished_days, horizon)
 
     edges = borders.select("zone_id", "neighbor_id")
     areas = connected_components(edges).withColumnRenamed("component", "area")

@@ -6,6 +6,7 @@ where there are few rides the factors are pulled towards an even spread.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,13 +38,32 @@ def _cyclic(values: str, place: Column) -> Column:
     return F.get(values, F.pmod(place, F.size(values)).cast("int"))
 
 
-def observed_days(counts: DataFrame) -> list[int]:
-    """The epoch days on which anything was recorded. Other days are outages, not quiet days."""
-    return sorted(day for (day,) in counts.select(_day()).distinct().collect())
+class Calendar(NamedTuple):
+    """When anything was recorded. Days without a single row are outages, not quiet days."""
+
+    days: list[int]
+    next_hour: int
+
+    @classmethod
+    def of(cls, counts: DataFrame) -> "Calendar":
+        last_hours = dict(counts.groupBy(_day()).agg(F.max("hour")).collect())
+        return cls(sorted(last_hours), max(last_hours.values(), default=0) + 1)
+
+    @property
+    def last_day(self) -> int:
+        return max(self.days, default=0)
+
+    @property
+    def finished_days(self) -> list[int]:
+        """The days without the one still under way, which would look quiet, unless it is all."""
+        return self.days_before(self.next_hour // HOURS_PER_DAY) or self.days
+
+    def days_before(self, first_excluded: int) -> list[int]:
+        return [day for day in self.days if day < first_excluded]
 
 
 def seasonal_forecast(counts: DataFrame, key: str, days: Sequence[int], hours: range) -> DataFrame:
-    """A `forecast` per `key` and epoch `hour` in `hours`, from the counts up to the last of `days`."""
+    """A `forecast` per `key` and epoch `hour` in `hours`, learned up to the last of `days`."""
     last_day = max(days, default=0)
     exposure = [0.0] * DAYS_PER_WEEK
     for day in days:
@@ -90,16 +110,17 @@ def _city_hours(forecast: DataFrame, *more: Column) -> DataFrame:
 def forecast_next_week(rides: DataFrame) -> DataFrame:
     """Each city's hourly rides for the seven days after the last recorded one."""
     counts = hourly_counts(rides, "event_time", "city")
-    days = observed_days(counts)
-    return _city_hours(seasonal_forecast(counts, "city", days, _week_from(max(days, default=0) + 1)))
+    calendar = Calendar.of(counts)
+    next_week = _week_from(calendar.last_day + 1)
+    return _city_hours(seasonal_forecast(counts, "city", calendar.finished_days, next_week))
 
 
 def backtest_last_week(rides: DataFrame) -> DataFrame:
     """The last seven days as forecast from the days before them only, beside what happened."""
     counts = hourly_counts(rides, "event_time", "city")
-    days = observed_days(counts)
-    first_test_day = max(days, default=0) - DAYS_PER_WEEK + 1
-    training_days = [day for day in days if day < first_test_day]
+    calendar = Calendar.of(counts)
+    first_test_day = calendar.last_day - DAYS_PER_WEEK + 1
+    training_days = calendar.days_before(first_test_day)
     forecast = seasonal_forecast(counts, "city", training_days, _week_from(first_test_day))
     checked = forecast.join(counts.where(_day() >= first_test_day), ["city", "hour"], "left")
     return _city_hours(checked, F.coalesce("count", F.lit(0)).alias("actual_rides"))

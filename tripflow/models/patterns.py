@@ -1,4 +1,4 @@
-"""Daily rhythms of demand as vectors of 24 hourly values: clustering them and finding alike days."""
+"""Daily rhythms of demand as 24 hourly values: clustering cities and finding similar days."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,7 @@ _SEED_TRIALS = 32
 def _hourly_rides(rides: DataFrame, *keys: str) -> DataFrame:
     """Per key, its `rides` and their `counts` by UTC hour of the day."""
     hours = F.sequence(F.lit(0).cast("long"), F.lit(HOURS_PER_DAY - 1))
+    filled = F.transform(hours, lambda hour: F.coalesce(F.col("counts")[hour], F.lit(0)))
     return (
         rides.groupBy(*keys, utc_hour("event_time").alias("hour"))
         .count()
@@ -32,7 +33,7 @@ def _hourly_rides(rides: DataFrame, *keys: str) -> DataFrame:
             F.sum("count").alias("rides"),
             F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("counts"),
         )
-        .withColumn("counts", F.transform(hours, lambda h: F.coalesce(F.col("counts")[h], F.lit(0))))
+        .withColumn("counts", filled)
     )
 
 

@@ -130,7 +130,7 @@ def _search_in_tasks(nodes: DataFrame, edge_list: Sequence[tuple[int, int]]) ->
 
 
 def _search_with_joins(nodes: DataFrame, edges: DataFrame, hops_per_pass: int = 4) -> DataFrame:
-    """Spread from all sources at once. A layer ends when its targets are found or it stops growing."""
+    """Spread from all sources at once. A layer ends with its last target or its last growth."""
     steps = materialize(both_directions(edges).distinct(), "steps")
     targets = nodes.where(~F.col("is_source")).select(*_PLACE)
     reached = nodes.where("is_source").select(

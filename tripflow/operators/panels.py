@@ -7,20 +7,12 @@ from collections.abc import Collection
 from datetime import UTC, datetime, timedelta
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from tripflow.functions.amounts import exact_mean, total, weighted_mean
-from tripflow.functions.times import (
-    DAY,
-    EPOCH,
-    MINUTE,
-    clock_label,
-    shift,
-    slot_of,
-    wall_clock_to_instant,
-)
+from tripflow.functions.times import DAY, EPOCH, MINUTE, clock_label, slot_of, wall_clock_to_instant
 from tripflow.operators.ranking import with_position
 from tripflow.operators.series import over_trailing_rows, over_trailing_time
 

@@ -1,4 +1,4 @@
--- The topic's rides in quarter-hour batches, and whether a 30-second lateness limit lets each count.
+-- The topic's rides in quarter-hour batches, and whether each is within the lateness limit.
 WITH messages AS (
     SELECT time_bucket(INTERVAL 15 MINUTE, broker_ts) AS batch_start, city, fare,
            CASE WHEN city IS NOT NULL AND fare IS NOT NULL THEN event_time END AS ride_time

@@ -168,7 +168,8 @@ def custom_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user-defined metric on streamed requests: count and mean fare per 5 minutes and zone."""
     measures = {"requests": F.count("*"), "avg_fare": F.avg("fare")}
     metric = WindowedMetric("request_ts", "5 minutes", ["zone_id"], measures)
-    requests, root = stream_table(spark, data_dir, dataset.REQUESTS), scratch_folder(spark, "custom")
+    requests = stream_table(spark, data_dir, dataset.REQUESTS)
+    root = scratch_folder(spark, "custom")
     table = CurrentRows(metric.compute(requests), f"{root}/table", metric.table_key)
     await_all([table.start(f"{root}/custom", _to_the_end(spark, data_dir, dataset.REQUESTS))])
     return table.read()
