@@ -109,10 +109,14 @@ def allocation_plan(
 
     edges = borders.select("zone_id", "neighbor_id")
     areas = connected_components(edges).withColumnRenamed("component", "area")
+    supply = (
+        expected_drivers(requests, rides)
+        .withColumn("hour", F.explode(F.lit(list(horizon))))
+        .where(F.pmod("hour", F.lit(HOURS_PER_DAY)) == F.col("hour_of_day"))
+    )
     outlook = (
-        demand.withColumn("hour_of_day", F.pmod("hour", F.lit(HOURS_PER_DAY)))
-        .join(expected_drivers(requests, rides), ["zone_id", "hour_of_day"], "left")
-        .fillna({"supply": 0.0})
+        demand.join(supply, ["zone_id", "hour"], "full")
+        .fillna(0.0, ["forecast", "supply"])
         .join(areas.toDF("zone_id", "area"), "zone_id")
     )
     moves = plan_moves(outlook, both_directions(edges).join(areas, "node"))

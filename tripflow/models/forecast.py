@@ -84,7 +84,9 @@ def seasonal_forecast(counts: DataFrame, key: str, days: Sequence[int], hours: r
             sums_by(_day(), DAYS_PER_WEEK).alias("by_weekday"),
         )
     )
-    level = F.try_divide("in_all", F.lit(sum(exposure)))
+    # Every weekday counts equally towards the level, however often it occurs in the history.
+    daily = [F.col("by_weekday")[n] / seen for n, seen in enumerate(exposure) if seen]
+    level = sum(daily) / max(len(daily), 1)
     weekday_factor = (_cyclic("by_weekday", _day()) + _WEEKDAY_PRIOR) / (
         level * _cyclic("exposure", _day()) + _WEEKDAY_PRIOR
     )
