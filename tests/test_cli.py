@@ -5,7 +5,7 @@ import pytest
 from tests.builders import GrowingTopic, message, ride, rows_of
 from tripflow.cli import main
 from tripflow.jobs.dashboard import read_dashboard
-from tripflow.jobs.quarantine import read_sorted_messages
+from tripflow.jobs.quarantine import split_by_outcome
 from tripflow.sources.archive import read_archive
 from tripflow.sources.database import DatabaseTable, session_database
 from tripflow.sources.folder_tables import KeyedFolder
@@ -44,7 +44,8 @@ def test_the_jobs_work_together_from_topic_to_cold_storage(spark, run, tmp_path)
         assert spark.read.parquet(f"{tmp_path}/{folder}").count() == rows
 
     run("quarantine --recording @topic --output @sorted")
-    assert [side.count() for side in read_sorted_messages(spark, f"{tmp_path}/sorted")] == [4, 1]
+    accepted, quarantined = split_by_outcome(spark.read.parquet(f"{tmp_path}/sorted"))
+    assert (accepted.count(), quarantined.count()) == (4, 1)
 
     database = session_database(spark)
     run("republish --archive @archive --json-lines @lines")

@@ -63,6 +63,17 @@ def test_durations_that_are_equal_as_decimals_tie(spark):
     assert rows_of(ranking, "sort_position", "city") == [(1, "a"), (2, "b"), (3, "Z")]
 
 
+def test_durations_can_be_weighted_by_events(served):
+    ranking = panels.duration_by_city(served, weighted=True)
+    assert rows_of(ranking) == [("Aster", 450.0, 2), ("Norby", 300.0, 1), ("Selm", 500.0, 3)]
+
+
+def test_the_heatmap_has_a_wide_form(served):
+    grid = panels.heatmap_grid(panels.event_heatmap(served))
+    assert grid.columns == ["city", "00:00", "00:01", "00:03", "00:04"]
+    assert rows_of(grid)[0] == ("Aster", 10, 20, None, 30)
+
+
 @pytest.mark.parametrize("keep, start", [("newest", "00:04"), ("oldest", "00:00")])
 def test_recent_rows_come_from_either_end(served, keep, start):
     kept = panels.recent_rows(served, 2, keep)

@@ -13,6 +13,7 @@ from tripflow import schemas
 from tripflow.jobs.quarantine import sort_messages
 from tripflow.operators import ingest, topic_audit
 from tripflow.plans import storage
+from tripflow.session import session_settings
 from tripflow.sources.topic import JsonLinesTopic, KafkaTopic, kafka_messages
 
 NOON = at("12:00")
@@ -80,8 +81,10 @@ def parsed(spark, payloads):
     return result.orderBy("msg_offset").toArrow().to_pylist()
 
 
-def test_an_unreadable_member_nulls_only_its_own_field(spark):
-    events = parsed(spark, ["{" + member + ', "status": "ok"}' for member, _, _ in MEMBERS])
+@pytest.mark.parametrize("session_zone", ["UTC", "America/St_Johns"])
+def test_an_unreadable_member_nulls_only_its_own_field(spark, session_zone):
+    with session_settings(spark, {"spark.sql.session.timeZone": session_zone}):
+        events = parsed(spark, ["{" + member + ', "status": "ok"}' for member, _, _ in MEMBERS])
     for event, (member, field, expected) in zip(events, MEMBERS, strict=True):
         assert (event[field], event["status"]) == (expected, "ok"), member
 

@@ -101,6 +101,7 @@ def test_batches_are_reported_and_empty_ones_skipped(spark, inbox, new_job, tmp_
         inbox.send(*batch)
         new_job().run(spark)
     assert "batch 0: 2 rows written" in caplog.text and "batch 1: 0 rows written" in caplog.text
+    assert "input_rows=2, archived=2" in caplog.text
     assert len(list((tmp_path / "serving").glob("commit=*"))) == 1
     days = sorted(path.name for path in (tmp_path / "archive").glob("event_date=*"))
     assert days == ["event_date=2024-01-01", "event_date=2024-01-02"]

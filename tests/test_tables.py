@@ -13,6 +13,7 @@ from tests.comparison import assert_same_rows
 from tripflow import schemas
 from tripflow.scratch import CHECKPOINT_SETTING, materialize
 from tripflow.session import session_settings
+from tripflow.sources.commits import CommitFolder
 from tripflow.sources.database import SETTINGS_PREFIX, DatabaseTable, session_database
 from tripflow.sources.folder_tables import DailyFolder, HistoryFolder, KeyedFolder
 from tripflow.sources.keyed import (
@@ -146,6 +147,20 @@ def test_a_folder_table_clears_away_only_what_it_wrote_itself(spark, tmp_path):
     assert rows_of(table.read(), "events") == [(3,)]
 
 
+def test_a_slow_upsert_survives_a_base_written_meanwhile(spark, tmp_path, monkeypatch):
+    backfill, stream = (KeyedFolder(spark, str(tmp_path), METRICS_LAYOUT, 1) for _ in range(2))
+
+    def write_slowly(*arguments):
+        monkeypatch.undo()
+        for count in (1, 2):
+            stream.upsert(counts(spark, live=count))
+        return CommitFolder.write(*arguments)
+
+    monkeypatch.setattr(CommitFolder, "write", write_slowly)
+    backfill.upsert(counts(spark, old=9))
+    assert rows_of(stream.read(), "city", "events") == [("live", 2), ("old", 9)]
+
+
 def test_a_daily_write_replaces_only_its_own_days(spark, tmp_path):
     table = DailyFolder(spark, str(tmp_path), schemas.DATED_RIDE, "event_date")
     for fare, days in ((1.0, [1, 2, 2]), (2.0, [2, 3]), (3.0, [])):

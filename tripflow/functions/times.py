@@ -15,6 +15,7 @@ DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MICROS_PER_SECOND = 1_000_000
 
+_UTC_OFFSET = "+00:00"
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
 _LACKS_SECONDS = r"\A.{16}(?!:)"
 _LACKS_OFFSET = r"\A.{19}[.\d]*\z"
@@ -96,9 +97,12 @@ def parse_instant(text: Column) -> Column:
     The senders' usual spelling is cast directly. Only other spellings pay for the pattern, which
     also keeps out what a bare cast would accept, such as a lone year or a time without a date.
     """
-    has_date_and_seconds = (F.substring(text, 11, 1) == "T") & (F.substring(text, 17, 1) == ":")
-    is_usual = text.endswith("+00:00") & has_date_and_seconds
+    has_date_and_seconds = text.contains("-") & (F.octet_length(text) >= len(EPOCH.isoformat()))
+    is_usual = text.endswith(_UTC_OFFSET) & has_date_and_seconds
+    # Resolving an offset is most of a cast's work, and a UTC session can do without this one.
+    in_utc_session = F.current_timezone().isin("UTC", "Etc/UTC")
+    usual = F.when(in_utc_session, F.substring_index(text, _UTC_OFFSET, 1)).otherwise(text)
     checked = F.regexp_extract(text, _ISO_INSTANT, 0)
     with_seconds = F.regexp_replace(checked, _LACKS_SECONDS, "$0:00")
     with_offset = F.regexp_replace(with_seconds, _LACKS_OFFSET, "$0Z")
-    return F.when(is_usual, text).otherwise(with_offset).try_cast("timestamp")
+    return F.when(is_usual, usual).otherwise(with_offset).try_cast("timestamp")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.times import MINUTE
 from tripflow.operators import panels
 from tripflow.session import map_concurrently
-from tripflow.sources.commits import CommitFolder, next_number
+from tripflow.sources.commits import CommitFolder
 
 LOOKBACK_MINUTES = range(1, 241)
 ROLLING_LENGTHS = range(1, 61)
@@ -75,7 +75,7 @@ def refresh_dashboard(
     """
     spark = metrics.sparkSession
     output = CommitFolder(spark, output_path)
-    commit = output.begin(next_number(output.finished()), "panels")
+    commit = output.begin("panels")
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         path = f"{output.path_of(commit)}/{name}"

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
@@ -47,9 +47,8 @@ def with_outcome(messages: DataFrame) -> DataFrame:
     )
 
 
-def read_sorted_messages(spark: SparkSession, path: str) -> SortedMessages:
-    """Read back rows of `with_outcome` that were stored partitioned by their outcome."""
-    stored = read_folder(spark, path, _SORTED_MESSAGE)
+def split_by_outcome(stored: DataFrame) -> SortedMessages:
+    """The two sides of rows from `with_outcome`, each with the columns that apply to it."""
     outcome = F.col(OUTCOME_COLUMN)
     return SortedMessages(
         stored.where(outcome == ACCEPTED).select(*schemas.MESSAGE_ID.names, *schemas.RIDE.names),
@@ -65,4 +64,4 @@ def sort_messages(messages: DataFrame, output_path: str) -> SortedMessages:
     It is a single write, so every message is parsed once and lands in exactly one of them.
     """
     with_outcome(messages).write.partitionBy(OUTCOME_COLUMN).parquet(output_path)
-    return read_sorted_messages(messages.sparkSession, output_path)
+    return split_by_outcome(read_folder(messages.sparkSession, output_path, _SORTED_MESSAGE))

@@ -73,10 +73,12 @@ def seasonal_forecast(counts: DataFrame, key: str, days: Sequence[int], hours: r
         phase = F.pmod(cycle, F.lit(length))
         return F.array(*(total(F.when(phase == n, F.col("weight"))) for n in range(length)))
 
+    # Weights in 1024ths add up exactly, so the order of the rows cannot change a forecast.
+    recency = F.rint(F.pow(0.5, (last_day - _day()) / _HALF_LIFE_DAYS) * 1024) / 1024
     hour = F.col("hour")
     fitted = (
         counts.where(F.lit(bool(days)) & (_day() <= last_day))
-        .withColumn("weight", F.col("count") * F.pow(0.5, (last_day - _day()) / _HALF_LIFE_DAYS))
+        .withColumn("weight", F.col("count") * recency)
         .groupBy(key)
         .agg(
             F.sum("weight").alias("in_all"),

@@ -1,13 +1,13 @@
 """Metric windows as sentences, embedded so that plain-language questions can retrieve them.
 
-The embedding is a sparse, unit-length vector of hashed word counts. It needs no model files and no
+The embedding is a sparse, unit-length vector of hashed words. It needs no model files and no
 fitted vocabulary, so new windows can be embedded without touching old ones. Word rarity is weighed
 in on the question's side when searching.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, IntegerType, StringType
@@ -31,7 +31,8 @@ EMBEDDING_LAYOUT = TableLayout(
     time="window_start",
 )
 
-_WORD = r"[\p{L}\p{M}]+|\d+(?:[-:.]\d+)*"
+_BETWEEN_WORDS = r"[\s,;?!$]"
+_FILLER_WORDS = ["", "at", "of", "on", "with"]
 _WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 _QUARTERS_OF_THE_DAY = ["night", "morning", "afternoon", "evening"]
 _UNUSUAL_RATIO = 1.4
@@ -87,53 +88,57 @@ def describe_windows(metrics: DataFrame) -> DataFrame:
 
 
 def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    return F.array_except(F.split(F.lower(text), _BETWEEN_WORDS), F.lit(_FILLER_WORDS))
 
 
-def _embed(rows: DataFrame, words: Column) -> DataFrame:
-    counter = HashingTF(inputCol="words", outputCol="counts", numFeatures=DIMENSIONS)
-    scaler = Normalizer(inputCol="counts", outputCol="unit")
-    vector = F.unwrap_udt("unit")
-    return scaler.transform(counter.transform(rows.withColumn("words", words))).select(
-        *rows.columns,
-        vector["indices"].alias("embedding_indices"),
-        vector["values"].cast("array<float>").alias("embedding_values"),
-    )
+def _dimensions_of(words: Column) -> Column:
+    hashed = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(DIMENSIONS)))
+    return F.sort_array(F.array_distinct(hashed))
 
 
 def index_windows(metrics: DataFrame, table: KeyedTable) -> int:
     """Describe and embed the rows and upsert them into a table of `EMBEDDING_LAYOUT`."""
-    return table.upsert(_embed(describe_windows(metrics), _words("description")))
-
-
-def _terms(embedded: DataFrame, *columns: str) -> DataFrame:
-    entries = F.arrays_zip("embedding_indices", "embedding_values")
-    return embedded.select(*columns, F.inline(entries).alias("term", "value"))
+    size = F.size("embedding_indices")
+    return table.upsert(
+        describe_windows(metrics)
+        .withColumn("embedding_indices", _dimensions_of(_words("description")))
+        .withColumn("embedding_values", F.array_repeat(F.pow(size, -0.5).cast("float"), size))
+    )
 
 
-def search_windows(index: DataFrame, questions: Sequence[str], limit: int = 5) -> DataFrame:
-    """The best `limit` windows for each question, the newest first among equally good ones."""
+def _embed_questions(index: DataFrame, questions: Sequence[str]) -> dict[str, dict[int, float]]:
+    """Each question's dimensions that occur in the index, weighted by how rare they are there."""
     canonical = F.create_map(
         *(F.lit(w) for word, others in _SYNONYMS.items() for other in others for w in (other, word))
     )
     asked = index.sparkSession.range(1).select(F.explode(F.lit(list(questions))).alias("question"))
-    words = F.transform(_words("question"), lambda word: F.coalesce(canonical[word], word))
-    question_terms = _terms(_embed(asked, words), "question").drop("value")
-
-    hits = _terms(index, *schemas.METRICS_KEY).join(F.broadcast(question_terms), "term")
-    windows = index.agg(F.count("*")).scalar()
-    rarity = (
-        hits.groupBy("question", "term")
-        .count()
-        .select("question", "term", F.log((windows + 1) / F.col("count")).alias("rarity"))
-    )
-    scored = (
-        hits.join(F.broadcast(rarity), ["question", "term"])
-        .groupBy("question", *schemas.METRICS_KEY)
-        .agg(F.round(F.sum(F.col("value") * F.col("rarity")), 6).alias("score"))
-    )
+    words = _words(F.rtrim("question", F.lit(".")))
+    known_words = F.transform(words, lambda word: F.coalesce(canonical[word], word))
+    dimensions = dict(asked.select("question", _dimensions_of(known_words)).collect())
+
+    wanted = sorted(set().union(*dimensions.values()))
+    counts = (F.count_if(F.array_contains("embedding_indices", number)) for number in wanted)
+    windows, *uses = index.agg(F.count("*"), *counts).first()
+    rarity = {n: math.log((windows + 1) / use) for n, use in zip(wanted, uses, strict=True) if use}
+    return {text: {n: rarity[n] for n in own if n in rarity} for text, own in dimensions.items()}
+
+
+def search_windows(index: DataFrame, questions: Sequence[str], limit: int = 5) -> DataFrame:
+    """The best `limit` windows for each question, the newest first among equally good ones."""
+
+    def product_with(weights: dict[int, float]) -> Column:
+        score = F.lit(0.0)
+        for dimension, weight in weights.items():
+            place = F.array_position("embedding_indices", dimension).cast("int") - 1
+            score += F.coalesce(F.get("embedding_values", place) * weight, F.lit(0.0))
+        return score
+
+    scores = [
+        F.struct(F.lit(question).alias("question"), product_with(weights).alias("score"))
+        for question, weights in _embed_questions(index, questions).items()
+    ]
+    shown = [*schemas.METRICS_KEY, "description"]
+    hits = index.select(*shown, F.inline(F.array(*scores))).where(F.col("score") > 0)
     order = [F.desc("score"), F.desc("window_start"), "city", "window_end"]
-    best = top_per_group(scored, ["question"], order, limit, position="sort_position")
-    return index.join(F.broadcast(best), list(schemas.METRICS_KEY)).select(
-        "question", "sort_position", *schemas.METRICS_KEY, "description", "score"
-    )
+    best = top_per_group(hits, ["question"], order, limit, position="sort_position")
+    return best.select("question", "sort_position", *shown, "score")

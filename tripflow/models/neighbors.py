@@ -139,7 +139,8 @@ def nearest_by_cosine(
         return top_per_group(matches, ids, order, limit, position="sort_position")
 
     index = _CellIndex(candidates, min(_MOST_CELLS, math.ceil(math.sqrt(size) / 4)), task_rows)
-    placed, asked = index.with_own_cell(queries), queries.count()
+    # Stored, because a query midway between two pivots must keep its cell for both searches.
+    placed, asked = materialize(index.with_own_cell(queries), "queries"), queries.count()
     nearby = materialize(index.search(placed, ids, asked, limit), "nearby")
 
     ranked = top_per_group(nearby, ids, order, limit, position="place")

@@ -32,18 +32,20 @@ def status_fare_summary(
     )
 
 
-def revenue_trend(rides: DataFrame, keys: Sequence[str] = ("city",)) -> DataFrame:
-    """Hourly revenue of completed rides, with the change from the last hour that had any."""
-    hours = (
+def revenue_trend(
+    rides: DataFrame, span: timedelta = HOUR, keys: Sequence[str] = ("city",)
+) -> DataFrame:
+    """Completed rides' revenue per `span`, with the change from the last slot that had any."""
+    slots = (
         rides.where(has_status(COMPLETED))
-        .groupBy(floor_time("event_time", HOUR).alias("hour_start"), *keys)
+        .groupBy(floor_time("event_time", span).alias("slot_start"), *keys)
         .agg(F.count("*").alias("rides"), _revenue())
     )
-    in_order = Window.partitionBy(*keys).orderBy("hour_start")
-    return hours.withColumns(
+    in_order = Window.partitionBy(*keys).orderBy("slot_start")
+    return slots.withColumns(
         {
             "avg_fare": F.col("revenue") / F.col("rides"),
-            "previous_hour_start": F.lag("hour_start").over(in_order),
+            "previous_slot_start": F.lag("slot_start").over(in_order),
             "revenue_change": F.round(F.col("revenue") - F.lag("revenue").over(in_order), 2),
         }
     )
@@ -168,8 +170,9 @@ def fare_percentile_rollup(rides: DataFrame) -> DataFrame:
         .agg(_report_level(), F.count("*").alias("rides"))
     )
     percents = {"p50_fare": 50, "p95_fare": 95, "p99_fare": 99}
-    keys = ["report_level", "event_date", "city"]
-    return exact_percentiles(histogram, keys, "fare", "rides", percents)
+    keys = ["city", "event_date", "report_level"]
+    rollup = exact_percentiles(histogram, keys, "fare", "rides", percents)
+    return rollup.select(*reversed(keys), "rides", *percents)
 
 
 def fare_limits(rides: DataFrame, percent: int = 99) -> DataFrame:

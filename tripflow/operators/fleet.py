@@ -6,7 +6,7 @@ sorted within a short slot of time, never across a whole city or driver.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.amounts import total
@@ -52,10 +52,10 @@ def driver_utilization(rides: DataFrame, span: timedelta = HOUR) -> DataFrame:
     sort. That leaves about one row per second of a slot, whatever a driver's number of trips.
     """
     second = floor_time("start", SECOND)
-    merge_key = F.when(F.col("end") >= shift(second, SECOND), second).otherwise(F.col("start"))
+    outlasts = F.col("end") >= shift(second, SECOND)
     pieces = (
         _split_at_slots(_trips(rides, "driver_id"), span)
-        .groupBy("driver_id", "slot", merge_key, F.col("end") >= shift(second, SECOND))
+        .groupBy("driver_id", "slot", outlasts, F.when(outlasts, second).otherwise(F.col("start")))
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )
     in_order = Window.partitionBy("driver_id", "slot").orderBy("start")
@@ -86,17 +86,27 @@ def overlapping_trips(rides: DataFrame, block: timedelta = HOUR) -> DataFrame:
         F.lead("pickup_ts").over(in_order) < F.col("dropoff_ts")
     )
     pieces = _split_at_slots(_trips(rides, "driver_id").distinct(), block)
-    trips = (
-        pieces.withColumn("overlaps", overlaps)
-        .groupBy("driver_id", "pickup_ts", "dropoff_ts")
-        .agg(F.bool_or("overlaps").alias("overlaps"))
+    flagged = pieces.withColumn("overlaps", overlaps)
+
+    # Only a trip that spans blocks has verdicts to combine. The others are counted straight away.
+    is_whole = (F.col("start") == F.col("pickup_ts")) & (F.col("end") == F.col("dropoff_ts"))
+    split_trip = F.when(~is_whole, F.struct("pickup_ts", "dropoff_ts")).alias("split_trip")
+    groups = flagged.groupBy("driver_id", split_trip).agg(
+        F.count("*").alias("trips"),
+        F.count_if("overlaps").alias("overlapping_trips"),
+        F.min(F.when(F.col("overlaps"), F.col("pickup_ts"))).alias("first_overlap_pickup"),
     )
+
+    def each_trip_once(count: str) -> Column:
+        once = F.when(F.col("split_trip").isNotNull(), F.least(count, F.lit(1)))
+        return F.sum(F.coalesce(once, count)).alias(count)
+
     return (
-        trips.groupBy("driver_id")
+        groups.groupBy("driver_id")
         .agg(
-            F.count("*").alias("trips"),
-            F.count_if("overlaps").alias("overlapping_trips"),
-            F.min(F.when(F.col("overlaps"), F.col("pickup_ts"))).alias("first_overlap_pickup"),
+            each_trip_once("trips"),
+            each_trip_once("overlapping_trips"),
+            F.min("first_overlap_pickup").alias("first_overlap_pickup"),
         )
         .where(F.col("overlapping_trips") > 0)
     )
@@ -135,7 +145,7 @@ def peak_concurrent_rides(rides: DataFrame, block: timedelta = 15 * MINUTE) -> D
         .agg(F.sum("change").alias("change"), F.sum("change").alias("peak"))
         .withColumn("block", slot_of("at", block))
     )
-    days = _highest_level(_highest_level(instants, "city", "day", "block"), "city", "day")
+    days = _highest_level(_highest_level(instants, "block", "city", "day"), "city", "day")
     return days.select(
         utc_date("at").alias("ride_date"),
         "city",

@@ -31,10 +31,14 @@ _WIRE_FORMAT = {
 }
 
 
-def _evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns. Filters stay above a generator instead of each getting their own copy."""
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+def _with_second_reading(typed: Column) -> Column:
+    """Pair a typed reading with a second one as text, which is null for sound payloads.
+
+    The typed parser reports broken JSON and a mistyped number as the same fault. Only the few
+    payloads that it faults are read again, to tell which it was.
+    """
+    reread = read_object(mark_strings(typed[FAULT]), _NUMBERS_AS_TEXT)
+    return F.struct(typed.alias("_typed"), reread.alias("_reread"))
 
 
 def parse_events(messages: DataFrame) -> DataFrame:
@@ -42,9 +46,6 @@ def parse_events(messages: DataFrame) -> DataFrame:
 
     An unreadable member makes its own field null. A payload that is no complete JSON object makes
     all of them null. Nothing raises an error.
-
-    Sound payloads are parsed once. The typed parser reports broken JSON and a mistyped number as
-    the same fault, so the few payloads it faults are read again as text to tell which it was.
     """
     typed, reread = F.col("_typed"), F.col("_reread")
     is_object = typed.isNotNull() & reread[FAULT].isNull()
@@ -58,10 +59,16 @@ def parse_events(messages: DataFrame) -> DataFrame:
             value = F.when(reread.isNull(), value).otherwise(from_text)
         return F.when(is_object, finite(value) if name == "fare" else value)
 
-    rows = messages.withColumn("_text", payload_text(F.col("payload")))
-    rows = _evaluate_once(rows, _typed=read_object(F.col("_text"), _WIRE_MEMBERS))
-    rows = rows.withColumn("_reread", read_object(mark_strings(typed[FAULT]), _NUMBERS_AS_TEXT))
-    rows = _evaluate_once(rows, is_object=is_object, **{name: field(name) for name in REQUIRED})
+    # Both steps are generators, because filters stay above those. Pushed below a projection, each
+    # condition would get its own copy of the parse.
+    first_reading = read_object(F.col("_text"), _WIRE_MEMBERS)
+    readings = F.transform(F.array(first_reading), _with_second_reading)
+    verdict = F.struct(is_object.alias("is_object"), *(field(n).alias(n) for n in REQUIRED))
+    rows = (
+        messages.withColumn("_text", payload_text(F.col("payload")))
+        .select("*", F.inline(readings))
+        .select("*", F.inline(F.array(verdict)))
+    )
     fields = [name if name in REQUIRED else field(name).alias(name) for name in schemas.EVENT.names]
     return rows.select(*messages.columns, *fields, "is_object")
 

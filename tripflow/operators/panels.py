@@ -129,11 +129,12 @@ def rolling_event_rate_by_time(metrics: DataFrame, span: timedelta = 5 * MINUTE)
     )
 
 
-def duration_by_city(metrics: DataFrame) -> DataFrame:
-    """Each city's unweighted mean of window durations, numbered from the shortest."""
-    mean = exact_mean(F.col("avg_duration_sec")).alias("avg_duration_sec")
-    cities = metrics.groupBy("city").agg(mean)
-    return with_position(cities, [F.asc_nulls_last("avg_duration_sec"), "city"])
+def duration_by_city(metrics: DataFrame, weighted: bool = False) -> DataFrame:
+    """Each city's mean of window durations, plain or by events, numbered from the shortest."""
+    name = "avg_duration_sec"
+    mean = weighted_mean(name, "events") if weighted else exact_mean(F.col(name))
+    cities = metrics.groupBy("city").agg(mean.alias(name))
+    return with_position(cities, [F.asc_nulls_last(name), "city"])
 
 
 def event_heatmap(metrics: DataFrame) -> DataFrame:
@@ -146,6 +147,11 @@ def event_heatmap(metrics: DataFrame) -> DataFrame:
     )
 
 
+def heatmap_grid(heatmap: DataFrame) -> DataFrame:
+    """An `event_heatmap` with one row per city and one column per clock minute, 1,440 at most."""
+    return heatmap.groupBy("city").pivot("minute_label").sum("events")
+
+
 def recent_rows(
     metrics: DataFrame, limit: int = 500, keep: Literal["newest", "oldest"] = "newest"
 ) -> DataFrame:

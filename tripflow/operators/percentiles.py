@@ -16,6 +16,17 @@ def sketched_percentiles(
     return [sketch[place].alias(name) for place, name in enumerate(percents)]
 
 
+def with_few_sketches(rows: DataFrame) -> DataFrame:
+    """Join the tasks of a very large scan, without a shuffle.
+
+    One task merges a group's sketches from all others, so their number should follow the size of
+    the cluster and not that of the input.
+    """
+    spark = rows.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(shuffle_tasks, 4 * spark.sparkContext.defaultParallelism))
+
+
 def exact_percentiles(
     histogram: DataFrame, keys: Sequence[str], value: str, count: str, percents: Mapping[str, int]
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from tripflow.functions.times import (
     slot_start,
 )
 from tripflow.operators.ingest import parse_events, valid_rides
-from tripflow.operators.percentiles import sketched_percentiles
+from tripflow.operators.percentiles import sketched_percentiles, with_few_sketches
 from tripflow.scratch import materialize
 
 
@@ -100,7 +100,7 @@ def offset_gaps(messages: DataFrame, block_size: int = 2**20) -> DataFrame:
 def arrival_lag(rides: DataFrame) -> DataFrame:
     """Per city, how long rides take from `event_time` to `broker_ts`, against a 100 ms target."""
     lag = seconds_between("event_time", "broker_ts")
-    return rides.groupBy("city").agg(
+    return with_few_sketches(rides).groupBy("city").agg(
         F.count("*").alias("rides"),
         F.count_if(lag < 0.1).alias("under_100ms"),
         *sketched_percentiles(lag, {"p50_lag_sec": 50, "p95_lag_sec": 95, "p99_lag_sec": 99}),

@@ -6,10 +6,19 @@ holds both ways, however it is listed.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.times import HOUR, MINUTE, floor_time, slot_of, slot_start
+from tripflow.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    floor_time,
+    shift,
+    slot_of,
+    slot_start,
+    utc_hour,
+)
 from tripflow.operators.bookings import each_request_once
 from tripflow.operators.graphs import both_directions, connected_components, nearest_sources
 from tripflow.operators.series import with_run_start
@@ -114,3 +123,52 @@ def nearest_calm_zone(
         "hops",
         F.col("source").alias("calm_zone_id"),
     )
+
+
+def surge_causes(
+    requests: DataFrame,
+    days: int = 7,
+    change_percent: int = 40,
+    multiplier: float = SURGE_MULTIPLIER,
+) -> DataFrame:
+    """Each surging zone and hour against the same hour on the `days` before, with a likely `cause`.
+
+    The cause is "demand" if requests are `change_percent` or more above the usual, "supply" if
+    distinct drivers are that much below it, "both", or "unclear". Days without requests count as
+    zero, so hours are judged only once the records reach `days` back.
+    """
+    same_hour_before = (
+        Window.partitionBy("zone_id", utc_hour("hour_start"))
+        .orderBy(slot_of("hour_start", DAY))
+        .rangeBetween(-days, -1)
+    )
+    first_judged = requests.agg(shift(floor_time(F.min("request_ts"), DAY), days * DAY)).scalar()
+
+    def changed(name: str, direction: int) -> Column:
+        excess = direction * (F.col(name) * days - F.col(f"earlier_{name}"))
+        return (excess > 0) & (excess * 100 >= F.col(f"earlier_{name}") * change_percent)
+
+    crowded, short = changed("requests", 1), changed("drivers", -1)
+    cause = F.when(crowded & short, "both").when(crowded, "demand").when(short, "supply")
+    figures = ("requests", "drivers")
+    columns = ("zone_id", "request_ts", "driver_id", "surge_multiplier")
+    return (
+        each_request_once(_located(requests), *columns)
+        .groupBy(floor_time("request_ts", HOUR).alias("hour_start"), "zone_id")
+        .agg(
+            F.max("surge_multiplier").alias("peak_multiplier"),
+            F.count("*").alias("requests"),
+            F.count_distinct("driver_id").alias("drivers"),
+        )
+        .withColumns({f"earlier_{name}": F.sum(name).over(same_hour_before) for name in figures})
+        .fillna(0, [f"earlier_{name}" for name in figures])
+        .where((F.col("peak_multiplier") >= multiplier) & (F.col("hour_start") >= first_judged))
+        .select(
+            "hour_start",
+            "zone_id",
+            "peak_multiplier",
+            *figures,
+            *((F.col(f"earlier_{name}") / days).alias(f"usual_{name}") for name in figures),
+            cause.otherwise("unclear").alias("cause"),
+        )
+    )

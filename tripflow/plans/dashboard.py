@@ -51,6 +51,11 @@ def latest_city_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.latest_city_comparison(_metrics(spark, data_dir))
 
 
+def event_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's unsmoothed events per window start."""
+    return panels.event_series(_metrics(spark, data_dir))
+
+
 def rolling_event_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's events smoothed over its last five stored windows."""
     return panels.rolling_event_rate(_metrics(spark, data_dir))

@@ -13,7 +13,8 @@ def archive_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly revenue per city and its change."""
-    return business.revenue_trend(read_table(spark, data_dir, ARCHIVE))
+    hours = business.revenue_trend(read_table(spark, data_dir, ARCHIVE))
+    return hours.toDF(*(name.replace("slot", "hour") for name in hours.columns))
 
 
 def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +105,8 @@ def nearest_calm_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each surging zone and hour, the nearest zone that could send drivers."""
     requests = read_table(spark, data_dir, REQUESTS)
     return zones.nearest_calm_zone(requests, read_table(spark, data_dir, BORDERS))
+
+
+def surge_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each surge came with more requests than usual, with fewer drivers, or with both."""
+    return zones.surge_causes(read_table(spark, data_dir, REQUESTS))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripflow import schemas
 from tripflow.functions.times import HOUR, MINUTE, floor_time, slot_of, slot_start
+from tripflow.jobs.quarantine import split_by_outcome
 from tripflow.operators.ingest import valid_rides
 from tripflow.operators.window_metrics import WindowedMetric
 from tripflow.scratch import materialize, scratch_folder
@@ -25,15 +26,10 @@ from tripflow.streaming.ride_job import MetricsOutput, RideJob, WriteStrategy, s
 from tripflow.streaming.sinks import RunOptions, upsert_changes
 
 _QUARTER_HOUR = 15 * MINUTE
-_INPUT_BYTES_PER_STATE_PARTITION = 32 * 2**20
 
 
 def _to_the_end(spark: SparkSession, data_dir: str, table: str = dataset.MESSAGES) -> RunOptions:
-    """Work off a table and stop. Spark never merges state partitions, so small input gets fewer."""
-    by_size = dataset.table_bytes(spark, data_dir, table) // _INPUT_BYTES_PER_STATE_PARTITION
-    useful = max(spark.sparkContext.defaultParallelism, by_size)
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return RunOptions(trigger=None, state_partitions=min(useful, configured))
+    return RunOptions.for_backlog(spark, dataset.table_bytes(spark, data_dir, table))
 
 
 def _in_step(spark: SparkSession, data_dir: str, idle_batches: bool = False) -> RunOptions:
@@ -218,3 +214,9 @@ def stream_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live rides put up for review because they top their city's historical 99th percentile."""
     history = read_table(spark, data_dir, dataset.ARCHIVE)
     return _live_output(spark, data_dir, LiveOutput.FARE_OUTLIERS, history)
+
+
+def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that the live stream sets aside as they arrive, each with its reason."""
+    stored = _live_output(spark, data_dir, LiveOutput.SORTED_MESSAGES)
+    return split_by_outcome(stored).quarantined.drop("payload")

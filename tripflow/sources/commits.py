@@ -8,7 +8,8 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tripflow.schemas import struct_of
@@ -18,15 +19,24 @@ COMMIT_COLUMN = "commit"
 
 
 class Commit(NamedTuple):
-    """One write. Commits and their names both sort by number, then by kind."""
+    """One write and the `name` of its subfolder. Commits sort by number, then by kind."""
 
     number: int
     kind: str
-    attempt: str
+    name: str
 
     @property
-    def name(self) -> str:
-        return f"{self.number:012d}-{self.kind}-{self.attempt}"
+    def marker(self) -> str:
+        return f"{self.number:012d}-{self.kind}-{self.name}"
+
+
+def next_number(commits: Sequence[Commit]) -> int:
+    return commits[-1].number + 1 if commits else 1
+
+
+def starting_number() -> Column:
+    """For a row from `CommitFolder.read`, the number with which its commit was begun."""
+    return F.substring_index(COMMIT_COLUMN, "_", 1).cast("long")
 
 
 class CommitFolder:
@@ -36,17 +46,19 @@ class CommitFolder:
         self._spark = spark
         self._root = Folder(spark, path)
         self._markers = self._root.child("_commits")
-        self._made_here: set[Commit] = set()
+        self._made_here: set[str] = set()
 
     def finished(self) -> list[Commit]:
         """The finished commits, oldest first."""
-        fields = (name.split("-") for name in self._markers.names() if name[0].isdigit())
-        return [Commit(int(number), kind, attempt) for number, kind, attempt in fields]
-
-    def begin(self, number: int, kind: str) -> Commit:
-        """Reserve a subfolder that no other write or earlier attempt uses."""
-        commit = Commit(number, kind, uuid.uuid4().hex[:12])
-        self._made_here.add(commit)
+        markers = (marker.split("-") for marker in self._markers.names() if marker[0].isdigit())
+        return [Commit(int(number), kind, name) for number, kind, name in markers]
+
+    def begin(self, kind: str, number: int | None = None) -> Commit:
+        """Reserve a subfolder that no other write uses, by default under the next free number."""
+        if number is None:
+            number = next_number(self.finished())
+        commit = Commit(number, kind, f"{number:012d}_{uuid.uuid4().hex[:12]}")
+        self._made_here.add(commit.name)
         return commit
 
     def path_of(self, commit: Commit) -> str:
@@ -58,23 +70,14 @@ class CommitFolder:
         return self._spark.read.schema(rows.schema).parquet(self.path_of(commit)).count()
 
     def finish(self, commit: Commit) -> None:
-        self._markers.touch(commit.name)
-
-    def add_unless_empty(self, number: int, kind: str, rows: DataFrame) -> int:
-        """Commit `rows` if there are any, evaluating them only once. Returns their number."""
-        commit = self.begin(number, kind)
-        written = self.write(commit, rows)
-        if written:
-            self.finish(commit)
-        else:
-            self.discard_own(commit)
-        return written
+        """Make a commit visible."""
+        self._markers.touch(commit.marker)
 
     def discard_own(self, commit: Commit) -> None:
         """Remove a commit if this object wrote it. What other runs wrote is never removed."""
-        if commit in self._made_here:
-            self._made_here.remove(commit)
-            self._markers.child(commit.name).remove()
+        if commit.name in self._made_here:
+            self._made_here.remove(commit.name)
+            self._markers.child(commit.marker).remove()
             Folder(self._spark, self.path_of(commit)).remove()
 
     def read(self, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -84,7 +87,3 @@ class CommitFolder:
             return empty_frame(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", self._root.path)
         return reader.parquet(*paths).select(*schema.names)
-
-
-def next_number(commits: Sequence[Commit]) -> int:
-    return commits[-1].number + 1 if commits else 1

@@ -167,7 +167,8 @@ class DatabaseTable:
         try:
             self._execute(f"CREATE TABLE {self._name} ({definition})")
         except Py4JJavaError as error:
-            if error.java_exception.getSQLState() not in _TABLE_EXISTS:
+            cause = error.java_exception
+            if "getSQLState" not in dir(cause) or cause.getSQLState() not in _TABLE_EXISTS:
                 raise
         return self
 
@@ -180,18 +181,16 @@ class DatabaseTable:
 
     def append(self, rows: DataFrame) -> int:
         """Add the rows whose key is new and leave stored rows alone. Returns the number added."""
-        return self._load(rows, lambda stage: [self._insert(stage, only_new=True)])
+        return self._load(rows, lambda _: [])
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> int:
         return self.append(rows.withColumn("batch_id", F.lit(batch_id)))
 
     def upsert(self, rows: DataFrame) -> int:
-        return self._load(
-            rows, lambda stage: [self._delete_outdated(stage), self._insert(stage, only_new=True)]
-        )
+        return self._load(rows, self._delete_outdated)
 
     def replace(self, rows: DataFrame) -> int:
-        return self._load(rows, lambda stage: [f"TRUNCATE TABLE {self._name}", self._insert(stage)])
+        return self._load(rows, lambda _: [f"TRUNCATE TABLE {self._name}"])
 
     def delete_before(self, cutoff: datetime) -> None:
         limit = _time_literal(_utc_wall_clock(cutoff))
@@ -219,32 +218,40 @@ class DatabaseTable:
         inner = [f"{time} >= {start} AND {time} < {end}" for start, end in pairwise(cuts)]
         return [f"{time} < {cuts[0]}", *inner, f"{time} >= {cuts[-1]}"]
 
-    def _load(self, rows: DataFrame, statements: Callable[[str], list[str]]) -> int:
+    def _load(self, rows: DataFrame, make_room: Callable[[str], list[str]]) -> int:
+        """Stage `rows`, run `make_room`'s statements for that stage, and insert the absent keys."""
         stage = f"{self._name}_stage_{uuid.uuid4().hex[:8]}"
         stored = self.layout.incoming(rows).select(*map(self._to_stored, self.layout.schema))
         self._execute(f"CREATE TABLE {stage} ({self._column_definitions()})")
         try:
             stored.write.jdbc(self._database.url, stage, "append", self._database.spark_options())
-            return self._execute(*statements(stage))[-1]
+            return self._execute(*make_room(stage), self._insert_new(stage))[-1]
         finally:
             self._execute(f"DROP TABLE {stage}")
 
     def _same_key(self) -> str:
         return " AND ".join(f'{self._name}."{name}" = s."{name}"' for name in self.layout.key)
 
-    def _insert(self, stage: str, only_new: bool = False) -> str:
+    def _insert_new(self, stage: str) -> str:
         names = self.layout.schema.names
-        source = f"SELECT DISTINCT {_quoted(names, 's.')} FROM {stage} s"
-        if only_new:
-            source += f" WHERE NOT EXISTS (SELECT 1 FROM {self._name} WHERE {self._same_key()})"
-        return f"INSERT INTO {self._name} ({_quoted(names)}) {source}"
+        return (
+            f"INSERT INTO {self._name} ({_quoted(names)})"
+            f" SELECT DISTINCT {_quoted(names, 's.')} FROM {stage} s"
+            f" WHERE NOT EXISTS (SELECT 1 FROM {self._name} WHERE {self._same_key()})"
+        )
 
-    def _delete_outdated(self, stage: str) -> str:
-        outdated = self._same_key()
+    def _delete_outdated(self, stage: str) -> list[str]:
+        """The index and the key range keep a small batch from being compared with every row."""
+        outdated, lead = self._same_key(), f'"{self.layout.key[0]}"'
         if version := self.layout.version:
             stored = f'{self._name}."{version}"'
             outdated += f' AND ({stored} IS NULL OR {stored} <= s."{version}")'
-        return f"DELETE FROM {self._name} WHERE EXISTS (SELECT 1 FROM {stage} s WHERE {outdated})"
+        return [
+            f"CREATE INDEX {stage.rpartition('.')[2]}_key ON {stage} ({_quoted(self.layout.key)})",
+            f"DELETE FROM {self._name}"
+            f" WHERE {lead} >= (SELECT MIN(s.{lead}) FROM {stage} s)"
+            f" AND EXISTS (SELECT 1 FROM {stage} s WHERE {outdated})",
+        ]
 
     def _column_definitions(self) -> str:
         types = dict(_COLUMN_TYPES)

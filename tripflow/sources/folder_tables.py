@@ -5,12 +5,18 @@ from collections import deque
 from collections.abc import Collection, Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.operators.ranking import top_per_group
-from tripflow.sources.commits import COMMIT_COLUMN, Commit, CommitFolder, next_number
+from tripflow.sources.commits import (
+    COMMIT_COLUMN,
+    Commit,
+    CommitFolder,
+    next_number,
+    starting_number,
+)
 from tripflow.sources.files import Folder
 from tripflow.sources.keyed import TableLayout
 
@@ -19,10 +25,6 @@ from tripflow.sources.keyed import TableLayout
 _BASE, _CHANGES = "base", "changes"
 
 
-def _commit_number() -> Column:
-    return F.substring_index(COMMIT_COLUMN, "-", 1).cast("long")
-
-
 class KeyedFolder:
     """A `KeyedTable` stored as a full base and the changes written since.
 
@@ -50,11 +52,16 @@ class KeyedFolder:
         return rows if since is None else rows.where(F.col(self.layout.time) >= since)
 
     def upsert(self, rows: DataFrame) -> int:
+        commit = self._folder.begin(_CHANGES)
+        written = self._folder.write(commit, self.layout.incoming(rows))
+        if not written:
+            self._folder.discard_own(commit)
+            return 0
+        # Numbered only now, so that a long backfill comes after what the stream wrote meanwhile.
         live = self._live_commits()
-        changes = self.layout.incoming(rows)
-        written = self._folder.add_unless_empty(next_number(live), _CHANGES, changes)
-        if written and len(live) >= self._fold_after:
-            live = self._live_commits()
+        live.append(commit._replace(number=next_number(live)))
+        self._folder.finish(live[-1])
+        if len(live) > self._fold_after:
             self._write_base(self._rows_of(live), live)
         return written
 
@@ -74,12 +81,13 @@ class KeyedFolder:
         paths = [self._folder.path_of(commit) for commit in commits]
         rows = self._folder.read(paths, self.layout.schema)
         if len(commits) > 1:
-            newest_first = [F.desc(name) for name in (self.layout.version, COMMIT_COLUMN) if name]
-            rows = top_per_group(rows, self.layout.key, newest_first)
+            place = F.array_position(F.lit([c.name for c in commits]), F.col(COMMIT_COLUMN))
+            highest_version = [F.desc(self.layout.version)] if self.layout.version else []
+            rows = top_per_group(rows, self.layout.key, [*highest_version, place.desc()])
         return rows.drop(COMMIT_COLUMN)
 
     def _write_base(self, rows: DataFrame, replaced: Sequence[Commit]) -> int:
-        commit = self._folder.begin(next_number(replaced), _BASE)
+        commit = self._folder.begin(_BASE, next_number(replaced))
         written = self._folder.write(commit, rows)
         self._folder.finish(commit)
         now = time.monotonic()
@@ -100,15 +108,20 @@ class HistoryFolder:
     def read(self) -> DataFrame:
         paths = [self._folder.path_of(commit) for commit in self._folder.finished()]
         rows = self._folder.read(paths, self._schema)
-        return rows.select(*self._schema.names, _commit_number().alias("batch_id"))
+        return rows.select(*self._schema.names, starting_number().alias("batch_id"))
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> int:
         if batch_id in self._stored:
             # A stateful stream saves its state only when the whole batch is evaluated.
             rows.write.format("noop").mode("append").save()
             return 0
-        written = self._folder.add_unless_empty(batch_id, "batch", rows.select(self._schema.names))
-        self._stored.add(batch_id)
+        commit = self._folder.begin("batch", batch_id)
+        written = self._folder.write(commit, rows.select(self._schema.names))
+        if written:
+            self._folder.finish(commit)
+            self._stored.add(batch_id)
+        else:
+            self._folder.discard_own(commit)
         return written
 
 
@@ -123,7 +136,7 @@ class DailyFolder:
 
     def replace_days(self, rows: DataFrame) -> None:
         """Store whole days. Each task writes one file for each day that it holds."""
-        commit = self._folder.begin(next_number(self._folder.finished()), "days")
+        commit = self._folder.begin("days")
         writer = rows.select(self._schema.names).write.option("maxRecordsPerFile", 0)
         writer.partitionBy(self._date_column).parquet(self._folder.path_of(commit))
         self._folder.finish(commit)
@@ -134,7 +147,7 @@ class DailyFolder:
 
     def read_with_origin(self) -> DataFrame:
         """The current rows with the number of the write (`run`) and the `file` that hold them."""
-        origin = {"run": _commit_number(), "file": F.input_file_name()}
+        origin = {"run": starting_number(), "file": F.input_file_name()}
         return self._scan(None).withColumns(origin).drop(COMMIT_COLUMN)
 
     def _scan(self, days: Collection[date] | None) -> DataFrame:

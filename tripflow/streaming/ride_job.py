@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.operators.ingest import valid_rides
@@ -12,7 +13,7 @@ from tripflow.sources.archive import DATE_COLUMN, archive_rows, require_streamab
 from tripflow.sources.keyed import HistoryTable, KeyedTable
 from tripflow.sources.topic import Topic
 from tripflow.streaming import sinks
-from tripflow.streaming.monitor import await_all, start_all
+from tripflow.streaming.monitor import await_all, reporting_batches, start_all
 from tripflow.streaming.sinks import RunOptions
 
 
@@ -40,7 +41,8 @@ _METRIC_SINKS = {
 def start_archive(rides: DataFrame, path: str, checkpoint: str, run: RunOptions) -> StreamingQuery:
     """Append a stream of rides, however late, to the date-partitioned archive."""
     require_streamable(rides.sparkSession, path)
-    return sinks.append_to_folder(archive_rows(rides), path, checkpoint, run, [DATE_COLUMN])
+    rows = archive_rows(rides).observe("archive", F.count("*").alias("archived"))
+    return sinks.append_to_folder(rows, path, checkpoint, run, [DATE_COLUMN])
 
 
 @dataclass(frozen=True)
@@ -84,5 +86,6 @@ class RideJob:
         )
 
     def run(self, spark: SparkSession) -> None:
-        """Run until both outputs have ended. If either fails, stop and raise its error."""
-        await_all(self.start(spark))
+        """Run and log each batch until both outputs end. If one fails, stop and raise its error."""
+        with reporting_batches(spark):
+            await_all(self.start(spark))
