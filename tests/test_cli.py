@@ -19,7 +19,7 @@ def run(spark, tmp_path):
     logging.getLogger("tripflow").setLevel(logging.NOTSET)
 
 
-def test_the_jobs_work_together_from_topic_to_cold_storage(spark, run, tmp_path):
+def test_the_jobs_work_together_from_topic_to_cold_storage(spark, run, tmp_path, capsys):
     inbox = GrowingTopic(tmp_path / "topic")
     serving = KeyedFolder(spark, f"{tmp_path}/serving", METRICS_LAYOUT)
     inbox.send(ride(), ride(), ride("2024-01-02T00:00:10", city="Norby"), message(None))
@@ -35,6 +35,10 @@ def test_the_jobs_work_together_from_topic_to_cold_storage(spark, run, tmp_path)
     run("dashboard --serving-folder @serving --output @panels --now 2024-01-02T00:05 --city Norby")
     assert rows_of(read_dashboard(spark, f"{tmp_path}/panels").heatmap) == [("00:00", "Norby", 1)]
 
+    run("embed --serving-folder @serving --index @index")
+    run("ask Tuesday? --index @index")
+    assert capsys.readouterr().out.startswith("Norby on Tuesday night")
+
     run("retention --serving-folder @serving --output @cold --now 2024-01-02T03:00")
     assert rows_of(serving.read(), "city") == [("Norby",)]
 

@@ -69,6 +69,15 @@ def test_the_held_out_week_never_affects_its_forecast(spark):
     assert_same_rows(plain.drop("actual_rides"), changed.drop("actual_rides"))
 
 
+def test_one_burst_barely_moves_the_forecast(spark):
+    history = [ride(after(days=day, hours=8)) for day in range(28)] * 20
+    calm, burst = (
+        forecast.forecast_next_week(rides(spark, *history, *extra)).agg(F.max("forecast_rides"))
+        for extra in ([], history[:1] * 5000)
+    )
+    assert burst.first()[0] < 1.5 * calm.first()[0]
+
+
 def test_the_outlook_carries_the_rhythm_into_the_next_week(spark):
     weekdays = [ride(after(days=day, hours=8)) for day in range(14) if day % 7 < 5] * 60
     weekends = [ride(after(days=day, hours=8)) for day in range(14) if day % 7 >= 5] * 10

@@ -58,6 +58,13 @@ def test_an_older_version_never_replaces_a_newer_one(spark, new_table):
     assert rows_of(table.read(), "batch_id", "events") == [(7, 5)]
 
 
+def test_a_null_key_is_a_key_like_any_other(spark, tmp_path):
+    table = KeyedFolder(spark, str(tmp_path), METRICS_LAYOUT)
+    table.replace(metrics(spark, metric("00:00", None, 1)))
+    table.upsert(metrics(spark, metric("00:00", None, 2)))
+    assert rows_of(table.read(), "city", "events") == [(None, 2)]
+
+
 def test_replace_leaves_no_earlier_row(spark, new_table):
     table = new_table(METRICS_LAYOUT)
     table.upsert(counts(spark, a=1))

@@ -15,6 +15,7 @@ from tripflow.jobs.compaction import Compaction
 from tripflow.jobs.dashboard import DashboardSettings, refresh_dashboard
 from tripflow.jobs.quarantine import sort_messages
 from tripflow.jobs.retention import Retention
+from tripflow.models import metric_text
 from tripflow.plans.catalog import all_queries
 from tripflow.session import build_session
 from tripflow.sources.archive import DATE_COLUMN, read_archive
@@ -171,6 +172,23 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     sort_messages(_topic(args).read(spark), args.output)
 
 
+def _text_index(spark: SparkSession, args: Namespace) -> KeyedTable:
+    return KeyedFolder(spark, args.index, metric_text.EMBEDDING_LAYOUT)
+
+
+def _embed(spark: SparkSession, args: Namespace) -> None:
+    """Describe the serving table's windows in words and add them to a search index."""
+    written = metric_text.index_windows(_serving(spark, args).read(), _text_index(spark, args))
+    log.info("%d windows embedded", written)
+
+
+def _ask(spark: SparkSession, args: Namespace) -> None:
+    """Print the indexed windows that best answer a question."""
+    answers = metric_text.search_windows(_text_index(spark, args).read(), [args.question])
+    for answer in answers.orderBy("sort_position").collect():
+        print(answer.description)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a recorded data set."""
     result = all_queries()[args.name](spark, args.data)
@@ -184,6 +202,10 @@ def _output_flags(command: ArgumentParser) -> None:
     command.add_argument("--output", required=True, metavar="PATH", help="folder for the result")
 
 
+def _index_flags(command: ArgumentParser) -> None:
+    command.add_argument("--index", required=True, metavar="PATH", help="the search index")
+
+
 def _now_flags(command: ArgumentParser) -> None:
     command.add_argument("--now", type=_instant, help="ISO time to use instead of the clock")
 
@@ -230,6 +252,8 @@ def build_parser() -> ArgumentParser:
     add("dedup", _dedup, _day_range_flags, _output_flags)
     _topic_flags(add("republish", _republish, _day_range_flags), readable=False)
     add("quarantine", _quarantine, _topic_flags, _output_flags)
+    add("embed", _embed, _serving_flags, _index_flags)
+    add("ask", _ask, _index_flags).add_argument("question")
 
     query = add("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see 'list'")

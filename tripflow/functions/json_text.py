@@ -6,11 +6,11 @@ beforehand keeps them apart and leaves well-formed JSON well-formed and broken J
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from tripflow.schemas import struct_of
 
-STRING_MARK = "~"
+STRING_MARK = " "
 FAULT = "_fault"
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
@@ -28,8 +28,20 @@ def read_object(text: Column, members: StructType) -> Column:
 
 
 def mark_strings(text: Column) -> Column:
-    """Put `STRING_MARK` in front of the content of every string, member names included."""
-    return F.regexp_replace(text, _STRING_LITERAL, f'"{STRING_MARK}$1"')
+    """Put `STRING_MARK` in front of the content of every string, member names included.
+
+    After a closing quote the mark is harmless white space. So unless a quote is escaped, all of
+    them can be given one without working out where the strings are.
+    """
+    carefully = F.regexp_replace(text, _STRING_LITERAL, f'"{STRING_MARK}$1"')
+    quickly = F.replace(text, F.lit('"'), F.lit(f'"{STRING_MARK}'))
+    return F.when(text.contains('\\"'), carefully).otherwise(quickly)
+
+
+def number_member(marked_object: Column, name: str, number_type: DataType) -> Column:
+    """A member that was read as text from marked JSON; null unless it is such a number."""
+    text = marked_object[STRING_MARK + name]
+    return F.when(~text.startswith(STRING_MARK), text.try_cast(number_type))
 
 
 def json_type(marked_value: Column) -> Column:

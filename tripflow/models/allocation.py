@@ -109,11 +109,8 @@ def allocation_plan(
 
     edges = borders.select("zone_id", "neighbor_id")
     areas = connected_components(edges).withColumnRenamed("component", "area")
-    supply = (
-        expected_drivers(requests, rides)
-        .withColumn("hour", F.explode(F.lit(list(horizon))))
-        .where(F.pmod("hour", F.lit(HOURS_PER_DAY)) == F.col("hour_of_day"))
-    )
+    planned = F.filter(F.lit(list(horizon)), lambda h: h % HOURS_PER_DAY == F.col("hour_of_day"))
+    supply = expected_drivers(requests, rides).withColumn("hour", F.explode(planned))
     outlook = (
         demand.join(supply, ["zone_id", "hour"], "full")
         .fillna(0.0, ["forecast", "supply"])

@@ -8,7 +8,7 @@ where there are few rides the factors are pulled towards an even spread.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.amounts import total
@@ -22,6 +22,8 @@ _HALF_LIFE_DAYS = 56
 # Made-up rides added to every hour and weekday; real counts outweigh them as they grow.
 _HOUR_PRIOR = 1.0
 _WEEKDAY_PRIOR = 30.0
+_BURST_FACTOR = 3
+_BURST_MARGIN = 5
 
 
 def hourly_counts(rows: DataFrame, time: str, key: str) -> DataFrame:
@@ -62,6 +64,17 @@ class Calendar(NamedTuple):
         return [day for day in self.days if day < first_excluded]
 
 
+def _without_bursts(key: str, days: int) -> Column:
+    """An hour's count, held to a multiple of that hour's mean on the other days.
+
+    A stadium crowd or a sender's retry loop says nothing about next week.
+    """
+    same_hour = Window.partitionBy(key, F.pmod("hour", F.lit(HOURS_PER_DAY)))
+    on_other_days = (F.sum("count").over(same_hour) - F.col("count")) / max(days - 1, 1)
+    limit = F.ceil(_BURST_FACTOR * on_other_days) + _BURST_MARGIN
+    return F.least("count", limit) if days > 1 else F.col("count")
+
+
 def seasonal_forecast(counts: DataFrame, key: str, days: Sequence[int], hours: range) -> DataFrame:
     """A `forecast` per `key` and epoch `hour` in `hours`, learned up to the last of `days`."""
     last_day = max(days, default=0)
@@ -78,7 +91,7 @@ def seasonal_forecast(counts: DataFrame, key: str, days: Sequence[int], hours: r
     hour = F.col("hour")
     fitted = (
         counts.where(F.lit(bool(days)) & (_day() <= last_day))
-        .withColumn("weight", F.col("count") * recency)
+        .withColumn("weight", _without_bursts(key, len(days)) * recency)
         .groupBy(key)
         .agg(
             F.sum("weight").alias("in_all"),

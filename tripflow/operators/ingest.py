@@ -10,6 +10,7 @@ from tripflow.functions.json_text import (
     FAULT,
     STRING_MARK,
     mark_strings,
+    number_member,
     payload_text,
     read_object,
 )
@@ -55,7 +56,7 @@ def parse_events(messages: DataFrame) -> DataFrame:
         if name in _TIME_FIELDS:
             value = parse_instant(value)
         elif name in _NUMBER_FIELDS:
-            from_text = reread[STRING_MARK + name].try_cast(schemas.EVENT[name].dataType)
+            from_text = number_member(reread, name, schemas.EVENT[name].dataType)
             value = F.when(reread.isNull(), value).otherwise(from_text)
         return F.when(is_object, finite(value) if name == "fare" else value)
 

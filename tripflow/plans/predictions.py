@@ -1,7 +1,5 @@
 """Queries that learn from the recorded tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.models import (
@@ -14,14 +12,15 @@ from tripflow.models import (
     pricing,
 )
 from tripflow.scratch import scratch_folder
-from tripflow.sources.dataset import ARCHIVE, BORDERS, MINUTE_METRICS, REQUESTS, read_table
-from tripflow.sources.folder_tables import KeyedFolder
-
-STANDING_QUESTIONS = (
-    "Where was there a rush in the evening?",
-    "Which cities were quiet and pricey at night?",
-    "When were trips slow but affordable on Sunday?",
+from tripflow.sources.dataset import (
+    ARCHIVE,
+    BORDERS,
+    MINUTE_METRICS,
+    REQUESTS,
+    read_table,
+    read_table_on_all_cores,
 )
+from tripflow.sources.folder_tables import KeyedFolder
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +74,5 @@ def driver_allocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_text_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every metric window as a sentence with its embedding, and return that table."""
     table = KeyedFolder(spark, scratch_folder(spark, "embeddings"), metric_text.EMBEDDING_LAYOUT)
-    metric_text.index_windows(read_table(spark, data_dir, MINUTE_METRICS), table)
+    metric_text.index_windows(read_table_on_all_cores(spark, data_dir, MINUTE_METRICS), table)
     return table.read()
-
-
-def metric_text_search(
-    spark: SparkSession, data_dir: str, questions: Sequence[str] = STANDING_QUESTIONS
-) -> DataFrame:
-    """The five metric windows that best answer each plain-language question."""
-    return metric_text.search_windows(metric_text_embeddings(spark, data_dir), questions)

@@ -18,6 +18,7 @@ from tripflow.sources.dataset import (
     METRIC_UPDATES,
     MINUTE_METRICS,
     read_table,
+    read_table_on_all_cores,
     recorded_topic,
 )
 from tripflow.sources.folder_tables import KeyedFolder
@@ -30,7 +31,7 @@ TABLE_SETTING = "spark.tripflow.database.table"
 def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish the archive as JSON lines, and return each message with its fields read back."""
     topic = JsonLinesTopic(scratch_folder(spark, "topic"))
-    archive_upkeep.republish(read_table(spark, data_dir, ARCHIVE), topic)
+    archive_upkeep.republish(read_table_on_all_cores(spark, data_dir, ARCHIVE), topic)
     parsed = parse_events(topic.read(spark))
     return parsed.select(parsed["payload"].cast("string"), *schemas.EVENT.names)
 

@@ -24,9 +24,9 @@ TABLE_SCHEMAS = {
     BORDERS: schemas.BORDER,
 }
 
-# Spark's scan gives a task 4 MB or more, but far less of compressed JSON is worth a core.
+# A scan gives each task 4 MB or more. When rows are costly to process, far less is worth a core.
 _LEAST_SCAN_BYTES = 4 * 2**20
-_LEAST_PARSE_BYTES = 256 * 2**10
+_LEAST_COSTLY_BYTES = 128 * 2**10
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -47,10 +47,20 @@ def table_bytes(spark: SparkSession, data_dir: str, table: str) -> int:
     return Folder(spark, table_path(data_dir, table)).size()
 
 
+def _tasks_for_costly_rows(spark: SparkSession, data_dir: str, table: str) -> int | None:
+    """The tasks to deal a table out to, or None if its scan has at least half as many anyway."""
+    size = table_bytes(spark, data_dir, table)
+    useful = min(spark.sparkContext.defaultParallelism, size // _LEAST_COSTLY_BYTES)
+    return useful if useful > 2 * (size // _LEAST_SCAN_BYTES + 1) else None
+
+
+def read_table_on_all_cores(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table for text processing. Only one too small to keep the cores busy is shuffled."""
+    rows, tasks = read_table(spark, data_dir, table), _tasks_for_costly_rows(spark, data_dir, table)
+    return rows.repartition(tasks) if tasks else rows
+
+
 def recorded_topic(spark: SparkSession, data_dir: str) -> RecordedTopic:
-    """The messages, for parsing. They are shuffled only if the scan would leave cores idle."""
-    size, cores = table_bytes(spark, data_dir, MESSAGES), spark.sparkContext.defaultParallelism
-    useful_tasks = min(cores, size // _LEAST_PARSE_BYTES)
-    scan_suffices = 2 * (size // _LEAST_SCAN_BYTES + 1) > useful_tasks
-    tasks = None if scan_suffices else useful_tasks
+    """The messages as a topic, which is parsed on all cores too."""
+    tasks = _tasks_for_costly_rows(spark, data_dir, MESSAGES)
     return RecordedTopic(table_path(data_dir, MESSAGES), tasks=tasks)

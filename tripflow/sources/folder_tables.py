@@ -78,6 +78,19 @@ class KeyedFolder:
         return commits[max(bases, default=0) :]
 
     def _rows_of(self, commits: Sequence[Commit]) -> DataFrame:
+        """The table's content. While the changes are small, the base is not shuffled for it."""
+        if len(commits) < 2 or commits[0].kind != _BASE:
+            return self._newest_of(commits)
+        base, changes = self._newest_of(commits[:1]), self._newest_of(commits[1:])
+        same_key = [base[name].eqNullSafe(changes[name]) for name in self.layout.key]
+        base_wins = F.lit(False)
+        if version := self.layout.version:
+            is_higher = changes[version].isNull() | (base[version] > changes[version])
+            base_wins = base[version].isNotNull() & is_higher
+        kept = base.join(changes, [*same_key, ~base_wins], "left_anti")
+        return kept.unionByName(changes.join(base, [*same_key, base_wins], "left_anti"))
+
+    def _newest_of(self, commits: Sequence[Commit]) -> DataFrame:
         paths = [self._folder.path_of(commit) for commit in commits]
         rows = self._folder.read(paths, self.layout.schema)
         if len(commits) > 1:
@@ -137,8 +150,9 @@ class DailyFolder:
     def replace_days(self, rows: DataFrame) -> None:
         """Store whole days. Each task writes one file for each day that it holds."""
         commit = self._folder.begin("days")
-        writer = rows.select(self._schema.names).write.option("maxRecordsPerFile", 0)
-        writer.partitionBy(self._date_column).parquet(self._folder.path_of(commit))
+        writer = rows.select(self._schema.names).write.partitionBy(self._date_column)
+        writer = writer.options(maxRecordsPerFile=0, compression="zstd")
+        writer.parquet(self._folder.path_of(commit))
         self._folder.finish(commit)
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
