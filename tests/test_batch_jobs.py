@@ -62,10 +62,10 @@ def test_compaction_takes_yesterday_by_default(spark, tmp_path):
 def test_catching_up_finds_missed_and_grown_days_only(spark, landing, tmp_path):
     job = Compaction(spark, str(landing), str(tmp_path / "compacted"), files=1)
     job.compact_day(SECOND)
-    assert job.catch_up(today=THIRD) == [FIRST]
+    assert job.catch_up(today=THIRD) == ["2024-01-01"]
     assert job.catch_up(today=THIRD) == []
     append_to_archive(rides(spark, ride(f"{SECOND}T00:00"), ride(f"{THIRD}T00:00")), str(landing))
-    assert job.catch_up(today=THIRD) == [SECOND]
+    assert job.catch_up(today=THIRD) == ["2024-01-02"]
     assert rows_of(job.report()) == [(FIRST, 20, 20, 200.0, 2, 1), (SECOND, 21, 21, 210.0, 3, 1)]
 
 
@@ -85,6 +85,17 @@ def test_a_backlog_is_loaded_once_and_into_its_own_days(spark, landing):
     assert files_under(landing, "*-0[13]") == other_days
 
 
+def test_absurd_dates_stop_neither_loading_nor_compaction(spark, tmp_path):
+    times = ["0001-01-01T00:00:00+01:00", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59-05:00"]
+    backlog = messages(spark, *(message(ride(event_time=time)) for time in times))
+    archive = str(tmp_path / "archive")
+    for _ in range(2):
+        archive_upkeep.load_backlog(backlog, archive)
+    assert read_archive(spark, archive).count() == 3
+    job = Compaction(spark, archive, str(tmp_path / "compacted"))
+    assert [job.catch_up(), job.catch_up()] == [["0000-12-31", "1582-10-10"], []]
+
+
 def test_a_backlog_without_offsets_is_refused(spark, tmp_path):
     backlog = messages(spark, message(ride(), msg_offset=None))
     with pytest.raises(ValueError, match="offset"):
@@ -120,13 +131,13 @@ def test_retention_survives_a_stop_between_storing_and_removing(spark, tmp_path,
     hot = KeyedFolder(spark, str(tmp_path / "hot"), METRICS_LAYOUT)
     hot.replace(metrics(spark, *(metric(f"0{hour}:00", events=hour) for hour in range(5))))
     job = Retention(spark, hot, str(tmp_path / "cold"))
-    assert job.run(at("05:00")) == [FIRST]
+    assert job.run(at("05:00")) == ["2024-01-01"]
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(hot, "delete_before", stop)
         job.run(at("06:00"))
     assert hot.read().count() == 4
 
-    assert job.run(at("07:00")) == [FIRST]
+    assert job.run(at("07:00")) == ["2024-01-01"]
     assert job.run(at("07:00")) == []
     assert rows_of(job.cold.read(), "events") == [(0,), (1,), (2,)]
     assert rows_of(hot.read(), "events") == [(3,), (4,)]

@@ -31,6 +31,7 @@ MEMBERS = [
     ('"event_time": "2024-02-30T12:00:00+00:00"', "event_time", None),
     ('"event_time": "12:00:00+00:00"', "event_time", None),
     ('"event_time": "12:00:00.0000+00:00"', "event_time", None),
+    ('"event_time": "294247-01-10T04:00:54+00:00"', "event_time", None),
     ('"event_time": "2024"', "event_time", None),
     ('"event_time": "now"', "event_time", None),
     ('"event_time": 1704110400', "event_time", None),

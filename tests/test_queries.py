@@ -1,5 +1,6 @@
 """Every ready-made query against its SQL definition, and on tables without rows."""
 
+import math
 from importlib.resources import files
 
 import pytest
@@ -35,6 +36,30 @@ def test_query_matches_its_definition(spark, request, name, tables):
     assert_same_rows(QUERIES[name](spark, folder), expected)
 
 
+@pytest.mark.parametrize(
+    "name, values",
+    [
+        ("wait_time_percentiles", f"SELECT city, wait FROM ({sql_definition('request_waits')})"),
+        (
+            "arrival_lag_percentiles",
+            "SELECT city, (epoch_us(broker_ts) - epoch_us(event_time)) / 1e6"
+            f" FROM ({sql_definition('topic_rides')})",
+        ),
+    ],
+    ids=["waits", "lags"],
+)
+def test_large_groups_get_observed_values_near_the_exact_rank(spark, data_root, name, values):
+    folder = str(data_root / "sf0.1")
+    statement = f"SELECT city, list(x ORDER BY x) FROM ({values}) AS t (city, x) GROUP BY city"
+    observed = dict(zip(*run_sql(statement, folder).to_pydict().values(), strict=True))
+    for row in QUERIES[name](spark, folder).toArrow().to_pylist():
+        ordered = observed[row["city"]]
+        slack = len(ordered) // 1000
+        for column in (column for column in row if column.startswith("p")):
+            place = math.ceil(len(ordered) * int(column[1:3]) / 100) - 1
+            assert row[column] in ordered[place - slack : place + slack + 1]
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINITIONS])
 def test_other_queries_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
     full, empty = (QUERIES[name](spark, folder) for folder in (awkward_dir, empty_dir))

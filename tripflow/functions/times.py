@@ -97,8 +97,9 @@ def parse_instant(text: Column) -> Column:
     The senders' usual spelling is cast directly. Only other spellings pay for the pattern, which
     also keeps out what a bare cast would accept, such as a lone year or a time without a date.
     """
-    has_date_and_seconds = text.contains("-") & (F.octet_length(text) >= len(EPOCH.isoformat()))
-    is_usual = text.endswith(_UTC_OFFSET) & has_date_and_seconds
+    starts_with_year = F.instr(text, "-") == len("YYYY-")
+    has_seconds = F.octet_length(text) >= len(EPOCH.isoformat())
+    is_usual = text.endswith(_UTC_OFFSET) & starts_with_year & has_seconds
     # Resolving an offset is most of a cast's work, and a UTC session can do without this one.
     in_utc_session = F.current_timezone().isin("UTC", "Etc/UTC")
     usual = F.when(in_utc_session, F.substring_index(text, _UTC_OFFSET, 1)).otherwise(text)

@@ -11,7 +11,14 @@ from tripflow.operators.archive_quality import distinct_rides
 from tripflow.operators.ingest import encode_events, valid_rides
 from tripflow.operators.window_metrics import city_metrics
 from tripflow.scratch import materialize
-from tripflow.sources.archive import DATE_COLUMN, append_to_archive, archive_rows, read_archive
+from tripflow.sources.archive import (
+    DATE_COLUMN,
+    append_to_archive,
+    archive_rows,
+    day_text,
+    on_days,
+    read_archive,
+)
 from tripflow.sources.folder_tables import DailyFolder
 from tripflow.sources.keyed import KeyedTable
 from tripflow.sources.topic import JsonLinesTopic, KafkaTopic
@@ -28,12 +35,12 @@ def load_backlog(messages: DataFrame, archive_path: str) -> None:
     message_id = schemas.MESSAGE_ID.names
     backlog = materialize(archive_rows(valid_rides(messages)).distinct(), "backlog")
     lacks_id = F.col("topic_partition").isNull() | F.col("msg_offset").isNull()
-    days = dict(backlog.groupBy(DATE_COLUMN).agg(F.bool_or(lacks_id)).collect())
+    days = dict(backlog.groupBy(day_text()).agg(F.bool_or(lacks_id)).collect())
     if any(days.values()):
         raise ValueError("Backlog messages need a partition and an offset to be loaded only once")
     loaded = (
         read_archive(messages.sparkSession, archive_path)
-        .where(F.col(DATE_COLUMN).isin(list(days)) & ~lacks_id)
+        .where(on_days(days) & ~lacks_id)
         .select(*message_id)
     )
     append_to_archive(backlog.join(loaded, message_id, "left_anti"), archive_path)

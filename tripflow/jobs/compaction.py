@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripflow import schemas
 from tripflow.functions.amounts import rounded_sum
 from tripflow.functions.times import DAY
-from tripflow.sources.archive import DATE_COLUMN, read_archive, utc_today
+from tripflow.sources.archive import DATE_COLUMN, day_text, on_days, read_archive, utc_today
 from tripflow.sources.files import Folder
 from tripflow.sources.folder_tables import DailyFolder
 
@@ -37,10 +37,10 @@ class Compaction:
     def compact_day(self, day: date | None = None) -> date:
         """Compact one day, by default yesterday in UTC, and return which it was."""
         day = day or utc_today() - DAY
-        self._rewrite([day])
+        self._rewrite([day.isoformat()])
         return day
 
-    def catch_up(self, today: date | None = None) -> list[date]:
+    def catch_up(self, today: date | None = None) -> list[str]:
         """Compact the days before `today` that were missed or have gained rows, and list them."""
         is_closed = F.col(DATE_COLUMN) < (today or utc_today())
 
@@ -49,7 +49,7 @@ class Compaction:
 
         landed = sizes(read_archive(self._spark, self._landing_path))
         stale = landed.join(sizes(self.compacted.read()), [DATE_COLUMN, "count"], "left_anti")
-        days = sorted(row[DATE_COLUMN] for row in stale.collect())
+        days = sorted(day for (day,) in stale.select(day_text()).collect())
         if days:
             self._rewrite(days)
         return days
@@ -70,13 +70,11 @@ class Compaction:
         )
         return source.join(compacted, DATE_COLUMN)
 
-    def _rewrite(self, days: Sequence[date]) -> None:
-        rides = read_archive(self._spark, self._landing_path).where(F.col(DATE_COLUMN).isin(*days))
-        day_number = F.array_position(F.lit(list(days)), F.col(DATE_COLUMN)) - 1
+    def _rewrite(self, days: Sequence[str]) -> None:
+        """Give each day `files` tasks of its own. The hash deals rows the same way on a retry."""
+        rides = read_archive(self._spark, self._landing_path).where(on_days(days))
+        day_number = F.array_position(F.lit(list(days)).cast("array<date>"), F.col(DATE_COLUMN)) - 1
         file_number = F.pmod(F.xxhash64(*rides.columns), F.lit(self._files))
         task = (day_number * self._files + file_number).cast("int")
-        self.compacted.replace_days(
-            rides.repartitionById(len(days) * self._files, task).sortWithinPartitions(
-                DATE_COLUMN, "event_time"
-            )
-        )
+        dealt = rides.repartitionById(len(days) * self._files, task)
+        self.compacted.replace_days(dealt.sortWithinPartitions(DATE_COLUMN, "event_time"))

@@ -1,6 +1,6 @@
 """Moving the metric rows that the dashboard can no longer reach from hot to cold storage."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ class Retention:
         self._keep = keep_minutes * MINUTE
         self.cold = DailyFolder(spark, cold_path, schema, _DATE_COLUMN)
 
-    def run(self, now: datetime | None = None) -> list[date]:
+    def run(self, now: datetime | None = None) -> list[str]:
         """Move the expired rows and return the days that they belong to.
 
         Rows leave the serving table only after the cold write is complete. If the job stops in
@@ -39,7 +39,8 @@ class Retention:
         """
         cutoff = (now or datetime.now(UTC)) - self._keep
         expired = self._hot_rows().where(F.col("window_start") < cutoff)
-        days = sorted(day for (day,) in expired.select(_DATE_COLUMN).distinct().collect())
+        day_texts = expired.select(F.col(_DATE_COLUMN).cast("string")).distinct()
+        days = sorted(day for (day,) in day_texts.collect())
         if days:
             kept = self.cold.read(days).join(expired, list(self._hot.layout.key), "left_anti")
             self.cold.replace_days(kept.unionByName(expired).hint("rebalance", _DATE_COLUMN))

@@ -1,3 +1,4 @@
+-- Percentiles are exact here. The query's sketch equals them below 5,000 values per group.
 WITH cities AS (
     SELECT city, count(*) AS requests, avg(wait) AS avg_wait_sec, list(wait ORDER BY wait) AS sorted
     FROM {{request_waits}}

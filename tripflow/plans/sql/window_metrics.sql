@@ -1,3 +1,4 @@
+-- Percentiles are exact here. The query's sketch equals them below 5,000 values per group.
 -- Means are taken in integer units of 1e-8 and rounded to hundredths, halves away from zero.
 WITH sums AS (
     SELECT date_trunc('minute', event_time) AS window_start, city, count(*) AS events,

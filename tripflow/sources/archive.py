@@ -4,9 +4,10 @@ A folder that a stream writes to has a log of its files, and Spark reads only wh
 Batch loads into such an archive therefore go to a subfolder, and `read_archive` returns both.
 """
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import schemas
@@ -23,6 +24,16 @@ def utc_today() -> date:
     return datetime.now(UTC).date()
 
 
+def day_text() -> Column:
+    """A row's day as ISO text. Unlike a Python date, it can hold any day that a sender makes up."""
+    return F.col(DATE_COLUMN).cast("string")
+
+
+def on_days(days: Iterable[date | str]) -> Column:
+    """Whether a row lies on one of `days`. As a filter, it skips the other days' files."""
+    return F.col(DATE_COLUMN).isin([F.lit(str(day)).cast("date") for day in days])
+
+
 def archive_rows(rides: DataFrame) -> DataFrame:
     """Shape rides for the archive. Those that came from no message get null message ids."""
     absent = [name for name in schemas.MESSAGE_ID.names if name not in rides.columns]
@@ -51,7 +62,7 @@ def append_to_archive(rides: DataFrame, path: str) -> None:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """All archived rides. A filter on `event_date` skips the other days' files."""
+    """All archived rides."""
     rides = read_folder(spark, path, schemas.ARCHIVED_RIDE)
     if not _is_streamed(spark, path):
         return rides
@@ -60,4 +71,4 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def read_archive_day(spark: SparkSession, path: str, day: date | None = None) -> DataFrame:
     """One day of the archive, by default yesterday in UTC."""
-    return read_archive(spark, path).where(F.col(DATE_COLUMN) == (day or utc_today() - DAY))
+    return read_archive(spark, path).where(on_days([day or utc_today() - DAY]))

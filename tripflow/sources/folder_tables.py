@@ -155,7 +155,7 @@ class DailyFolder:
         writer.parquet(self._folder.path_of(commit))
         self._folder.finish(commit)
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, days: Collection[date | str] | None = None) -> DataFrame:
         """The current rows of the given days, or of all days."""
         return self._scan(days).drop(COMMIT_COLUMN)
 
@@ -164,7 +164,7 @@ class DailyFolder:
         origin = {"run": starting_number(), "file": F.input_file_name()}
         return self._scan(None).withColumns(origin).drop(COMMIT_COLUMN)
 
-    def _scan(self, days: Collection[date] | None) -> DataFrame:
+    def _scan(self, days: Collection[date | str] | None) -> DataFrame:
         newest = {}
         for commit in self._folder.finished():
             path = self._folder.path_of(commit)
@@ -172,5 +172,5 @@ class DailyFolder:
                 column, _, day = name.partition("=")
                 if column == self._date_column:
                     newest[day] = f"{path}/{name}"
-        wanted = newest.keys() if days is None else {day.isoformat() for day in days}
+        wanted = newest.keys() if days is None else set(map(str, days))
         return self._folder.read([newest[day] for day in newest if day in wanted], self._schema)
