@@ -5,7 +5,7 @@ import pytest
 from tests.builders import GrowingTopic, message, ride, rows_of
 from tripflow.cli import main
 from tripflow.jobs.dashboard import read_dashboard
-from tripflow.jobs.quarantine import split_by_outcome
+from tripflow.operators.outcomes import split_by_outcome
 from tripflow.sources.archive import read_archive
 from tripflow.sources.database import DatabaseTable, session_database
 from tripflow.sources.folder_tables import KeyedFolder

@@ -14,6 +14,10 @@ from tripflow.operators.lookup import join_lookup
 from tripflow.operators.ranking import with_position
 from tripflow.operators.series import over_trailing_rows, over_trailing_time
 from tripflow.session import session_settings
+from tripflow.sources.files import stream_files
+from tripflow.streaming.live_tables import AppendedRows
+from tripflow.streaming.monitor import await_all
+from tripflow.streaming.sinks import RunOptions
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +79,16 @@ def test_lookup_joins_are_the_same_on_either_side_of_the_size_check(spark, how,
     assert_same_rows(joined, facts.join(lookup, "key", how))
 
 
+def test_a_stream_can_be_joined_to_a_lookup_too_large_to_broadcast(spark, tmp_path):
+    facts = spark.range(50).withColumn("key", F.col("id") % 7)
+    facts.write.parquet(f"{tmp_path}/in")
+    lookup = facts.groupBy("key").count()
+    stream = stream_files(spark, f"{tmp_path}/in", facts.schema)
+    table = AppendedRows(join_lookup(stream, lookup, "key", "count", "inner", 2), f"{tmp_path}/out")
+    await_all([table.start(f"{tmp_path}/checkpoint", RunOptions(trigger=None))])
+    assert_same_rows(table.read(), facts.join(lookup, "key"))
+
+
 def distances_from(origin, edges):
     distances, ring = {}, {origin}
     for hops in range(len(edges) + 1):

@@ -58,6 +58,21 @@ def test_an_older_version_never_replaces_a_newer_one(spark, new_table):
     assert rows_of(table.read(), "batch_id", "events") == [(7, 5)]
 
 
+@pytest.mark.parametrize("join_hint", ["broadcast", "merge"])
+def test_changes_win_unless_the_stored_version_is_higher(spark, join_hint):
+    pairs = {f"{old} {new}": (old, new) for old in (None, 1, 2) for new in (None, 1, 2)}
+    stored, changes = (
+        [metric("00:00", city, side, batch_id=pair[side]) for city, pair in pairs.items()]
+        for side in (0, 1)
+    )
+    merged = VERSIONED_METRICS_LAYOUT.apply_changes(
+        *(frame(spark, schemas.METRIC_UPDATE, side) for side in (stored, changes)), join_hint
+    )
+    assert rows_of(merged, "city", "events") == sorted(
+        (city, int((new or 0) >= (old or 0))) for city, (old, new) in pairs.items()
+    )
+
+
 def test_a_null_key_is_a_key_like_any_other(spark, tmp_path):
     table = KeyedFolder(spark, str(tmp_path), METRICS_LAYOUT)
     table.replace(metrics(spark, metric("00:00", None, 1)))

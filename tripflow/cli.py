@@ -42,14 +42,14 @@ def _duration_or_none(text: str) -> str | None:
     return None if text == "none" else text
 
 
-def _topic_flags(command: ArgumentParser, readable: bool = True) -> None:
+def _topic_flags(command: ArgumentParser, for_writing: bool = False) -> None:
     choice = command.add_mutually_exclusive_group(required=True)
+    if not for_writing:
+        choice.add_argument("--recording", metavar="PATH", help="Parquet recording of a topic")
     choice.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     choice.add_argument("--json-lines", metavar="PATH", help="folder of JSON-lines files")
     command.add_argument("--topic", default="rides", help="Kafka topic")
     command.set_defaults(recording=None, batch_limit=None)
-    if readable:
-        choice.add_argument("--recording", metavar="PATH", help="Parquet recording of a topic")
 
 
 def _topic(args: Namespace) -> Topic:
@@ -121,7 +121,8 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     """Keep further live tables: counters, driver states, alerts and cleaned rides."""
     options = RunOptions(args.trigger, args.state_partitions)
     history = read_archive(spark, args.archive) if args.archive else None
-    job = LiveJob(spark, _topic(args), args.output, args.checkpoints, args.lateness, history)
+    paths = args.output, args.checkpoints
+    job = LiveJob(spark, _topic(args), *paths, args.lateness, history, args.partition_lag)
     with reporting_batches(spark):
         await_all(job.start(args.tables, options))
 
@@ -234,6 +235,8 @@ def build_parser() -> ArgumentParser:
     live = add("live", _live, _topic_flags, _output_flags, _stream_flags)
     live.add_argument("tables", nargs="+", choices=list(LiveOutput), help="the tables to keep")
     live.add_argument("--archive", metavar="PATH", help="the ride archive, for fare_outliers")
+    live.add_argument("--partition-lag", default="30 seconds", help="how long volume_alerts wait")
+    live.set_defaults(lateness="3 days")
 
     compact = add("compact", _compact, _archive_flags, _output_flags)
     compact.add_argument("--files", type=int, default=2, help="most files per day")
@@ -250,7 +253,7 @@ def build_parser() -> ArgumentParser:
     add("backfill", _backfill, _day_range_flags, _serving_flags, _window_flags)
     add("load-backlog", _load_backlog, _topic_flags, _archive_flags)
     add("dedup", _dedup, _day_range_flags, _output_flags)
-    _topic_flags(add("republish", _republish, _day_range_flags), readable=False)
+    _topic_flags(add("republish", _republish, _day_range_flags), for_writing=True)
     add("quarantine", _quarantine, _topic_flags, _output_flags)
     add("embed", _embed, _serving_flags, _index_flags)
     add("ask", _ask, _index_flags).add_argument("question")

@@ -69,9 +69,15 @@ def utc_hour(time: Column | str) -> Column:
     return F.pmod(slot_of(time, HOUR), F.lit(24))
 
 
-def utc_week(time: Column | str) -> Column:
-    """The Monday that starts the UTC week of an instant."""
-    return F.trunc(utc_date(time), "week")
+def day_start(instant: datetime) -> datetime:
+    """The UTC midnight that starts an instant's day."""
+    return instant.astimezone(UTC).replace(hour=0, minute=0, second=0, microsecond=0)
+
+
+def week_start(instant: datetime) -> datetime:
+    """The UTC midnight of the Monday that starts an instant's week."""
+    midnight = day_start(instant)
+    return midnight - midnight.weekday() * DAY
 
 
 def clock_label(minute_of_day: Column) -> Column:

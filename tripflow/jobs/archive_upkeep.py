@@ -33,7 +33,7 @@ def load_backlog(messages: DataFrame, archive_path: str) -> None:
     that a failed run could leave out of step. Only the days that the backlog touches are read.
     """
     message_id = schemas.MESSAGE_ID.names
-    backlog = materialize(archive_rows(valid_rides(messages)).distinct(), "backlog")
+    backlog = materialize(archive_rows(valid_rides(messages)), "backlog")
     lacks_id = F.col("topic_partition").isNull() | F.col("msg_offset").isNull()
     days = dict(backlog.groupBy(day_text()).agg(F.bool_or(lacks_id)).collect())
     if any(days.values()):
@@ -43,7 +43,9 @@ def load_backlog(messages: DataFrame, archive_path: str) -> None:
         .where(on_days(days) & ~lacks_id)
         .select(*message_id)
     )
-    append_to_archive(backlog.join(loaded, message_id, "left_anti"), archive_path)
+    # Offsets compress so well that their size on disk would make a broadcast look safe.
+    missing = backlog.join(loaded.hint("merge"), message_id, "left_anti")
+    append_to_archive(missing.distinct(), archive_path)
 
 
 def load_report(spark: SparkSession, archive_path: str) -> DataFrame:

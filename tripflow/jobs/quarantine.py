@@ -1,67 +1,16 @@
-"""Splitting messages into accepted rides and quarantined messages."""
-
-from typing import NamedTuple
+"""Storing a topic as accepted rides and quarantined messages."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
 
-from tripflow import schemas
-from tripflow.functions.rides import ride_duration
-from tripflow.operators.ingest import parse_events, payload_bytes, reject_reason
+from tripflow.operators import outcomes
 from tripflow.sources.files import read_folder
 
-OUTCOME_COLUMN = "outcome"
-ACCEPTED, QUARANTINED = "accepted", "quarantined"
-
-_SORTED_MESSAGE = schemas.struct_of(
-    schemas.MESSAGE,
-    schemas.RIDE,
-    reason=StringType(),
-    payload_bytes=LongType(),
-    outcome=StringType(),
-)
-
-
-class SortedMessages(NamedTuple):
-    """The accepted rides, and the other messages with their original bytes and a `reason`."""
-
-    accepted: DataFrame
-    quarantined: DataFrame
-
-
-def with_outcome(messages: DataFrame) -> DataFrame:
-    """Judge each message of a table or stream. Rides keep their fields, others their payload."""
-    is_rejected = F.col("reason").isNotNull()
-    return (
-        parse_events(messages)
-        .withColumns({"reason": reject_reason(), "payload_bytes": payload_bytes()})
-        .withColumns(
-            {
-                "payload": F.when(is_rejected, F.col("payload")),
-                "duration_sec": ride_duration(),
-                OUTCOME_COLUMN: F.when(is_rejected, QUARANTINED).otherwise(ACCEPTED),
-            }
-        )
-        .select(*_SORTED_MESSAGE.names)
-    )
-
-
-def split_by_outcome(stored: DataFrame) -> SortedMessages:
-    """The two sides of rows from `with_outcome`, each with the columns that apply to it."""
-    outcome = F.col(OUTCOME_COLUMN)
-    return SortedMessages(
-        stored.where(outcome == ACCEPTED).select(*schemas.MESSAGE_ID.names, *schemas.RIDE.names),
-        stored.where(outcome == QUARANTINED).select(
-            *schemas.MESSAGE.names, "reason", "payload_bytes"
-        ),
-    )
-
 
-def sort_messages(messages: DataFrame, output_path: str) -> SortedMessages:
-    """Write the two outcomes as subfolders of the new folder `output_path`.
+def sort_messages(messages: DataFrame, output_path: str) -> outcomes.SortedMessages:
+    """Write the two outcomes as subfolders of the new folder `output_path`, and read them back.
 
     It is a single write, so every message is parsed once and lands in exactly one of them.
     """
-    with_outcome(messages).write.partitionBy(OUTCOME_COLUMN).parquet(output_path)
-    return split_by_outcome(read_folder(messages.sparkSession, output_path, _SORTED_MESSAGE))
+    judged = outcomes.with_outcome(messages)
+    judged.write.partitionBy(outcomes.OUTCOME_COLUMN).parquet(output_path)
+    return outcomes.split_by_outcome(read_folder(messages.sparkSession, output_path, judged.schema))

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.amounts import finite
 from tripflow.functions.rides import CANCELLED, has_status
-from tripflow.functions.times import DAY, floor_time, shift
+from tripflow.functions.times import DAY, day_start
 from tripflow.operators.bookings import each_request_once
 from tripflow.operators.lookup import join_lookup
+from tripflow.operators.series import newest_time
 from tripflow.scratch import materialize
 
 _HIGHEST_MULTIPLIER = 10.0
@@ -121,7 +122,7 @@ class CancellationModel:
 
 def backtest_last_week(requests: DataFrame) -> DataFrame:
     """The last seven days' requests, scored by a model of the days before, beside the outcome."""
-    test_start = requests.agg(shift(floor_time(F.max("request_ts"), DAY), -6 * DAY)).scalar()
+    test_start = day_start(newest_time(requests, "request_ts")) - 6 * DAY
     is_test = F.col("request_ts") >= test_start
     model = CancellationModel.fit(requests.where(~is_test))
     scored = model.with_risk(requests.where(is_test)).withColumn("cancelled", has_status(CANCELLED))

@@ -12,10 +12,11 @@ from tripflow.functions.times import (
     seconds_in,
     utc_date,
     utc_hour,
-    utc_week,
+    week_start,
 )
 from tripflow.operators.percentiles import sketched_percentiles
 from tripflow.operators.ranking import top_per_group
+from tripflow.operators.series import newest_time
 from tripflow.scratch import materialize
 
 
@@ -97,21 +98,20 @@ def cancellation_hotspots(requests: DataFrame, zones: DataFrame, per_day: int =
 
 def cancellation_change(requests: DataFrame) -> DataFrame:
     """The newest week's change in cancellations, split by city, by hour and by who cancelled."""
-    newest_week = requests.agg(utc_week(F.max("request_ts"))).scalar()
+    this_monday = week_start(newest_time(requests, "request_ts"))
     cancelled = (
-        requests.where(has_status(CANCELLED))
-        .withColumn("days_back", F.datediff(newest_week, utc_week("request_ts")))
-        .where(F.col("days_back") <= 7)
+        requests.where(has_status(CANCELLED) & (F.col("request_ts") >= this_monday - 7 * DAY))
+        .withColumn("is_recent", F.col("request_ts") >= this_monday)
         .withColumn("hour", F.lpad(utc_hour("request_ts").cast("string"), 2, "0"))
     )
     dimensions = ["city", "cancelled_by", "hour"]
     segments = materialize(
-        each_request_once(cancelled, "days_back", *dimensions)
-        .unpivot("days_back", dimensions, "dimension", "segment")
+        each_request_once(cancelled, "is_recent", *dimensions)
+        .unpivot("is_recent", dimensions, "dimension", "segment")
         .groupBy("dimension", "segment")
         .agg(
-            F.count_if(F.col("days_back") == 0).alias("this_week"),
-            F.count_if(F.col("days_back") == 7).alias("last_week"),
+            F.count_if("is_recent").alias("this_week"),
+            F.count_if(~F.col("is_recent")).alias("last_week"),
         )
         .withColumn("difference", F.col("this_week") - F.col("last_week")),
         "segments",

@@ -1,7 +1,7 @@
 """Revenue, fares and cancellations. Each function takes rows of `schemas.RIDE`."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.amounts import exact_mean, rounded_sum, total
 from tripflow.functions.rides import CANCELLED, COMPLETED, completed_only, has_status
-from tripflow.functions.times import DAY, HOUR, floor_time, shift, utc_date
+from tripflow.functions.times import DAY, HOUR, day_start, floor_time, utc_date
 from tripflow.operators.percentiles import exact_percentiles
 from tripflow.operators.ranking import with_position
 
@@ -21,12 +21,11 @@ def _revenue() -> Column:
 
 
 def status_fare_summary(
-    rides: DataFrame, now: Column | datetime | None = None, span: timedelta = HOUR
+    rides: DataFrame, now: datetime | None = None, span: timedelta = HOUR
 ) -> DataFrame:
     """Rides and mean fare per status, for the rides strictly after `now` minus `span`."""
-    present = F.current_timestamp() if now is None else F.lit(now)
     return (
-        rides.where(F.col("event_time") > shift(present, -span))
+        rides.where(F.col("event_time") > (now or datetime.now(UTC)) - span)
         .groupBy("status")
         .agg(F.count("*").alias("rides"), F.avg("fare").alias("avg_fare"))
     )
@@ -139,11 +138,11 @@ def executive_report(rides: DataFrame) -> DataFrame:
     return report.select("report_level", *report.columns[:-1])
 
 
-def fare_vs_last_week(live: DataFrame, archived: DataFrame, now: Column | datetime) -> DataFrame:
+def fare_vs_last_week(live: DataFrame, archived: DataFrame, now: datetime) -> DataFrame:
     """Each city's mean fare on the UTC date of `now` against that of the seven dates before."""
-    midnight = floor_time(F.lit(now), DAY)
+    midnight = day_start(now)
 
-    def fares(rides: DataFrame, start: Column, end: Column, label: str) -> DataFrame:
+    def fares(rides: DataFrame, start: datetime, end: datetime, label: str) -> DataFrame:
         return (
             rides.where((F.col("event_time") >= start) & (F.col("event_time") < end))
             .groupBy("city")
@@ -154,8 +153,8 @@ def fare_vs_last_week(live: DataFrame, archived: DataFrame, now: Column | dateti
         )
 
     return (
-        fares(live, midnight, shift(midnight, DAY), "today")
-        .join(fares(archived, shift(midnight, -7 * DAY), midnight, "last_week"), "city", "full")
+        fares(live, midnight, midnight + DAY, "today")
+        .join(fares(archived, midnight - 7 * DAY, midnight, "last_week"), "city", "full")
         .fillna(0, ["rides_today", "rides_last_week"])
         .withColumn("fare_ratio", F.try_divide("avg_fare_today", "avg_fare_last_week"))
     )

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from tripflow.functions.amounts import exact_mean, total, weighted_mean
-from tripflow.functions.times import DAY, EPOCH, MINUTE, clock_label, slot_of, wall_clock_to_instant
+from tripflow.functions.times import DAY, MINUTE, clock_label, slot_of, wall_clock_to_instant
 from tripflow.operators.ranking import with_position
-from tripflow.operators.series import over_trailing_rows, over_trailing_time
+from tripflow.operators.series import newest_time, over_trailing_rows, over_trailing_time
 
 MEASURES = ("avg_fare", "p95_fare", "avg_duration_sec")
 
@@ -27,8 +27,7 @@ def normalize_utc(rows: DataFrame) -> DataFrame:
 
 def recorded_now(metrics: DataFrame) -> datetime:
     """The present of a recorded table: one minute after its newest window began."""
-    newest = metrics.agg(F.unix_micros(F.max("window_start"))).first()[0]
-    return EPOCH + timedelta(microseconds=newest or 0) + MINUTE
+    return newest_time(metrics, "window_start") + MINUTE
 
 
 def lookback(metrics: DataFrame, minutes: int = 15, now: datetime | None = None) -> DataFrame:

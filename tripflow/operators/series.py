@@ -5,12 +5,12 @@ series into blocks, and pass only the rows at a block's edges on to its neighbou
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripflow.functions.times import DAY, shift, slot_of
+from tripflow.functions.times import DAY, EPOCH, shift, slot_of
 
 Measures = Callable[[WindowSpec], Mapping[str, Column]]
 
@@ -84,3 +84,9 @@ def with_run_start(slots: DataFrame, keys: Sequence[str], slot: str, name: str)
     continues = F.lag(slot).over(in_order).eqNullSafe(F.col(slot) - 1)
     starts = slots.withColumn(name, F.when(~continues, F.col(slot)))
     return starts.withColumn(name, F.max(name).over(in_order))
+
+
+def newest_time(rows: DataFrame, time: str) -> datetime:
+    """The greatest `time` as a value, which unlike a subquery lets scans skip old files."""
+    micros = rows.agg(F.unix_micros(F.max(time))).first()[0]
+    return EPOCH + timedelta(microseconds=micros or 0)

@@ -100,7 +100,8 @@ def offset_gaps(messages: DataFrame, block_size: int = 2**20) -> DataFrame:
 def arrival_lag(rides: DataFrame) -> DataFrame:
     """Per city, how long rides take from `event_time` to `broker_ts`, against a 100 ms target."""
     lag = seconds_between("event_time", "broker_ts")
-    return with_few_sketches(rides).groupBy("city").agg(
+    cities = with_few_sketches(rides).groupBy("city")
+    return cities.agg(
         F.count("*").alias("rides"),
         F.count_if(lag < 0.1).alias("under_100ms"),
         *sketched_percentiles(lag, {"p50_lag_sec": 50, "p95_lag_sec": 95, "p99_lag_sec": 99}),

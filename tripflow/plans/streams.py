@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tripflow import schemas
 from tripflow.functions.times import HOUR, MINUTE, floor_time, slot_of, slot_start
-from tripflow.jobs.quarantine import split_by_outcome
 from tripflow.operators.ingest import valid_rides
+from tripflow.operators.outcomes import split_by_outcome
 from tripflow.operators.window_metrics import WindowedMetric
 from tripflow.scratch import materialize, scratch_folder
 from tripflow.sources import dataset

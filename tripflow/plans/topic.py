@@ -1,11 +1,13 @@
 """Batch queries on the recorded topic."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tripflow import schemas
 from tripflow.jobs.quarantine import sort_messages
 from tripflow.operators import business, ingest, topic_audit
+from tripflow.operators.series import newest_time
 from tripflow.operators.window_metrics import city_metrics
 from tripflow.scratch import scratch_folder
 from tripflow.sources.dataset import ARCHIVE, MESSAGES, MINUTE_METRICS, read_table, recorded_topic
@@ -19,8 +21,8 @@ def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.valid_rides(_messages(spark, data_dir))
 
 
-def _last_arrival(spark: SparkSession, data_dir: str) -> Column:
-    return read_table(spark, data_dir, MESSAGES).agg(F.max("broker_ts")).scalar()
+def _last_arrival(spark: SparkSession, data_dir: str) -> datetime:
+    return newest_time(read_table(spark, data_dir, MESSAGES), "broker_ts")
 
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:

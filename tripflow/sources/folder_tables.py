@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripflow.operators.lookup import BROADCAST_ROWS
 from tripflow.operators.ranking import top_per_group
 from tripflow.sources.commits import (
     COMMIT_COLUMN,
@@ -78,21 +79,18 @@ class KeyedFolder:
         return commits[max(bases, default=0) :]
 
     def _rows_of(self, commits: Sequence[Commit]) -> DataFrame:
-        """The table's content. While the changes are small, the base is not shuffled for it."""
+        """The table's content. Changes that a count shows to be few are broadcast."""
         if len(commits) < 2 or commits[0].kind != _BASE:
             return self._newest_of(commits)
         base, changes = self._newest_of(commits[:1]), self._newest_of(commits[1:])
-        same_key = [base[name].eqNullSafe(changes[name]) for name in self.layout.key]
-        base_wins = F.lit(False)
-        if version := self.layout.version:
-            is_higher = changes[version].isNull() | (base[version] > changes[version])
-            base_wins = base[version].isNotNull() & is_higher
-        kept = base.join(changes, [*same_key, ~base_wins], "left_anti")
-        return kept.unionByName(changes.join(base, [*same_key, base_wins], "left_anti"))
+        strategy = "broadcast" if self._scan(commits[1:]).count() <= BROADCAST_ROWS else "merge"
+        return self.layout.apply_changes(base, changes, strategy)
+
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._folder.read([*map(self._folder.path_of, commits)], self.layout.schema)
 
     def _newest_of(self, commits: Sequence[Commit]) -> DataFrame:
-        paths = [self._folder.path_of(commit) for commit in commits]
-        rows = self._folder.read(paths, self.layout.schema)
+        rows = self._scan(commits)
         if len(commits) > 1:
             place = F.array_position(F.lit([c.name for c in commits]), F.col(COMMIT_COLUMN))
             highest_version = [F.desc(self.layout.version)] if self.layout.version else []

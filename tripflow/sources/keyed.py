@@ -33,6 +33,17 @@ class TableLayout:
             return rows
         return top_per_group(rows, self.key, [F.desc(self.version)])
 
+    def apply_changes(self, stored: DataFrame, changes: DataFrame, join_hint: str) -> DataFrame:
+        """`stored` after an upsert of `changes`. Only changed keys are on the hinted side."""
+        # Inside a struct, null equals null and sorts before every value.
+        key, version = F.struct(*self.key), F.struct(self.version or F.lit(0))
+        same_key, stored_wins = key == F.col("_key"), version > F.col("_version")
+        changed = changes.select(key.alias("_key"), version.alias("_version")).hint(join_hint)
+        if self.version:
+            newer = stored.join(changed, same_key & stored_wins).select("_key")
+            changes = changes.join(newer.hint(join_hint), same_key, "left_anti")
+        return stored.join(changed, same_key & ~stored_wins, "left_anti").unionByName(changes)
+
 
 METRICS_LAYOUT = TableLayout(schemas.METRICS, schemas.METRICS_KEY, time="window_start")
 VERSIONED_METRICS_LAYOUT = TableLayout(

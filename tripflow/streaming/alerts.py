@@ -15,20 +15,20 @@ def volume_drops(
     window: timedelta = 5 * MINUTE,
     drop_percent: int = 40,
     least_previous: int = 5,
-    lateness: str = "0 seconds",
+    partition_lag: str = "0 seconds",
 ) -> DataFrame:
     """The windows of arrival time in which a city gets `drop_percent` fewer rides than just before.
 
     Each window is counted together with the one before it, as the halves of one sliding window. A
     city that falls silent thus still has state when its window closes, and is reported too. If the
-    topic's partitions are read at different speeds, set `lateness` to their greatest lag.
+    topic's partitions are read at different speeds, set `partition_lag` to the greatest gap.
     """
     seconds = seconds_in(window)
     pair = F.window("broker_ts", f"{2 * seconds} seconds", f"{seconds} seconds")
     judged_start = shift(F.col("pair.start"), window)
     now, before = F.col("rides"), F.col("previous_rides")
     return (
-        rides.withWatermark("broker_ts", lateness)
+        rides.withWatermark("broker_ts", partition_lag)
         .select("broker_ts", "city", pair.alias("pair"))
         .select("pair", "city", (F.col("broker_ts") >= judged_start).alias("is_judged"))
         .groupBy("pair", "city")

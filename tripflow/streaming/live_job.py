@@ -7,8 +7,8 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tripflow.jobs.quarantine import OUTCOME_COLUMN, with_outcome
 from tripflow.operators.ingest import valid_rides
+from tripflow.operators.outcomes import OUTCOME_COLUMN, with_outcome
 from tripflow.operators.window_metrics import WindowedMetric
 from tripflow.sources.topic import Topic
 from tripflow.streaming import alerts, drivers, live_metrics
@@ -38,7 +38,8 @@ class LiveJob:
 
     With `lateness`, state is released that long after its event time has passed, and rides that
     come later still are left out. Without it they all count and the state keeps growing. `history`
-    holds the archived rides from which fare outliers take their limits.
+    holds the archived rides from which fare outliers take their limits. Volume alerts wait
+    `partition_lag` for the slowest partition of the topic.
     """
 
     def __init__(
@@ -49,12 +50,14 @@ class LiveJob:
         checkpoint_path: str,
         lateness: str | None = None,
         history: DataFrame | None = None,
+        partition_lag: str = "0 seconds",
     ):
         self._messages = topic.stream(spark)
         self._output_path = output_path
         self._checkpoint_path = checkpoint_path
         self._lateness = lateness
         self._history = history
+        self._partition_lag = partition_lag
         self._tables: dict[LiveOutput, LiveTable] = {}
 
     def start(self, outputs: Iterable[LiveOutput], run: RunOptions) -> list[StreamingQuery]:
@@ -101,7 +104,7 @@ class LiveJob:
             case LiveOutput.SORTED_MESSAGES:
                 return AppendedRows(with_outcome(self._messages), path, (OUTCOME_COLUMN,))
             case LiveOutput.VOLUME_ALERTS:
-                drops = alerts.volume_drops(self._rides, lateness=self._lateness or "0 seconds")
+                drops = alerts.volume_drops(self._rides, partition_lag=self._partition_lag)
                 return AppendedRows(drops, path)
             case LiveOutput.FARE_OUTLIERS:
                 if self._history is None:
