@@ -50,6 +50,16 @@ def test_compaction_keeps_the_rows_and_touches_nothing_else(spark, landing, tmp_
     assert files_under(landing) == before and len(before) >= 30
 
 
+def test_readers_get_compacted_days_and_the_rest_from_the_landing_folder(spark, landing, tmp_path):
+    job = Compaction(spark, str(landing), str(tmp_path / "compacted"))
+    everything = read_archive(spark, str(landing)).toArrow()
+    assert_same_rows(job.read(), everything)
+    job.compact_day(SECOND)
+    for path in files_under(landing, "*-02"):
+        path.write_text("deliberately corrupted, to show that it is no longer read")
+    assert_same_rows(job.read(), everything)
+
+
 def test_compaction_takes_yesterday_by_default(spark, tmp_path):
     now, archive = datetime.now(UTC), str(tmp_path / "archive")
     append_to_archive(rides(spark, *(ride(now - timedelta(days=n)) for n in range(3))), archive)

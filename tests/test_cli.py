@@ -43,7 +43,7 @@ def test_the_jobs_work_together_from_topic_to_cold_storage(spark, run, tmp_path,
     assert rows_of(serving.read(), "city") == [("Norby",)]
 
     run("compact --archive @archive --output @compacted --catch-up")
-    run("dedup --archive @archive --output @distinct")
+    run("dedup --archive @archive --compacted @compacted --output @distinct")
     for folder, rows in {"cold": 1, "compacted": 4, "distinct": 3}.items():
         assert spark.read.parquet(f"{tmp_path}/{folder}").count() == rows
 

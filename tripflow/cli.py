@@ -93,12 +93,17 @@ def _archive_flags(command: ArgumentParser) -> None:
 
 def _day_range_flags(command: ArgumentParser) -> None:
     _archive_flags(command)
+    command.add_argument("--compacted", metavar="PATH", help="read compacted days from here")
     command.add_argument("--first-day", type=date.fromisoformat, help="skip earlier UTC days")
     command.add_argument("--last-day", type=date.fromisoformat, help="skip later UTC days")
 
 
 def _archived_days(spark: SparkSession, args: Namespace) -> DataFrame:
-    rides, day = read_archive(spark, args.archive), F.col(DATE_COLUMN)
+    if args.compacted:
+        rides = Compaction(spark, args.archive, args.compacted).read()
+    else:
+        rides = read_archive(spark, args.archive)
+    day = F.col(DATE_COLUMN)
     if args.first_day:
         rides = rides.where(day >= args.first_day)
     return rides.where(day <= args.last_day) if args.last_day else rides

@@ -54,6 +54,15 @@ class Compaction:
             self._rewrite(days)
         return days
 
+    def read(self) -> DataFrame:
+        """The whole archive, from compacted files where a day has them.
+
+        Rides that reach a day after its compaction show up here after the next `catch_up`.
+        """
+        done = list(self.compacted.day_paths())
+        landed = read_archive(self._spark, self._landing_path).where(~on_days(done))
+        return self.compacted.read(done).unionByName(landed)
+
     def report(self) -> DataFrame:
         """Per compacted day: its rows on both sides, its fares, its files and its run."""
         landing = read_archive(self._spark, self._landing_path)

@@ -42,36 +42,39 @@ def _with_second_reading(typed: Column) -> Column:
     return F.struct(typed.alias("_typed"), reread.alias("_reread"))
 
 
+def _is_object() -> Column:
+    return F.col("_typed").isNotNull() & F.col("_reread")[FAULT].isNull()
+
+
+def _field(name: str) -> Column:
+    """One field of `schemas.EVENT`, from the two readings of its payload."""
+    value, reread = F.col("_typed")[name], F.col("_reread")
+    if name in _TIME_FIELDS:
+        value = parse_instant(value)
+    elif name in _NUMBER_FIELDS:
+        from_text = number_member(reread, name, schemas.EVENT[name].dataType)
+        value = F.when(reread.isNull(), value).otherwise(from_text)
+    return F.when(_is_object(), finite(value) if name == "fare" else value).alias(name)
+
+
 def parse_events(messages: DataFrame) -> DataFrame:
     """Add the fields of `schemas.EVENT`, and `is_object`, to messages with a `payload`.
 
     An unreadable member makes its own field null. A payload that is no complete JSON object makes
     all of them null. Nothing raises an error.
     """
-    typed, reread = F.col("_typed"), F.col("_reread")
-    is_object = typed.isNotNull() & reread[FAULT].isNull()
-
-    def field(name: str) -> Column:
-        value = typed[name]
-        if name in _TIME_FIELDS:
-            value = parse_instant(value)
-        elif name in _NUMBER_FIELDS:
-            from_text = number_member(reread, name, schemas.EVENT[name].dataType)
-            value = F.when(reread.isNull(), value).otherwise(from_text)
-        return F.when(is_object, finite(value) if name == "fare" else value)
-
-    # Both steps are generators, because filters stay above those. Pushed below a projection, each
-    # condition would get its own copy of the parse.
     first_reading = read_object(F.col("_text"), _WIRE_MEMBERS)
     readings = F.transform(F.array(first_reading), _with_second_reading)
-    verdict = F.struct(is_object.alias("is_object"), *(field(n).alias(n) for n in REQUIRED))
-    rows = (
+    required = F.array(F.struct(_is_object().alias("is_object"), *map(_field, REQUIRED)))
+    fields = [name if name in REQUIRED else _field(name) for name in schemas.EVENT.names]
+    # One-row generators keep later filters above them. Pushed below a plain projection, each
+    # condition would get its own copy of the parse.
+    return (
         messages.withColumn("_text", payload_text(F.col("payload")))
         .select("*", F.inline(readings))
-        .select("*", F.inline(F.array(verdict)))
+        .select("*", F.inline(required))
+        .select(*messages.columns, *fields, "is_object")
     )
-    fields = [name if name in REQUIRED else field(name).alias(name) for name in schemas.EVENT.names]
-    return rows.select(*messages.columns, *fields, "is_object")
 
 
 def valid_rides(messages: DataFrame) -> DataFrame:

@@ -162,7 +162,8 @@ class DailyFolder:
         origin = {"run": starting_number(), "file": F.input_file_name()}
         return self._scan(None).withColumns(origin).drop(COMMIT_COLUMN)
 
-    def _scan(self, days: Collection[date | str] | None) -> DataFrame:
+    def day_paths(self) -> dict[str, str]:
+        """The folder with the current files of each ISO day. All other day folders are obsolete."""
         newest = {}
         for commit in self._folder.finished():
             path = self._folder.path_of(commit)
@@ -170,5 +171,9 @@ class DailyFolder:
                 column, _, day = name.partition("=")
                 if column == self._date_column:
                     newest[day] = f"{path}/{name}"
-        wanted = newest.keys() if days is None else set(map(str, days))
-        return self._folder.read([newest[day] for day in newest if day in wanted], self._schema)
+        return newest
+
+    def _scan(self, days: Collection[date | str] | None) -> DataFrame:
+        paths = self.day_paths()
+        wanted = paths.keys() if days is None else paths.keys() & set(map(str, days))
+        return self._folder.read([paths[day] for day in sorted(wanted)], self._schema)
