@@ -6,7 +6,7 @@ by geometry, hold a candidate beating that by more than the tolerance.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,13 +19,46 @@ from tripflow.schemas import struct_of
 from tripflow.scratch import materialize
 
 _MOST_CELLS = 1024
-_SCORES_AT_ONCE = 4_000_000
+_SCORES_AT_ONCE = 500_000
 
 
 def _identity(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name != "vector"]
 
 
+def _matcher(
+    ids: list[str], match_ids: list[str], limit: int
+) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """A task's work: each query's `limit` best candidates among those above its `to_beat`."""
+
+    def highest(scores: np.ndarray, to_beat: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        rows = np.arange(len(scores))
+        for _ in range(limit):
+            columns = scores.argmax(axis=1)
+            best = scores[np.arange(len(rows)), columns]
+            wins = best > to_beat[rows]
+            rows, columns, scores = rows[wins], columns[wins], scores[wins]
+            scores[np.arange(len(rows)), columns] = -np.inf
+            yield rows, columns, best[wins]
+
+    def best_matches(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame()
+        vectors, to_beat = np.stack(left["vector"]), left["to_beat"].to_numpy()
+        stored, step = np.stack(right["vector"]).T, max(1, _SCORES_AT_ONCE // len(right))
+        found = [
+            (first + rows, columns, scores)
+            for first in range(0, len(left), step)
+            for rows, columns, scores in highest(vectors[first:][:step] @ stored, to_beat[first:])
+        ]
+        rows, columns, scores = map(np.concatenate, zip(*found, strict=True))
+        pairs = {name: left[name].to_numpy()[rows] for name in ids}
+        pairs |= {name: right[name].to_numpy()[columns] for name in match_ids}
+        return pd.DataFrame({**pairs, "similarity": scores})
+
+    return best_matches
+
+
 class _CellIndex:
     """Candidates stored by cell, with each cell's size and angular radius."""
 
@@ -87,6 +120,7 @@ class _CellIndex:
         asked = probes.select(
             *ids,
             "vector",
+            "to_beat",
             "cell",
             F.explode(F.sequence(F.lit(0), cell_shards - 1)).alias("cell_shard"),
             F.pmod(F.hash(*ids), F.lit(query_shards)).alias("query_shard"),
@@ -98,22 +132,7 @@ class _CellIndex:
             F.pmod(F.hash(*match_ids), cell_shards).alias("cell_shard"),
             F.explode(F.sequence(F.lit(0), F.lit(query_shards - 1))).alias("query_shard"),
         )
-
-        def best_matches(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-            if left.empty or right.empty:
-                return pd.DataFrame()
-            stored, keep, found = np.stack(right["vector"]).T, min(limit, len(right)), []
-            step = max(1, _SCORES_AT_ONCE // len(right))
-            for first in range(0, len(left), step):
-                chunk = left.iloc[first : first + step]
-                scores = np.stack(chunk["vector"]) @ stored
-                columns = np.argpartition(scores, -keep, axis=1)[:, -keep:].ravel()
-                rows = np.repeat(np.arange(len(chunk)), keep)
-                pairs = {name: chunk[name].to_numpy()[rows] for name in ids}
-                pairs |= {name: right[name].to_numpy()[columns] for name in match_ids}
-                found.append(pd.DataFrame({**pairs, "similarity": scores[rows, columns]}))
-            return pd.concat(found)
-
+        best_matches = _matcher(ids, match_ids, limit)
         schema = struct_of(asked[ids].schema, filed[match_ids].schema, similarity=DoubleType())
         return asked.groupBy(task).cogroup(filed.groupBy(task)).applyInPandas(best_matches, schema)
 
@@ -141,12 +160,17 @@ def nearest_by_cosine(
     index = _CellIndex(candidates, min(_MOST_CELLS, math.ceil(math.sqrt(size) / 4)), task_rows)
     # Stored, because a query midway between two pivots must keep its cell for both searches.
     placed, asked = materialize(index.with_own_cell(queries), "queries"), queries.count()
-    nearby = materialize(index.search(placed, ids, asked, limit), "nearby")
+    anything = F.lit(-math.inf)
+    first_probes = placed.withColumn("to_beat", anything)
+    nearby = materialize(index.search(first_probes, ids, asked, limit), "nearby")
 
     ranked = top_per_group(nearby, ids, order, limit, position="place")
     last_place = ranked.where(F.col("place") == limit).select(*ids, "similarity")
-    to_beat = F.coalesce(F.col("similarity") + tolerance, F.lit(-math.inf))
-    further_cells = index.promising_cells(F.col("vector"), F.col("cell"), to_beat)
-    probes = placed.join(last_place, ids, "left").withColumn("cell", F.explode(further_cells))
+    further = index.promising_cells(F.col("vector"), F.col("cell"), F.col("to_beat") + tolerance)
+    probes = (
+        placed.join(last_place, ids, "left")
+        .withColumn("to_beat", F.coalesce("similarity", anything))
+        .withColumn("cell", F.explode(further))
+    )
     matches = nearby.unionByName(index.search(probes, ids, asked, limit))
     return top_per_group(matches, ids, order, limit, position="sort_position")

@@ -23,17 +23,11 @@ _SEED_TRIALS = 32
 
 def _hourly_rides(rides: DataFrame, *keys: str) -> DataFrame:
     """Per key, its `rides` and their `counts` by UTC hour of the day."""
-    hours = F.sequence(F.lit(0).cast("long"), F.lit(HOURS_PER_DAY - 1))
-    filled = F.transform(hours, lambda hour: F.coalesce(F.col("counts")[hour], F.lit(0)))
+    counts = F.array(*(F.count_if(F.col("hour") == hour) for hour in range(HOURS_PER_DAY)))
     return (
-        rides.groupBy(*keys, utc_hour("event_time").alias("hour"))
-        .count()
+        rides.withColumn("hour", utc_hour("event_time"))
         .groupBy(*keys)
-        .agg(
-            F.sum("count").alias("rides"),
-            F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("counts"),
-        )
-        .withColumn("counts", filled)
+        .agg(F.count("*").alias("rides"), counts.alias("counts"))
     )
 
 
