@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, borders, metric, metrics, request, requests, ride, rides, rows_of
 from tests.comparison import assert_same_rows, run_sql
+from tripflow.functions.times import HOUR, day_start, floor_time
 from tripflow.models import (
     allocation,
     cancellations,
@@ -20,8 +21,10 @@ from tripflow.models import (
     pricing,
 )
 from tripflow.models.neighbors import nearest_by_cosine
+from tripflow.operators.series import newest_time
 from tripflow.plans import predictions
 from tripflow.plans.definitions import sql_definition
+from tripflow.sources import dataset
 from tripflow.sources.folder_tables import KeyedFolder
 
 START = at("00:00")
@@ -250,6 +253,22 @@ def test_no_zone_both_sends_and_receives_or_gets_too_many(spark, recorded):
         assert 0 < received[move.hour_start, move.to_zone_id] <= lacking
 
 
+def test_moved_drivers_find_more_requests_in_the_held_out_hours(spark, data_root):
+    booked, zone_map, archive = (
+        dataset.read_table(spark, str(data_root / "sf0.1"), name)
+        for name in (dataset.REQUESTS, dataset.BORDERS, dataset.ARCHIVE)
+    )
+    cut = day_start(newest_time(booked, "request_ts")) - timedelta(days=2)
+    known = booked.where(F.col("request_ts") < cut), archive.where(F.col("event_time") < cut)
+    plan = allocation.allocation_plan(known[0], zone_map, known[1], hours=24)
+    moves = rows_of(plan, "hour_start", "from_zone_id", "to_zone_id", "drivers")
+
+    actual = Counter(rows_of(booked, floor_time("request_ts", HOUR), "zone_id"))
+    left_behind = sum(drivers * actual[hour, origin] for hour, origin, _, drivers in moves)
+    found = sum(drivers * actual[hour, target] for hour, _, target, drivers in moves)
+    assert found > left_behind
+
+
 def test_questions_retrieve_the_windows_that_they_ask_about(spark, tmp_path):
     usual = {"events": 10, "fare": 20.0, "duration": 600.0}
     planted = {

@@ -49,6 +49,7 @@ def plan_moves(outlook: DataFrame, borders: DataFrame) -> DataFrame:
     so on. A task handles one area's map, whose size does not depend on the number of rides.
     """
 
+    # Nested functions travel with the task, so executors need not have this package installed.
     def share_out(drivers: int, weights: np.ndarray) -> np.ndarray:
         quota = drivers * weights / weights.sum()
         whole = np.floor(quota).astype(int)

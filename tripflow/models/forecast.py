@@ -19,9 +19,10 @@ HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
 
 _HALF_LIFE_DAYS = 56
-# Made-up rides added to every hour and weekday; real counts outweigh them as they grow.
+# Pseudo-counts added to every hour and weekday; real counts outweigh them as they grow.
 _HOUR_PRIOR = 1.0
 _WEEKDAY_PRIOR = 30.0
+
 _BURST_FACTOR = 3
 _BURST_MARGIN = 5
 

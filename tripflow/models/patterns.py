@@ -35,15 +35,18 @@ def _length(vector: Column) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda so_far, x: so_far + F.pow(x, 2)))
 
 
+def _divided(vector: Column, divisor: Column) -> Column:
+    # Written inside the lambda, the divisor would be computed anew for every element.
+    return F.zip_with(vector, F.array_repeat(divisor, F.size(vector)), lambda x, by: x / by)
+
+
 def store_day_patterns(rides: DataFrame, path: str) -> DailyFolder:
     """Store each city's hourly counts per day as a unit `vector`, and return that table."""
     table = DailyFolder(rides.sparkSession, path, DAY_PATTERN, "event_date")
-    table.replace_days(
-        _hourly_rides(rides.withColumn("event_date", utc_date("event_time")), "city", "event_date")
-        .withColumn("length", _length(F.col("counts")))
-        .withColumn("vector", F.transform("counts", lambda count: count / F.col("length")))
-        .hint("rebalance", "event_date")
-    )
+    dated = rides.withColumn("event_date", utc_date("event_time"))
+    days = _hourly_rides(dated, "city", "event_date")
+    vectors = days.withColumn("vector", _divided(F.col("counts"), _length(F.col("counts"))))
+    table.replace_days(vectors.hint("rebalance", "event_date"))
     return table
 
 
@@ -115,7 +118,7 @@ def cluster_cities(rides: DataFrame, clusters: int = 4, tolerance: float = 2e-4)
 
     It runs until no centre moves by more than `tolerance`. Each pass gathers only the centres.
     """
-    shares = F.transform("counts", lambda count: count / F.col("rides")).alias("profile")
+    shares = _divided(F.col("counts"), F.col("rides")).alias("profile")
     profiles = materialize(_hourly_rides(rides, "city").select("city", "rides", shares), "profiles")
     centres = _seed_centres(profiles, clusters)
     while True:
