@@ -166,6 +166,7 @@ def test_a_folder_table_clears_away_only_what_it_wrote_itself(spark, tmp_path):
         table.replace(counts(spark, a=count))
     remaining = set(tmp_path.glob("commit=*"))
     assert earlier_run < remaining and len(remaining) == 2
+    assert table.obsolete_paths() == list(map(str, earlier_run))
     assert rows_of(table.read(), "events") == [(3,)]
 
 
@@ -190,6 +191,7 @@ def test_a_daily_write_replaces_only_its_own_days(spark, tmp_path):
         table.replace_days(frame(spark, schemas.DATED_RIDE, records))
     assert rows_of(table.read(), F.day("event_date"), "fare") == [(1, 1.0), (2, 2.0), (3, 2.0)]
     assert table.read([date(2024, 1, 3), date(2024, 1, 9)]).count() == 1
+    assert table.obsolete_paths() == [str(min(tmp_path.glob("*/event_date=2024-01-02")))]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -59,7 +59,7 @@ class Compaction:
 
         Rides that reach a day after its compaction show up here after the next `catch_up`.
         """
-        done = list(self.compacted.day_paths())
+        done = self.compacted.days()
         landed = read_archive(self._spark, self._landing_path).where(~on_days(done))
         return self.compacted.read(done).unionByName(landed)
 

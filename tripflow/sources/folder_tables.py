@@ -1,7 +1,7 @@
 """Tables in Parquet folders: keyed rows, a history of batches, and whole days."""
 
 import time
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Collection, Sequence
 from datetime import date, datetime, timedelta
 
@@ -26,6 +26,10 @@ from tripflow.sources.keyed import TableLayout
 _BASE, _CHANGES = "base", "changes"
 
 
+def _last_base(commits: Sequence[Commit]) -> int:
+    return max((place for place, commit in enumerate(commits) if commit.kind == _BASE), default=0)
+
+
 class KeyedFolder:
     """A `KeyedTable` stored as a full base and the changes written since.
 
@@ -73,10 +77,14 @@ class KeyedFolder:
         live = self._live_commits()
         self._write_base(self._rows_of(live).where(F.col(self.layout.time) >= cutoff), live)
 
+    def obsolete_paths(self) -> list[str]:
+        """The subfolders that a later base has replaced. No new reader needs them."""
+        commits = self._folder.finished()
+        return [self._folder.path_of(commit) for commit in commits[: _last_base(commits)]]
+
     def _live_commits(self) -> list[Commit]:
         commits = self._folder.finished()
-        bases = [place for place, commit in enumerate(commits) if commit.kind == _BASE]
-        return commits[max(bases, default=0) :]
+        return commits[_last_base(commits) :]
 
     def _rows_of(self, commits: Sequence[Commit]) -> DataFrame:
         """The table's content. Changes that a count shows to be few are broadcast."""
@@ -162,18 +170,26 @@ class DailyFolder:
         origin = {"run": starting_number(), "file": F.input_file_name()}
         return self._scan(None).withColumns(origin).drop(COMMIT_COLUMN)
 
-    def day_paths(self) -> dict[str, str]:
-        """The folder with the current files of each ISO day. All other day folders are obsolete."""
-        newest = {}
+    def days(self) -> list[str]:
+        """The stored days, as ISO text."""
+        return sorted(self._versions())
+
+    def obsolete_paths(self) -> list[str]:
+        """The day folders that a later write has replaced. No new reader needs them."""
+        return [path for versions in self._versions().values() for path in versions[:-1]]
+
+    def _versions(self) -> dict[str, list[str]]:
+        """Each day's folders, oldest first."""
+        versions = defaultdict(list)
         for commit in self._folder.finished():
             path = self._folder.path_of(commit)
             for name in Folder(self._spark, path).names():
                 column, _, day = name.partition("=")
                 if column == self._date_column:
-                    newest[day] = f"{path}/{name}"
-        return newest
+                    versions[day].append(f"{path}/{name}")
+        return versions
 
     def _scan(self, days: Collection[date | str] | None) -> DataFrame:
-        paths = self.day_paths()
-        wanted = paths.keys() if days is None else paths.keys() & set(map(str, days))
-        return self._folder.read([paths[day] for day in sorted(wanted)], self._schema)
+        versions = self._versions()
+        wanted = versions.keys() if days is None else versions.keys() & set(map(str, days))
+        return self._folder.read([versions[day][-1] for day in sorted(wanted)], self._schema)
