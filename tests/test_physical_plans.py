@@ -48,6 +48,8 @@ def test_filters_and_column_choices_reach_the_scan(spark, data_dir):
     plan = plan_of(reports.revenue_trend(spark, data_dir))
     assert "EqualNullSafe(status,completed)" in plan
     assert "ReadSchema: struct<event_time:timestamp,city:string,fare:double,status:string>" in plan
+    assert "IsNotNull(pickup_ts)" in plan_of(reports.wait_time_histogram(spark, data_dir))
+    assert "GreaterThanOrEqual(event_time" in plan_of(topic.fare_vs_last_week(spark, data_dir))
     assert "payload" not in plan_of(topic.topic_offset_gaps(spark, data_dir))
 
 

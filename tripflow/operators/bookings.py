@@ -25,31 +25,34 @@ def each_request_once(requests: DataFrame, *columns: str) -> DataFrame:
     return requests.select("request_id", *columns).distinct()
 
 
-def _waits(requests: DataFrame) -> DataFrame:
-    picked_up = requests.where(F.col("pickup_ts").isNotNull())
-    timed = picked_up.withColumn("wait", seconds_between("request_ts", "pickup_ts"))
-    return each_request_once(timed, "city", "wait")
+def _waits(requests: DataFrame, start: str, end: str) -> DataFrame:
+    timed = requests.withColumn("wait", seconds_between(start, end))
+    return each_request_once(timed.where(F.col("wait").isNotNull()), "city", "wait")
 
 
-def wait_time_histogram(requests: DataFrame, bucket_sec: int = 60) -> DataFrame:
-    """Each city's waits from request to pickup in equal buckets, negative waits included."""
+def wait_time_histogram(
+    requests: DataFrame, bucket_sec: int = 60, start: str = "request_ts", end: str = "pickup_ts"
+) -> DataFrame:
+    """Each city's waits from `start` to `end` in equal buckets, negative waits included."""
     bucket = F.floor(F.col("wait") / bucket_sec) * bucket_sec
     city = Window.partitionBy("city")
     so_far = F.sum("requests").over(city.orderBy("bucket_start_sec"))
     in_all = F.sum("requests").over(city)
     return (
-        _waits(requests)
+        _waits(requests, start, end)
         .groupBy("city", bucket.alias("bucket_start_sec"))
         .agg(F.count("*").alias("requests"))
         .withColumns({"share": F.col("requests") / in_all, "cumulative_share": so_far / in_all})
     )
 
 
-def wait_time_percentiles(requests: DataFrame) -> DataFrame:
-    """Each city's mean, typical and tail wait from request to pickup."""
+def wait_time_percentiles(
+    requests: DataFrame, start: str = "request_ts", end: str = "pickup_ts"
+) -> DataFrame:
+    """Each city's mean, typical and tail wait from `start` to `end`."""
     percents = {"p50_wait_sec": 50, "p90_wait_sec": 90, "p95_wait_sec": 95}
     return (
-        _waits(requests)
+        _waits(requests, start, end)
         .groupBy("city")
         .agg(
             F.count("*").alias("requests"),
