@@ -22,7 +22,7 @@ from tripflow.models import (
 )
 from tripflow.models.neighbors import nearest_by_cosine
 from tripflow.operators.series import newest_time
-from tripflow.plans import predictions
+from tripflow.plans import predictions, streams
 from tripflow.plans.definitions import sql_definition
 from tripflow.sources import dataset
 from tripflow.sources.folder_tables import KeyedFolder
@@ -186,6 +186,15 @@ def test_cancellation_risk_beats_the_base_rate_on_the_held_out_week(spark, recor
     assert log_loss(risk) < log_loss(outcomes[~is_test.to_numpy()].mean())
 
 
+def test_live_alerts_carry_the_batch_scores_and_come_true_more_often(spark, data_dir):
+    scored = predictions.cancellation_risk(spark, data_dir)
+    risky = scored.where(F.col("risk") >= 0.25)
+    alerts = streams.stream_cancellation_alerts(spark, data_dir)
+    assert_same_rows(alerts.select("request_id", "risk").distinct(), risky.drop("cancelled"))
+    rate = F.avg(F.col("cancelled").cast("int"))
+    assert risky.agg(rate).first()[0] > 2 * scored.agg(rate).first()[0]
+
+
 def test_risk_ignores_what_is_unknown_at_booking(spark):
     earlier = [request() for _ in range(20)]
     earlier += [request(multiplier=2.0, status="cancelled") for _ in range(20)]

@@ -120,10 +120,14 @@ class CancellationModel:
         return self.with_effect(requests).withColumn("risk", risk).drop("effect")
 
 
+def in_last_week(requests: DataFrame) -> Column:
+    """Whether a request falls on the seven UTC dates that end with the newest of `requests`."""
+    return F.col("request_ts") >= day_start(newest_time(requests, "request_ts")) - 6 * DAY
+
+
 def backtest_last_week(requests: DataFrame) -> DataFrame:
     """The last seven days' requests, scored by a model of the days before, beside the outcome."""
-    test_start = day_start(newest_time(requests, "request_ts")) - 6 * DAY
-    is_test = F.col("request_ts") >= test_start
+    is_test = in_last_week(requests)
     model = CancellationModel.fit(requests.where(~is_test))
     scored = model.with_risk(requests.where(is_test)).withColumn("cancelled", has_status(CANCELLED))
     return each_request_once(scored, "risk", "cancelled")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripflow import schemas
 from tripflow.functions.times import HOUR, MINUTE, floor_time, slot_of, slot_start
+from tripflow.models.cancellations import CancellationModel, in_last_week
 from tripflow.operators.ingest import valid_rides
 from tripflow.operators.outcomes import split_by_outcome
 from tripflow.operators.window_metrics import WindowedMetric
@@ -18,8 +19,9 @@ from tripflow.sources.dataset import read_table, recorded_topic, stream_table
 from tripflow.sources.folder_tables import HistoryFolder, KeyedFolder
 from tripflow.sources.keyed import METRICS_LAYOUT, VERSIONED_METRICS_LAYOUT
 from tripflow.sources.topic import Topic
+from tripflow.streaming.alerts import likely_cancellations
 from tripflow.streaming.live_job import LiveJob, LiveOutput
-from tripflow.streaming.live_tables import CurrentRows
+from tripflow.streaming.live_tables import AppendedRows, CurrentRows
 from tripflow.streaming.monitor import await_all, reporting_batches
 from tripflow.streaming.replay import TopicReplay
 from tripflow.streaming.ride_job import MetricsOutput, RideJob, WriteStrategy, start_archive
@@ -220,3 +222,14 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the live stream sets aside as they arrive, each with its reason."""
     stored = _live_output(spark, data_dir, LiveOutput.SORTED_MESSAGES)
     return split_by_outcome(stored).quarantined.drop("payload")
+
+
+def stream_cancellation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts raised as the last week's requests stream past a model of the weeks before."""
+    recorded, root = read_table(spark, data_dir, dataset.REQUESTS), scratch_folder(spark, "risk")
+    is_live = in_last_week(recorded)
+    model = CancellationModel.fit(recorded.where(~is_live))
+    live = stream_table(spark, data_dir, dataset.REQUESTS).where(is_live)
+    table = AppendedRows(likely_cancellations(live, model), f"{root}/table")
+    await_all([table.start(f"{root}/risk", _to_the_end(spark, data_dir, dataset.REQUESTS))])
+    return table.read()

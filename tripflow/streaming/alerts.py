@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import MINUTE, seconds_in, shift
+from tripflow.models.cancellations import CancellationModel
 from tripflow.operators.business import fare_limits
 from tripflow.operators.lookup import join_lookup
 
@@ -59,3 +60,17 @@ def fare_outliers(rides: DataFrame, history: DataFrame, percent: int = 99) -> Da
             "topic_partition", "msg_offset", "event_time", "driver_id", "city", "fare", "fare_limit"
         )
     )
+
+
+def likely_cancellations(
+    requests: DataFrame, model: CancellationModel, least_risk: float = 0.25
+) -> DataFrame:
+    """The incoming requests whose risk of being cancelled is `least_risk` or more.
+
+    It keeps no state, so a request that is sent again is reported again.
+    """
+    return (
+        model.with_risk(requests)
+        .where(F.col("risk") >= least_risk)
+        .select("request_id", "request_ts", "city", "zone_id", "surge_multiplier", "risk")
+    )
