@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.scratch import materialize
+from tripflow.shipping import ship_library
 
 BROADCAST_EDGES = 100_000
 
@@ -27,18 +28,20 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(*ends)))
 
 
+def first_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
+    """For each of the nodes 0 to `size` - 1, the least node that the given edges join it to."""
+    first = np.arange(size)
+    while (first[one] != first[other]).any():
+        ends = np.sort([first[one], first[other]], axis=0)
+        np.minimum.at(first, ends[1], ends[0])
+        while (first[first] != first).any():
+            first = first[first]
+    return first
+
+
 def _merge_locally(links: DataFrame, seed: int) -> DataFrame:
     """Map each `node` to the first one, in a seeded order, that one chunk of edges joins it to."""
 
-    def first_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
-        first = np.arange(size)
-        while (first[one] != first[other]).any():
-            ends = np.sort([first[one], first[other]], axis=0)
-            np.minimum.at(first, ends[1], ends[0])
-            while (first[first] != first).any():
-                first = first[first]
-        return first
-
     def merge_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
             ends, orders = np.hsplit(pd.concat(chunk).to_numpy(), 2)
@@ -66,6 +69,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the edges are spread, that shrinks the graph by a constant factor per pass (Lacki, Mirrokni and
     Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018).
     """
+    ship_library(edges.sparkSession)
     links, merges = materialize(edges.toDF("node", "neighbor").distinct(), "links"), []
     while not merges or not links.isEmpty():
         merge = materialize(_merge_locally(links, seed=len(merges)), "merged")

@@ -5,6 +5,9 @@ Intermediate results are written there rather than cached, so they outlive any e
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,10 @@ from tripflow.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -31,9 +38,28 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, _shared_root(spark)).temporary_child(name).path
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     """Compute `rows` once and return them from storage, without lineage and with a known size."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Give a function like `materialize`, whose tables are removed when the block ends.
+
+    A stored table needs none of the shuffles that made it, so inside the block Spark deletes their
+    files as each query ends. What must outlast the block is stored with `materialize`.
+    """
+    folder, numbers = Folder(spark, scratch_folder(spark, label)), count()
+    cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield lambda rows: _stored(rows, f"{folder.path}/{next(numbers)}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup_before)
+        folder.remove()

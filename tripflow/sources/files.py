@@ -52,6 +52,14 @@ class Folder:
         """Create an empty file in this folder."""
         self._system.create(self._location.suffix(f"/{name}"), False).close()
 
+    def write(self, name: str, content: bytes) -> None:
+        """Create a file in this folder."""
+        stream = self._system.create(self._location.suffix(f"/{name}"), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():
