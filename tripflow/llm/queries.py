@@ -1,13 +1,48 @@
 """Each operator applied to a recorded corpus, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.documents import WHITE_SPACE
+from tripflow.llm import recipe
+from tripflow.llm.decontamination import find_leaks
+from tripflow.llm.documents import WHITE_SPACE, text_bytes
+from tripflow.llm.html_extraction import extract_main_text
+from tripflow.llm.mixing import mixing_rates
+from tripflow.llm.quality import judge_quality
+from tripflow.llm.secret_scan import BASE_KINDS, scan_secrets
+from tripflow.llm.sharding import assign_shards, document_size
 from tripflow.llm.simhash import near_duplicate_groups
 from tripflow.llm.substring_dedup import remove_repeated_passages
 from tripflow.llm.suffix_dedup import remove_repeated_bytes
-from tripflow.llm.tables import read_texts
+from tripflow.llm.tables import read_table, read_texts
+from tripflow.llm.toxicity import score_toxicity
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it stands or with other parameters."""
+    found = find_leaks(read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_items"),
+        F.coalesce(F.array_max("leaks.coverage"), F.lit(0.0)).alias("coverage"),
+        F.array_contains("leaks.reparameterised", True).alias("reparameterised"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and slot, such that the shards are near equal in bytes."""
+    digest = ["doc_id", document_size().alias("size"), F.crc32(text_bytes()).alias("text_crc32")]
+    return assign_shards(read_texts(spark, data_dir), recipe.SHARDS, columns=digest).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +51,43 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those that patterns find, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def joined(spans: Column | str) -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    return scan_secrets(read_texts(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(joined(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        joined("spans").alias("spans"),
+        F.size(of_kinds("novel")).cast("long").alias("n_novel"),
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, as plain text."""
+    articles = extract_main_text(read_texts(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fifth are held out, to measure the model by."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return score_toxicity(read_texts(spark, data_dir), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated strings of 200 bytes, and a digest of the rest."""
     return remove_repeated_bytes(read_texts(spark, data_dir), length=200).select(
@@ -27,6 +99,11 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, and whether the rules and the outlier test keep it."""
+    return judge_quality(read_texts(spark, data_dir))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document repeats from earlier ones, and a digest of the other words."""
     irregular_space = rf"[\x09-\x0D][{WHITE_SPACE}]*|\x20[{WHITE_SPACE}]+"
@@ -34,3 +111,16 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_texts(spark, data_dir), window=13).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
+
+
+def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's domain posteriors, its sampling rate, and whether the mixture draws it."""
+    labels = recipe.domain_labels(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    )
+    posteriors = (
+        F.coalesce(F.try_element_at("posteriors", F.lit(domain)), F.lit(0.0)).alias(f"p_{domain}")
+        for domain in recipe.MIX.weights
+    )
+    rates = mixing_rates(read_texts(spark, data_dir), labels, recipe.MIX)
+    return rates.select("doc_id", "tokens", *posteriors, "rate", "copies")
