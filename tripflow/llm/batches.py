@@ -29,6 +29,11 @@ def expand_ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
 
 
+def owners(lists: pa.ListArray) -> np.ndarray:
+    """For each element of the flattened `lists`, the row that it belongs to."""
+    return np.arange(len(lists)).repeat(lists.value_lengths().fill_null(0).to_numpy())
+
+
 def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """The union of half-open spans, as maximal spans in ascending order."""
     merged: list[tuple[int, int]] = []
@@ -46,6 +51,11 @@ def cut_out(text: bytes, spans: Sequence[tuple[int, int]]) -> bytes:
     return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
 
 
+def excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    whole = data.tobytes()
+    return [whole[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all `texts` end to end, and the offsets at which each begins and the last ends."""
     texts = texts.cast(pa.large_binary())

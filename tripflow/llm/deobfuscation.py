@@ -63,17 +63,17 @@ def train_restorer(docs: DataFrame, model_grams: int = 200_000) -> "Restorer":
 
 
 @lru_cache(maxsize=2**12)
-def _readings(written: str, repeats_previous: bool) -> list[tuple[str, float]]:
+def readings(written: str, repeats_previous: bool) -> list[tuple[str, float]]:
     """What a character may stand for: a letter, a word break or nothing, each with its cost."""
     letters = _STAND_INS.get(written, "")
-    readings = [(letter, _STAND_IN_COST + log(len(letters))) for letter in letters]
+    options = [(letter, _STAND_IN_COST + log(len(letters))) for letter in letters]
     if written.isalpha():
-        readings.append((written, 0.0))
+        options.append((written, 0.0))
     elif written in _SPACERS:
-        readings += [(" ", 0.0), ("", _SPACER_COST)]
+        options += [(" ", 0.0), ("", _SPACER_COST)]
     else:
-        readings.append((" ", _STAND_IN_AS_BREAK_COST if letters else 0.0))
-    return readings + [("", _REPEAT_COST)] * repeats_previous
+        options.append((" ", _STAND_IN_AS_BREAK_COST if letters else 0.0))
+    return options + [("", _REPEAT_COST)] * repeats_previous
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ class Restorer:
         for previous, character in zip("\n" + written, written + " "):
             reached: dict[str, tuple[float, tuple | None]] = {}
             for history, (cost, trail) in paths.items():
-                for read, channel_cost in _readings(character, character == previous):
+                for read, channel_cost in readings(character, character == previous):
                     state, total, steps = history, cost + channel_cost, trail
                     if read and history + read != "  ":
                         total += self._cost_cached(history + read)

@@ -1,13 +1,14 @@
 """Scoring texts for toxicity after undoing their disguises.
 
-The score is a logistic regression on cues: words, and beginnings of words, that are far more common
-in toxic examples than in clean ones. Weights are never negative, so padding an insult with any
-amount of harmless text cannot lower its score.
+The score is a logistic regression on cues: words, and beginnings of words, that are far denser in
+toxic examples than in clean ones. Density tells abuse from a word that a long text mentions once.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import compress
 
 import ahocorasick
 import numpy as np
@@ -16,44 +17,57 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import Columns, map_chunks
+from tripflow.llm.batches import Columns, map_chunks, owners
 from tripflow.llm.deobfuscation import Restorer, train_restorer
 from tripflow.llm.documents import text_bytes
 from tripflow.llm.linear import descend, sigmoid
 from tripflow.scratch import workspace
 
 # A cue is so many first characters of a word and the space after it.
-_CUE_LENGTHS = (3, 4, 5, 6, 7, 32)
-_SPARSITY = 0.3
-_RIDGE = 0.1
-_ITERATIONS = 1500
+_SHORTEST_CUE, _LONGEST_CUE = 3, 16
+_SPARSITY = 0.1
+_RIDGE = 0.5
+_ITERATIONS = 500
 
 
-@dataclass(frozen=True)
-class CueModel:
-    cues: Sequence[str]
-    weights: np.ndarray
-    bias: float
+def strengths(counts: Counter, restored: str) -> np.ndarray:
+    """The logarithms of cues' densities in a text. Short texts are padded, as they prove little."""
+    words = restored.count(" ") + 1
+    return np.log1p(np.fromiter(counts.values(), float) * 200 / (words + 100))
 
-    def cues_in(self, restored: str) -> list[int]:
-        if not self.cues:
-            return []
-        return sorted({cue for _, cue in self._automaton.iter(f" {restored} ")})
 
-    def score(self, restored: str) -> float:
-        return float(sigmoid(self.bias + self.weights[self.cues_in(restored)].sum()))
+@dataclass(frozen=True)
+class Cues:
+    beginnings: Sequence[str]
+
+    def find(self, restored: str) -> tuple[list[int], np.ndarray]:
+        """The numbers of the cues in a restored text, and their strengths."""
+        matches = self._automaton.iter(f" {restored} ") if self.beginnings else ()
+        counts = Counter(number for _, number in matches)
+        return list(counts), strengths(counts, restored)
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
-        for number, cue in enumerate(self.cues):
-            automaton.add_word(f" {cue}", number)
+        for number, beginning in enumerate(self.beginnings):
+            automaton.add_word(f" {beginning}", number)
         automaton.make_automaton()
         return automaton
 
 
+@dataclass(frozen=True)
+class CueModel:
+    cues: Cues
+    weights: np.ndarray
+    bias: float
+
+    def score(self, restored: str) -> float:
+        numbers, found = self.cues.find(restored)
+        return float(sigmoid(self.bias + self.weights[numbers] @ found))
+
+
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_cues: int = 1000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_cues: int = 500
 ) -> DataFrame:
     """Per row: `doc_id` and a `score` from 0 to 1, which rests on the whole text and nothing else.
 
@@ -84,6 +98,9 @@ def _train(
     def restore(chunk: pa.RecordBatch) -> Columns:
         return [chunk["doc_id"], chunk["toxic"], _restored(chunk, restorer.value)]
 
+    def find_cues(chunk: pa.RecordBatch) -> Columns:
+        return [chunk["doc_id"], chunk["toxic"], *zip(*map(cues.find, chunk["text"].to_pylist()))]
+
     sample = (
         labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic"))
         .dropna()
@@ -96,61 +113,80 @@ def _train(
     with workspace(texts.sparkSession, "toxicity") as store:
         labelled = texts.join(F.broadcast(sample), "doc_id")
         examples = store(map_chunks(labelled, restore, "doc_id long, toxic boolean, text string"))
-        cues = _telling_cues(store(_cue_counts(examples)), max_cues)
-        finder = CueModel(cues, np.zeros(len(cues)), 0.0)
-
-        def find(chunk: pa.RecordBatch) -> Columns:
-            found = [finder.cues_in(text) for text in chunk["text"].to_pylist()]
-            return [chunk["doc_id"], chunk["toxic"], found]
-
+        log_ratios = _telling_cues(store(_cue_totals(examples)), max_cues)
+        cues = Cues(list(log_ratios))
+        schema = "doc_id long, toxic boolean, cues array<int>, strengths array<float>"
         # One text per id keeps the bound even where many rows share an id.
-        found = map_chunks(examples, find, "doc_id long, toxic boolean, cues array<int>")
-        table = found.groupBy("doc_id", "toxic").agg(F.max("cues").alias("cues")).toArrow()
-    return CueModel(cues, *_fit_logistic(table.sort_by("doc_id"), len(cues)))
-
-
-def _cue_counts(examples: DataFrame) -> DataFrame:
-    """For each cue, the examples that have it and the `toxic` ones among them."""
-    words = F.array_distinct(F.regexp_extract_all(F.concat("text", F.lit(" ")), F.lit(r"\S+ "), 0))
-    cues = F.transform(words, lambda word: F.array(*(word.substr(1, n) for n in _CUE_LENGTHS)))
+        found = (
+            map_chunks(examples, find_cues, schema)
+            .groupBy("doc_id", "toxic")
+            .agg(F.max(F.struct("cues", "strengths")).alias("found"))
+            .select("doc_id", "toxic", "found.*")
+            .toArrow()
+        )
+    weights, bias = _fit_logistic(found.sort_by("doc_id"), np.array([*log_ratios.values()]))
+    return CueModel(Cues([*compress(log_ratios, weights)]), weights[weights > 0], bias)
+
+
+def _list_cues(examples: pa.RecordBatch) -> Columns:
+    cues, found = [], []
+    for restored in examples["text"].to_pylist():
+        counts: Counter[str] = Counter()
+        for word, count in Counter(restored.split()).items():
+            word = f"{word} "[:_LONGEST_CUE]
+            for length in range(_SHORTEST_CUE, len(word) + 1):
+                counts[word[:length]] += count
+        cues += counts
+        found.append(strengths(counts, restored))
+    toxic = np.repeat(examples["toxic"].to_pylist(), [*map(len, found)])
+    return [cues, toxic, np.concatenate(found)]
+
+
+def _cue_totals(examples: DataFrame) -> DataFrame:
+    """Each cue's summed strength `in_toxic` and `in_clean` examples, in exact thousandths."""
+    strength, toxic = F.rint(1000 * F.col("strength")), F.col("toxic").cast("int")
     return (
-        examples.select("toxic", F.explode(F.array_distinct(F.flatten(cues))).alias("cue"))
+        map_chunks(examples, _list_cues, "cue string, toxic boolean, strength double")
         .groupBy("cue")
-        .agg(F.count("*").alias("examples"), F.count_if("toxic").alias("toxic"))
+        .agg(
+            F.sum(toxic).alias("toxic_examples"),
+            F.sum(strength * toxic).alias("in_toxic"),
+            F.sum(strength * (1 - toxic)).alias("in_clean"),
+        )
     )
 
 
-def _telling_cues(counts: DataFrame, limit: int) -> list[str]:
-    """The cues whose toxic share is least likely to be chance, by their log-likelihood ratio.
-
-    Chance is the toxic share of all sightings, since a long text has more of any cue.
-    """
-    chance = counts.agg(F.sum("toxic") / F.sum("examples")).first()[0]
+def _telling_cues(totals: DataFrame, limit: int) -> Mapping[str, float]:
+    """The cues that lean to toxic examples most surely, with how far they do as log odds."""
+    chance = totals.agg(F.sum("in_toxic") / F.sum(F.col("in_toxic") + F.col("in_clean"))).first()[0]
     if not chance or chance == 1:
-        return []
-    toxic, clean = F.col("toxic"), F.col("examples") - F.col("toxic")
-    surprise = sum(
-        F.coalesce(seen * F.log(seen / (share * F.col("examples"))), F.lit(0.0))
+        return {}
+    toxic, clean = F.col("in_toxic") / 1000, F.col("in_clean") / 1000
+    log_likelihood_ratio = sum(
+        F.coalesce(seen * F.log(seen / (share * (toxic + clean))), F.lit(0.0))
         for seen, share in ((toxic, chance), (clean, 1 - chance))
     )
-    telling = counts.where((toxic > 1) & (toxic > chance * F.col("examples")))
-    return [row["cue"] for row in telling.orderBy(surprise.desc(), "cue").take(limit)]
+    lean = F.log((toxic / chance + 1) / (clean / (1 - chance) + 1))
+    telling = totals.where((F.col("toxic_examples") > 1) & (lean > 0))
+    return dict(telling.orderBy(log_likelihood_ratio.desc(), "cue").select("cue", lean).take(limit))
 
 
-def _fit_logistic(examples: pa.Table, cues: int) -> tuple[np.ndarray, float]:
-    """Non-negative weights under an elastic-net penalty, and the bias."""
+def _fit_logistic(examples: pa.Table, scales: np.ndarray) -> tuple[np.ndarray, float]:
+    """Non-negative weights and the bias. The elastic-net penalty is milder for a larger scale."""
     # One clean text without cues is added, so that an empty sample scores low.
     toxic = np.append(examples["toxic"].to_numpy(), False)
-    lists = examples["cues"].combine_chunks()
-    rows = np.concatenate([lists.value_parent_indices().to_numpy(), np.arange(len(toxic))])
-    columns = np.concatenate([lists.flatten().to_numpy(), np.full(len(toxic), cues)])
-    is_cue = np.arange(cues + 1) < cues
-    curvature = np.bincount(columns, np.bincount(rows)[rows]) / 4 + _RIDGE
+    cues, found = (examples[name].combine_chunks() for name in ("cues", "strengths"))
+    rows = np.append(owners(cues), np.arange(len(toxic)))
+    columns = np.append(cues.flatten().to_numpy(), np.full(len(toxic), len(scales)))
+    is_cue, scales = np.arange(len(scales) + 1) < len(scales), np.append(scales, 1.0)
+    values = np.append(found.flatten().to_numpy(), np.ones(len(toxic))) * scales[columns]
+    curvature = np.bincount(columns, values * np.bincount(rows, values)[rows]) / 4 + _RIDGE
 
     def step(weights: np.ndarray) -> np.ndarray:
-        errors = sigmoid(np.bincount(rows, weights[columns])) - toxic
-        gradient = np.bincount(columns, errors[rows]) + is_cue * (_SPARSITY + _RIDGE * weights)
+        errors = sigmoid(np.bincount(rows, values * weights[columns])) - toxic
+        penalty = is_cue * (_SPARSITY + _RIDGE * weights)
+        gradient = np.bincount(columns, values * errors[rows]) + penalty
         return np.maximum(weights - gradient / curvature, np.where(is_cue, 0, -np.inf))
 
-    weights = descend(step, np.zeros(cues + 1), _ITERATIONS)
+    weights = descend(step, np.zeros(len(scales)), _ITERATIONS) * scales
     return weights[:-1], float(weights[-1])
