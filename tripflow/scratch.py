@@ -11,14 +11,19 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.session import is_single_process
+from tripflow.session import is_single_process, shared_settings
 from tripflow.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Store = Callable[[DataFrame], DataFrame]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEPWISE_SETTINGS = {
+    # A stored table needs none of the shuffles that made it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Skip a join's sorts where each partition of one side has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -52,14 +57,12 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
 def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
     """Give a function like `materialize`, whose tables are removed when the block ends.
 
-    A stored table needs none of the shuffles that made it, so inside the block Spark deletes their
-    files as each query ends. What must outlast the block is stored with `materialize`.
+    Inside the block, Spark deletes each query's shuffle files as soon as it ends. What must outlast
+    the block is stored with `materialize`.
     """
     folder, numbers = Folder(spark, scratch_folder(spark, label)), count()
-    cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:
-        yield lambda rows: _stored(rows, f"{folder.path}/{next(numbers)}")
+        with shared_settings(spark, _STEPWISE_SETTINGS):
+            yield lambda rows: _stored(rows, f"{folder.path}/{next(numbers)}")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup_before)
         folder.remove()

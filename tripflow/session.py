@@ -38,20 +38,26 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+def shared_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply `settings` inside the block and put the caller's values back afterwards."""
-    with _SETTINGS_LOCK:
-        previous = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
                 spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in previous.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Like `shared_settings`, for short blocks, which threads enter one at a time."""
+    with _SETTINGS_LOCK, shared_settings(spark, settings):
+        yield
 
 
 def map_concurrently(
