@@ -7,6 +7,8 @@ share their anchor, and such a run of windows needs only one row.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +22,7 @@ from tripflow.llm.batches import (
     expand_ranges,
     flat_bytes,
     map_chunks,
+    owners,
     word_bounds,
 )
 from tripflow.llm.documents import KEY, KEY_SCHEMA
@@ -60,14 +63,18 @@ class Runs(NamedTuple):
     sightings: np.ndarray
 
 
+@lru_cache(maxsize=2)
+def _powers(bits: int) -> tuple[np.ndarray, ...]:
+    bases = _BASE, pow(_BASE, -1, 2**64)
+    return tuple(np.cumprod(np.full(2**bits, base, np.uint64)) for base in bases)
+
+
 def _range_hashes(
     values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice
 ) -> np.ndarray:
     """Polynomial hashes of ranges, from prefix sums, with their bits mixed."""
-    powers, inverses = (
-        np.cumprod(np.full(len(values) + 1, base, np.uint64))
-        for base in (_BASE, pow(_BASE, -1, 2**64))
-    )
+    tables = _powers(max(len(values).bit_length(), 19))
+    powers, inverses = (table[: len(values) + 1] for table in tables)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((values + np.uint64(1)) * powers[1:], out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * inverses[starts]
@@ -109,30 +116,41 @@ def anchor_runs(symbols: Symbols, window: int, gram: int) -> Runs:
     )
 
 
-def shared_runs(
-    texts: DataFrame,
-    to_symbols: Callable[[pa.Array], Symbols],
-    window: int,
-    gram: int,
-    store: Store,
-) -> DataFrame:
-    """Per `KEY`, the `runs` (`start`, `count`, `anchor`) whose anchor is met twice in the corpus.
-
-    They hold every occurrence of every repeated window. Anchors are counted before the shuffle,
-    and both sides of the join are stored so that Spark can split a frequent anchor's partition.
-    """
-
-    def list_runs(chunk: pa.RecordBatch) -> Columns:
-        row, *fields = anchor_runs(to_symbols(chunk["text"]), window, gram)
-        return [*chunk.select(KEY).take(row).columns, *fields]
-
-    schema = f"{KEY_SCHEMA}, start int, count int, anchor long, sightings int"
-    with workspace(texts.sparkSession, "anchors") as store_briefly:
-        runs = store_briefly(map_chunks(texts.select(*KEY, "text"), list_runs, schema))
-        totals = runs.groupBy("anchor").agg(F.sum("sightings").alias("sightings"))
-        shared = store_briefly(totals.where(F.col("sightings") > 1).select("anchor"))
-        return store(
-            runs.join(shared, "anchor", "left_semi")
-            .groupBy(KEY)
-            .agg(F.collect_set(F.struct("start", "count", "anchor")).alias("runs"))
-        )
+@dataclass(frozen=True)
+class Anchoring:
+    """Windows of `window` symbols, anchored by grams of `gram` symbols."""
+
+    to_symbols: Callable[[pa.Array], Symbols]
+    window: int
+    gram: int
+
+    def with_shared_runs(self, texts: DataFrame, store: Store) -> DataFrame:
+        """The texts that have runs whose anchor is met twice in the corpus, with their `run_starts`.
+
+        These runs hold every occurrence of every repeated window. Anchors are counted before the
+        shuffle, and both sides of the join are stored so that Spark can split a frequent one.
+        """
+        schema = f"{KEY_SCHEMA}, start int, anchor long"
+        with workspace(texts.sparkSession, "anchors") as store_briefly:
+            runs = store_briefly(map_chunks(texts.select(*KEY, "text"), self._list_runs, schema))
+            counts = runs.groupBy("anchor").count()
+            shared = store_briefly(counts.where(F.col("count") > 1).select("anchor"))
+            by_text = runs.join(shared, "anchor", "left_semi").repartition(*KEY).groupBy(KEY)
+            starts = store(by_text.agg(F.collect_set("start").alias("run_starts")))
+        return texts.select(*KEY, "text").join(starts, KEY)
+
+    def shared_runs(self, chunk: pa.RecordBatch) -> tuple[Symbols, Runs]:
+        """The symbols and the shared runs of a chunk of `with_shared_runs`."""
+        symbols, listed = self.to_symbols(chunk["text"]), chunk["run_starts"]
+        runs = anchor_runs(symbols, self.window, self.gram)
+        is_listed = np.zeros(len(symbols.values), bool)
+        is_listed[symbols.offsets[owners(listed)] + listed.flatten().to_numpy()] = True
+        chosen = is_listed[symbols.offsets[runs.row] + runs.start]
+        return symbols, Runs(*(field[chosen] for field in runs))
+
+    def _list_runs(self, chunk: pa.RecordBatch) -> Columns:
+        """One row per run, and two if it meets its anchor more than once itself."""
+        runs = anchor_runs(self.to_symbols(chunk["text"]), self.window, self.gram)
+        listed = np.arange(len(runs.row)).repeat(np.minimum(runs.sightings, 2))
+        keys = chunk.select(KEY).take(runs.row[listed])
+        return [*keys.columns, runs.start[listed], runs.anchor[listed]]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm import recipe
 from tripflow.llm.decontamination import find_leaks
-from tripflow.llm.documents import WHITE_SPACE, text_bytes
+from tripflow.llm.documents import text_bytes
 from tripflow.llm.html_extraction import extract_main_text
 from tripflow.llm.mixing import mixing_rates
 from tripflow.llm.quality import judge_quality
@@ -106,11 +106,8 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document repeats from earlier ones, and a digest of the other words."""
-    irregular_space = rf"[\x09-\x0D][{WHITE_SPACE}]*|\x20[{WHITE_SPACE}]+"
-    kept_words = F.trim(F.regexp_replace("kept", irregular_space, " "))
-    return remove_repeated_passages(read_texts(spark, data_dir), window=13).select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
-    )
+    result = remove_repeated_passages(read_texts(spark, data_dir), window=13, keep_layout=False)
+    return result.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:

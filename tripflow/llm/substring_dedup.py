@@ -2,34 +2,53 @@
 
 Each window of k words is an edge from its first k - 1 words to its last k - 1, and each text is a
 walk along such edges. Where all walks that take one edge go on to the same next edge, and no other
-walk joins them, the two belong to one non-branching path. A passage of any length then is one row
-per occurrence, and is confirmed by reading its words back from where it occurs.
+walk joins them, the two belong to one non-branching path. A repeated path then is one row per
+visit, and is confirmed by reading its words back from the coordinates of each visit.
 """
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from tripflow.llm.anchors import shared_runs, word_symbols
-from tripflow.llm.batches import Columns, cut_out, flat_bytes, map_chunks, merge_spans, word_bounds
-from tripflow.llm.documents import KEY, KEY_SCHEMA, identity_columns, let, text_bytes
+from xxhash import xxh128_digest
+
+from tripflow.llm.anchors import Anchoring, word_symbols
+from tripflow.llm.batches import (
+    Columns,
+    changes,
+    cut_out,
+    excerpts,
+    expand_ranges,
+    flat_bytes,
+    map_chunks,
+    map_groups,
+    merge_spans,
+    word_bounds,
+)
+from tripflow.llm.documents import KEY, KEY_SCHEMA, identity_columns, text_bytes
 from tripflow.scratch import Store, materialize, workspace
 
-_WALK = [*KEY, "walk_start"]
-_SPAN = "struct<start: int, end: int, source_id: long, source_start: int>"
-_RESULT = f"doc_id long, n_words long, n_removed long, spans array<{_SPAN}>, kept binary"
+# Walks end before edges that their hash picks, so near copies fall into mostly the same walks.
+_MEAN_WALK_EDGES = 24
+_SPAN = ["start", "end", "source_id", "source_start"]
+_RESULT = (
+    "doc_id long, n_words long, n_removed long,"
+    " spans array<struct<start: int, end: int, source_id: long, source_start: int>>, kept binary"
+)
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 13, keep_layout: bool = True
+) -> DataFrame:
     """Cut each word covered by `window` words in a row that a document with a smaller id has too.
 
     Returns one row per input row: `doc_id`, `n_words`, `n_removed`, the `kept` text, and `spans`
     of words with the document and position at which each first occurs. Spans may overlap. Words
-    lie between ASCII white space and are compared unchanged; one that is cut takes the white space
-    after it along.
+    lie between ASCII white space and are compared unchanged. One that is cut takes the white space
+    after it along; without `keep_layout`, the kept words are joined by single spaces.
 
     Rows that share an id, repeated ones included, take nothing from each other. A null id comes
     after all others. Null, empty and short texts lose nothing. A task needs memory in proportion to
@@ -39,60 +58,70 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         raise ValueError("window must be positive")
     texts = docs.select(*identity_columns(), text_bytes())
     with workspace(docs.sparkSession, "passages") as store:
-        # Edges outside these runs occur once. Leaving them out just ends the walks there.
-        runs = shared_runs(texts, word_symbols, window, max(2 * window // 5, 1), store)
-        walks = store(
+        # Edges without a shared anchor occur once. Leaving them out just ends the walks there.
+        anchoring = Anchoring(word_symbols, window, max(2 * window // 5, 1))
+        places = store(
             map_chunks(
-                texts.join(runs, KEY).select(*KEY, "text", "runs.start", "runs.count"),
-                partial(_cut_walks, window),
-                f"{KEY_SCHEMA}, walk_start int, text binary",
+                anchoring.with_shared_runs(texts, store),
+                partial(_cut_walks, anchoring),
+                f"{KEY_SCHEMA}, offset int, wording binary, text binary",
             )
         )
-        steps = map_chunks(
-            walks,
-            partial(_list_steps, window),
-            f"{KEY_SCHEMA}, walk_start int, step int, edge long, previous long",
-        )
-        visits = store(_path_visits(walks, steps, _path_heads(steps, store), window))
-        spans = materialize(_later_visits(visits, store), "repeated-passages")
-    result = map_chunks(texts.join(spans, KEY, "left"), _remove_spans, _RESULT)
+        walks = store(_different_walks(places))
+        visits = store(_path_visits(walks, window, store))
+        spans = _spans_by_document(places, walks, store(_sourced_spans(visits, window, store)))
+        spans = materialize(spans, "repeated-passages")
+    remove = partial(_remove_spans, keep_layout)
+    result = map_chunks(texts.join(spans, KEY, "left"), remove, _RESULT)
     return result.withColumn("kept", F.col("kept").cast("string"))
 
 
-def _cut_walks(window: int, chunk: pa.RecordBatch) -> Columns:
-    """The words of each unbroken series of runs, joined by single spaces."""
-    rows, starts, texts = [], [], []
-    documents = zip(*(chunk[name].to_pylist() for name in ("text", "start", "count")))
-    for row, (text, run_starts, counts) in enumerate(documents):
-        words = text.split()
-        for start, end in merge_spans((at, at + count) for at, count in zip(run_starts, counts)):
-            rows.append(row)
-            starts.append(start)
-            texts.append(b" ".join(words[start : end + window - 1]))
-    return [*chunk.select(KEY).take(rows).columns, starts, texts]
+def _cut_walks(anchoring: Anchoring, chunk: pa.RecordBatch) -> Columns:
+    """Each walk along shared runs: its word `offset`, a digest of its `wording`, and its text."""
+    symbols, runs = anchoring.shared_runs(chunk)
+    steps = expand_ranges(symbols.offsets[runs.row] + runs.start, runs.count)
+    is_picked = (symbols.gram_hashes(anchoring.window)[steps] >> 32) % _MEAN_WALK_EDGES == 0
+    follows_gap = changes(steps - np.arange(len(steps))) | changes(runs.row.repeat(runs.count))
+    firsts = np.flatnonzero(is_picked | follows_gap)
+    last_words = steps[firsts] + np.diff(firsts, append=len(steps)) + anchoring.window - 2
+
+    data, offsets = flat_bytes(chunk["text"])
+    word_starts, word_ends = word_bounds(data, offsets)
+    texts = excerpts(data, word_starts[steps[firsts]], word_ends[last_words])
+    rows, positions = symbols.locate(steps[firsts])
+    return [*chunk.select(KEY).take(rows).columns, positions, [*map(xxh128_digest, texts)], texts]
+
+
+def _different_walks(places: DataFrame) -> DataFrame:
+    """Equal walks enter the graph once, with their `copies` and the coordinates of the first."""
+    first = F.min(F.struct("id", "offset", "text")).alias("first")
+    return (
+        places.groupBy("wording")
+        .agg(first, F.count("*").alias("copies"))
+        .select("wording", "first.*", "copies", F.monotonically_increasing_id().alias("walk"))
+    )
 
 
-def _list_steps(window: int, chunk: pa.RecordBatch) -> Columns:
+def _list_steps(window: int, walks: pa.RecordBatch) -> Columns:
     """Each step of each walk, with the edge taken and the one before, which is 0 at the start."""
-    symbols = word_symbols(chunk["text"])
+    symbols = word_symbols(walks["text"])
     starts = symbols.window_starts(window)
     edges = symbols.gram_hashes(window)[starts].view(np.int64)
     rows, steps = symbols.locate(starts)
     previous = np.where(steps > 0, np.roll(edges, 1), 0)
-    return [*chunk.select(_WALK).take(rows).columns, steps, edges, previous]
+    return [*walks.select(["walk", "copies"]).take(rows).columns, steps, edges, previous]
 
 
-def _path_heads(steps: DataFrame, store: Store) -> DataFrame:
+def path_heads(steps: DataFrame, store: Store) -> DataFrame:
     """The first `edge` of each maximal non-branching path, and whether the path is `repeated`.
 
     An edge continues a path if it is always entered from one edge, which is taken equally often.
     """
     one_way_in = (F.min("previous") == F.max("previous")) & (F.min("previous") != 0)
+    uses, previous = F.sum("copies"), F.when(one_way_in, F.min("previous"))
     with workspace(steps.sparkSession, "edges") as store_briefly:
         edges = store_briefly(
-            steps.groupBy("edge").agg(
-                F.count("*").alias("uses"), F.when(one_way_in, F.min("previous")).alias("previous")
-            )
+            steps.groupBy("edge").agg(uses.alias("uses"), previous.alias("previous"))
         )
         before = edges.select(F.col("edge").alias("previous"), "uses")
         after_forks = edges.dropna().join(before, ["previous", "uses"], "left_anti")
@@ -100,60 +129,108 @@ def _path_heads(steps: DataFrame, store: Store) -> DataFrame:
         return store(heads.select("edge", (F.col("uses") > 1).alias("repeated")))
 
 
-def _path_visits(walks: DataFrame, steps: DataFrame, heads: DataFrame, window: int) -> DataFrame:
+def _path_visits(walks: DataFrame, window: int, store: Store) -> DataFrame:
     """Cut the walks where paths begin. Each visit to a repeated path gets a digest of its words."""
+    steps = map_chunks(
+        walks.select("walk", "copies", "text"),
+        partial(_list_steps, window),
+        "walk long, copies long, step int, edge long, previous long",
+    )
     cuts = (
-        steps.join(heads, "edge")
-        .groupBy(_WALK)
-        .agg(F.sort_array(F.collect_set(F.struct("step", "repeated"))).alias("cuts"))
+        steps.join(path_heads(steps, store), "edge")
+        .repartition("walk")
+        .groupBy("walk")
+        .agg(
+            F.collect_list("step").alias("cuts"),
+            F.collect_list(F.when(F.col("repeated"), F.col("step"))).alias("repeated"),
+        )
+    )
+    return map_chunks(
+        walks.select("walk", "id", "offset", "text").join(cuts, "walk"),
+        partial(_read_visits, window),
+        "walk long, id long, offset int, start int, end int, digest binary",
     )
 
-    def visits(words: Column, cuts: Column) -> Column:
-        def visit(cut: Column, index: Column) -> Column:
-            end = F.coalesce(F.get(cuts, index + 1)["step"] + window - 1, F.size(words))
-            passage = F.array_join(F.slice(words, cut["step"] + 1, end - cut["step"]), " ")
-            return F.when(
-                cut["repeated"],
-                F.struct(
-                    (F.col("walk_start") + cut["step"]).alias("start"),
-                    (F.col("walk_start") + end).alias("end"),
-                    F.unhex(F.sha2(passage, 256)).alias("digest"),
-                ),
-            )
-
-        return F.array_compact(F.transform(cuts, visit))
 
-    words = F.split(F.col("text").cast("string"), " ")
-    found = let(words, lambda words: visits(words, F.col("cuts")))
-    return walks.join(cuts, _WALK).select(*KEY, F.inline(found))
+def _read_visits(window: int, walks: pa.RecordBatch) -> Columns:
+    visits, digests = [], []
+    columns = (walks[name].to_pylist() for name in ("text", "cuts", "repeated"))
+    for row, (text, cuts, repeated) in enumerate(zip(*columns)):
+        words = text.split()
+        next_cut = dict(pairwise([*sorted(cuts), len(words) - window + 1]))
+        for start in repeated:
+            end = next_cut[start] + window - 1
+            visits.append((row, start, end))
+            digests.append(xxh128_digest(b" ".join(words[start:end])))
+    rows, starts, ends = np.array(visits, np.int64).reshape(-1, 3).T
+    return [*walks.select(["walk", "id", "offset"]).take(rows).columns, starts, ends, digests]
 
 
-def _later_visits(visits: DataFrame, store: Store) -> DataFrame:
-    """Per `KEY`, the `spans` whose very words an earlier document has.
+def _sourced_spans(visits: DataFrame, window: int, store: Store) -> DataFrame:
+    """Each walk's spans, with the first coordinates in the corpus that read the very same words.
 
     Edges are told apart by 64 bits, which collide in a large corpus. Such a collision stops here.
     """
-    first = F.min(F.struct(F.col("id").alias("source_id"), F.col("start").alias("source_start")))
+    position = F.col("offset") + F.col("start")
+    first = F.min(F.struct(F.col("id").alias("source_id"), position.alias("source_start")))
     sources = store(visits.groupBy("digest").agg(first.alias("first")).select("digest", "first.*"))
-    span = F.struct("start", "end", "source_id", "source_start")
+    return map_groups(
+        visits.join(sources, "digest").select("walk", *_SPAN),
+        "walk",
+        partial(_join_visits, window),
+        "walk long, start int, end int, source_id long, source_start int",
+        chunk_rows=2**13,
+    )
+
+
+def _join_visits(window: int, visits: pa.RecordBatch) -> Columns:
+    """Make one span of the visits that follow each other both in a walk and in their source."""
+    ordered = visits.sort_by([("walk", "ascending"), ("start", "ascending")])
+    walk, start, end, source_id, source_start = (column.to_numpy() for column in ordered.columns)
+    is_first = changes(walk) | changes(source_id) | changes(source_start - start)
+    firsts = np.flatnonzero(is_first | (start != np.roll(end, 1) - window + 1))
+    ends = np.maximum.reduceat(end, firsts)
+    return [walk[firsts], start[firsts], ends, source_id[firsts], source_start[firsts]]
+
+
+def _spans_by_document(places: DataFrame, walks: DataFrame, spans: DataFrame) -> DataFrame:
+    def in_document(edge: str) -> Column:
+        return (F.col("offset") + F.col(edge)).alias(edge)
+
+    span = F.struct(in_document("start"), in_document("end"), "source_id", "source_start")
     return (
-        visits.join(sources, "digest")
+        places.join(spans.join(walks.select("walk", "wording"), "walk"), "wording")
         .where(F.col("id") > F.col("source_id"))
+        .repartition(*KEY)
         .groupBy(KEY)
-        .agg(F.sort_array(F.collect_set(span)).alias("spans"))
+        .agg(F.collect_set(span).alias("spans"))
     )
 
 
-def _remove_spans(chunk: pa.RecordBatch) -> Columns:
+def _longest_spans(found: list[dict]) -> list[tuple[int, int, int, int]]:
+    """Join a document's spans again where just the end of a walk had parted them."""
+    spans: list[tuple[int, int, int, int]] = []
+    for start, end, source_id, source_start in sorted(tuple(span.values()) for span in found):
+        if spans and start <= spans[-1][1]:
+            first = spans[-1][0]
+            if spans[-1][2:] == (source_id, source_start - start + first):
+                start, source_start = first, spans.pop()[3]
+        spans.append((start, end, source_id, source_start))
+    return spans
+
+
+def _remove_spans(keep_layout: bool, chunk: pa.RecordBatch) -> Columns:
     data, offsets = flat_bytes(chunk["text"])
     word_starts, _ = word_bounds(data, offsets)
     first_words = np.searchsorted(word_starts, offsets)
-    spans = [found or [] for found in chunk["spans"].to_pylist()]
+    spans = [_longest_spans(found or []) for found in chunk["spans"].to_pylist()]
     kept, removed = chunk["text"].to_pylist(), [0] * len(chunk)
     for row, found in enumerate(spans):
-        if merged := merge_spans((span["start"], span["end"]) for span in found):
+        if merged := merge_spans(span[:2] for span in found):
             own_starts = word_starts[first_words[row] : first_words[row + 1]]
             places = np.append(own_starts, offsets[row + 1]) - offsets[row]
             kept[row] = cut_out(kept[row], places[np.array(merged)].tolist())
             removed[row] = sum(end - start for start, end in merged)
+    if not keep_layout:
+        kept = [b" ".join(text.split()) for text in kept]
     return [chunk["doc_id"], np.diff(first_words), removed, spans, kept]

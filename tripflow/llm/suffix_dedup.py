@@ -13,8 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.anchors import anchor_runs, byte_symbols, shared_runs
-from tripflow.llm.batches import Columns, changes, cut_out, map_chunks, map_groups, merge_spans
+from tripflow.llm.anchors import Anchoring, Runs, Symbols, anchor_runs, byte_symbols
+from tripflow.llm.batches import (
+    Columns,
+    changes,
+    cut_out,
+    excerpts,
+    map_chunks,
+    map_groups,
+    merge_spans,
+)
 from tripflow.llm.documents import KEY, KEY_SCHEMA, identity_columns, text_bytes
 from tripflow.scratch import Store, materialize, workspace
 
@@ -41,8 +49,9 @@ def remove_repeated_bytes(
     texts = docs.select(*identity_columns(), text_bytes())
     gram, *longer_grams = sorted({max(length // 3, 1), length - length // 16, length})
     with workspace(docs.sparkSession, "suffixes") as store:
-        runs = shared_runs(texts, byte_symbols, length, gram, store)
-        pieces = store(map_chunks(texts.join(runs, KEY), partial(_cut_runs, length), _PIECE))
+        anchoring = Anchoring(byte_symbols, length, gram)
+        suspects = anchoring.with_shared_runs(texts, store)
+        pieces = store(map_chunks(suspects, partial(_cut_shared, anchoring), _PIECE))
         pieces = _split_crowded(pieces, length, longer_grams, bucket_pieces, store)
         pieces = pieces.withColumn("digest", F.xxhash64("text"))
         span = F.struct(*((F.col("start") + F.col(edge)).alias(edge) for edge in ("from", "to")))
@@ -90,27 +99,23 @@ def _leading_bytes(data: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return eight_bytes >> spare_bits << spare_bits | counts
 
 
-def _piece_texts(
-    chunk: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> list[bytes]:
-    texts = chunk["text"].to_pylist()
-    places = zip(rows.tolist(), starts.tolist(), ends.tolist())
-    return [texts[row][start:end] for row, start, end in places]
+def _pieces(
+    chunk: pa.RecordBatch, symbols: Symbols, runs: Runs, length: int, shift: np.ndarray | int = 0
+) -> Columns:
+    """One piece for each run: the bytes that its windows cover."""
+    first = symbols.offsets[runs.row] + runs.start
+    texts = excerpts(symbols.values, first, first + runs.count + length - 1)
+    return [*chunk.select(KEY).take(runs.row).columns, runs.start + shift, runs.anchor, texts]
 
 
-def _cut_runs(length: int, chunk: pa.RecordBatch) -> Columns:
-    """One piece for each of the documents' runs: the bytes that its windows cover."""
-    rows = np.repeat(np.arange(len(chunk)), chunk["runs"].value_lengths().to_numpy())
-    start, count, anchor = (field.to_numpy() for field in chunk["runs"].flatten().flatten())
-    texts = _piece_texts(chunk, rows, start, start + count + length - 1)
-    return [*chunk.select(KEY).take(rows).columns, start, anchor, texts]
+def _cut_shared(anchoring: Anchoring, documents: pa.RecordBatch) -> Columns:
+    return _pieces(documents, *anchoring.shared_runs(documents), anchoring.window)
 
 
-def _cut_finer(length: int, gram: int, chunk: pa.RecordBatch) -> Columns:
-    rows, start, count, anchor, _ = anchor_runs(byte_symbols(chunk["text"]), length, gram)
-    texts = _piece_texts(chunk, rows, start, start + count + length - 1)
-    start = start + chunk["start"].to_numpy()[rows]
-    return [*chunk.select(KEY).take(rows).columns, start, anchor, texts]
+def _cut_finer(length: int, gram: int, pieces: pa.RecordBatch) -> Columns:
+    symbols = byte_symbols(pieces["text"])
+    runs = anchor_runs(symbols, length, gram)
+    return _pieces(pieces, symbols, runs, length, shift=pieces["start"].to_numpy()[runs.row])
 
 
 def _split_crowded(
