@@ -5,14 +5,15 @@ id each hold a large share of the rows, every optional column has nulls, and tab
 several files. The broken payloads in it are deliberate.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.builders import arrow_table, at, message, metric, request, ride
+from tests.builders import arrow_table, at, message, metric, position, quote, request, ride
+from tripflow import schemas
 from tripflow.sources import dataset
 
 CITIES = ["Aster"] * 5 + ["Aster ", "ASTER", "", "Tarnwick", "Drävmark", "Drävmark", "𝒵", "ｚ"]
@@ -78,11 +79,38 @@ def _unique(records: list[dict], *key: str) -> list[dict]:
     return list({tuple(record[name] for name in key): record for record in records}.values())
 
 
+def _booking_time(random: Random) -> datetime:
+    day = timedelta(days=random.choice([0, 6, 7, 13, 14]))
+    return at("2024-03-03T22:00") + day + timedelta(minutes=5 * random.randrange(48))
+
+
+def _positions(random: Random) -> list[dict]:
+    records = [
+        position(
+            _booking_time(random) + timedelta(seconds=random.choice([0, 0, 299.999999])),
+            random.choice(ZONES),
+            random.choice(DRIVERS[:-1]),
+            random.choice(["free"] * 5 + ["busy", "off", "Free", "", None]),
+        )
+        for _ in range(2500)
+    ]
+    reports = _unique(records, "driver_id", "report_ts")
+    return reports + reports[:60]
+
+
+def _quotes(random: Random) -> list[dict]:
+    prices, outcomes = [None, 1.0, 1.3, 2.3], [*STATUSES, "not_booked"]
+    records = [
+        quote(_booking_time(random), *map(random.choice, (ZONES, prices, outcomes)))
+        for _ in range(900)
+    ]
+    return records + records[:40]
+
+
 def _requests(random: Random) -> list[dict]:
     records = []
     for _ in range(1500):
-        day = timedelta(days=random.choice([0, 6, 7, 13, 14]))
-        time = at("2024-03-03T22:00") + day + timedelta(minutes=5 * random.randrange(48))
+        time = _booking_time(random)
         wait = random.choice([None, -60, -0.5, 0, 59.999999, 60, 300, 4000])
         records.append(
             request(
@@ -112,6 +140,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     drawn = [_metric(random, "2024-03-17T23:55", 15) for _ in range(400)]
     updates = _unique(drawn, *key, "batch_id")
     chain = [(zone, zone + 1) for zone in range(1, 8)]
+    crossings = [(one, other, 200) for one, other in chain]
+    crossings += [(1, 2, 900), (1, 3, 500), (2, 1, 0), (3, 3, 50), (5, 1, None), (6, 1, -5)]
+    questions = [None, "", "  ", "When were fares highest in aster?", *["the quietest minutes"] * 2]
     return {
         dataset.MESSAGES: _unique(_messages(random), "topic_partition", "msg_offset"),
         dataset.ARCHIVE: _archive(random),
@@ -126,6 +157,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             {"zone_id": one, "neighbor_id": other}
             for one, other in [*chain, (2, 1), (1, 2), (3, 3), (9, 50), (10, 50)]
         ],
+        dataset.TRAVEL_TIMES: [dict(zip(schemas.TRAVEL_TIME.names, row)) for row in crossings],
+        dataset.POSITIONS: _positions(random),
+        dataset.QUOTES: _quotes(random),
+        dataset.QUESTIONS: [{"question_id": n, "question": q} for n, q in enumerate(questions)],
     }
 
 

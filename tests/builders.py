@@ -101,6 +101,19 @@ def requests(spark: SparkSession, *records: dict) -> DataFrame:
     return frame(spark, schemas.REQUEST, records)
 
 
+def position(time="00:00:05", zone=1, driver=7, state="free") -> dict:
+    return {"driver_id": driver, "report_ts": at(time), "zone_id": zone, "state": state}
+
+
+def positions(spark: SparkSession, *records: dict) -> DataFrame:
+    return frame(spark, schemas.POSITION, records)
+
+
+def quote(time="00:00:10", zone=1, multiplier=1.0, outcome="completed") -> dict:
+    shown = {"quote_ts": at(time), "zone_id": zone, "surge_multiplier": multiplier}
+    return {"quote_id": next(_serial), **shown, "base_fare": 10.0, "outcome": outcome}
+
+
 def borders(spark: SparkSession, *pairs: tuple[int, int]) -> DataFrame:
     return frame(spark, schemas.BORDER, ({"zone_id": a, "neighbor_id": b} for a, b in pairs))
 

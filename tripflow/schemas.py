@@ -67,3 +67,14 @@ REQUEST = struct_of(
 )
 ZONE = struct_of(zone_id=_INTEGER, city=_TEXT, zone_name=_TEXT)
 BORDER = struct_of(zone_id=_INTEGER, neighbor_id=_INTEGER)
+TRAVEL_TIME = struct_of(from_zone_id=_INTEGER, to_zone_id=_INTEGER, travel_sec=_INTEGER)
+POSITION = struct_of(driver_id=_INTEGER, report_ts=_TIME, zone_id=_INTEGER, state=_TEXT)
+QUOTE = struct_of(
+    quote_id=_INTEGER,
+    quote_ts=_TIME,
+    zone_id=_INTEGER,
+    base_fare=_NUMBER,
+    surge_multiplier=_NUMBER,
+    outcome=_TEXT,
+)
+QUESTION = struct_of(question_id=_INTEGER, question=_TEXT)

@@ -1,5 +1,7 @@
 """A recorded data set: one folder with a Parquet file or folder for each table."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow import schemas
@@ -13,6 +15,10 @@ METRIC_UPDATES = "metric_updates"
 REQUESTS = "ride_requests"
 ZONES = "city_zones"
 BORDERS = "zone_borders"
+TRAVEL_TIMES = "zone_travel_times"
+POSITIONS = "driver_positions"
+QUOTES = "price_quotes"
+QUESTIONS = "metric_questions"
 
 TABLE_SCHEMAS = {
     MESSAGES: schemas.MESSAGE,
@@ -22,8 +28,15 @@ TABLE_SCHEMAS = {
     REQUESTS: schemas.REQUEST,
     ZONES: schemas.ZONE,
     BORDERS: schemas.BORDER,
+    TRAVEL_TIMES: schemas.TRAVEL_TIME,
+    POSITIONS: schemas.POSITION,
+    QUOTES: schemas.QUOTE,
+    QUESTIONS: schemas.QUESTION,
 }
 
+# A stream takes a backlog in batches of this size at most, so a failure repeats only so much.
+BATCH_BYTES = 8 * 2**30
+
 # A scan gives each task 4 MB or more. When rows are costly to process, far less is worth a core.
 _LEAST_SCAN_BYTES = 4 * 2**20
 _LEAST_COSTLY_BYTES = 128 * 2**10
@@ -40,7 +53,27 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table as a stream."""
-    return stream_files(spark, table_path(data_dir, table), TABLE_SCHEMAS[table])
+    path = table_path(data_dir, table)
+    return stream_files(spark, path, TABLE_SCHEMAS[table], max_bytes_per_batch=BATCH_BYTES)
+
+
+def stream_table_in_batches(
+    spark: SparkSession, data_dir: str, table: str, batches: int, copy_path: str
+) -> DataFrame:
+    """Read a table as a stream of about `batches` batches, or more if it is large.
+
+    A stream takes whole files, so a table with too few is first copied into enough of them at
+    `copy_path`. A resumed stream finds the same copy there.
+    """
+    files, rows = Folder(spark, table_path(data_dir, table)), read_table(spark, data_dir, table)
+    if len(rows.inputFiles()) < batches:
+        files = Folder(spark, copy_path)
+        if not files.exists():
+            unfinished = Folder(spark, f"{copy_path}-{uuid.uuid4().hex}")
+            rows.repartition(batches).write.parquet(unfinished.path)
+            unfinished.move_to(files)
+    limit = min(BATCH_BYTES, files.size() // batches + 1)
+    return stream_files(spark, files.path, TABLE_SCHEMAS[table], max_bytes_per_batch=limit)
 
 
 def table_bytes(spark: SparkSession, data_dir: str, table: str) -> int:
@@ -63,4 +96,4 @@ def read_table_on_all_cores(spark: SparkSession, data_dir: str, table: str) -> D
 def recorded_topic(spark: SparkSession, data_dir: str) -> RecordedTopic:
     """The messages as a topic, which is parsed on all cores too."""
     tasks = _tasks_for_costly_rows(spark, data_dir, MESSAGES)
-    return RecordedTopic(table_path(data_dir, MESSAGES), tasks=tasks)
+    return RecordedTopic(table_path(data_dir, MESSAGES), BATCH_BYTES, tasks)
