@@ -60,6 +60,13 @@ def test_readers_get_compacted_days_and_the_rest_from_the_landing_folder(spark,
     assert_same_rows(job.read(), everything)
 
 
+def test_readers_get_a_ride_that_lands_after_its_day_was_compacted(spark, landing, tmp_path):
+    job = Compaction(spark, str(landing), str(tmp_path / "compacted"), sort=True)
+    job.catch_up(today=THIRD)
+    append_to_archive(rides(spark, ride(f"{SECOND}T08:00", city="late")), str(landing))
+    assert_same_rows(job.read(), read_archive(spark, str(landing)))
+
+
 def test_compaction_takes_yesterday_by_default(spark, tmp_path):
     now, archive = datetime.now(UTC), str(tmp_path / "archive")
     append_to_archive(rides(spark, *(ride(now - timedelta(days=n)) for n in range(3))), archive)
@@ -143,7 +150,7 @@ def test_retention_survives_a_stop_between_storing_and_removing(spark, tmp_path,
     job = Retention(spark, hot, str(tmp_path / "cold"))
     assert job.run(at("05:00")) == ["2024-01-01"]
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(hot, "delete_before", stop)
+        patch.setattr(hot, "delete", stop)
         job.run(at("06:00"))
     assert hot.read().count() == 4
 

@@ -14,6 +14,7 @@ QUERIES = all_queries()
 STATED = {path.name.removesuffix(".sql") for path in (files("tripflow.plans") / "sql").iterdir()}
 DEFINITIONS = {name: name for name in QUERIES if name in STATED}
 DEFINITIONS["ride_stream_job"] = "window_metrics"
+DEFINITIONS["serving_database_upsert"] = "keyed_upsert"
 DEFINITIONS["stream_quarantine"] = "quarantine_bad_messages"
 
 

@@ -9,12 +9,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, metric, metrics, ride, rows_of
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 from tripflow import schemas
-from tripflow.scratch import CHECKPOINT_SETTING, materialize
-from tripflow.session import session_settings
+from tripflow.jobs.retention import Retention
+from tripflow.plans import streams
+from tripflow.plans.definitions import sql_definition
+from tripflow.scratch import CHECKPOINT_SETTING, materialize, workspace
+from tripflow.session import session_settings, shared_settings
 from tripflow.sources.commits import CommitFolder
-from tripflow.sources.database import SETTINGS_PREFIX, DatabaseTable, session_database
+from tripflow.sources.database import SETTINGS_PREFIX, Database, DatabaseTable, session_database
+from tripflow.sources.files import Folder
 from tripflow.sources.folder_tables import DailyFolder, HistoryFolder, KeyedFolder
 from tripflow.sources.keyed import (
     METRICS_HISTORY_LAYOUT,
@@ -114,10 +118,73 @@ def test_rows_are_read_and_expired_by_time(spark, new_table):
     table.replace(metrics(spark, *(metric(f"00:0{n}", events=n) for n in range(4))))
     assert rows_of(table.read(since=at("00:02")), "events") == [(2,), (3,)]
     assert table.read(since=at("09:00")).isEmpty()
-    table.delete_before(at("00:01"))
+    table.delete(metrics(spark, metric("00:00", events=0), metric("00:01", events=99)))
     assert rows_of(table.read(), "events") == [(1,), (2,), (3,)]
 
 
+def test_rows_written_during_retention_end_in_exactly_one_store(
+    spark, new_table, tmp_path_factory, monkeypatch
+):
+    hot = new_table(METRICS_LAYOUT)
+    hot.replace(counts(spark, a=1, b=1))
+    job = Retention(spark, hot, str(tmp_path_factory.mktemp("cold")))
+
+    def store_while_a_backfill_writes(rows):
+        monkeypatch.undo()
+        job.cold.replace_days(rows)
+        hot.upsert(counts(spark, b=2, c=3))
+
+    def stores():
+        return [rows_of(store.read(), "city", "events") for store in (hot, job.cold)]
+
+    monkeypatch.setattr(job.cold, "replace_days", store_while_a_backfill_writes)
+    job.run(at("09:00"))
+    assert stores() == [[("b", 2), ("c", 3)], [("a", 1), ("b", 1)]]
+    job.run(at("09:00"))
+    assert stores() == [[], [("a", 1), ("b", 2), ("c", 3)]]
+
+
+def test_an_empty_batch_sends_nothing_to_the_database(spark):
+    # Nothing answers to this made-up address, so any statement would fail.
+    table = DatabaseTable(spark, Database("jdbc:nowhere:"), "metrics", METRICS_LAYOUT)
+    assert table.upsert(counts(spark)) == table.append(counts(spark)) == 0
+
+
+def test_upserts_leave_the_files_of_other_days_alone(spark, tmp_path):
+    table = KeyedFolder(spark, str(tmp_path), METRICS_LAYOUT, 2, reader_grace=timedelta(0))
+    table.replace(metrics(spark, metric("1969-12-30T00:00"), metric("2023-12-31T23:59")))
+    old_files = set(table.read().inputFiles())
+    for count in range(9):
+        table.upsert(counts(spark, a=count))
+    assert len(set(table.read().inputFiles()) - old_files) == 1
+    assert old_files < set(table.read().inputFiles())
+    assert old_files.isdisjoint(table.read(since=at("00:00")).inputFiles())
+    assert len(list(tmp_path.glob("commit=*"))) == 2
+    assert rows_of(table.read(), "events") == [(1,), (1,), (8,)]
+
+
+def test_history_is_merged_into_few_folders_and_keeps_its_batch_numbers(spark, tmp_path):
+    history = HistoryFolder(spark, str(tmp_path), schemas.METRICS, 3, reader_grace=timedelta(0))
+    for number in [*range(10), 4]:
+        history.append_batch(counts(spark, a=number), number)
+    assert len(list(tmp_path.glob("commit=*"))) == 2
+    assert rows_of(history.read(), "batch_id", "events") == [(n, n) for n in range(10)]
+
+
+def test_a_database_upsert_runs_in_several_batches_and_resumes(spark, data_root, tmp_path, caplog):
+    folder, batches = str(data_root / "sf0.001"), []
+    settings = {
+        streams.UPSERT_TABLE_SETTING: "resumed",
+        streams.UPSERT_CHECKPOINT_SETTING: str(tmp_path),
+    }
+    with shared_settings(spark, settings), caplog.at_level("INFO", "tripflow.streaming.sinks"):
+        for _ in range(2):
+            result = streams.serving_database_upsert(spark, folder)
+            batches.append(caplog.text.count("rows written"))
+    assert batches[0] == batches[1] > 1
+    assert_same_rows(result, run_sql(sql_definition("keyed_upsert"), folder))
+
+
 def test_a_reload_keeps_the_primary_key_and_leaves_no_staging_table(spark):
     database = session_database(spark)
     database_table(spark, METRICS_LAYOUT, "kept").replace(counts(spark, a=1))
@@ -199,3 +266,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in name for name in stored.inputFiles())
     assert stored.count() == 3
+
+
+def test_a_workspace_frees_its_own_tables_only(spark):
+    settings = spark.conf.getAll
+    with workspace(spark, "test") as store:
+        step = store(spark.range(3))
+        result, files = materialize(step), step.inputFiles()
+    assert files and not any(Folder(spark, name).exists() for name in files)
+    assert result.count() == 3 and spark.conf.getAll == settings

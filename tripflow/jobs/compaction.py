@@ -4,6 +4,7 @@ The landing folder is only read. The stream's file log describes it, so replacin
 break its readers; the compacted days go to a folder of their own.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 
@@ -18,13 +19,26 @@ from tripflow.sources.files import Folder
 from tripflow.sources.folder_tables import DailyFolder
 
 
+def _files_per_day(landed: DataFrame) -> Counter[str]:
+    """Landing files are only ever added, so their number tells whether a day has changed."""
+    return Counter(path.split("/")[-2].partition("=")[2] for path in landed.inputFiles())
+
+
 class Compaction:
     """Compacts days of the archive at `landing_path` into `files` files each.
 
-    One task writes each file, so raise `files` as days grow, to about one per gigabyte.
+    One task writes each file, so raise `files` as days grow, to about one per gigabyte. With
+    `sort`, it also orders the file by time, which takes longer and compresses better.
     """
 
-    def __init__(self, spark: SparkSession, landing_path: str, compacted_path: str, files: int = 2):
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing_path: str,
+        compacted_path: str,
+        files: int = 2,
+        sort: bool = False,
+    ):
         if files < 1:
             raise ValueError("A day needs at least one file")
         if Folder(spark, landing_path).overlaps(Folder(spark, compacted_path)):
@@ -32,6 +46,7 @@ class Compaction:
         self._spark = spark
         self._landing_path = landing_path
         self._files = files
+        self._sort = sort
         self.compacted = DailyFolder(spark, compacted_path, schemas.ARCHIVED_RIDE, DATE_COLUMN)
 
     def compact_day(self, day: date | None = None) -> date:
@@ -55,13 +70,12 @@ class Compaction:
         return days
 
     def read(self) -> DataFrame:
-        """The whole archive, from compacted files where a day has them.
-
-        Rides that reach a day after its compaction show up here after the next `catch_up`.
-        """
-        done = self.compacted.days()
-        landed = read_archive(self._spark, self._landing_path).where(~on_days(done))
-        return self.compacted.read(done).unionByName(landed)
+        """The whole archive, from compacted files for the days that have gained no ride since."""
+        landed = read_archive(self._spark, self._landing_path)
+        files = _files_per_day(landed)
+        cleared = [day for day in self.compacted.days() if day not in files]
+        current = cleared + self.compacted.days_stamped(files)
+        return self.compacted.read(current).unionByName(landed.where(~on_days(current)))
 
     def report(self) -> DataFrame:
         """Per compacted day: its rows on both sides, its fares, its files and its run."""
@@ -81,9 +95,12 @@ class Compaction:
 
     def _rewrite(self, days: Sequence[str]) -> None:
         """Give each day `files` tasks of its own. The hash deals rows the same way on a retry."""
-        rides = read_archive(self._spark, self._landing_path).where(on_days(days))
+        landed = read_archive(self._spark, self._landing_path)
+        rides, files = landed.where(on_days(days)), _files_per_day(landed)
         day_number = F.array_position(F.lit(list(days)).cast("array<date>"), F.col(DATE_COLUMN)) - 1
         file_number = F.pmod(F.xxhash64(*rides.columns), F.lit(self._files))
         task = (day_number * self._files + file_number).cast("int")
         dealt = rides.repartitionById(len(days) * self._files, task)
-        self.compacted.replace_days(dealt.sortWithinPartitions(DATE_COLUMN, "event_time"))
+        if self._sort:
+            dealt = dealt.sortWithinPartitions(DATE_COLUMN, "event_time")
+        self.compacted.replace_days(dealt, {day: files[day] for day in days})

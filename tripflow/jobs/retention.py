@@ -10,6 +10,7 @@ from tripflow import schemas
 from tripflow.functions.amounts import total
 from tripflow.functions.times import MINUTE, utc_date
 from tripflow.jobs.dashboard import LOOKBACK_MINUTES
+from tripflow.scratch import workspace
 from tripflow.sources.folder_tables import DailyFolder
 from tripflow.sources.keyed import KeyedTable
 
@@ -34,17 +35,20 @@ class Retention:
     def run(self, now: datetime | None = None) -> list[str]:
         """Move the expired rows and return the days that they belong to.
 
-        Rows leave the serving table only after the cold write is complete. If the job stops in
-        between, the next run finds them in both places and keeps one copy.
+        Only the very rows that the cold write has stored leave the serving table, so a row that is
+        written meanwhile stays for the next run. If the job stops in between, the next run finds
+        rows in both places and keeps one copy.
         """
         cutoff = (now or datetime.now(UTC)) - self._keep
-        expired = self._hot_rows().where(F.col("window_start") < cutoff)
-        day_texts = expired.select(F.col(_DATE_COLUMN).cast("string")).distinct()
-        days = sorted(day for (day,) in day_texts.collect())
-        if days:
-            kept = self.cold.read(days).join(expired, list(self._hot.layout.key), "left_anti")
-            self.cold.replace_days(kept.unionByName(expired).hint("rebalance", _DATE_COLUMN))
-            self._hot.delete_before(cutoff)
+        hot = self._hot_rows()
+        with workspace(hot.sparkSession, "expired") as store:
+            expired = store(hot.where(F.col("window_start") < cutoff))
+            day_texts = expired.select(F.col(_DATE_COLUMN).cast("string")).distinct()
+            days = sorted(day for (day,) in day_texts.collect())
+            if days:
+                kept = self.cold.read(days).join(expired, list(self._hot.layout.key), "left_anti")
+                self.cold.replace_days(kept.unionByName(expired).hint("rebalance", _DATE_COLUMN))
+                self._hot.delete(expired)
         return days
 
     def report(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """The streaming jobs, run to the end of a recorded table and answered from what they wrote."""
 
+import uuid
 from dataclasses import replace
 from datetime import timedelta
 
@@ -15,9 +16,10 @@ from tripflow.operators.window_metrics import WindowedMetric
 from tripflow.scratch import materialize, scratch_folder
 from tripflow.sources import dataset
 from tripflow.sources.archive import read_archive
+from tripflow.sources.database import DatabaseTable, session_database
 from tripflow.sources.dataset import read_table, recorded_topic, stream_table
 from tripflow.sources.folder_tables import HistoryFolder, KeyedFolder
-from tripflow.sources.keyed import METRICS_LAYOUT, VERSIONED_METRICS_LAYOUT
+from tripflow.sources.keyed import METRICS_LAYOUT, VERSIONED_METRICS_LAYOUT, KeyedTable
 from tripflow.sources.topic import Topic
 from tripflow.streaming.alerts import likely_cancellations
 from tripflow.streaming.live_job import LiveJob, LiveOutput
@@ -27,7 +29,11 @@ from tripflow.streaming.replay import TopicReplay
 from tripflow.streaming.ride_job import MetricsOutput, RideJob, WriteStrategy, start_archive
 from tripflow.streaming.sinks import RunOptions, upsert_changes
 
+UPSERT_TABLE_SETTING = "spark.tripflow.database.upsertTable"
+UPSERT_CHECKPOINT_SETTING = "spark.tripflow.database.upsertCheckpoint"
+
 _QUARTER_HOUR = 15 * MINUTE
+_UPDATE_BATCHES = 3
 
 
 def _to_the_end(spark: SparkSession, data_dir: str, table: str = dataset.MESSAGES) -> RunOptions:
@@ -143,16 +149,40 @@ def stream_archive_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive(spark, f"{root}/rides").select(*schemas.DATED_RIDE.names)
 
 
+def _merge_updates(
+    spark: SparkSession, data_dir: str, table: KeyedTable, checkpoint: str
+) -> DataFrame:
+    updates = dataset.stream_table_in_batches(
+        spark, data_dir, dataset.METRIC_UPDATES, _UPDATE_BATCHES, f"{checkpoint}/input"
+    )
+    options = _to_the_end(spark, data_dir, dataset.METRIC_UPDATES)
+    await_all([upsert_changes(updates, table, f"{checkpoint}/updates", options)])
+    return table.read().withColumnRenamed("batch_id", "last_batch_id")
+
+
+def _starting_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, dataset.MINUTE_METRICS).withColumn("batch_id", F.lit(None))
+
+
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the serving table after the stream of updates has been merged into it."""
     root = scratch_folder(spark, "upsert")
     table = KeyedFolder(spark, f"{root}/table", VERSIONED_METRICS_LAYOUT)
-    served = read_table(spark, data_dir, dataset.MINUTE_METRICS)
-    table.replace(served.withColumn("batch_id", F.lit(None)))
-    updates = stream_table(spark, data_dir, dataset.METRIC_UPDATES)
-    options = _to_the_end(spark, data_dir, dataset.METRIC_UPDATES)
-    await_all([upsert_changes(updates, table, f"{root}/updates", options)])
-    return table.read().withColumnRenamed("batch_id", "last_batch_id")
+    table.replace(_starting_rows(spark, data_dir))
+    return _merge_updates(spark, data_dir, table, root)
+
+
+def serving_database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A database table of the metrics after the stream of updates has been merged into it.
+
+    The database is that of `session_database`. The table and the checkpoint are new ones, unless
+    `UPSERT_TABLE_SETTING` and `UPSERT_CHECKPOINT_SETTING` name those of a run to resume.
+    """
+    name = spark.conf.get(UPSERT_TABLE_SETTING, f"current_metrics_{uuid.uuid4().hex[:8]}")
+    checkpoint = spark.conf.get(UPSERT_CHECKPOINT_SETTING, None) or scratch_folder(spark, "upsert")
+    table = DatabaseTable(spark, session_database(spark), name, VERSIONED_METRICS_LAYOUT)
+    table.create_if_missing().append(_starting_rows(spark, data_dir))
+    return _merge_updates(spark, data_dir, table, checkpoint)
 
 
 def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:

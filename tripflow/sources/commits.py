@@ -4,8 +4,11 @@ Overwriting a folder in place shows readers half a table and loses it if the job
 So each write goes to a new subfolder, and counts only once an empty marker file names it.
 """
 
+import time
 import uuid
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterable, Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +50,7 @@ class CommitFolder:
         self._root = Folder(spark, path)
         self._markers = self._root.child("_commits")
         self._made_here: set[str] = set()
+        self._retired: deque[tuple[float, Commit]] = deque()
 
     def finished(self) -> list[Commit]:
         """The finished commits, oldest first."""
@@ -64,9 +68,9 @@ class CommitFolder:
     def path_of(self, commit: Commit) -> str:
         return f"{self._root.path}/{COMMIT_COLUMN}={commit.name}"
 
-    def write(self, commit: Commit, rows: DataFrame) -> int:
+    def write(self, commit: Commit, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Store `rows`, still unseen by readers, and count them from the file footers."""
-        rows.write.parquet(self.path_of(commit))
+        rows.write.partitionBy(*partition_by).parquet(self.path_of(commit))
         return self._spark.read.schema(rows.schema).parquet(self.path_of(commit)).count()
 
     def finish(self, commit: Commit) -> None:
@@ -80,6 +84,13 @@ class CommitFolder:
             self._markers.child(commit.marker).remove()
             Folder(self._spark, self.path_of(commit)).remove()
 
+    def retire(self, replaced: Iterable[Commit], reader_grace: timedelta) -> None:
+        """Note replaced commits, and `discard_own` those that readers have had time to finish."""
+        now = time.monotonic()
+        self._retired.extend((now, commit) for commit in replaced)
+        while self._retired and now - self._retired[0][0] >= reader_grace.total_seconds():
+            self.discard_own(self._retired.popleft()[1])
+
     def read(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         """The rows below `paths`, each with the name of its commit in `COMMIT_COLUMN`."""
         schema = struct_of(schema, **{COMMIT_COLUMN: StringType()})

@@ -181,20 +181,30 @@ class DatabaseTable:
 
     def append(self, rows: DataFrame) -> int:
         """Add the rows whose key is new and leave stored rows alone. Returns the number added."""
-        return self._load(rows, lambda _: [])
+        return self._apply(self.layout.incoming(rows), lambda stage: [self._insert_new(stage)])
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> int:
         return self.append(rows.withColumn("batch_id", F.lit(batch_id)))
 
     def upsert(self, rows: DataFrame) -> int:
-        return self._load(rows, self._delete_outdated)
+        is_outdated = "1 = 1"
+        if version := self.layout.version:
+            stored = f'{self._name}."{version}"'
+            is_outdated = f'({stored} IS NULL OR {stored} <= s."{version}")'
+        return self._apply(
+            self.layout.incoming(rows),
+            lambda stage: [*self._delete_staged(stage, is_outdated), self._insert_new(stage)],
+        )
 
     def replace(self, rows: DataFrame) -> int:
-        return self._load(rows, lambda _: [f"TRUNCATE TABLE {self._name}"])
+        with self._staged(self.layout.incoming(rows)) as stage:
+            return self._execute(f"TRUNCATE TABLE {self._name}", self._insert_all(stage))[-1]
 
-    def delete_before(self, cutoff: datetime) -> None:
-        limit = _time_literal(_utc_wall_clock(cutoff))
-        self._execute(f'DELETE FROM {self._name} WHERE "{self.layout.time}" < {limit}')
+    def delete(self, rows: DataFrame) -> None:
+        values = (name for name in self.layout.schema.names if name not in self.layout.key)
+        pairs = ((f'{self._name}."{name}"', f's."{name}"') for name in values)
+        unchanged = " AND ".join(f"({a} = {b} OR {a} IS NULL AND {b} IS NULL)" for a, b in pairs)
+        self._apply(rows, lambda stage: self._delete_staged(stage, unchanged or "1 = 1"))
 
     def _execute(self, *statements: str) -> list[int]:
         return self._database.execute(self._spark, statements)
@@ -218,39 +228,50 @@ class DatabaseTable:
         inner = [f"{time} >= {start} AND {time} < {end}" for start, end in pairwise(cuts)]
         return [f"{time} < {cuts[0]}", *inner, f"{time} >= {cuts[-1]}"]
 
-    def _load(self, rows: DataFrame, make_room: Callable[[str], list[str]]) -> int:
-        """Stage `rows`, run `make_room`'s statements for that stage, and insert the absent keys."""
+    def _apply(self, rows: DataFrame, statements: Callable[[str], list[str]]) -> int:
+        """Compute `rows` once and, unless there are none, run the `statements` for their stage."""
+        rows = rows.select("*").persist()
+        try:
+            if not rows.count():
+                return 0
+            with self._staged(rows) as stage:
+                return self._execute(*statements(stage))[-1]
+        finally:
+            rows.unpersist()
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
         stage = f"{self._name}_stage_{uuid.uuid4().hex[:8]}"
-        stored = self.layout.incoming(rows).select(*map(self._to_stored, self.layout.schema))
+        stored = rows.select(*map(self._to_stored, self.layout.schema))
         self._execute(f"CREATE TABLE {stage} ({self._column_definitions()})")
         try:
             stored.write.jdbc(self._database.url, stage, "append", self._database.spark_options())
-            return self._execute(*make_room(stage), self._insert_new(stage))[-1]
+            yield stage
         finally:
             self._execute(f"DROP TABLE {stage}")
 
     def _same_key(self) -> str:
         return " AND ".join(f'{self._name}."{name}" = s."{name}"' for name in self.layout.key)
 
-    def _insert_new(self, stage: str) -> str:
+    def _insert_all(self, stage: str) -> str:
         names = self.layout.schema.names
         return (
             f"INSERT INTO {self._name} ({_quoted(names)})"
             f" SELECT DISTINCT {_quoted(names, 's.')} FROM {stage} s"
-            f" WHERE NOT EXISTS (SELECT 1 FROM {self._name} WHERE {self._same_key()})"
         )
 
-    def _delete_outdated(self, stage: str) -> list[str]:
+    def _insert_new(self, stage: str) -> str:
+        is_new = f"NOT EXISTS (SELECT 1 FROM {self._name} WHERE {self._same_key()})"
+        return f"{self._insert_all(stage)} WHERE {is_new}"
+
+    def _delete_staged(self, stage: str, condition: str) -> list[str]:
         """The index and the key range keep a small batch from being compared with every row."""
-        outdated, lead = self._same_key(), f'"{self.layout.key[0]}"'
-        if version := self.layout.version:
-            stored = f'{self._name}."{version}"'
-            outdated += f' AND ({stored} IS NULL OR {stored} <= s."{version}")'
+        lead = f'"{self.layout.key[0]}"'
         return [
             f"CREATE INDEX {stage.rpartition('.')[2]}_key ON {stage} ({_quoted(self.layout.key)})",
             f"DELETE FROM {self._name}"
             f" WHERE {lead} >= (SELECT MIN(s.{lead}) FROM {stage} s)"
-            f" AND EXISTS (SELECT 1 FROM {stage} s WHERE {outdated})",
+            f" AND EXISTS (SELECT 1 FROM {stage} s WHERE {self._same_key()} AND {condition})",
         ]
 
     def _column_definitions(self) -> str:

@@ -1,16 +1,18 @@
 """Tables in Parquet folders: keyed rows, a history of batches, and whole days."""
 
-import time
-from collections import defaultdict, deque
-from collections.abc import Collection, Sequence
-from datetime import date, datetime, timedelta
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from datetime import UTC, date, datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
+from tripflow.functions.times import DAY, EPOCH, slot_of
 from tripflow.operators.lookup import BROADCAST_ROWS
 from tripflow.operators.ranking import top_per_group
+from tripflow.schemas import struct_of
 from tripflow.sources.commits import (
     COMMIT_COLUMN,
     Commit,
@@ -21,21 +23,29 @@ from tripflow.sources.commits import (
 from tripflow.sources.files import Folder
 from tripflow.sources.keyed import TableLayout
 
-# A base sorts before changes of the same number, so changes that another job commits while a base
-# is being written still apply on top of it.
-_BASE, _CHANGES = "base", "changes"
+# A base holds the whole table and a write of buckets replaces just those. Both sort before changes
+# of the same number, so changes that another job commits meanwhile still apply on top of them.
+_BASE, _BUCKETS, _CHANGES = "base", "buckets", "changes"
+_BUCKET = "time_bucket"
+_READER_GRACE = timedelta(minutes=10)
 
 
-def _last_base(commits: Sequence[Commit]) -> int:
-    return max((place for place, commit in enumerate(commits) if commit.kind == _BASE), default=0)
+class _Snapshot(NamedTuple):
+    """The commit that holds each bucket, the changes not yet folded in, and all that is in use."""
+
+    buckets: dict[int, Commit]
+    changes: list[Commit]
+    needed: set[Commit]
+    next_number: int
 
 
 class KeyedFolder:
-    """A `KeyedTable` stored as a full base and the changes written since.
+    """A `KeyedTable` stored in buckets of its time column, plus the changes written since.
 
-    An upsert writes only its own rows. After `fold_after` of them they are folded into a new base,
-    which keeps reads short. Files that this object wrote and has since replaced are removed once
-    running readers have had `reader_grace` to finish.
+    An upsert writes only its own rows. After `fold_after` of them they are folded into the buckets
+    that they touch, so reads stay short and a write does not grow with the table's history. Files
+    that this object wrote and has since replaced are removed once running readers have had
+    `reader_grace` to finish.
     """
 
     def __init__(
@@ -44,17 +54,22 @@ class KeyedFolder:
         path: str,
         layout: TableLayout,
         fold_after: int = 30,
-        reader_grace: timedelta = timedelta(minutes=10),
+        reader_grace: timedelta = _READER_GRACE,
     ):
         self.layout = layout
+        self._spark = spark
         self._folder = CommitFolder(spark, path)
         self._fold_after = fold_after
-        self._reader_grace = reader_grace.total_seconds()
-        self._replaced: deque[tuple[float, Commit]] = deque()
+        self._reader_grace = reader_grace
+        self._listings: dict[Commit, list[int]] = {}
 
     def read(self, since: datetime | None = None) -> DataFrame:
-        rows = self._rows_of(self._live_commits())
-        return rows if since is None else rows.where(F.col(self.layout.time) >= since)
+        snapshot = self._snapshot()
+        if since is None:
+            return self._rows_of(snapshot, snapshot.buckets)
+        first = (since.astimezone(UTC) - EPOCH) // DAY
+        recent = self._rows_of(snapshot, [bucket for bucket in snapshot.buckets if bucket >= first])
+        return recent.where(F.col(self.layout.time) >= since)
 
     def upsert(self, rows: DataFrame) -> int:
         commit = self._folder.begin(_CHANGES)
@@ -63,36 +78,64 @@ class KeyedFolder:
             self._folder.discard_own(commit)
             return 0
         # Numbered only now, so that a long backfill comes after what the stream wrote meanwhile.
-        live = self._live_commits()
-        live.append(commit._replace(number=next_number(live)))
-        self._folder.finish(live[-1])
-        if len(live) > self._fold_after:
-            self._write_base(self._rows_of(live), live)
+        snapshot = self._snapshot()
+        self._folder.finish(commit._replace(number=snapshot.next_number))
+        if len(snapshot.changes) >= self._fold_after:
+            self._fold()
         return written
 
     def replace(self, rows: DataFrame) -> int:
-        return self._write_base(self.layout.incoming(rows), self._live_commits())
+        return self._write_buckets(_BASE, self.layout.incoming(rows), self._snapshot())
 
-    def delete_before(self, cutoff: datetime) -> None:
-        live = self._live_commits()
-        self._write_base(self._rows_of(live).where(F.col(self.layout.time) >= cutoff), live)
+    def delete(self, rows: DataFrame) -> None:
+        self._fold(rows.select(self.layout.schema.names))
 
     def obsolete_paths(self) -> list[str]:
-        """The subfolders that a later base has replaced. No new reader needs them."""
-        commits = self._folder.finished()
-        return [self._folder.path_of(commit) for commit in commits[: _last_base(commits)]]
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self._folder.finished()
-        return commits[_last_base(commits) :]
-
-    def _rows_of(self, commits: Sequence[Commit]) -> DataFrame:
-        """The table's content. Changes that a count shows to be few are broadcast."""
-        if len(commits) < 2 or commits[0].kind != _BASE:
-            return self._newest_of(commits)
-        base, changes = self._newest_of(commits[:1]), self._newest_of(commits[1:])
-        strategy = "broadcast" if self._scan(commits[1:]).count() <= BROADCAST_ROWS else "merge"
-        return self.layout.apply_changes(base, changes, strategy)
+        """The subfolders that later writes have replaced. No new reader needs them."""
+        commits, needed = self._folder.finished(), self._snapshot().needed
+        return [self._folder.path_of(commit) for commit in commits if commit not in needed]
+
+    def _snapshot(self) -> _Snapshot:
+        commits, buckets, changes, base = self._folder.finished(), {}, [], []
+        self._listings = {c: self._buckets_in(c) for c in commits if c.kind != _CHANGES}
+        for commit in commits:
+            if commit.kind == _CHANGES:
+                changes.append(commit)
+                continue
+            if commit.kind == _BASE:
+                buckets, base = {}, [commit]
+            buckets, changes = buckets | dict.fromkeys(self._listings[commit], commit), []
+        needed = {*base, *buckets.values(), *changes}
+        return _Snapshot(buckets, changes, needed, next_number(commits))
+
+    def _buckets_in(self, commit: Commit) -> list[int]:
+        """A finished commit never changes, so it is listed once."""
+        if commit in self._listings:
+            return self._listings[commit]
+        names = Folder(self._spark, self._folder.path_of(commit)).names()
+        if any(name.endswith(".parquet") for name in names):
+            raise ValueError(f"{self._folder.path_of(commit)} has no buckets; reload the table")
+        return [int(name.partition("=")[2]) for name in names if name.startswith(f"{_BUCKET}=")]
+
+    def _bucket_path(self, commit: Commit, bucket: int) -> str:
+        return f"{self._folder.path_of(commit)}/{_BUCKET}={bucket}"
+
+    def _bucket(self) -> Column:
+        """The row's day. Rows without a time share one bucket."""
+        day = [slot_of(self.layout.time, DAY)] if self.layout.time else []
+        return F.coalesce(*day, F.lit(0)).alias(_BUCKET)
+
+    def _rows_of(self, snapshot: _Snapshot, buckets: Collection[int]) -> DataFrame:
+        """Some buckets with all changes. Changes that a count shows to be few are broadcast."""
+        paths = [self._bucket_path(snapshot.buckets[bucket], bucket) for bucket in buckets]
+        if not paths:
+            return self._newest_of(snapshot.changes)
+        stored = self._folder.read(paths, self.layout.schema).drop(COMMIT_COLUMN)
+        if not snapshot.changes:
+            return stored
+        are_few = self._scan(snapshot.changes).count() <= BROADCAST_ROWS
+        changes = self._newest_of(snapshot.changes)
+        return self.layout.apply_changes(stored, changes, "broadcast" if are_few else "merge")
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         return self._folder.read([*map(self._folder.path_of, commits)], self.layout.schema)
@@ -105,32 +148,63 @@ class KeyedFolder:
             rows = top_per_group(rows, self.layout.key, [*highest_version, place.desc()])
         return rows.drop(COMMIT_COLUMN)
 
-    def _write_base(self, rows: DataFrame, replaced: Sequence[Commit]) -> int:
-        commit = self._folder.begin(_BASE, next_number(replaced))
-        written = self._folder.write(commit, rows)
+    def _fold(self, deleted: DataFrame | None = None) -> None:
+        """Rewrite the buckets that the changes or the `deleted` rows lie in."""
+        snapshot = self._snapshot()
+        touching = self._scan(snapshot.changes).select(self._bucket())
+        if deleted is not None:
+            touching = touching.union(deleted.select(self._bucket()))
+        touched = {bucket for (bucket,) in touching.distinct().collect()}
+        rows = self._rows_of(snapshot, touched & snapshot.buckets.keys())
+        if touched:
+            rows = rows if deleted is None else rows.exceptAll(deleted)
+            self._write_buckets(_BUCKETS, rows, snapshot, touched)
+
+    def _write_buckets(
+        self, kind: str, rows: DataFrame, before: _Snapshot, touched: Collection[int] = ()
+    ) -> int:
+        commit = self._folder.begin(kind, before.next_number)
+        bucketed = rows.select("*", self._bucket()).hint("rebalance", _BUCKET)
+        written = self._folder.write(commit, bucketed, [_BUCKET])
+        # A bucket that has lost all its rows still needs a folder, to hide its earlier version.
+        for bucket in touched:
+            Folder(self._spark, self._bucket_path(commit, bucket)).create()
         self._folder.finish(commit)
-        now = time.monotonic()
-        self._replaced.extend((now, old) for old in replaced)
-        while self._replaced and now - self._replaced[0][0] >= self._reader_grace:
-            self._folder.discard_own(self._replaced.popleft()[1])
+        self._folder.retire(sorted(before.needed - self._snapshot().needed), self._reader_grace)
         return written
 
 
+def _merge_level(commit: Commit) -> int:
+    return 0 if commit.kind == "batch" else int(commit.kind.removeprefix("merge"))
+
+
 class HistoryFolder:
-    """A `HistoryTable` with one commit per batch. It belongs to one streaming checkpoint."""
+    """A `HistoryTable` that belongs to one streaming checkpoint, whose batch numbers only rise.
+
+    Each batch is one commit. Whenever `merge_after` commits of one level have gathered, they are
+    merged into one of the next level, so the folders to read grow with the logarithm of the batches.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        merge_after: int = 30,
+        reader_grace: timedelta = _READER_GRACE,
+    ):
+        if merge_after < 2:
+            raise ValueError("A merge needs at least two commits")
         self._folder = CommitFolder(spark, path)
         self._schema = schema
-        self._stored = {commit.number for commit in self._folder.finished()}
+        self._merge_after = merge_after
+        self._reader_grace = reader_grace
 
     def read(self) -> DataFrame:
-        paths = [self._folder.path_of(commit) for commit in self._folder.finished()]
-        rows = self._folder.read(paths, self._schema)
-        return rows.select(*self._schema.names, starting_number().alias("batch_id"))
+        return self._rows_of(self._live_commits())
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> int:
-        if batch_id in self._stored:
+        if any(commit.number >= batch_id for commit in self._folder.finished()):
             # A stateful stream saves its state only when the whole batch is evaluated.
             rows.write.format("noop").mode("append").save()
             return 0
@@ -138,11 +212,33 @@ class HistoryFolder:
         written = self._folder.write(commit, rows.select(self._schema.names))
         if written:
             self._folder.finish(commit)
-            self._stored.add(batch_id)
+            self._merge(level=0)
         else:
             self._folder.discard_own(commit)
         return written
 
+    def _live_commits(self) -> list[Commit]:
+        """A merge stands for all commits of lower levels before it."""
+        live: list[Commit] = []
+        for commit in self._folder.finished():
+            live = [c for c in live if _merge_level(c) >= _merge_level(commit)] + [commit]
+        return live
+
+    def _rows_of(self, commits: Sequence[Commit]) -> DataFrame:
+        paths = [self._folder.path_of(commit) for commit in commits]
+        rows = self._folder.read(paths, struct_of(self._schema, batch_id=LongType()))
+        batch_id = F.coalesce("batch_id", starting_number()).alias("batch_id")
+        return rows.select(*self._schema.names, batch_id)
+
+    def _merge(self, level: int) -> None:
+        gathered = [commit for commit in self._live_commits() if _merge_level(commit) == level]
+        if len(gathered) >= self._merge_after:
+            commit = self._folder.begin(f"merge{level + 1:02d}", gathered[-1].number)
+            self._folder.write(commit, self._rows_of(gathered))
+            self._folder.finish(commit)
+            self._folder.retire(gathered, self._reader_grace)
+            self._merge(level + 1)
+
 
 class DailyFolder:
     """A date-partitioned table in which a write replaces the days it holds and no others."""
@@ -153,14 +249,29 @@ class DailyFolder:
         self._schema = schema
         self._date_column = date_column
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Store whole days. Each task writes one file for each day that it holds."""
+    def replace_days(self, rows: DataFrame, stamps: Mapping[str, int] | None = None) -> None:
+        """Store whole days. Each task writes one file for each day that it holds.
+
+        `stamps` can note, per day, which state of a source the rows came from.
+        """
         commit = self._folder.begin("days")
         writer = rows.select(self._schema.names).write.partitionBy(self._date_column)
         writer = writer.options(maxRecordsPerFile=0, compression="zstd")
         writer.parquet(self._folder.path_of(commit))
+        for day, stamp in (stamps or {}).items():
+            folder = Folder(self._spark, f"{self._folder.path_of(commit)}/{self._date_column}={day}")
+            if folder.exists():
+                folder.touch(f"_stamp-{stamp}")
         self._folder.finish(commit)
 
+    def days_stamped(self, stamps: Mapping[str, int]) -> list[str]:
+        """The stored days that were written with the very stamp that `stamps` gives them."""
+        return sorted(
+            day
+            for day, paths in self._versions().items()
+            if Folder(self._spark, f"{paths[-1]}/_stamp-{stamps.get(day)}").exists()
+        )
+
     def read(self, days: Collection[date | str] | None = None) -> DataFrame:
         """The current rows of the given days, or of all days."""
         return self._scan(days).drop(COMMIT_COLUMN)

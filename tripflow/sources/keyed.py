@@ -68,8 +68,8 @@ class KeyedTable(Protocol):
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the whole content. Returns their number."""
 
-    def delete_before(self, cutoff: datetime) -> None:
-        """Take out the rows whose time is before `cutoff`."""
+    def delete(self, rows: DataFrame) -> None:
+        """Take out the rows that equal one of `rows` in every column."""
 
 
 class HistoryTable(Protocol):

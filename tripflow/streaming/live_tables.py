@@ -26,7 +26,8 @@ class CurrentRows:
         return self._folder().read()
 
     def _folder(self) -> KeyedFolder:
-        layout = TableLayout(self.stream.schema, self.key)
+        time = "window_start" if "window_start" in self.key else None
+        layout = TableLayout(self.stream.schema, self.key, time=time)
         return KeyedFolder(self.stream.sparkSession, self.path, layout)
 
 
