@@ -28,6 +28,14 @@ MEMBERS = [
     ('"event_time": "2024-01-01T14:00:00+0200"', "event_time", NOON),
     ('"event_time": "2024-01-01T12:00:00.250Z"', "event_time", at("12:00:00.25")),
     ('"event_time": "2024-03-10T02:30:00.000001"', "event_time", at("2024-03-10T02:30:00.000001")),
+    ('"event_time": "20240101T120000Z"', "event_time", NOON),
+    ('"event_time": "20240101T1400+0200"', "event_time", NOON),
+    ('"event_time": "2024-01-01 12:00:00+00:00"', "event_time", NOON),
+    ('"event_time": "2024-01-01T12:00:00,5Z"', "event_time", at("12:00:00.5")),
+    ('"event_time": "2024-01-01T12:00:00,5+00:00"', "event_time", at("12:00:00.5")),
+    ('"event_time": "2024-01+00:00 not a time +00:00"', "event_time", None),
+    ('"event_time": "2024-01-01T12:00:00+02:00+00:00"', "event_time", None),
+    ('"event_time": "2024-01-01T12:00:00.5Z+00:00"', "event_time", None),
     ('"event_time": "2024-02-30T12:00:00+00:00"', "event_time", None),
     ('"event_time": "12:00:00+00:00"', "event_time", None),
     ('"event_time": "12:00:00.0000+00:00"', "event_time", None),

@@ -163,3 +163,11 @@ def test_the_incremental_job_counts_every_ride_that_is_on_time(spark, data_dir):
         if window["punctual"] == window["events"]:
             assert row[1:] == [window[name] for name in schemas.METRICS.names[4:]]
     assert not table
+
+
+def test_a_first_batch_counts_windows_before_1970(spark, inbox, new_job):
+    times = ["1901-01-01T00:00:00", "1969-12-31T23:58:00", "2024-01-01T00:00:00"]
+    inbox.send(*map(ride, times))
+    job = new_job()
+    job.run(spark)
+    assert rows_of(job.metrics.table.read(), "window_start") == [(at(time),) for time in times]

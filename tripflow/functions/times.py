@@ -16,6 +16,9 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MICROS_PER_SECOND = 1_000_000
 
 _UTC_OFFSET = "+00:00"
+_DIGITS = "0123456789"
+_BASIC_FORM = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)"
+_BASIC_SECONDS = r"(?<=T\d\d:\d\d)(?=\d\d)"
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
 _LACKS_SECONDS = r"\A.{16}(?!:)"
 _LACKS_OFFSET = r"\A.{19}[.\d]*\z"
@@ -103,13 +106,20 @@ def parse_instant(text: Column) -> Column:
     The senders' usual spelling is cast directly. Only other spellings pay for the pattern, which
     also keeps out what a bare cast would accept, such as a lone year or a time without a date.
     """
-    starts_with_year = F.instr(text, "-") == len("YYYY-")
-    has_seconds = F.octet_length(text) >= len(EPOCH.isoformat())
-    is_usual = text.endswith(_UTC_OFFSET) & starts_with_year & has_seconds
+    clock = F.left(text, F.length(text) - len(_UTC_OFFSET))
+    whole_seconds = F.substring(clock, 1, len("YYYY-MM-DDThh:mm:ss"))
+    fraction = F.substr(clock, F.lit(len("YYYY-MM-DDThh:mm:ss") + 1))
+    is_usual = (
+        text.endswith(_UTC_OFFSET)
+        & (F.instr(text, "-") == len("YYYY-"))
+        & (F.instr(text, "T") == len("YYYY-MM-DDT"))
+        & (F.substring(F.rtrim(whole_seconds, F.lit(_DIGITS)), len("YYYY-MM-DDThh:mm:"), 3) == ":")
+        & F.rtrim(fraction, F.lit(_DIGITS)).isin("", ".")
+    )
     # Resolving an offset is most of a cast's work, and a UTC session can do without this one.
-    in_utc_session = F.current_timezone().isin("UTC", "Etc/UTC")
-    usual = F.when(in_utc_session, F.substring_index(text, _UTC_OFFSET, 1)).otherwise(text)
-    checked = F.regexp_extract(text, _ISO_INSTANT, 0)
+    usual = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), clock).otherwise(text)
+    extended = F.regexp_replace(F.translate(text, ",", "."), _BASIC_FORM, "$1-$2-$3T$4:$5")
+    checked = F.regexp_extract(F.regexp_replace(extended, _BASIC_SECONDS, ":"), _ISO_INSTANT, 0)
     with_seconds = F.regexp_replace(checked, _LACKS_SECONDS, "$0:00")
     with_offset = F.regexp_replace(with_seconds, _LACKS_OFFSET, "$0Z")
     return F.when(is_usual, usual).otherwise(with_offset).try_cast("timestamp")

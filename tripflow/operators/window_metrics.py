@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 from tripflow.functions.amounts import rounded_mean
 from tripflow.operators.percentiles import SKETCH_ACCURACY
 
+# Over 1,970 years, which brings any four-digit year past the epoch.
+_LEAST_SHIFT_MICROS = 63 * 10**15
+
+
+def _shifted(time: Column | str, micros: Column) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + micros)
+
 
 @dataclass(frozen=True)
 class WindowedMetric:
@@ -35,15 +42,25 @@ class WindowedMetric:
         On a stream, `lateness` closes a window once the newest time seen is that far past its end.
         Its state is then released and later rows for it are dropped. Without it, every row counts.
         """
+        time, shift = self.time, F.lit(0)
         if lateness is not None:
-            rows = rows.withWatermark(self.time, lateness)
+            time, shift = "_shifted_time", self._shift_past_epoch()
+            rows = rows.withColumn(time, _shifted(self.time, shift)).withWatermark(time, lateness)
+        edges = {f"window_{edge}": _shifted(f"window.{edge}", -shift) for edge in ("start", "end")}
         return (
-            rows.groupBy(F.window(self.time, self.window, self.slide), *self.keys)
+            rows.groupBy(F.window(time, self.window, self.slide), *self.keys)
             .agg(*(measure.alias(name) for name, measure in self.measures.items()))
-            .withColumns({f"window_{edge}": F.col("window")[edge] for edge in ("start", "end")})
+            .withColumns(edges)
             .select(*self.table_key, *self.measures)
         )
 
+    def _shift_past_epoch(self) -> Column:
+        """A whole number of windows. A watermark starts at 1970, so earlier ones would be closed."""
+        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+        step_end = epoch + F.lit(self.slide or self.window).cast("interval")
+        step = F.timestamp_diff("MICROSECOND", epoch, step_end)
+        return _LEAST_SHIFT_MICROS - _LEAST_SHIFT_MICROS % step + step
+
 
 def city_metrics(window: str = "1 minute", accuracy: int = SKETCH_ACCURACY) -> WindowedMetric:
     """The serving table's metric: rides, mean and p95 fare and mean duration per window and city.

@@ -63,14 +63,21 @@ def fare_outliers(rides: DataFrame, history: DataFrame, percent: int = 99) -> Da
 
 
 def likely_cancellations(
-    requests: DataFrame, model: CancellationModel, least_risk: float = 0.25
+    requests: DataFrame,
+    model: CancellationModel,
+    least_risk: float = 0.25,
+    horizon: str | None = None,
 ) -> DataFrame:
-    """The incoming requests whose risk of being cancelled is `least_risk` or more.
+    """The incoming requests whose risk of being cancelled is `least_risk` or more, each once.
 
-    It keeps no state, so a request that is sent again is reported again.
+    Only the ids of alerts are remembered: for good, or for a `horizon` such as "1 day", in which
+    case requests that arrive later still raise no alert.
     """
-    return (
+    risky = (
         model.with_risk(requests)
         .where(F.col("risk") >= least_risk)
         .select("request_id", "request_ts", "city", "zone_id", "surge_multiplier", "risk")
     )
+    if horizon is not None:
+        risky = risky.withWatermark("request_ts", horizon)
+    return risky.dropDuplicates(["request_id", "request_ts"])

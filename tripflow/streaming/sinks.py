@@ -14,6 +14,7 @@ from tripflow.sources.keyed import HistoryTable, KeyedTable
 
 log = logging.getLogger(__name__)
 
+# In RocksDB, state may outgrow the executors' memory.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,32 +37,29 @@ class RunOptions:
     state_partitions: the tasks that share the state, by default the session's shuffle partitions.
         The first start fixes it in the checkpoint.
     idle_batches: whether a batch without input may run, just to move the watermark on.
-    state_on_disk: whether to keep the state in RocksDB, where it may outgrow the executors' memory,
-        instead of in the session's state store. The first start fixes this too.
     """
 
     trigger: str | None = "5 seconds"
     state_partitions: int | None = None
     idle_batches: bool = True
-    state_on_disk: bool = True
 
     @classmethod
     def for_backlog(cls, spark: SparkSession, input_bytes: int) -> "RunOptions":
         """Work off input of a known size and stop.
 
         Spark never merges state partitions, and each costs several files per batch. So small input
-        gets only as many as it can keep busy, and keeps them in memory.
+        gets only as many as it can keep busy.
         """
         megabytes = input_bytes // 2**20
         useful = max(2, min(megabytes, spark.sparkContext.defaultParallelism), megabytes // 32)
         configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return cls(None, min(useful, configured), state_on_disk=megabytes > 128)
+        return cls(None, min(useful, configured))
 
     def settings(self) -> dict[str, object]:
         settings = {"spark.sql.streaming.noDataMicroBatches.enabled": self.idle_batches}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = self.state_partitions
-        return settings | _STATE_ON_DISK if self.state_on_disk else settings
+        return settings | _STATE_ON_DISK
 
 
 def _query_name(checkpoint: str) -> str:
