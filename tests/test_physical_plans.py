@@ -53,6 +53,11 @@ def test_filters_and_column_choices_reach_the_scan(spark, data_dir):
     assert "payload" not in plan_of(topic.topic_offset_gaps(spark, data_dir))
 
 
+def test_trips_are_not_expanded_and_parsing_keeps_its_tasks(spark, data_dir):
+    assert "Generate" not in plan_of(reports.overlapping_trips(spark, data_dir))
+    assert "Coalesce" not in plan_of(topic.arrival_lag_percentiles(spark, data_dir))
+
+
 def test_one_archive_day_reads_one_partition(spark, tmp_path):
     append_to_archive(rides(spark, ride(), ride("2024-01-02T00:00")), str(tmp_path))
     plan = plan_of(read_archive_day(spark, str(tmp_path), date(2024, 1, 2)))

@@ -2,8 +2,24 @@
 
 from datetime import date, timedelta
 
-from tests.builders import at, message, messages, metric, metrics, ride, rides, rows_of, trip
-from tripflow.operators import business, fleet, metric_history, topic_audit
+from tests.builders import (
+    at,
+    borders,
+    message,
+    messages,
+    metric,
+    metrics,
+    position,
+    positions,
+    request,
+    requests,
+    ride,
+    rides,
+    rows_of,
+    trip,
+)
+from tripflow import schemas
+from tripflow.operators import bookings, business, fleet, metric_history, topic_audit, zones
 
 MINUTE = timedelta(minutes=1)
 
@@ -85,3 +101,47 @@ def test_lateness_goes_by_two_batches_back_even_across_quiet_hours(spark):
         message(ride("00:00:20"), "05:00:00"),
     )
     assert rows_of(topic_audit.lateness_cost(sent, [30, 31])) == [(30, 3, 1, 1), (31, 3, 0, 0)]
+
+
+def test_a_trip_of_a_thousand_years_overlaps_all_later_ones_as_one_row(spark):
+    earlier, later = trip("00:00", "01:00"), trip("2030-01-01T00:00", "2030-01-01T00:10")
+    result = fleet.overlapping_trips(rides(spark, earlier, trip("01:00", "2999-01-01T00:00"), later))
+    assert rows_of(result) == [(7, 3, 2, at("01:00"))]
+
+
+def test_every_zone_has_a_row_and_equal_rates_share_a_rank(spark):
+    outcomes = {1: ["cancelled", "completed"], 2: ["Cancelled"], 9: ["cancelled", None], None: [""]}
+    booked = [request(zone=zone, status=status) for zone in outcomes for status in outcomes[zone]]
+    listed = spark.createDataFrame([(zone, "Aster", "Dock") for zone in (1, 2, 3)], schemas.ZONE)
+    assert rows_of(bookings.zone_cancellation_rates(requests(spark, *booked, *booked), listed)) == [
+        (1, "Aster", "Dock", 2, 1, 1, 0.5, 0.5, 1),
+        (2, "Aster", "Dock", 1, 0, 0, 0.0, 0.0, 3),
+        (3, "Aster", "Dock", 0, 0, 0, None, None, None),
+        (9, None, None, 2, 1, 0, 0.5, 0.0, 1),
+    ]
+
+
+def test_waits_compare_only_with_the_week_directly_before(spark):
+    waits = [("01T00:00", 2), ("07T23:59", 4), ("08T00:00", -1), ("22T00:00", 1)]
+    times = [(at(f"2024-01-{time}"), wait * MINUTE) for time, wait in waits]
+    booked = [request(time, pickup_ts=time + wait) for time, wait in times] + [request()]
+    assert rows_of(bookings.weekly_wait_change(requests(spark, *booked, booked[0]))) == [
+        (date(2024, 1, 1), "Aster", 2, 180.0, 0, None, None),
+        (date(2024, 1, 8), "Aster", 1, -60.0, 2, 180.0, -240.0),
+        (date(2024, 1, 22), "Aster", 1, 60.0, 0, None, None),
+    ]
+
+
+def test_a_crowd_a_shortage_and_a_quiet_hour_get_different_causes(spark):
+    # Requests and drivers on the last day, after a week with ten requests and twenty drivers.
+    last_day = {1: (40, 20), 2: (10, 4), 3: (40, 4), 4: (1, 20), 5: (1, 4), 6: (14, 12)}
+    booked, reports = [], []
+    for zone, figures in last_day.items():
+        for day, (demand, supply) in enumerate([(10, 20)] * 7 + [figures]):
+            time = at("08:00") + timedelta(days=day)
+            booked += [request(time, zone, 2.0) for _ in range(demand)]
+            reports += [position(time, zone + 10 * (n % 2), n) for n in range(supply)]
+    next_door = borders(spark, *((zone, zone + 10) for zone in last_day))
+    result = zones.surge_causes(requests(spark, *booked), positions(spark, *reports), next_door)
+    causes = [cause for _, cause in rows_of(result, "zone_id", "cause")]
+    assert causes == ["demand", "supply", "both", "unclear", "unclear", "unclear"]

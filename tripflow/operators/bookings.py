@@ -14,6 +14,7 @@ from tripflow.functions.times import (
     utc_hour,
     week_start,
 )
+from tripflow.operators.business import cancellation_rates
 from tripflow.operators.percentiles import sketched_percentiles
 from tripflow.operators.ranking import top_per_group
 from tripflow.operators.series import newest_time
@@ -25,9 +26,9 @@ def each_request_once(requests: DataFrame, *columns: str) -> DataFrame:
     return requests.select("request_id", *columns).distinct()
 
 
-def _waits(requests: DataFrame, start: str, end: str) -> DataFrame:
+def _waits(requests: DataFrame, start: str, end: str, *more: str) -> DataFrame:
     timed = requests.withColumn("wait", seconds_between(start, end))
-    return each_request_once(timed.where(F.col("wait").isNotNull()), "city", "wait")
+    return each_request_once(timed.where(F.col("wait").isNotNull()), "city", "wait", *more)
 
 
 def wait_time_histogram(
@@ -62,6 +63,27 @@ def wait_time_percentiles(
     )
 
 
+def weekly_wait_change(requests: DataFrame) -> DataFrame:
+    """Each city's mean wait per week from Monday, against that of the week directly before."""
+    dated = requests.withColumn("week_start", F.trunc(utc_date("request_ts"), "week"))
+    week_before = Window.partitionBy("city").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    return (
+        _waits(dated, "request_ts", "pickup_ts", "week_start")
+        .groupBy("week_start", "city")
+        .agg(F.count("*").alias("requests"), F.avg("wait").alias("avg_wait_sec"))
+        .withColumn("prev_requests", F.coalesce(F.max("requests").over(week_before), F.lit(0)))
+        .withColumn("prev_avg_wait_sec", F.max("avg_wait_sec").over(week_before))
+        .withColumn("change_sec", F.col("avg_wait_sec") - F.col("prev_avg_wait_sec"))
+    )
+
+
+def zone_cancellation_rates(requests: DataFrame, zones: DataFrame) -> DataFrame:
+    """All zones, listed or not, ranked by cancellation rate. One without requests has no rank."""
+    located = each_request_once(requests.dropna(subset="zone_id"), "zone_id", "status")
+    rates = cancellation_rates(located, ["zone_id"]).withColumnRenamed("rides", "requests")
+    return zones.join(rates, "zone_id", "full").fillna(0, ["requests", "cancelled", "completed"])
+
+
 def cancellation_hotspots(requests: DataFrame, zones: DataFrame, per_day: int = 10) -> DataFrame:
     """Each day's zones with the most cancellations, and the hour in which each had the most."""
     located = requests.where(F.col("zone_id").isNotNull())

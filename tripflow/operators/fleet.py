@@ -74,39 +74,39 @@ def driver_utilization(rides: DataFrame, span: timedelta = HOUR) -> DataFrame:
     )
 
 
-def overlapping_trips(rides: DataFrame, block: timedelta = HOUR) -> DataFrame:
+def overlapping_trips(rides: DataFrame, block: timedelta = 5 * MINUTE) -> DataFrame:
     """The drivers who are on two different trips at once, and how many trips that concerns.
 
-    Two trips that overlap do so in some block of time. Sorted by pickup within it, a trip overlaps
-    if an earlier one is still running or the next one starts before it ends.
+    Sorted by pickup, a trip overlaps if an earlier one is still running or the next one starts
+    before it ends. Trips are sorted only within the block of their pickup, however long they last.
+    From block to block, just the latest dropoff and the first pickup are passed on.
     """
-    in_order = Window.partitionBy("driver_id", "slot").orderBy("pickup_ts", "dropoff_ts")
-    running_until = F.max("dropoff_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    overlaps = (running_until > F.col("pickup_ts")) | (
-        F.lead("pickup_ts").over(in_order) < F.col("dropoff_ts")
+
+    def neighbors(*keys: str) -> tuple[Column, Column]:
+        in_order = Window.partitionBy(*keys).orderBy("pickup_ts", "dropoff_ts")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return F.max("dropoff_ts").over(earlier), F.lead("pickup_ts").over(in_order)
+
+    keys = ["driver_id", "block"]
+    trips = _trips(rides, "driver_id").distinct().withColumn("block", slot_of("pickup_ts", block))
+    across_blocks = (
+        trips.groupBy(keys)
+        .agg(F.min("pickup_ts").alias("pickup_ts"), F.max("dropoff_ts").alias("dropoff_ts"))
+        .select(*keys, *neighbors("driver_id"))
+        .toDF(*keys, "carried_dropoff", "later_pickup")
     )
-    pieces = _split_at_slots(_trips(rides, "driver_id").distinct(), block)
-    flagged = pieces.withColumn("overlaps", overlaps)
-
-    # Only a trip that spans blocks has verdicts to combine. The others are counted straight away.
-    is_whole = (F.col("start") == F.col("pickup_ts")) & (F.col("end") == F.col("dropoff_ts"))
-    split_trip = F.when(~is_whole, F.struct("pickup_ts", "dropoff_ts")).alias("split_trip")
-    groups = flagged.groupBy("driver_id", split_trip).agg(
-        F.count("*").alias("trips"),
-        F.count_if("overlaps").alias("overlapping_trips"),
-        F.min(F.when(F.col("overlaps"), F.col("pickup_ts"))).alias("first_overlap_pickup"),
+    running_until, next_pickup = neighbors(*keys)
+    overlaps = (F.greatest(running_until, "carried_dropoff") > F.col("pickup_ts")) | (
+        F.coalesce(next_pickup, "later_pickup") < F.col("dropoff_ts")
     )
-
-    def each_trip_once(count: str) -> Column:
-        once = F.when(F.col("split_trip").isNotNull(), F.least(count, F.lit(1)))
-        return F.sum(F.coalesce(once, count)).alias(count)
-
     return (
-        groups.groupBy("driver_id")
+        trips.join(across_blocks.hint("merge"), keys)
+        .withColumn("overlaps", overlaps)
+        .groupBy("driver_id")
         .agg(
-            each_trip_once("trips"),
-            each_trip_once("overlapping_trips"),
-            F.min("first_overlap_pickup").alias("first_overlap_pickup"),
+            F.count("*").alias("trips"),
+            F.count_if("overlaps").alias("overlapping_trips"),
+            F.min(F.when(F.col("overlaps"), F.col("pickup_ts"))).alias("first_overlap_pickup"),
         )
         .where(F.col("overlapping_trips") > 0)
     )

@@ -17,14 +17,14 @@ def sketched_percentiles(
 
 
 def with_few_sketches(rows: DataFrame) -> DataFrame:
-    """Join the tasks of a very large scan, without a shuffle.
+    """Deal narrow rows out to a bounded number of tasks. The scan before keeps its own.
 
     One task merges a group's sketches from all others, so their number should follow the size of
     the cluster and not that of the input.
     """
     spark = rows.sparkSession
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(shuffle_tasks, 4 * spark.sparkContext.defaultParallelism))
+    return rows.repartition(max(shuffle_tasks, spark.sparkContext.defaultParallelism))
 
 
 def exact_percentiles(

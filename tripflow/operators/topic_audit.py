@@ -99,8 +99,8 @@ def offset_gaps(messages: DataFrame, block_size: int = 2**20) -> DataFrame:
 
 def arrival_lag(rides: DataFrame) -> DataFrame:
     """Per city, how long rides take from `event_time` to `broker_ts`, against a 100 ms target."""
-    lag = seconds_between("event_time", "broker_ts")
-    cities = with_few_sketches(rides).groupBy("city")
+    lags = rides.select("city", seconds_between("event_time", "broker_ts").alias("lag"))
+    cities, lag = with_few_sketches(lags).groupBy("city"), F.col("lag")
     return cities.agg(
         F.count("*").alias("rides"),
         F.count_if(lag < 0.1).alias("under_100ms"),

@@ -1,7 +1,7 @@
 """Demand, supply and surges on the map of zones.
 
-`requests` has the columns of `schemas.REQUEST` and `borders` those of `schemas.BORDER`. A border
-holds both ways, however it is listed.
+`requests` has the columns of `schemas.REQUEST`, `positions` those of `schemas.POSITION` and `borders`
+those of `schemas.BORDER`. A border holds both ways, however it is listed.
 """
 
 from datetime import timedelta
@@ -25,6 +25,7 @@ from tripflow.operators.series import with_run_start
 from tripflow.scratch import materialize
 
 SURGE_MULTIPLIER = 1.5
+FREE, BUSY = "free", "busy"
 
 
 def _located(requests: DataFrame) -> DataFrame:
@@ -35,6 +36,27 @@ def _edges(borders: DataFrame) -> DataFrame:
     return borders.select("zone_id", "neighbor_id")
 
 
+def on_duty(positions: DataFrame) -> DataFrame:
+    """The reports of drivers who are waiting or on a trip in a known zone."""
+    return _located(positions).where(F.col("state").isin(FREE, BUSY))
+
+
+def _nearby_drivers(sightings: DataFrame, borders: DataFrame, time: str) -> DataFrame:
+    """Per `time` and zone, the distinct drivers seen in it or next to it."""
+    neighbors = both_directions(_edges(borders)).distinct().toDF("zone_id", "neighbor_id")
+    reach = neighbors.groupBy("zone_id").agg(F.collect_list("neighbor_id").alias("neighbors"))
+    served_zones = F.array_append(F.coalesce("neighbors", F.array()), F.col("zone_id"))
+    return (
+        sightings.select(time, "zone_id", "driver_id")
+        .dropna()
+        .distinct()
+        .join(reach, "zone_id", "left")
+        .withColumn("zone_id", F.explode(served_zones))
+        .groupBy(time, "zone_id")
+        .agg(F.count_distinct("driver_id").alias("nearby_drivers"))
+    )
+
+
 def supply_and_demand(
     requests: DataFrame, borders: DataFrame, window: timedelta = 10 * MINUTE
 ) -> DataFrame:
@@ -42,19 +64,8 @@ def supply_and_demand(
     cell = ["window_start", "zone_id"]
     located = _located(requests).withColumn("window_start", floor_time("request_ts", window))
     demand = each_request_once(located, *cell).groupBy(*cell).agg(F.count("*").alias("requests"))
-
-    neighbors = both_directions(_edges(borders)).distinct().toDF("zone_id", "neighbor_id")
-    seen = located.where(F.col("driver_id").isNotNull()).select(*cell, "driver_id").distinct()
-    seen_next_door = seen.join(neighbors, "zone_id").select(
-        "window_start", F.col("neighbor_id").alias("zone_id"), "driver_id"
-    )
-    supply = (
-        seen.unionByName(seen_next_door)
-        .groupBy(*cell)
-        .agg(F.count_distinct("driver_id").alias("nearby_drivers"))
-    )
     return (
-        demand.join(supply, cell, "left")
+        demand.join(_nearby_drivers(located, borders, "window_start"), cell, "left")
         .fillna({"nearby_drivers": 0})
         .withColumn("requests_per_driver", F.try_divide("requests", "nearby_drivers"))
     )
@@ -127,15 +138,19 @@ def nearest_calm_zone(
 
 def surge_causes(
     requests: DataFrame,
+    positions: DataFrame,
+    borders: DataFrame,
     days: int = 7,
     change_percent: int = 40,
     multiplier: float = SURGE_MULTIPLIER,
 ) -> DataFrame:
     """Each surging zone and hour against the same hour on the `days` before, with a likely `cause`.
 
-    The cause is "demand" if requests are `change_percent` or more above the usual, "supply" if
-    distinct drivers are that much below it, "both", or "unclear". Days without requests count as
-    zero, so hours are judged only once the records reach `days` back.
+    The cause is "demand" if requests are above the usual. It is "supply" if the drivers on duty in
+    and next to the zone are below the usual, and each has more requests than usual. It may be
+    "both", and otherwise is "unclear". A change must reach `change_percent` and twice the noise of
+    a count, so one request or one missing driver explains nothing. Days without rows count as zero,
+    so hours are judged only once the requests reach `days` back.
     """
     same_hour_before = (
         Window.partitionBy("zone_id", utc_hour("hour_start"))
@@ -143,32 +158,34 @@ def surge_causes(
         .rangeBetween(-days, -1)
     )
     first_judged = requests.agg(shift(floor_time(F.min("request_ts"), DAY), days * DAY)).scalar()
+    figures = ["requests", "nearby_drivers"]
+    earlier = {name: F.col(f"earlier_{name}") for name in figures}
 
     def changed(name: str, direction: int) -> Column:
-        excess = direction * (F.col(name) * days - F.col(f"earlier_{name}"))
-        return (excess > 0) & (excess * 100 >= F.col(f"earlier_{name}") * change_percent)
+        excess = direction * (F.col(name) * days - earlier[name])
+        noise = F.sqrt(days * (earlier[name] + days))
+        return (excess >= 2 * noise) & (excess * 100 >= earlier[name] * change_percent)
 
-    crowded, short = changed("requests", 1), changed("drivers", -1)
+    busier = F.col("requests") * earlier["nearby_drivers"] > (
+        earlier["requests"] * F.col("nearby_drivers")
+    )
+    crowded, short = changed("requests", 1), changed("nearby_drivers", -1) & busier
     cause = F.when(crowded & short, "both").when(crowded, "demand").when(short, "supply")
-    figures = ("requests", "drivers")
-    columns = ("zone_id", "request_ts", "driver_id", "surge_multiplier")
+    shifts = on_duty(positions).withColumn("hour_start", floor_time("report_ts", HOUR))
     return (
-        each_request_once(_located(requests), *columns)
+        each_request_once(_located(requests), "zone_id", "request_ts", "surge_multiplier")
         .groupBy(floor_time("request_ts", HOUR).alias("hour_start"), "zone_id")
-        .agg(
-            F.max("surge_multiplier").alias("peak_multiplier"),
-            F.count("*").alias("requests"),
-            F.count_distinct("driver_id").alias("drivers"),
-        )
+        .agg(F.max("surge_multiplier").alias("peak_multiplier"), F.count("*").alias("requests"))
+        .join(_nearby_drivers(shifts, borders, "hour_start"), ["hour_start", "zone_id"], "full")
         .withColumns({f"earlier_{name}": F.sum(name).over(same_hour_before) for name in figures})
-        .fillna(0, [f"earlier_{name}" for name in figures])
+        .fillna(0, [*figures, *(f"earlier_{name}" for name in figures)])
         .where((F.col("peak_multiplier") >= multiplier) & (F.col("hour_start") >= first_judged))
         .select(
             "hour_start",
             "zone_id",
             "peak_multiplier",
             *figures,
-            *((F.col(f"earlier_{name}") / days).alias(f"usual_{name}") for name in figures),
+            *((earlier[name] / days).alias(f"usual_{name}") for name in figures),
             cause.otherwise("unclear").alias("cause"),
         )
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators import archive_quality, bookings, business, fleet, zones
-from tripflow.sources.dataset import ARCHIVE, BORDERS, REQUESTS, ZONES, read_table
+from tripflow.sources.dataset import ARCHIVE, BORDERS, POSITIONS, REQUESTS, ZONES, read_table
 
 
 def archive_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,17 @@ def wait_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.wait_time_percentiles(read_table(spark, data_dir, REQUESTS))
 
 
+def wait_time_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change in riders' mean wait from week to week, per city."""
+    return bookings.weekly_wait_change(read_table(spark, data_dir, REQUESTS))
+
+
+def zone_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All zones ranked by cancellation rate."""
+    requests = read_table(spark, data_dir, REQUESTS)
+    return bookings.zone_cancellation_rates(requests, read_table(spark, data_dir, ZONES))
+
+
 def zone_cancellation_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten zones with the most cancellations."""
     requests = read_table(spark, data_dir, REQUESTS)
@@ -109,4 +120,5 @@ def nearest_calm_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surge_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each surge came with more requests than usual, with fewer drivers, or with both."""
-    return zones.surge_causes(read_table(spark, data_dir, REQUESTS))
+    tables = (read_table(spark, data_dir, name) for name in (REQUESTS, POSITIONS, BORDERS))
+    return zones.surge_causes(*tables)
