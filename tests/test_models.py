@@ -18,7 +18,7 @@ from tripflow.models import (
     forecast,
     metric_text,
     patterns,
-    pricing,
+    surge_duration,
 )
 from tripflow.models.neighbors import nearest_by_cosine
 from tripflow.operators.series import newest_time
@@ -65,6 +65,20 @@ def test_the_forecast_beats_both_baselines_on_the_held_out_week(spark, recorded,
     assert error(guess) <= 0.97 * error(earlier.mean(axis=1, keepdims=True))
 
 
+@pytest.mark.parametrize("density, weekly_peak", [(1, 0), (10, 0), (100, 0), (0, 500)])
+def test_the_forecast_beats_both_baselines_on_denser_data_and_keeps_weekly_peaks(
+    hourly, density, weekly_peak
+):
+    rhythm = hourly.loc[hourly.sum(axis=1).idxmax()].to_numpy().reshape(-1, 24).mean(axis=0)
+    expected = np.tile(rhythm * density if density else np.full(24, 20.0), (28, 1))
+    expected[2::7, 20] += weekly_peak
+    counts = np.random.default_rng(0).poisson(expected)
+    guess = forecast.weekly_profile(counts[:21], np.arange(21)).reshape(7, 24)
+    own, *baselines = (np.linalg.norm(g - counts[21:]) for g in (guess, counts[14:21], counts.mean()))
+    assert own <= 0.97 * min(baselines)
+    assert guess[2, 20] >= 0.95 * weekly_peak
+
+
 def test_the_held_out_week_never_affects_its_forecast(spark):
     history = [ride(after(days=day, hours=8)) for day in range(21)]
     extra = [ride(after(days=14), city=city) for city in ["Aster"] * 50 + ["new"]]
@@ -117,6 +131,17 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     assert set(rows_of(clustered, "distance")) == {(0.0,)}
 
 
+def test_a_rhythm_of_small_cities_only_gets_its_own_cluster(spark):
+    def city(name, main_hour, size, other_hours):
+        return [ride(after(hours=hour), city=name) for hour in [main_hour] * size + other_hours]
+
+    large = [city(f"large {n}", 8, 30, [n % 10, n // 10]) for n in range(70)]
+    small = [city(f"{hour} {n}", hour, 9, []) for hour in (13, 18, 23) for n in range(20)]
+    clustered = patterns.cluster_cities(rides(spark, *sum(large + small, [])))
+    kinds = set(rows_of(clustered, F.substring_index("city", " ", 1), "cluster_id"))
+    assert len(kinds) == len({cluster for _, cluster in kinds}) == 4
+
+
 def test_similar_days_are_nearly_the_best_there_are(spark, recorded, hourly):
     days = hourly.to_numpy().reshape(len(hourly), -1, 24)
     unit = days / np.maximum(np.linalg.norm(days, axis=2, keepdims=True), 1)
@@ -190,7 +215,7 @@ def test_live_alerts_carry_the_batch_scores_and_come_true_more_often(spark, data
     scored = predictions.cancellation_risk(spark, data_dir)
     risky = scored.where(F.col("risk") >= 0.25)
     alerts = streams.stream_cancellation_alerts(spark, data_dir)
-    assert_same_rows(alerts.select("request_id", "risk").distinct(), risky.drop("cancelled"))
+    assert_same_rows(alerts.select("request_id", "risk"), risky.drop("cancelled"))
     rate = F.avg(F.col("cancelled").cast("int"))
     assert risky.agg(rate).first()[0] > 2 * scored.agg(rate).first()[0]
 
@@ -211,25 +236,34 @@ def test_risk_ignores_what_is_unknown_at_booking(spark):
     assert 0 < cheap < unknown < dear < 1
 
 
-def test_suggested_prices_earn_more_under_the_true_response(spark):
-    def true_risk(price):
-        return 1 / (1 + np.exp(5 - 2 * price))
-
-    prices = {1: 1.0, 2: 1.5, 3: 2.0, 4: 3.0}
-    booked = [
-        request("08:00", zone, price, fare=10 * price, status="cancelled" if left else "completed")
-        for zone, price in prices.items()
-        for left in np.arange(2000) < 2000 * true_risk(price)
-    ]
-    unusable = [request(zone=None), request(multiplier=None)]
-    result = pricing.suggest_multipliers(requests(spark, *booked, *unusable))
-    suggested = dict(rows_of(result, "zone_id", "suggested_multiplier"))
-
-    assert suggested[1] > 1.0 and suggested[4] < 3.0 and suggested.keys() == prices.keys()
-    for zone, old in prices.items():
-        new = suggested[zone]
-        assert new * (1 - true_risk(new)) >= old * (1 - true_risk(old))
-        assert true_risk(new) <= true_risk(old) + 0.025
+def test_surge_durations_beat_the_earlier_mean_on_the_held_out_week(spark, recorded):
+    booked = run_sql(sql_definition("distinct_requests"), recorded).to_pandas()
+    peaks = booked.groupby([booked.request_ts.dt.floor("10min"), "zone_id"]).surge_multiplier.max()
+    minutes = {}
+    for start, zone in reversed(peaks.index[peaks >= 1.5]):
+        minutes[start, zone] = minutes.get((start + timedelta(minutes=10), zone), -10) + 10
+    first_test_day = booked.request_ts.max().floor("D") - timedelta(days=6)
+    earlier_mean = np.mean([left for (start, _), left in minutes.items() if start < first_test_day])
+
+    result = predictions.surge_duration_forecast(spark, recorded).toArrow().to_pandas()
+    cells = list(zip(result.window_start.dt.tz_localize(None), result.zone_id, strict=True))
+    assert sorted(cells) == sorted(cell for cell in minutes if cell[0] >= first_test_day)
+    assert list(result.actual_minutes) == [minutes[cell] for cell in cells]
+    assert list(result.peak_multiplier) == list(peaks[cells])
+    errors = [np.linalg.norm(g - result.actual_minutes) for g in (result.forecast_minutes, earlier_mean)]
+    assert (result.forecast_minutes >= 0).all() and errors[0] <= 0.97 * errors[1]
+
+
+def test_later_requests_never_affect_a_surge_forecast(spark):
+    def surge(first, last):
+        return [request(after(minutes=10 * slot), multiplier=2.0) for slot in range(first, last)]
+
+    known = [*surge(-40, -35), *surge(-20, -18), *surge(-2, 1), request(after(days=6))]
+    short, long = (
+        rows_of(surge_duration.backtest_last_week(requests(spark, *known, *more)))[0]
+        for more in ([], surge(1, 9))
+    )
+    assert short[:-1] == long[:-1] and (short[-1], long[-1]) == (0, 80)
 
 
 def test_drivers_are_sent_from_where_they_idle_to_where_demand_is(spark):
@@ -296,7 +330,7 @@ def test_questions_retrieve_the_windows_that_they_ask_about(spark, tmp_path):
     index = KeyedFolder(spark, str(tmp_path), metric_text.EMBEDDING_LAYOUT)
     assert metric_text.index_windows(metrics(spark, *windows), index) == len(windows)
 
-    answers = metric_text.search_windows(index.read(), [*planted, "", "xyzzy"], limit=1)
+    answers = metric_text.search_windows(index.read(), dict(enumerate([*planted, "", "xyzzy"])), 1)
     assert rows_of(answers, "question", "city", "window_start") == sorted(
         (question, city, after(hours=hour)) for question, (city, hour, _) in planted.items()
     )
@@ -306,3 +340,26 @@ def test_questions_retrieve_the_windows_that_they_ask_about(spark, tmp_path):
     )
     for (values,) in rows_of(index.read(), "embedding_values"):
         assert np.linalg.norm(values) == pytest.approx(1)
+
+
+def test_highest_and_lowest_find_opposite_windows_however_they_are_worded(spark, tmp_path):
+    planted = [
+        ({"fare": 29.0}, ["Where were fares highest?", "When were people charged the most?"]),
+        ({"fare": 15.0}, ["Where were fares lowest?", "least costly moment", "did prices dip?"]),
+        ({"events": 30}, ["When was demand high?", "Show the heaviest traffic"]),
+        ({"events": 2}, ["When were there barely any bookings?", "When was it not crowded?"]),
+        ({"duration": 900.0}, ["When did journeys take the most time?", "top travel times"]),
+        ({"duration": 300.0}, ["Where do riders spend the fewest minutes?", "fastest rides"]),
+        ({"fare": 28.0, "duration": 320.0}, ["When were fares high but trips short?"]),
+    ]
+    usual = {"events": 10, "fare": 20.0, "duration": 600.0}
+    changes = [change for change, _ in planted] + [{}] * 40 + [dict.fromkeys(usual)]
+    windows = [metric(after(minutes=n), **usual | change) for n, change in enumerate(changes)]
+    index = KeyedFolder(spark, str(tmp_path), metric_text.EMBEDDING_LAYOUT)
+    metric_text.index_windows(metrics(spark, *windows), index)
+
+    expected = [(text, after(minutes=n)) for n, (_, texts) in enumerate(planted) for text in texts]
+    pointless = [None, "rides in Aster on Monday", "What is the highest mountain?"]
+    questions = dict(enumerate([text for text, _ in expected] + pointless))
+    answers = metric_text.search_windows(index.read(), questions, limit=1)
+    assert rows_of(answers, "question", "window_start") == sorted(expected)

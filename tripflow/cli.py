@@ -134,7 +134,7 @@ def _live(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a day of the archive, or all closed days that need it, into few files."""
-    job = Compaction(spark, args.archive, args.output, args.files)
+    job = Compaction(spark, args.archive, args.output, args.files, args.sort)
     days = job.catch_up() if args.catch_up else [job.compact_day(args.day)]
     log.info("Compacted: %s", ", ".join(map(str, days)) or "nothing")
 
@@ -190,7 +190,7 @@ def _embed(spark: SparkSession, args: Namespace) -> None:
 
 def _ask(spark: SparkSession, args: Namespace) -> None:
     """Print the indexed windows that best answer a question."""
-    answers = metric_text.search_windows(_text_index(spark, args).read(), [args.question])
+    answers = metric_text.search_windows(_text_index(spark, args).read(), {0: args.question})
     for answer in answers.orderBy("sort_position").collect():
         print(answer.description)
 
@@ -241,10 +241,11 @@ def build_parser() -> ArgumentParser:
     live.add_argument("tables", nargs="+", choices=list(LiveOutput), help="the tables to keep")
     live.add_argument("--archive", metavar="PATH", help="the ride archive, for fare_outliers")
     live.add_argument("--partition-lag", default="30 seconds", help="how long volume_alerts wait")
-    live.set_defaults(lateness="3 days")
+    live.set_defaults(lateness=None)
 
     compact = add("compact", _compact, _archive_flags, _output_flags)
     compact.add_argument("--files", type=int, default=2, help="most files per day")
+    compact.add_argument("--sort", action="store_true", help="order files by time; they get smaller")
     days = compact.add_mutually_exclusive_group()
     days.add_argument("--day", type=date.fromisoformat, help="UTC day to use instead of yesterday")
     days.add_argument("--catch-up", action="store_true", help="all missed or grown days")

@@ -12,6 +12,7 @@ from tripflow.models.forecast import HOURS_PER_DAY, Calendar, hourly_counts, sea
 from tripflow.operators.bookings import each_request_once
 from tripflow.operators.graphs import both_directions, connected_components
 from tripflow.operators.ranking import top_per_group
+from tripflow.scratch import materialize
 
 _MOVE = (
     "hour long, from_zone_id long, to_zone_id long, hops long, drivers long, "
@@ -46,7 +47,7 @@ def plan_moves(outlook: DataFrame, borders: DataFrame) -> DataFrame:
     `outlook` has a `forecast` and a `supply` per `area`, `hour` and `zone_id`, and `borders` an
     `area`, `node` and `neighbor`. The area's whole drivers are shared out by forecast. Zones with
     too many then fill zones with too few, all one-border moves first, then those across two, and
-    so on. A task handles one area's map, whose size does not depend on the number of rides.
+    so on. A group is one area's map in one hour, whose size does not depend on the number of rides.
     """
 
     # Nested functions travel with the task, so executors need not have this package installed.
@@ -74,24 +75,24 @@ def plan_moves(outlook: DataFrame, borders: DataFrame) -> DataFrame:
                     del rings[origin]
         return moves
 
-    def plan_area(zone_hours: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+    def plan_hour(key: tuple, zones: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+        zones, fleet = zones.set_index("zone_id").sort_index(), round(zones["supply"].sum())
+        if not fleet or not zones["forecast"].any():
+            return pd.DataFrame()
         neighbors, plan = defaultdict(set), []
         for zone, neighbor in zip(links["node"], links["neighbor"], strict=True):
             neighbors[zone].add(neighbor)
-        for hour, zones in zone_hours.groupby("hour"):
-            zones = zones.set_index("zone_id").sort_index()
-            fleet = round(zones["supply"].sum())
-            if not fleet or not zones["forecast"].any():
-                continue
-            zones["present"] = share_out(fleet, zones["supply"].to_numpy())
-            zones["wanted"] = share_out(fleet, zones["forecast"].to_numpy())
-            spare = (zones["present"] - zones["wanted"]).to_dict()
-            for origin, target, hops, moved in nearest_first(spare, neighbors):
-                need = (zones.at[target, name] for name in ("forecast", "present", "wanted"))
-                plan.append((hour, origin, target, hops, moved, *need))
+        zones["present"] = share_out(fleet, zones["supply"].to_numpy())
+        zones["wanted"] = share_out(fleet, zones["forecast"].to_numpy())
+        spare = (zones["present"] - zones["wanted"]).to_dict()
+        for origin, target, hops, moved in nearest_first(spare, neighbors):
+            need = (zones.at[target, name] for name in ("forecast", "present", "wanted"))
+            plan.append((key[1], origin, target, hops, moved, *need))
         return pd.DataFrame(plan)
 
-    return outlook.groupBy("area").cogroup(borders.groupBy("area")).applyInPandas(plan_area, _MOVE)
+    outlook, group = materialize(outlook, "outlook"), ["area", "hour"]
+    links = materialize(borders.join(outlook.select(group).distinct(), "area"), "hourly-borders")
+    return outlook.groupBy(group).cogroup(links.groupBy(group)).applyInPandas(plan_hour, _MOVE)
 
 
 def allocation_plan(

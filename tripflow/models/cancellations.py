@@ -21,7 +21,7 @@ from tripflow.operators.lookup import join_lookup
 from tripflow.operators.series import newest_time
 from tripflow.scratch import materialize
 
-_HIGHEST_MULTIPLIER = 10.0
+_PRICE_SCALE = 10.0
 _LOG_ODDS_LIMIT = 12.0
 _NEWTON_STEPS = 200
 _CURVE_PENALTY = 1.0
@@ -29,13 +29,13 @@ _CURVE_PENALTY = 1.0
 _PLACE_PENALTIES = {"city": 50.0, "zone_id": 25.0}
 
 
-def _clamp(value: Column, low: float, high: float) -> Column:
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
 def price_step() -> Column:
-    """A request's multiplier in tenths from 0 to 10, so it takes 101 values at most; or null."""
-    return F.rint(_clamp(finite(F.col("surge_multiplier")), 0.0, _HIGHEST_MULTIPLIER) * 10) / 10
+    """A request's multiplier as the model sees it, in tenths; or null.
+
+    The scale is nearly linear for usual prices and logarithmic for huge ones. So any price keeps
+    its order, yet there are few steps and no single one can dominate the fit.
+    """
+    return F.rint(F.asinh(finite(F.col("surge_multiplier")) / _PRICE_SCALE) * _PRICE_SCALE * 10) / 10
 
 
 @dataclass(frozen=True)

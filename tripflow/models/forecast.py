@@ -1,30 +1,38 @@
 """Hourly demand forecasts from each place's daily and weekly rhythm.
 
-The forecast is a daily level times a weekday factor times the hour's share of the day. These take
-31 sums per place, so a single aggregation fits all places at once. Recent days weigh more, and
-where there are few rides the factors are pulled towards an even spread.
+Each place gets a profile of the 168 hours of a week. Where there are few rides, it stays close to
+a smooth one: a daily level times a weekday factor times the hour's share of the day. The more rides
+an hour has, and the better its weeks agree, the more its own counts take over. So a peak that comes
+every week is forecast in full, and a crowd that came once is not. Recent days weigh more.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.amounts import total
 from tripflow.functions.times import HOUR, slot_of, slot_start
 from tripflow.scratch import materialize
+from tripflow.shipping import ship_library
 
 HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
 
+_HOURS_PER_WEEK = DAYS_PER_WEEK * HOURS_PER_DAY
 _HALF_LIFE_DAYS = 56
 # Pseudo-counts added to every hour and weekday; real counts outweigh them as they grow.
 _HOUR_PRIOR = 1.0
 _WEEKDAY_PRIOR = 30.0
+_NEIGHBOR_HOURS_PRIOR = 40.0
 
-_BURST_FACTOR = 3
-_BURST_MARGIN = 5
+# Weeks whose variance is this many times a Poisson count's are summed up by their median.
+_ERRATIC_DISPERSION = 6.0
+# Hours commonly stray from the smooth profile by this share, and surely beyond so many errors.
+_USUAL_DEVIATION = 0.07
+_SURE_ERRORS = 3.0
 
 
 def hourly_counts(rows: DataFrame, time: str, key: str) -> DataFrame:
@@ -37,10 +45,6 @@ def _day() -> Column:
     return F.floor(F.col("hour") / HOURS_PER_DAY)
 
 
-def _cyclic(values: str, place: Column) -> Column:
-    return F.get(values, F.pmod(place, F.size(values)).cast("int"))
-
-
 class Calendar(NamedTuple):
     """When anything was recorded. Days without a single row are outages, not quiet days."""
 
@@ -65,55 +69,76 @@ class Calendar(NamedTuple):
         return [day for day in self.days if day < first_excluded]
 
 
-def _without_bursts(key: str, days: int) -> Column:
-    """An hour's count, held to a multiple of that hour's mean on the other days.
+def _typical(counts: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per hour of one weekday, the typical count over the weeks and the variance between them."""
+    shares = weights / weights.sum()
+    mean = shares @ counts
+    variance = shares @ (counts - mean) ** 2 / max(1 - shares @ shares, 1e-9)
+    order = counts.argsort(axis=0, kind="stable")
+    middle = (shares[order].cumsum(axis=0) >= 0.5).argmax(axis=0)
+    median = np.sort(counts, axis=0)[middle, np.arange(HOURS_PER_DAY)]
+    steadiness = 1 / (1 + (variance / (_ERRATIC_DISPERSION * mean + 1e-9)) ** 4)
+    return median + steadiness * (mean - median), variance
+
+
+def _smooth_profile(typical: np.ndarray, weeks: np.ndarray) -> np.ndarray:
+    """Level times weekday factor times share of the hour. Weekly peaks are no part of it."""
+    usual = np.median(typical[weeks > 0], axis=0)
+    totals = np.where(typical > 3 * usual + 5, usual, typical) * weeks[:, None]
+    by_weekday, by_hour = totals.sum(axis=1), totals.sum(axis=0)
+    level = np.mean(by_weekday[weeks > 0] / weeks[weeks > 0])
+    weekday_factors = (by_weekday + _WEEKDAY_PRIOR) / (level * weeks + _WEEKDAY_PRIOR)
+    around = (np.roll(by_hour, 1) + 2 * by_hour + np.roll(by_hour, -1)) / 4
+    hours = around + (by_hour - around) * around / (around + _NEIGHBOR_HOURS_PRIOR) + _HOUR_PRIOR
+    return level * np.outer(weekday_factors, hours / hours.sum())
+
+
+def weekly_profile(counts: np.ndarray, days: np.ndarray) -> np.ndarray:
+    """The expected count in each hour of the week, from 24 `counts` for each of the epoch `days`."""
+    weights = np.maximum(0.5 ** ((days.max() - days) / _HALF_LIFE_DAYS), 1e-9)
+    weekdays = days % DAYS_PER_WEEK
+    weeks = np.bincount(weekdays, weights, DAYS_PER_WEEK)
+    typical, variance = np.zeros((2, DAYS_PER_WEEK, HOURS_PER_DAY))
+    for weekday in np.unique(weekdays):
+        own = weekdays == weekday
+        typical[weekday], variance[weekday] = _typical(counts[own], weights[own])
+
+    smooth, weeks = _smooth_profile(typical, weeks), weeks[:, None]
+    deviation = typical - smooth
+    # A single week cannot tell a weekly peak from a crowd that came once.
+    variance = np.where(weeks > 1.1, variance, deviation**2)
+    noise = (np.max([smooth, typical, variance], axis=0) + 1e-9) / np.maximum(weeks, 1e-18)
+    signal = np.maximum((_USUAL_DEVIATION * smooth) ** 2, deviation**2 - _SURE_ERRORS**2 * noise)
+    profile = smooth + deviation * signal / (signal + noise)
+    return profile.ravel() * typical.sum() / max(profile[np.unique(weekdays)].sum(), 1e-300)
+
+
+def seasonal_forecast(counts: DataFrame, key: str, days: Sequence[int], hours: range) -> DataFrame:
+    """A `forecast` per `key` and epoch `hour` in `hours`, learned up to the last of `days`.
 
-    A stadium crowd or a sender's retry loop says nothing about next week.
+    A place is fitted from its hourly counts, which are as many as the calendar has hours at most.
     """
-    same_hour = Window.partitionBy(key, F.pmod("hour", F.lit(HOURS_PER_DAY)))
-    on_other_days = (F.sum("count").over(same_hour) - F.col("count")) / max(days - 1, 1)
-    limit = F.ceil(_BURST_FACTOR * on_other_days) + _BURST_MARGIN
-    return F.least("count", limit) if days > 1 else F.col("count")
+    ship_library(counts.sparkSession)
+    calendar = np.array(days)
 
+    def fit(own_hours: np.ndarray, own_counts: np.ndarray) -> np.ndarray:
+        table = np.zeros((len(calendar), HOURS_PER_DAY))
+        day, hour = np.divmod(own_hours, HOURS_PER_DAY)
+        table[np.searchsorted(calendar, day), hour] = own_counts
+        return weekly_profile(table, calendar).take(np.array(hours) % _HOURS_PER_WEEK)
 
-def seasonal_forecast(counts: DataFrame, key: str, days: Sequence[int], hours: range) -> DataFrame:
-    """A `forecast` per `key` and epoch `hour` in `hours`, learned up to the last of `days`."""
-    last_day = max(days, default=0)
-    exposure = [0.0] * DAYS_PER_WEEK
-    for day in days:
-        exposure[day % DAYS_PER_WEEK] += 0.5 ** ((last_day - day) / _HALF_LIFE_DAYS)
-
-    def sums_by(cycle: Column, length: int) -> Column:
-        phase = F.pmod(cycle, F.lit(length))
-        return F.array(*(total(F.when(phase == n, F.col("weight"))) for n in range(length)))
-
-    # Weights in 1024ths add up exactly, so the order of the rows cannot change a forecast.
-    recency = F.rint(F.pow(0.5, (last_day - _day()) / _HALF_LIFE_DAYS) * 1024) / 1024
-    hour = F.col("hour")
-    fitted = (
-        counts.where(F.lit(bool(days)) & (_day() <= last_day))
-        .withColumn("weight", _without_bursts(key, len(days)) * recency)
+    @F.pandas_udf("array<double>")
+    def forecasts(own_hours: pd.Series, own_counts: pd.Series) -> pd.Series:
+        return pd.Series(map(fit, own_hours, own_counts))
+
+    histories = (
+        counts.where(F.lit(bool(days)) & (_day() <= max(days, default=0)))
         .groupBy(key)
-        .agg(
-            F.sum("weight").alias("in_all"),
-            sums_by(hour, HOURS_PER_DAY).alias("by_hour"),
-            sums_by(_day(), DAYS_PER_WEEK).alias("by_weekday"),
-        )
-    )
-    # Every weekday counts equally towards the level, however often it occurs in the history.
-    daily = [F.col("by_weekday")[n] / seen for n, seen in enumerate(exposure) if seen]
-    level = sum(daily) / max(len(daily), 1)
-    weekday_factor = (_cyclic("by_weekday", _day()) + _WEEKDAY_PRIOR) / (
-        level * _cyclic("exposure", _day()) + _WEEKDAY_PRIOR
-    )
-    before, during, after = (_cyclic("by_hour", hour + step) for step in (-1, 0, 1))
-    hour_share = ((before + 2 * during + after) / 4 + _HOUR_PRIOR) / (
-        F.col("in_all") + HOURS_PER_DAY * _HOUR_PRIOR
-    )
-    horizon = F.sequence(F.lit(hours[0]).cast("long"), F.lit(hours[-1]))
-    return fitted.withColumns({"exposure": F.lit(exposure), "hour": F.explode(horizon)}).select(
-        key, "hour", (level * weekday_factor * hour_share).alias("forecast")
+        .agg(F.collect_list(F.struct("hour", "count")).alias("history"))
     )
+    ahead = F.posexplode_outer(forecasts("history.hour", "history.count")).alias("step", "forecast")
+    hour = (F.col("step").cast("long") + hours[0]).alias("hour")
+    return histories.select(key, ahead).select(key, hour, "forecast")
 
 
 def _week_from(day: int) -> range:

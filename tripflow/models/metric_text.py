@@ -1,24 +1,31 @@
 """Metric windows as sentences, embedded so that plain-language questions can retrieve them.
 
-The embedding is a sparse, unit-length vector of hashed words. It needs no model files and no
-fitted vocabulary, so new windows can be embedded without touching old ones. Word rarity is weighed
-in on the question's side when searching.
+The embedding has two parts. A sparse, unit-length vector of hashed words says where and when, and
+needs no fitted vocabulary. Three signed `levels` say how many standard deviations demand, fare and
+duration lie from those of all windows embedded together. A question is embedded alike: its words
+are weighed by their rarity, and its wording of high and low points along the levels.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, IntegerType, StringType
 
 from tripflow import schemas
+from tripflow.functions.amounts import finite
 from tripflow.functions.times import DAY, MINUTE, clock_label, seconds_between, slot_of, utc_date
+from tripflow.models.wording import interpret
 from tripflow.operators.lookup import join_lookup
 from tripflow.operators.ranking import top_per_group
+from tripflow.scratch import materialize
 from tripflow.sources.keyed import KeyedTable, TableLayout
 
 DIMENSIONS = 2**24
+QUESTIONS_AT_ONCE = 1000
 
 EMBEDDING_LAYOUT = TableLayout(
     schemas.struct_of(
@@ -26,26 +33,23 @@ EMBEDDING_LAYOUT = TableLayout(
         description=StringType(),
         embedding_indices=ArrayType(IntegerType()),
         embedding_values=ArrayType(FloatType()),
+        levels=ArrayType(FloatType()),
     ),
     schemas.METRICS_KEY,
     time="window_start",
 )
 
 _BETWEEN_WORDS = r"[\s,;?!$]"
-_FILLER_WORDS = ["", "at", "of", "on", "with"]
+_FILLER_WORDS = ["", "at", "of", "on", "with", "rides", "fares", "trips", "minutes"]
 _WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 _QUARTERS_OF_THE_DAY = ["night", "morning", "afternoon", "evening"]
 _UNUSUAL_RATIO = 1.4
-
-# Words that people ask with, under the word that the descriptions use for the same thing.
-_SYNONYMS = {
-    "busy": ["busiest", "crowded", "peak", "rush", "spike", "surge"],
-    "quiet": ["calm", "drop", "dropped", "lull", "quietest"],
-    "expensive": ["costly", "overpriced", "pricey"],
-    "cheap": ["affordable", "cheapest", "inexpensive"],
-    "long": ["lengthy", "longest", "slow"],
-    "short": ["brief", "quick", "shortest"],
-}
+# The columns behind `wording.MEASURES`.
+_MEASURED = ("rate", "avg_fare", "avg_duration_sec")
+# How much a window's standing within its own city adds to a level: just enough to settle ties.
+_LOCAL_WEIGHT = 1e-4
+_COMMON_SHARE = 0.9
+_ANY_WINDOW = -1
 
 
 def _compared(measure: str, below: str, usual: str, above: str) -> Column:
@@ -61,12 +65,19 @@ def _phrase(*parts: Column | str) -> Column:
 
 
 def describe_windows(metrics: DataFrame) -> DataFrame:
-    """A `description` of each row that says how it compares with what is usual in its city."""
+    """Each row's `levels`, and a `description` that compares it with what is usual in its city."""
     minutes = seconds_between("window_start", "window_end") / 60
     rated = metrics.withColumn("rate", F.try_divide("events", minutes))
+    rated = rated.withColumns({name: finite(F.col(name)) for name in _MEASURED})
+    overall = rated.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in _MEASURED)).first()
+    levels = (
+        (F.col(name) - mean) / (spread or 1.0)
+        + _LOCAL_WEIGHT * F.tanh((F.col(name) - F.col(f"usual_{name}")) / (spread or 1.0))
+        for name, (mean, spread) in zip(_MEASURED, overall, strict=True)
+    )
     norms = rated.groupBy("city").agg(
         F.count("*").alias("windows"),
-        *(F.avg(name).alias(f"usual_{name}") for name in ("rate", "avg_fare", "avg_duration_sec")),
+        *(F.avg(name).alias(f"usual_{name}") for name in _MEASURED),
     )
     day = utc_date("window_start")
     minute = F.pmod(slot_of("window_start", MINUTE), F.lit(DAY // MINUTE))
@@ -84,7 +95,9 @@ def describe_windows(metrics: DataFrame) -> DataFrame:
         _phrase(lengths, " trips of ", F.rint(F.col("avg_duration_sec") / 6) / 10, " minutes"),
     )
     described = join_lookup(rated, norms, "city", weight="windows")
-    return described.select(*schemas.METRICS_KEY, description.alias("description"))
+    return described.select(
+        *schemas.METRICS_KEY, description.alias("description"), F.array(*levels).alias("levels")
+    )
 
 
 def _words(text: Column | str) -> Column:
@@ -106,39 +119,85 @@ def index_windows(metrics: DataFrame, table: KeyedTable) -> int:
     )
 
 
-def _embed_questions(index: DataFrame, questions: Sequence[str]) -> dict[str, dict[int, float]]:
-    """Each question's dimensions that occur in the index, weighted by how rare they are there."""
-    canonical = F.create_map(
-        *(F.lit(w) for word, others in _SYNONYMS.items() for other in others for w in (other, word))
+def _embed_questions(index: DataFrame, questions: Mapping[int, str | None]) -> DataFrame:
+    """Each question's `directions`, and its telling `words` with their `rarities` in the index."""
+    spark, intents = index.sparkSession, {n: interpret(text) for n, text in questions.items()}
+    texts = F.explode(F.lit([intent.rest for intent in intents.values()]).cast("array<string>"))
+    asked = spark.range(1).select(texts.alias("text"))
+    words = dict(asked.select("text", _dimensions_of(_words(F.rtrim("text", F.lit(". "))))).collect())
+
+    wanted = F.lit(sorted({_ANY_WINDOW}.union(*words.values())))
+    uses = dict(index.select(_found_words(wanted)).groupBy("word").count().collect())
+    windows = uses.pop(_ANY_WINDOW, 0)
+    rarity = {word: math.log(windows / n) for word, n in uses.items() if n < _COMMON_SHARE * windows}
+
+    def embedded(number: int) -> tuple:
+        telling = [word for word in words[intents[number].rest] if word in rarity]
+        vector = list(intents[number].directions), telling, [rarity[word] for word in telling]
+        return number, questions[number], vector
+
+    vector = "struct<directions: array<int>, words: array<int>, rarities: array<double>>"
+    schema = f"question_id long, question string, vector {vector}"
+    return spark.createDataFrame(map(embedded, questions), schema).coalesce(1)
+
+
+def _found_words(wanted: Column) -> Column:
+    own = F.array_append("embedding_indices", _ANY_WINDOW)
+    return F.explode(F.array_intersect(own, wanted)).alias("word")
+
+
+def search_windows(
+    index: DataFrame, questions: Mapping[int, str | None], limit: int = 5
+) -> DataFrame:
+    """The best `limit` windows for each numbered question, the newest first among equal ones.
+
+    Windows that share more and rarer words with a question come first, and the levels decide among
+    those. A question that names neither a direction nor a telling word gets no answer. Questions
+    that mean the same are searched once, and only among the windows that have one of their words.
+    """
+    if len(questions) > QUESTIONS_AT_ONCE:
+        raise ValueError(f"Ask at most {QUESTIONS_AT_ONCE} questions at once")
+    asked = materialize(_embed_questions(index, questions), "questions")
+    words, directions = F.col("vector.words"), F.col("vector.directions")
+    has_direction = F.exists(directions, lambda direction: direction != 0)
+    leads = F.when(F.size(words) > 0, words).when(has_direction, F.lit([_ANY_WINDOW]))
+    probes = asked.select("vector").distinct().withColumn("word", F.explode(leads))
+
+    def weigh(word: Column, rarity: Column) -> Column:
+        return F.when(F.array_contains("embedding_indices", word), 2 + rarity).otherwise(0.0)
+
+    weights = F.zip_with(words, "vector.rarities", weigh)
+    word_score = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
+    level = sum(
+        F.when(directions[n] == 0, 0.0).otherwise(directions[n] * F.col("levels")[n])
+        for n in range(len(_MEASURED))
     )
-    asked = index.sparkSession.range(1).select(F.explode(F.lit(list(questions))).alias("question"))
-    words = _words(F.rtrim("question", F.lit(".")))
-    known_words = F.transform(words, lambda word: F.coalesce(canonical[word], word))
-    dimensions = dict(asked.select("question", _dimensions_of(known_words)).collect())
-
-    wanted = sorted(set().union(*dimensions.values()))
-    counts = (F.count_if(F.array_contains("embedding_indices", number)) for number in wanted)
-    windows, *uses = index.agg(F.count("*"), *counts).first()
-    rarity = {n: math.log((windows + 1) / use) for n, use in zip(wanted, uses, strict=True) if use}
-    return {text: {n: rarity[n] for n in own if n in rarity} for text, own in dimensions.items()}
-
-
-def search_windows(index: DataFrame, questions: Sequence[str], limit: int = 5) -> DataFrame:
-    """The best `limit` windows for each question, the newest first among equally good ones."""
-
-    def product_with(weights: dict[int, float]) -> Column:
-        score = F.lit(0.0)
-        for dimension, weight in weights.items():
-            place = F.array_position("embedding_indices", dimension).cast("int") - 1
-            score += F.coalesce(F.get("embedding_values", place) * weight, F.lit(0.0))
-        return score
-
-    scores = [
-        F.struct(F.lit(question).alias("question"), product_with(weights).alias("score"))
-        for question, weights in _embed_questions(index, questions).items()
-    ]
     shown = [*schemas.METRICS_KEY, "description"]
-    hits = index.select(*shown, F.inline(F.array(*scores))).where(F.col("score") > 0)
+    hits = (
+        index.select("*", _found_words(probes.agg(F.collect_set("word")).scalar()))
+        .join(F.broadcast(probes), "word")
+        .where(F.col("word") == _first_shared_word(words))
+        .select("vector", *shown, (word_score + level / (1 + F.abs(level))).alias("score"))
+        .where(F.col("score") > 0)
+    )
     order = [F.desc("score"), F.desc("window_start"), "city", "window_end"]
-    best = top_per_group(hits, ["question"], order, limit, position="sort_position")
-    return best.select("question", "sort_position", *shown, "score")
+    meaning = F.xxhash64("vector").alias("meaning")
+    best = top_per_group(
+        hits.select(meaning, *shown, "score"), ["meaning"], order, limit, position="sort_position"
+    )
+    return best.join(asked.select(meaning, "question_id", "question"), "meaning").select(
+        "question_id", "question", "sort_position", *shown, "score"
+    )
+
+
+def _first_shared_word(words: Column) -> Column:
+    """A window meets a question once per shared word. Only this meeting is scored."""
+    shared = F.array_intersect("embedding_indices", words)
+    return F.coalesce(F.array_min(shared), F.lit(_ANY_WINDOW))
+
+
+def answer_questions(index: DataFrame, questions: DataFrame, limit: int = 5) -> DataFrame:
+    """`search_windows` for a table of `schemas.QUESTION`, one block of questions at a time."""
+    blocks = batched(questions.select("question_id", "question").toLocalIterator(), QUESTIONS_AT_ONCE)
+    answers = [search_windows(index, dict(block), limit) for block in blocks]
+    return reduce(lambda one, other: one.union(other), answers or [search_windows(index, {}, limit)])

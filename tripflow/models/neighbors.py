@@ -1,8 +1,9 @@
 """Nearest neighbours by cosine similarity, through an inverted index with a proven error bound.
 
-Each candidate is filed under the nearest of a bounded set of pivots. A query first searches its own
-pivot's cell, which gives it a similarity to beat. It then visits just those other cells that could,
-by geometry, hold a candidate beating that by more than the tolerance.
+Each candidate is filed under the nearest of some trained pivots, whose number grows with the square
+root of the candidates'. A query first searches its own pivot's cell, which gives it a similarity to
+beat. It then visits just those other cells that could, by geometry, hold a candidate beating that
+by more than the tolerance.
 """
 
 import math
@@ -17,8 +18,10 @@ from pyspark.sql.types import DoubleType
 from tripflow.operators.ranking import top_per_group
 from tripflow.schemas import struct_of
 from tripflow.scratch import materialize
+from tripflow.shipping import ship_library
 
-_MOST_CELLS = 1024
+_SAMPLE_PER_CELL = 16
+_TRAINING_PASSES = 8
 _SCORES_AT_ONCE = 500_000
 
 
@@ -59,14 +62,37 @@ def _matcher(
     return best_matches
 
 
+def _blocks(rows: int, pivots: np.ndarray) -> Iterator[slice]:
+    step = max(1, _SCORES_AT_ONCE // len(pivots))
+    return (slice(first, first + step) for first in range(0, rows, step))
+
+
+def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    blocks = _blocks(len(vectors), pivots)
+    return np.concatenate([(vectors[some] @ pivots.T).argmax(axis=1) for some in blocks])
+
+
+def _train_pivots(sample: np.ndarray, cells: int) -> np.ndarray:
+    """Spherical k-means. Tight cells are what lets a query skip most of them."""
+    pivots = np.unique(sample[:cells], axis=0)
+    for _ in range(_TRAINING_PASSES):
+        sums = np.zeros_like(pivots)
+        np.add.at(sums, _nearest_pivots(sample, pivots), sample)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        pivots = np.divide(sums, lengths, out=pivots, where=lengths > 0)
+    return np.unique(pivots, axis=0)
+
+
 class _CellIndex:
     """Candidates stored by cell, with each cell's size and angular radius."""
 
     def __init__(self, candidates: DataFrame, cells: int, task_rows: int):
         self._ids = _identity(candidates)
         self._task_rows = task_rows
-        drawn = candidates.orderBy(F.xxhash64(*self._ids)).select("vector").take(cells)
-        self._pivots = np.unique(np.array([row.vector for row in drawn]), axis=0)
+        shuffled = candidates.orderBy(F.xxhash64(*self._ids)).select("vector")
+        sample = np.array([row.vector for row in shuffled.take(_SAMPLE_PER_CELL * cells)])
+        self._pivots = _train_pivots(sample, cells)
+        ship_library(candidates.sparkSession)
         self._rows = materialize(self.with_own_cell(candidates), "cells")
         self._sizes = np.zeros(len(self._pivots), dtype=np.int64)
         self._radii = np.zeros(len(self._pivots))
@@ -80,8 +106,10 @@ class _CellIndex:
 
         @F.pandas_udf("cell int, angle double")
         def nearest_pivot(vectors: pd.Series) -> pd.DataFrame:
-            cosines = np.clip(np.stack(vectors) @ pivots.T, -1, 1)
-            return pd.DataFrame({"cell": cosines.argmax(1), "angle": np.arccos(cosines.max(1))})
+            points = np.stack(vectors)
+            cells = _nearest_pivots(points, pivots)
+            cosines = np.clip((points * pivots[cells]).sum(axis=1), -1, 1)
+            return pd.DataFrame({"cell": cells, "angle": np.arccos(cosines)})
 
         return rows.withColumn("own", nearest_pivot("vector")).select(*rows.columns, "own.*")
 
@@ -93,28 +121,33 @@ class _CellIndex:
         """
         pivots, radii, is_filled = self._pivots, self._radii, self._sizes > 0
 
+        def promising(vectors: np.ndarray, own: np.ndarray, targets: np.ndarray) -> np.ndarray:
+            rows, cosines = np.arange(len(vectors)), np.clip(vectors @ pivots.T, -1, 1)
+            spacing = np.sqrt(np.maximum(2 - 2 * pivots[own] @ pivots.T, 1e-12))
+            past_plane = (cosines[rows, own][:, None] - cosines) / spacing
+            angles = np.maximum(np.arccos(cosines) - radii, np.arcsin(past_plane.clip(0, 1)))
+            is_other = np.arange(len(pivots)) != own[:, None]
+            return (np.cos(angles) > targets[:, None]) & is_filled & is_other
+
         @F.pandas_udf("array<int>")
-        def cells(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-            spacing = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 1e-12))
-            for vectors, own_cells, targets in batches:
-                rows, own = np.arange(len(vectors)), own_cells.to_numpy()
-                cosines = np.clip(np.stack(vectors) @ pivots.T, -1, 1)
-                past_plane = (cosines[rows, own][:, None] - cosines) / spacing[own]
-                angles = np.maximum(np.arccos(cosines) - radii, np.arcsin(past_plane.clip(0, 1)))
-                promising = (np.cos(angles) > targets.to_numpy()[:, None]) & is_filled
-                promising[rows, own] = False
-                yield pd.Series([np.flatnonzero(row) for row in promising])
+        def cells(vectors: pd.Series, own_cells: pd.Series, targets: pd.Series) -> pd.Series:
+            columns = np.stack(vectors), own_cells.to_numpy(), targets.to_numpy()
+            blocks = (promising(*(c[some] for c in columns)) for some in _blocks(len(vectors), pivots))
+            return pd.Series([np.flatnonzero(row) for block in blocks for row in block])
 
         return cells(vector, own_cell, to_beat)
 
-    def search(self, probes: DataFrame, ids: list[str], queries: int, limit: int) -> DataFrame:
+    def search(self, probes: DataFrame, ids: list[str], limit: int) -> DataFrame:
         """Each probe's best matches within its `cell`.
 
         Crowded cells and long lists of queries are cut into shards, so that a task holds about
-        `task_rows` of each at most.
+        `task_rows` of each at most. A cell is sent only to as many tasks as its own probes fill.
         """
         match_ids = self._ids
-        query_shards = max(1, math.ceil(queries / self._task_rows))
+        probes, shards = materialize(probes, "probes"), np.zeros_like(self._sizes)
+        for cell, count in probes.groupBy("cell").count().collect():
+            shards[cell] = math.ceil(count / self._task_rows)
+        query_shards = F.get(F.lit(shards), F.col("cell"))
         cell_shards = F.get(F.lit(self._sizes // self._task_rows + 1), F.col("cell"))
         task = ["cell", "cell_shard", "query_shard"]
         asked = probes.select(
@@ -123,14 +156,14 @@ class _CellIndex:
             "to_beat",
             "cell",
             F.explode(F.sequence(F.lit(0), cell_shards - 1)).alias("cell_shard"),
-            F.pmod(F.hash(*ids), F.lit(query_shards)).alias("query_shard"),
+            F.pmod(F.hash(*ids), query_shards).alias("query_shard"),
         )
-        filed = self._rows.select(
+        filed = self._rows.where(query_shards > 0).select(
             *match_ids,
             "vector",
             "cell",
             F.pmod(F.hash(*match_ids), cell_shards).alias("cell_shard"),
-            F.explode(F.sequence(F.lit(0), F.lit(query_shards - 1))).alias("query_shard"),
+            F.explode(F.sequence(F.lit(0), query_shards - 1)).alias("query_shard"),
         )
         best_matches = _matcher(ids, match_ids, limit)
         schema = struct_of(asked[ids].schema, filed[match_ids].schema, similarity=DoubleType())
@@ -157,12 +190,12 @@ def nearest_by_cosine(
         matches = nothing.drop("vector").withColumn("similarity", F.lit(0.0))
         return top_per_group(matches, ids, order, limit, position="sort_position")
 
-    index = _CellIndex(candidates, min(_MOST_CELLS, math.ceil(math.sqrt(size) / 4)), task_rows)
+    index = _CellIndex(candidates, math.ceil(math.sqrt(size)), task_rows)
     # Stored, because a query midway between two pivots must keep its cell for both searches.
-    placed, asked = materialize(index.with_own_cell(queries), "queries"), queries.count()
+    placed = materialize(index.with_own_cell(queries), "queries")
     anything = F.lit(-math.inf)
     first_probes = placed.withColumn("to_beat", anything)
-    nearby = materialize(index.search(first_probes, ids, asked, limit), "nearby")
+    nearby = materialize(index.search(first_probes, ids, limit), "nearby")
 
     ranked = top_per_group(nearby, ids, order, limit, position="place")
     last_place = ranked.where(F.col("place") == limit).select(*ids, "similarity")
@@ -172,5 +205,5 @@ def nearest_by_cosine(
         .withColumn("to_beat", F.coalesce("similarity", anything))
         .withColumn("cell", F.explode(further))
     )
-    matches = nearby.unionByName(index.search(probes, ids, asked, limit))
+    matches = nearby.unionByName(index.search(probes, ids, limit))
     return top_per_group(matches, ids, order, limit, position="sort_position")

@@ -1,5 +1,7 @@
 """Daily rhythms of demand as 24 hourly values: clustering cities and finding similar days."""
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,6 @@ DAY_PATTERN = schemas.struct_of(
     city=StringType(), rides=LongType(), vector=ArrayType(DoubleType()), event_date=DateType()
 )
 
-_SEED_POOL = 64
 _SEED_TRIALS = 32
 
 
@@ -63,25 +64,34 @@ def similar_days(patterns: DataFrame, matches: int = 5, tolerance: float = 0.015
 
 
 def _seed_centres(profiles: DataFrame, clusters: int) -> np.ndarray:
-    """The best of several weighted k-means++ draws among the busiest distinct profiles.
+    """The best of several weighted k-means++ draws from all profiles, made side by side.
 
     Seeding by weight matters: otherwise tiny cities, whose profiles are mostly noise and lie far
-    from everything, would each be handed a cluster.
+    from everything, would each be handed a cluster. Each pass draws one more seed for every trial,
+    by a race in which a profile's speed is its weighted squared distance from the seeds so far.
     """
-    distinct = profiles.groupBy("profile").agg(F.sum("rides").alias("rides"))
-    pool = distinct.orderBy(F.desc("rides"), "profile").take(max(_SEED_POOL, clusters))
-    points = np.array([row.profile for row in pool]).reshape(-1, HOURS_PER_DAY)
-    weights = np.array([row.rides for row in pool], dtype=float)
-    random = np.random.default_rng(0)
-
-    def draw() -> tuple[float, list[int]]:
-        chosen, cost = [], 2 * weights
-        for _ in range(min(clusters, len(pool))):
-            chosen.append(int(random.choice(len(pool), p=cost / cost.sum())))
-            cost = np.minimum(cost, weights * ((points - points[chosen[-1]]) ** 2).sum(axis=1))
-        return cost.sum(), chosen
-
-    return points[sorted(min(draw() for _ in range(_SEED_TRIALS))[1])]
+
+    def squared_distance(seed: Column) -> Column:
+        return F.pow(_length(F.zip_with("profile", seed, lambda a, b: a - b)), 2)
+
+    nearest = F.coalesce(F.array_min(F.transform("seeds", squared_distance)), F.lit(1.0))
+    trials: list[list[list[float]]] = [[] for _ in range(_SEED_TRIALS)]
+    while True:
+        so_far = F.from_json(F.lit(json.dumps(trials)), "array<array<array<double>>>")
+        luck = F.shiftrightunsigned(F.xxhash64("city", "trial", F.size("seeds")), 12) + 0.5
+        finish = F.try_divide(-F.log(luck / 2.0**52), "cost")
+        draws = (
+            profiles.select("*", F.posexplode(so_far).alias("trial", "seeds"))
+            .withColumn("cost", F.col("rides") * nearest)
+            .groupBy("trial")
+            .agg(F.round(F.sum("cost"), 9).alias("cost"), F.min_by("profile", finish).alias("seed"))
+            .collect()
+        )
+        if not draws or draws[0].seed is None or len(trials[0]) == clusters:
+            _, best = min(((draw.cost, draw.trial) for draw in draws), default=(0, 0))
+            return np.array(sorted(trials[best])).reshape(-1, HOURS_PER_DAY)
+        for draw in draws:
+            trials[draw.trial].append(draw.seed)
 
 
 def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:

@@ -1,84 +1,132 @@
-"""A price schedule per zone and hour of the day that earns more without losing riders."""
+"""A price schedule per zone and hour of the day that earns more where drivers are scarce.
+
+How riders respond is learned from a trial in which multipliers were drawn at random. Recorded
+prices could not show that, since they rise with crowds and hide the riders who never booked.
+"""
+
+from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.amounts import finite, total, weighted_mean
-from tripflow.functions.times import utc_hour
-from tripflow.models.cancellations import CancellationModel, price_step
+from tripflow.functions.amounts import exact_mean, finite
+from tripflow.functions.rides import COMPLETED
+from tripflow.functions.times import HOUR, MINUTE, utc_hour
 from tripflow.operators.bookings import each_request_once
+from tripflow.operators.zones import on_duty
+from tripflow.scratch import materialize
 
+_CELL = ["zone_id", "hour_of_day"]
+# Pseudo-counts that pull a thin cell towards its hour's response and towards even pressure.
+_POOLED_QUOTES = 50
+_POOLED_REQUESTS = 20
 
-def _current_pricing(requests: DataFrame, model: CancellationModel) -> DataFrame:
-    """Per zone and hour, the fares before surge and what the model expects of today's prices."""
-    priced = requests.withColumns(
-        {
-            "hour_of_day": utc_hour("request_ts"),
-            "price": price_step(),
-            "base_fare": finite(F.try_divide("fare", "surge_multiplier")),
-        }
-    ).where(F.col("zone_id").isNotNull() & F.col("price").isNotNull())
-    cell = ["city", "zone_id", "hour_of_day", "price"]
-    cells = (
-        each_request_once(priced, *cell, "base_fare")
-        .groupBy(*cell)
-        .agg(F.count("*").alias("requests"), total("base_fare").alias("base_fares"))
-    )
-    earned = F.col("base_fares") * F.col("price") * (1 - F.col("risk"))
-    return (
-        model.with_effect(cells)
-        .withColumn("risk", model.curve.risk(F.col("price"), F.col("effect")))
-        .groupBy("zone_id", "hour_of_day")
-        .agg(
-            F.sum("requests").alias("requests"),
-            F.sum("base_fares").alias("base_fares"),
-            weighted_mean("effect", "requests").alias("effect"),
-            weighted_mean("price", "requests").alias("current_multiplier"),
-            weighted_mean("risk", "requests").alias("current_cancel_rate"),
-            F.sum(earned).alias("current_revenue"),
-        )
-    )
+
+@dataclass(frozen=True)
+class PricingRules:
+    """`least_pressure` is the ratio of requests to the drivers' capacity from which prices change.
+
+    A driver can serve `rides_per_driver_hour`, and each position report stands for `report_span` on
+    duty. A new price must raise revenue by `least_gain` and may lose `most_riders_lost` at most.
+    """
+
+    least_pressure: float = 1.25
+    rides_per_driver_hour: float = 3.0
+    report_span: timedelta = 4.5 * MINUTE
+    least_gain: float = 0.02
+    most_riders_lost: float = 0.35
 
 
 def suggest_multipliers(
-    requests: DataFrame, extra_cancellations: float = 0.02, highest_multiplier: float = 3.0
+    requests: DataFrame,
+    positions: DataFrame,
+    quotes: DataFrame,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
-    """For each zone and UTC hour of the day, the multiplier with the highest expected revenue.
+    """For each zone and UTC hour of the day, the current mean multiplier and a suggested one.
 
-    Expected revenue is the recorded requests' fares at that multiplier, less those that the
-    cancellation model expects to be cancelled. A multiplier, in tenths from 1, is allowed if it
-    raises the cancellation rate by `extra_cancellations` at most. Where none beats the current
-    prices, the current figures are repeated and `change_price` is false.
-
-    The model learns from observed prices, which rise with crowds and waits, so it tends to blame
-    the price for too much. It cannot see riders who looked at a price and never booked.
+    Calm cells keep their price. Where requests press on the drivers, the tried multiplier with the
+    most revenue per quote is suggested, among those that still leave the drivers as many rides as
+    they can serve. A `completion_rate` is the share of quotes that end as rides. It is interpolated
+    between tried multipliers, and null outside their range, where the price is kept too.
     """
-    model = CancellationModel.fit(requests)
-
-    def outcome(tenths: Column) -> Column:
-        price = tenths / 10
-        risk = model.curve.risk(price, F.col("effect"))
-        return F.struct(
-            (F.col("base_fares") * price * (1 - risk)).alias("revenue"),
-            price.alias("multiplier"),
-            risk.alias("cancel_rate"),
-        )
+    current, rate = F.col("current_multiplier"), F.col("current_completion_rate")
+    below = F.array_max(F.filter("options", lambda option: option["multiplier"] <= current))
+    above = F.array_min(F.filter("options", lambda option: option["multiplier"] >= current))
+    way_up = F.try_divide(current - below["multiplier"], above["multiplier"] - below["multiplier"])
+    rate_now = below["rate"] + F.coalesce(way_up, F.lit(0.0)) * (above["rate"] - below["rate"])
 
-    def is_better(option: Column) -> Column:
-        keeps_riders = option["cancel_rate"] <= F.col("current_cancel_rate") + extra_cancellations
-        return keeps_riders & (option["revenue"] >= F.col("current_revenue") + 0.01)
+    def if_better(option: Column) -> Column:
+        revenue = option["multiplier"] * option["rate"]
+        riders_needed = F.greatest(1 / F.col("pressure"), F.lit(1 - rules.most_riders_lost))
+        is_better = (
+            (F.col("pressure") >= rules.least_pressure)
+            & (option["rate"] >= riders_needed * rate)
+            & (revenue > (1 + rules.least_gain) * current * rate)
+        )
+        return F.when(is_better, F.struct(revenue, option.alias("option")))
 
-    options = F.transform(F.sequence(F.lit(10), F.lit(round(highest_multiplier * 10))), outcome)
-    figures = ("multiplier", "cancel_rate", "revenue")
+    cells = _pressure(requests, positions, rules)
     return (
-        _current_pricing(requests, model)
-        .withColumn("best", F.array_max(F.filter(options, is_better)))
+        _with_options(cells, quotes)
+        .withColumn("current_completion_rate", rate_now)
+        .withColumn("best", F.array_max(F.transform("options", if_better))["option"])
         .select(
-            "zone_id",
-            "hour_of_day",
-            "requests",
+            *cells.columns,
+            "current_completion_rate",
             F.col("best").isNotNull().alias("change_price"),
-            *(f"current_{name}" for name in figures),
-            *(F.coalesce(f"best.{n}", f"current_{n}").alias(f"suggested_{n}") for n in figures),
+            F.coalesce("best.multiplier", current).alias("suggested_multiplier"),
+            F.coalesce("best.rate", rate).alias("suggested_completion_rate"),
         )
     )
+
+
+def _pressure(requests: DataFrame, positions: DataFrame, rules: PricingRules) -> DataFrame:
+    """Each cell's requests, driver hours, `pressure` and mean price."""
+    priced = requests.dropna(subset="zone_id").withColumns(
+        {"hour_of_day": utc_hour("request_ts"), "price": finite(F.col("surge_multiplier"))}
+    )
+    demand = (
+        each_request_once(priced, *_CELL, "price")
+        .groupBy(_CELL)
+        .agg(F.count("*").alias("requests"), exact_mean(F.col("price")).alias("current_multiplier"))
+        .dropna()
+    )
+    supply = (
+        on_duty(positions)
+        .distinct()
+        .groupBy("zone_id", utc_hour("report_ts").alias("hour_of_day"))
+        .agg((F.count("*") * (rules.report_span / HOUR)).alias("driver_hours"))
+    )
+    capacity = F.col("driver_hours") * rules.rides_per_driver_hour
+    pressure = (F.col("requests") + _POOLED_REQUESTS) / (capacity + _POOLED_REQUESTS)
+    return (
+        demand.join(supply, _CELL, "left")
+        .fillna({"driver_hours": 0.0})
+        .select(*_CELL, "requests", "driver_hours", pressure.alias("pressure"), "current_multiplier")
+    )
+
+
+def _with_options(cells: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Add the `options` (`multiplier`, `rate`): those tried in a cell's hour, to the tenth."""
+    tenths = (F.rint(finite(F.col("surge_multiplier")) * 10) / 10).alias("multiplier")
+    trials = materialize(
+        quotes.select("quote_id", "zone_id", "quote_ts", "outcome", tenths)
+        .dropna(subset=["outcome", "multiplier"])
+        .distinct()
+        .groupBy("zone_id", utc_hour("quote_ts").alias("hour_of_day"), "multiplier")
+        .agg(F.count("*").alias("shown"), F.count_if(F.col("outcome") == COMPLETED).alias("taken")),
+        "price-trials",
+    )
+    hourly = trials.groupBy("hour_of_day", "multiplier").agg(
+        (F.sum("taken") / F.sum("shown")).alias("usual")
+    )
+    rate = (F.col("taken") + _POOLED_QUOTES * F.col("usual")) / (F.col("shown") + _POOLED_QUOTES)
+    return (
+        cells.join(hourly, "hour_of_day", "left")
+        .join(trials, [*_CELL, "multiplier"], "left")
+        .fillna(0, ["shown", "taken"])
+        .groupBy(cells.columns)
+        .agg(F.collect_list(F.struct("multiplier", rate.alias("rate"))).alias("options"))
+    )

@@ -5,18 +5,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.models import (
     allocation,
     cancellations,
+    dispatch,
     fares,
     forecast,
     metric_text,
     patterns,
     pricing,
+    surge_duration,
 )
 from tripflow.scratch import scratch_folder
 from tripflow.sources.dataset import (
     ARCHIVE,
     BORDERS,
     MINUTE_METRICS,
+    POSITIONS,
+    QUESTIONS,
+    QUOTES,
     REQUESTS,
+    TRAVEL_TIMES,
     read_table,
     read_table_on_all_cores,
 )
@@ -62,7 +68,19 @@ def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dynamic_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested surge multiplier for each zone and hour of the day."""
-    return pricing.suggest_multipliers(read_table(spark, data_dir, REQUESTS))
+    tables = (read_table(spark, data_dir, name) for name in (REQUESTS, POSITIONS, QUOTES))
+    return pricing.suggest_multipliers(*tables)
+
+
+def surge_duration_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer each surge of the last week was expected to last, and did."""
+    return surge_duration.backtest_last_week(read_table(spark, data_dir, REQUESTS))
+
+
+def driver_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A free driver for as many requests of each five minutes as possible, with least driving."""
+    tables = (read_table(spark, data_dir, name) for name in (REQUESTS, POSITIONS, TRAVEL_TIMES))
+    return dispatch.dispatch(*tables)
 
 
 def driver_allocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +94,9 @@ def metric_text_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     table = KeyedFolder(spark, scratch_folder(spark, "embeddings"), metric_text.EMBEDDING_LAYOUT)
     metric_text.index_windows(read_table_on_all_cores(spark, data_dir, MINUTE_METRICS), table)
     return table.read()
+
+
+def metric_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five metric windows that best answer each recorded question."""
+    questions = read_table(spark, data_dir, QUESTIONS)
+    return metric_text.answer_questions(metric_text_embeddings(spark, data_dir), questions)
