@@ -6,7 +6,7 @@ suffixes of its pieces by bucket-pointer refinement (Schürmann and Stoye, "An i
 for fast suffix array construction", 2007).
 """
 
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +23,12 @@ from tripflow.llm.batches import (
     map_groups,
     merge_spans,
 )
-from tripflow.llm.documents import KEY, KEY_SCHEMA, identity_columns, text_bytes
+from tripflow.llm.documents import KEY, identity_columns, text_bytes
 from tripflow.scratch import Store, materialize, workspace
 
 _Q = 7
-_PIECE = f"{KEY_SCHEMA}, start int, anchor long, text binary"
+# The `KEY` of a piece names what it was cut from: a document, or a longer piece.
+_PIECE = "id long, version long, copies long, start int, anchor long, text binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
 
 
@@ -52,14 +53,10 @@ def remove_repeated_bytes(
         anchoring = Anchoring(byte_symbols, length, gram)
         suspects = anchoring.with_shared_runs(texts, store)
         pieces = store(map_chunks(suspects, partial(_cut_shared, anchoring), _PIECE))
-        pieces = _split_crowded(pieces, length, longer_grams, bucket_pieces, store)
-        pieces = pieces.withColumn("digest", F.xxhash64("text"))
-        span = F.struct(*((F.col("start") + F.col(edge)).alias(edge) for edge in ("from", "to")))
+        found = _repeated_spans(pieces, length, longer_grams, bucket_pieces, store)
+        by_text = found.repartition(*KEY).groupBy(KEY)
         spans = materialize(
-            pieces.join(store(_repeats_by_piece(pieces, length)), ["anchor", "digest"])
-            .groupBy(KEY)
-            .agg(F.collect_set(span).alias("spans")),
-            "repeated-bytes",
+            by_text.agg(F.collect_set(F.struct("from", "to")).alias("spans")), "repeated-bytes"
         )
     return map_chunks(texts.join(spans, KEY, "left"), _remove_spans, _RESULT)
 
@@ -99,47 +96,54 @@ def _leading_bytes(data: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return eight_bytes >> spare_bits << spare_bits | counts
 
 
-def _pieces(
-    chunk: pa.RecordBatch, symbols: Symbols, runs: Runs, length: int, shift: np.ndarray | int = 0
-) -> Columns:
+def _pieces(wholes: pa.RecordBatch, symbols: Symbols, runs: Runs, length: int) -> Columns:
     """One piece for each run: the bytes that its windows cover."""
     first = symbols.offsets[runs.row] + runs.start
     texts = excerpts(symbols.values, first, first + runs.count + length - 1)
-    return [*chunk.select(KEY).take(runs.row).columns, runs.start + shift, runs.anchor, texts]
+    return [*wholes.take(runs.row).columns, runs.start, runs.anchor, texts]
 
 
 def _cut_shared(anchoring: Anchoring, documents: pa.RecordBatch) -> Columns:
-    return _pieces(documents, *anchoring.shared_runs(documents), anchoring.window)
+    wholes = documents.select(KEY).append_column("copies", pa.repeat(1, len(documents)))
+    return _pieces(wholes, *anchoring.shared_runs(documents), anchoring.window)
 
 
 def _cut_finer(length: int, gram: int, pieces: pa.RecordBatch) -> Columns:
-    symbols = byte_symbols(pieces["text"])
-    runs = anchor_runs(symbols, length, gram)
-    return _pieces(pieces, symbols, runs, length, shift=pieces["start"].to_numpy()[runs.row])
+    symbols, wholes = byte_symbols(pieces["text"]), pieces.select(["anchor", "digest", "copies"])
+    return _pieces(wholes, symbols, anchor_runs(symbols, length, gram), length)
 
 
-def _split_crowded(
-    pieces: DataFrame, length: int, grams: list[int], limit: int, store: Store
+def _repeated_spans(
+    pieces: DataFrame, length: int, longer_grams: list[int], limit: int, store: Store
 ) -> DataFrame:
-    """Give longer anchors to pieces that share theirs with over `limit` different pieces.
+    """The repeated spans (`from`, `to`) in what the stored `pieces` were cut from, by its `KEY`.
 
-    That spreads a common line by its surroundings. The last gram is a whole window.
+    Equal pieces are sorted once, with their count. Where over `limit` different ones share an
+    anchor, as around a common line, they are cut again by a longer anchor, which spreads them by
+    their surroundings. The longest is a whole window.
     """
-    settled = []
-    for gram in grams:
-        variety = pieces.groupBy("anchor").agg(F.count_distinct(F.xxhash64("text")).alias("n"))
-        crowded = store(variety.where(F.col("n") > limit).select("anchor"))
-        if crowded.isEmpty():
-            break
-        settled.append(pieces.join(crowded, "anchor", "left_anti"))
-        to_split = pieces.join(crowded, "anchor", "left_semi")
-        pieces = store(map_chunks(to_split, partial(_cut_finer, length, gram), _PIECE))
-    return reduce(lambda one, other: one.unionByName(other), settled, pieces)
-
-
-def _repeats_by_piece(pieces: DataFrame, length: int) -> DataFrame:
-    """The repeated spans of each different piece. Equal pieces are sorted once, with their count."""
-    different = pieces.groupBy("anchor", "digest", "text").agg(F.count("*").alias("copies"))
+    pieces = pieces.withColumn("digest", F.xxhash64("text"))
+    different = store(pieces.groupBy("anchor", "digest", "text").agg(F.sum("copies").alias("copies")))
+    crowded = store(different.groupBy("anchor").count().where(F.col("count") > limit))
+    if longer_grams and not crowded.isEmpty():
+        cut = partial(_cut_finer, length, longer_grams[0])
+        finer = store(map_chunks(different.join(crowded, "anchor", "left_semi"), cut, _PIECE))
+        # Spans that start within one length of each other overlap.
+        from_finer = (
+            _repeated_spans(finer, length, longer_grams[1:], limit, store)
+            .groupBy(*KEY, F.floor(F.col("from") / length).alias("block"))
+            .agg(F.min("from"), F.max("to"))
+            .drop("block")
+        )
+        repeats = _sort_pieces(different.join(crowded, "anchor", "left_anti"), length)
+        repeats = repeats.union(from_finer)
+    else:
+        repeats = _sort_pieces(different, length)
+    span = ((F.col("start") + F.col(edge)).alias(edge) for edge in ("from", "to"))
+    return pieces.join(store(repeats), ["anchor", "digest"]).select(*KEY, *span)
+
+
+def _sort_pieces(different: DataFrame, length: int) -> DataFrame:
     schema = "anchor long, digest long, from int, to int"
     return map_groups(different, "anchor", partial(_find_repeats, length), schema, chunk_rows=256)
 
