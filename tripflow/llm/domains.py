@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tripflow.llm.batches import Columns, map_chunks
 from tripflow.llm.documents import text_bytes
 from tripflow.llm.linear import descend, softmax
-from tripflow.operators.ranking import top_per_group
+from tripflow.scratch import workspace
 
 _FEATURE_BITS = 10
 _ITERATIONS = 400
@@ -51,23 +52,22 @@ def train_domain_classifier(
     ignored. Without any example the result is None.
     """
 
-    def sample(rows: DataFrame) -> DataFrame:
-        return top_per_group(rows, ["domain"], [F.xxhash64("doc_id")], examples_per_domain)
-
     def describe(chunk: pa.RecordBatch) -> Columns:
         return [chunk["doc_id"], chunk["domain"], list(trigram_features(chunk["text"]))]
 
-    wanted = labels.select("doc_id", "domain").where(F.col("domain").isin(*domains))
-    chosen = sample(wanted.join(docs.select("doc_id"), "doc_id", "left_semi").distinct())
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
-    described = map_chunks(
-        texts.join(F.broadcast(chosen), "doc_id"),
-        describe,
-        "doc_id long, domain string, features array<float>",
-    )
-    # One text per id keeps the bound even where many rows share an id.
-    examples = described.groupBy("domain", "doc_id").agg(F.min("features").alias("features"))
-    table = examples.toArrow().sort_by([("domain", "ascending"), ("doc_id", "ascending")])
+    with workspace(docs.sparkSession, "domains") as store:
+        usable = labels.select("doc_id", "domain").join(texts, "doc_id", "left_semi")
+        shuffled = store(usable.distinct()).orderBy(F.xxhash64("doc_id"))
+        samples = (shuffled.where(F.col("domain") == d).limit(examples_per_domain) for d in domains)
+        described = map_chunks(
+            texts.join(F.broadcast(reduce(lambda one, other: one.union(other), samples)), "doc_id"),
+            describe,
+            "doc_id long, domain string, features array<float>",
+        )
+        # One text per id keeps the bound even where many rows share an id.
+        examples = described.groupBy("domain", "doc_id").agg(F.min("features").alias("features"))
+        table = examples.toArrow().sort_by([("domain", "ascending"), ("doc_id", "ascending")])
     if not len(table):
         return None
     names, classes = np.unique(table["domain"].to_pylist(), return_inverse=True)

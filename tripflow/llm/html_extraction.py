@@ -7,7 +7,7 @@ so it is found even on a page where it happens to be shorter than an advert.
 
 from collections.abc import Iterator
 from functools import lru_cache, reduce
-from itertools import groupby, islice
+from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -99,20 +99,22 @@ def _parsed(chunk: pa.RecordBatch) -> Iterator[Node]:
 
 
 def _generalise_lanes(batches: Batches) -> Batches:
-    """Fold each sorted lane into one wrapper, holding only that wrapper and the next."""
-
-    def generalised(host: str, lane: int, rows: Iterator[dict]) -> dict:
-        terms = (wrappers.from_json(row["wrapper"]) for row in rows)
-        wrapper = next(terms)
-        while some := list(islice(terms, _WRAPPERS_PER_BATCH)):
-            wrapper = wrappers.pruned(reduce(wrappers.generalise, some, wrapper))
-        text = wrappers.to_json(wrapper)
-        return {"host": host, "lane": lane, "pages": wrapper.pages, "wrapper": text}
-
-    rows = (row for batch in batches for row in batch.to_pylist())
-    lanes = (generalised(*key, own) for key, own in groupby(rows, itemgetter("host", "lane")))
-    while some := list(islice(lanes, _WRAPPERS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some)
+    """Fold each sorted lane into one wrapper, holding only that and the next few."""
+
+    def generalised(first: dict, others: Iterator[dict]) -> dict:
+        wrapper = None
+        for some in batched(others, _WRAPPERS_PER_BATCH):
+            terms = (wrappers.from_json(row["wrapper"]) for row in some)
+            wrapper = wrappers.pruned(wrapper) if wrapper else wrappers.from_json(first["wrapper"])
+            wrapper = reduce(wrappers.generalise, terms, wrapper)
+        if wrapper is None:
+            return first
+        return first | {"pages": wrapper.pages, "wrapper": wrappers.to_json(wrapper)}
+
+    rows = (row for batch in batches for row in batch.drop_columns("order").to_pylist())
+    lanes = (generalised(next(own), own) for _, own in groupby(rows, itemgetter("host", "lane")))
+    for some in batched(lanes, _WRAPPERS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(some))
 
 
 _cached_wrapper = lru_cache(maxsize=128)(wrappers.from_json)
