@@ -29,7 +29,7 @@ _SPACERS = "_.*-­​‌‍"
 
 # Channel costs, as negative natural logarithms of probabilities.
 _STAND_IN_COST = 2.0
-_STAND_IN_AS_BREAK_COST = 3.0
+_STAND_IN_AS_BREAK_COST = 5.0
 _SPACER_COST = 1.0
 _REPEAT_COST = 1.0
 

@@ -49,6 +49,11 @@ _CANDIDATE = re.compile(
 )
 _WORTH_A_LOOK = f"(?i:{_LONG_CUES}|{_SHORT_CUES})|{_ACCESS.pattern}|{_HEX.pattern}"
 
+# How the words of a name are joined is no novelty.
+_JOINERS = b"_.-"
+# The compressor looks for no matches in the last bytes of its input.
+_TAIL = b"\n" * 16
+
 
 @dataclass(frozen=True)
 class NoveltyRules:
@@ -95,22 +100,27 @@ def identifier_dictionary(texts: DataFrame, rules: NoveltyRules) -> bytes:
     )
     # The end of a dictionary is the cheapest part to refer to.
     words = [row["word"] for row in reversed(frequent)] + _CODE_WORDS.split()
-    return "".join(f"_{word.upper()}_{word}_{word.title()}" for word in words).encode()
+    return "".join(word.upper() + word + word.title() for word in words).encode()
 
 
 def novelty(value: str, context: str, dictionary: bytes) -> float:
     """The bits that `value` adds to the compressed context, over those of a random such string."""
-    compress = _compressor(dictionary).compress
-    added = len(compress((context + value).encode())) - len(compress(context.encode()))
+
+    def size(text: str) -> int:
+        return len(_compressor(dictionary).compress(text.encode().translate(None, _JOINERS) + _TAIL))
+
     bits_per_character = 4 if re.fullmatch("[0-9A-Fa-f-]+", value) else 6
-    return 8 * added / (bits_per_character * len(value))
+    return 8 * (size(context + value) - size(context)) / (bits_per_character * len(value))
 
 
 @lru_cache(maxsize=1)
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    parameters = zstandard.ZstdCompressionParameters.from_level(
+        9, source_size=1024, dict_size=len(dictionary), min_match=4, write_content_size=False
+    )
     primer = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    primer.precompute_compress(level=19)
-    return zstandard.ZstdCompressor(level=19, dict_data=primer, write_content_size=False)
+    primer.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(dict_data=primer, compression_params=parameters)
 
 
 def _texts_to_scan(chunk: pa.RecordBatch) -> list[str]:
