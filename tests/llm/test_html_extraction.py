@@ -52,13 +52,13 @@ def test_mismatches_become_slots_options_and_repetitions(pages, expected):
 @pytest.mark.parametrize(
     "html, text",
     [
-        ("<p> a&amp;b &#x1F642;\n\t<i>it</i>alic&nbsp;x<br>next<p>1 < 2", "a&b 🙂 italic x\nnext\n1 < 2"),
-        ("<title>t</title><script>a='</p>'</script><!-- <p>x --><P title='a>b'>kept<style>p{", "kept"),
+        ("<p> a&amp;b &#x1F642;\n\t<i>it</i>alic&nbsp;x<br>y<p>1 < 2", "a&b 🙂 italic x\ny\n1 < 2"),
+        ("<title>t</title><script>a='</p>'</script><!-- <p>x --><P title='a>b'>ok<style>p{", "ok"),
         ("<p>one <button><b>Click</b></button><span class=ad>Buy</span>two", "one two"),
         ("<nav>menu</nav><footer>legal</footer><div hidden>x</div>", ""),
         ("<div class='with-sidebar'><h1>Head</h1><p>The body</p><aside>more", "Head\nThe body"),
         ("<article><p>short</article><div id=comments><article><p>" + "long " * 99, "short"),
-        ("<p><a href=x>a link alone</a><p>more text<ul><li><a href=y>menu</a>", "a link alone\nmore text"),
+        ("<p><a href=x>a link</a><p>more text<ul><li><a href=y>menu</a>", "a link\nmore text"),
         ("<div>" * 5000 + "deep" + "</div>" * 5000, "deep"),
         ("<h2>a</h2><p>b" * 3000, "\n".join(["a", "b"] * 3000)),
         ("just text &#" + "9" * 5000, "just text �"),
@@ -69,22 +69,49 @@ def test_a_page_without_siblings(html, text):
     assert alone(html) == text
 
 
+SOUP = st.sampled_from("<p> </p> <div> </div> <li> <td> <br> <nav> <svg> </svg> < a b".split())
+
+
 @settings(deadline=None, max_examples=300)
-@given(
-    st.lists(
-        st.lists(
-            st.sampled_from("<p> </p> <div> </div> <li> <td> <br> <nav> <svg> </svg> < a b".split()),
-            max_size=25,
-        ).map("".join),
-        min_size=1,
-        max_size=4,
-    )
-)
+@given(st.lists(st.lists(SOUP, max_size=25).map("".join), min_size=1, max_size=4))
 def test_any_tag_soup_is_read_without_markup(pages):
     wrapper = wrapper_of(*pages)
     assert all(">" not in main_text(parse_page(page), wrapper) for page in pages)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=c1>{menu}</div><div class=c2>{advert}</div><div class=c3>{title}{body}</div>"
+        "<div class=c4><h3>Your say</h3>{comments}</div><div class=c5><p>{legal}</div>",
+        "<table><tr><td colspan=2>{legal}<tr><td>{menu}<td>{title}{body}<td>{advert}</table>",
+        "<div>{menu}{title}<div>{body}</div><div><h3>Your say</h3>{comments}</div><p>{legal}</div>",
+        "<header><h1>Site</h1></header><main><article><header>{title}<p>By someone</header>{body}"
+        "<footer>Tags</footer></article><section>{comments}</section></main><p>{advert}",
+        "<form><div id=p-{number}>{title}{body}</div><div>{teasers}</div><input></form>",
+    ],
+    ids=["opaque names", "table", "comments beside the body", "semantic", "form around all"],
+)
+def test_articles_are_found_in_many_layouts(layout):
+    def page(number, title, *paragraphs):
+        remarks = [prose((number, "remark", n), 70) for n in range(number % 7)]
+        return layout.format(
+            number=number,
+            title=f"<h1>{title}</h1>",
+            body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+            menu="<ul>" + f"<li><a href=x>{prose(number, 2)}</a>" * (3 + number % 3) + "</ul>",
+            comments="".join(f"<div><b>{text[:6]}</b><p>{text}</p></div>" for text in remarks),
+            teasers="".join(f"<h3><a href=x>{text[:50]}</a></h3>" for text in remarks),
+            advert=prose(("advert", number), 20),
+            legal=prose("legal", 150),
+        )
+
+    articles = [[prose(n, 6), *(prose((n, k), 50) for k in range(1 + n % 4))] for n in range(12)]
+    pages = [page(number, *article) for number, article in enumerate(articles)]
+    wrapper = wrapper_of(*pages)
+    assert [main_text(parse_page(html), wrapper).split("\n") for html in pages] == articles
+
+
 def test_a_wrapper_stays_small_however_much_its_pages_differ():
     pages = [f"<div class=x{prose(n, 5).replace(' ', '')}>a</div><p>{n}" for n in range(600)]
     pruned = wrappers.expression(wrappers.pruned(wrapper_of(*pages)))
@@ -94,7 +121,7 @@ def test_a_wrapper_stays_small_however_much_its_pages_differ():
 def test_the_wrapper_finds_the_article_where_the_page_alone_would_not(spark):
     articles = [[prose((n, part), 80) for part in range(2 + n % 3)] for n in range(90)]
     articles.append(["Tiny", "Shorter than the advert."])
-    rows = [(n, f"HTTP://u@Site.example:80/{n}", unmarked_page(n, a)) for n, a in enumerate(articles)]
+    rows = [(n, f"HTTP://u@A.example:80/{n}", unmarked_page(n, a)) for n, a in enumerate(articles)]
     expected = [(n, "\n".join(article)) for n, article in enumerate(articles)]
     assert alone(rows[0][2]) != expected[0][1]
 

@@ -1,11 +1,12 @@
 """Extracting the main text of web pages with a wrapper that is inferred for each host.
 
-A wrapper shows which texts a site repeats on every page, which slots hold links, and how much
-prose each other slot holds on average. The article is the region whose slots promise most prose,
-so it is found even on a page where it happens to be shorter than an advert.
+A wrapper shows which texts a site has on every page, which slots hold links, which parts are
+repeated records such as comments, and how much prose each other slot holds on average. The article
+is the region whose slots promise most prose, so it is found even on a page where it happens to be
+shorter than an advert.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache, reduce
 from itertools import batched, groupby
 from operator import itemgetter
@@ -29,7 +30,9 @@ _WRAPPERS_PER_BATCH = 64
 
 _PROSE = HEADINGS | {"p", "pre", "blockquote"}
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
-_DECLARED_CONTENT_BONUS = 4
+_RECORDS = frozenset({"article", "blockquote", "div", "li"})
+_ARTICLE_BONUS = 4
+_RECORD_WEIGHT = 0.1
 _LEAST_TEMPLATE_PAGES = 3
 _TEMPLATE_WEIGHT = 1e-6
 _MENU_LINK_SHARE = 0.6
@@ -79,7 +82,7 @@ def main_text(page: Node, wrapper: Term) -> str:
     """Match a page with its site's wrapper and read out the article."""
     template_pages = max(_LEAST_TEMPLATE_PAGES, wrapper.pages / 2)
     region = _main_region(_match(page, wrapper, page, template_pages))
-    blocks = list(_blocks(region))
+    blocks = _before_trailing_records(list(_blocks(region)))
     # A site that shows one article on all its pages has nothing but template.
     varying = [block for block in blocks if not block.is_template]
     return "\n".join(block.node.text for block in varying or blocks)
@@ -129,12 +132,14 @@ def _extract_chunk(chunk: pa.RecordBatch) -> Columns:
 
 
 class _Match(NamedTuple):
-    """A node with the characters of prose that its slots promise."""
+    """A node with its term and the characters of prose that its slots promise."""
 
     node: Node
+    term: Term
     weight: float
-    children: list["_Match"]
+    children: Sequence["_Match"] = ()
     is_template: bool = False
+    is_record: bool = False
 
 
 def _match(node: Node, term: Term, page: Node, template_pages: float) -> _Match:
@@ -143,24 +148,40 @@ def _match(node: Node, term: Term, page: Node, template_pages: float) -> _Match:
         if ours and theirs:
             terms |= dict.fromkeys(map(id, theirs), wrappers.fold(ours))
     children = []
-    for child in node.children:
-        if not _is_furniture(child, page):
-            own = terms.get(id(child)) or wrappers.page_wrapper(child)
-            if child.tag == TEXT:
-                children.append(_match_text(child, own, node.tag in _PROSE, template_pages))
-            else:
-                children.append(_match(child, own, page, template_pages))
-    bonus = _DECLARED_CONTENT_BONUS if node.tag in ("article", "main") else 1
-    return _Match(node, bonus * sum(child.weight for child in children), children)
+    for child in _without_furniture(node, page):
+        own = terms.get(id(child)) or wrappers.page_wrapper(child)
+        if child.tag == TEXT:
+            children.append(_match_text(child, own, node.tag in _PROSE, template_pages))
+        else:
+            children.append(_match(child, own, page, template_pages))
+
+    weight = sum(child.weight for child in children)
+    headings = {child.node.tag for child in children if child.weight >= 1} & {"h1", "h2", "h3"}
+    # A comment or teaser has several fields. Unlike a section, it has no heading of its own.
+    fields = {child.kind for child in node.children}
+    if term.repeated and node.tag in _RECORDS and len(fields) > 1 and not headings:
+        return _Match(node, term, _RECORD_WEIGHT * weight, children, is_record=True)
+    looks_like_article = node.tag in ("article", "main") or "h1" in headings
+    return _Match(node, term, weight * (_ARTICLE_BONUS if looks_like_article else 1), children)
 
 
 def _match_text(node: Node, slot: Term, is_prose: bool, template_pages: float) -> _Match:
-    if not is_prose and slot.link_chars > _MENU_LINK_SHARE * slot.chars:
-        return _Match(node, 0, [])
+    # One linked headline or paragraph is text, but a series of them is a menu.
+    is_series = slot.matches > max(slot.pages, 2)
+    if slot.link_chars > _MENU_LINK_SHARE * slot.chars and (is_series or not is_prose):
+        return _Match(node, slot, 0)
     weight = 1 + (slot.chars - slot.link_chars) / slot.matches
     if slot.constant is not None and slot.pages >= template_pages:
-        return _Match(node, weight * _TEMPLATE_WEIGHT * is_prose, [], is_template=True)
-    return _Match(node, weight, [])
+        return _Match(node, slot, weight * _TEMPLATE_WEIGHT * is_prose, is_template=True)
+    return _Match(node, slot, weight)
+
+
+def _without_furniture(node: Node, page: Node) -> Iterator[Node]:
+    for child in node.children:
+        if not _is_furniture(child, page):
+            yield child
+        elif (node.tag, child.tag) == ("article", "header"):
+            yield from (headline for headline in child.children if headline.tag in HEADINGS)
 
 
 def _is_furniture(node: Node, page: Node) -> bool:
@@ -181,9 +202,11 @@ def _main_region(region: _Match) -> _Match:
         total = sum(child.weight for child in region.children)
         others = [child for child in region.children if child is not best and child.weight >= 1]
         loose_prose = sum(child.weight for child in others if child.node.tag in _PROSE)
+        may_repeat = best.term.repeated or best.term.pages < _LEAST_TEMPLATE_PAGES
         continues = best.node.tag not in ("article", "main") and (
             loose_prose > _LOOSE_PROSE_SHARE * total
-            or any(child.node.tag == "h1" or child.node.kind == best.node.kind for child in others)
+            or any(child.node.tag == "h1" for child in others)
+            or (may_repeat and any(child.node.kind == best.node.kind for child in others))
         )
         if continues or best.node.tag not in _CONTAINERS or best.weight < _DOMINANT_SHARE * total:
             break
@@ -191,8 +214,20 @@ def _main_region(region: _Match) -> _Match:
     return region
 
 
-def _blocks(match: _Match) -> Iterator[_Match]:
+def _blocks(match: _Match, in_record: bool = False) -> Iterator[_Match]:
     if match.node.tag == TEXT and match.weight:
-        yield match
+        yield match._replace(is_record=in_record)
     for child in match.children:
-        yield from _blocks(child)
+        yield from _blocks(child, in_record or child.is_record)
+
+
+def _before_trailing_records(blocks: list[_Match]) -> list[_Match]:
+    """End the text where records follow its last slot of substance."""
+    substance = _LOOSE_PROSE_SHARE * max((block.weight for block in blocks), default=0)
+    end = len(blocks)
+    for place, block in reversed(list(enumerate(blocks))):
+        if block.is_record:
+            end = place
+        elif place and block.weight > substance:
+            return blocks[:end]
+    return blocks

@@ -78,13 +78,13 @@ def parse_page(html: str) -> Node:
 
 @lru_cache(maxsize=1024)
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's kind, which leaves out the numbers in its name, and whether it is furniture."""
+    """An element's kind, which leaves out serial numbers, and whether it is marked as furniture."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    own_id = "" if tag in HEADINGS else values.get("id", "")
+    own_id = "" if tag in HEADINGS else re.sub("[-_][0-9]+", "", values.get("id", ""))
     names = f"{values.get('class', '')} {own_id} {values.get('role', '')}"
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     named_so = not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", names))
-    first_name = re.search("[a-z_-]{1,40}", names)
+    first_name = re.search(r"[\w-]{1,40}", re.sub("[0-9]{3,}", "", names), re.ASCII)
     kind = f"{tag}.{first_name[0]}" if first_name else tag
     return kind, tag in _FURNITURE_TAGS or hidden or named_so
 
