@@ -94,7 +94,7 @@ def test_repeated_bytes_match_brute_force(spark, length, bucket_pieces):
 @pytest.mark.parametrize("window", [13, 3])
 def test_repeated_passages_match_brute_force_and_name_their_sources(spark, window):
     rows = overlapping_rows() + odd_rows()
-    texts = [(2**63 if doc_id is None else doc_id, (text or "").encode()) for doc_id, text, *_ in rows]
+    texts = [(2**63 if row[0] is None else row[0], (row[1] or "").encode()) for row in rows]
     first, expected = {}, Counter()
     for doc_id, text in sorted(texts):
         words = text.split()

@@ -29,7 +29,8 @@ def test_the_sample_has_the_wanted_shares_of_the_true_languages(docs, max_rate):
     mixed = mix_domains(docs, labels_of(docs), mix)
     result = mixed.toArrow().to_pandas()
     tokens = result.text.str.split().str.len().groupby(result.lang).sum()
-    assert dict(tokens / tokens.sum()) == pytest.approx({"en": 0.5, "de": 0.25, "fr": 0.25}, abs=0.03)
+    wanted = {"en": 0.5, "de": 0.25, "fr": 0.25}
+    assert dict(tokens / tokens.sum()) == pytest.approx(wanted, abs=0.03)
     assert mixed.columns == docs.columns and result.doc_id.is_unique == (max_rate == 1)
 
 

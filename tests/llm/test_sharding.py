@@ -11,7 +11,8 @@ from tripflow.scratch import materialize
 
 
 def assert_gapless(result):
-    assert all(sorted(slots) == list(range(len(slots))) for _, slots in result.groupby("shard").slot)
+    for _, slots in result.groupby("shard").slot:
+        assert sorted(slots) == list(range(len(slots)))
 
 
 def test_an_item_goes_where_its_own_load_has_most_room():

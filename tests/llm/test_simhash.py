@@ -34,7 +34,7 @@ def clustered_values(crowd=1500):
 @pytest.mark.parametrize(
     "text, shingles",
     [
-        ("A b\tC  d\nÉ a b c d", ["a b c d", "b c d É", "c d É a", "d É a b", "É a b c", "a b c d"]),
+        ("A b\tC  d\nÉ a b c d", "a b c d,b c d É,c d É a,d É a b,É a b c,a b c d".split(",")),
         (" Two words ", ["two words"]),
         (" \n", []),
     ],

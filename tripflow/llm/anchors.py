@@ -125,7 +125,7 @@ class Anchoring:
     gram: int
 
     def with_shared_runs(self, texts: DataFrame, store: Store) -> DataFrame:
-        """The texts that have runs whose anchor is met twice in the corpus, with their `run_starts`.
+        """The texts with runs whose anchor is met twice in the corpus, and those `run_starts`.
 
         These runs hold every occurrence of every repeated window. Anchors are counted before the
         shuffle, and both sides of the join are stored so that Spark can split a frequent one.

@@ -57,7 +57,7 @@ def excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[byt
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all `texts` end to end, and the offsets at which each begins and the last ends."""
+    """The bytes of all `texts` end to end, and the offsets of their boundaries."""
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -65,7 +65,7 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the words of `flat_bytes` start and end. No word reaches from one text into the next."""
+    """Where the words of `flat_bytes` start and end. No word spans two texts."""
     in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = in_word[1:] & in_word[:-1]

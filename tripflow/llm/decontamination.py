@@ -115,7 +115,7 @@ def _in_window(array: str, width: Column | int) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The items' searchable windows. A copy in one case shows no names, so items get that form too."""
+    """The items' searchable windows, also without names, as a copy in one case shows none."""
     text = text_or_empty()
     forms = benchmark.select(
         "item_id", F.inline(F.array_distinct(F.array(template(text), template(F.lower(text)))))

@@ -107,7 +107,8 @@ def novelty(value: str, context: str, dictionary: bytes) -> float:
     """The bits that `value` adds to the compressed context, over those of a random such string."""
 
     def size(text: str) -> int:
-        return len(_compressor(dictionary).compress(text.encode().translate(None, _JOINERS) + _TAIL))
+        letters = text.encode().translate(None, _JOINERS)
+        return len(_compressor(dictionary).compress(letters + _TAIL))
 
     bits_per_character = 4 if re.fullmatch("[0-9A-Fa-f-]+", value) else 6
     return 8 * (size(context + value) - size(context)) / (bits_per_character * len(value))

@@ -1,4 +1,4 @@
-"""Grouping near copies by SimHash fingerprints (Charikar, 2002; Manku, Jain and Das Sarma, 2007)."""
+"""Grouping near copies by SimHash fingerprints (Charikar, 2002; Manku et al., 2007)."""
 
 from functools import partial
 from itertools import repeat

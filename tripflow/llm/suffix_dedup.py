@@ -123,7 +123,8 @@ def _repeated_spans(
     their surroundings. The longest is a whole window.
     """
     pieces = pieces.withColumn("digest", F.xxhash64("text"))
-    different = store(pieces.groupBy("anchor", "digest", "text").agg(F.sum("copies").alias("copies")))
+    copies = F.sum("copies").alias("copies")
+    different = store(pieces.groupBy("anchor", "digest", "text").agg(copies))
     crowded = store(different.groupBy("anchor").count().where(F.col("count") > limit))
     if longer_grams and not crowded.isEmpty():
         cut = partial(_cut_finer, length, longer_grams[0])
