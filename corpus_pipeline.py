@@ -6,16 +6,19 @@ texts go in the first stage, and repeated rows in the second. Further columns pa
 their names, and an empty table stays empty. Each operator states what else it does with odd rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.llm import recipe
 from tripflow.llm.decontamination import drop_contaminated
 from tripflow.llm.mixing import mix_domains
 from tripflow.llm.quality import drop_low_quality
-from tripflow.llm.sharding import assign_shards
+from tripflow.llm.sharding import assign_shards, write_shards
 from tripflow.llm.simhash import drop_near_duplicates
 from tripflow.llm.tables import read_table, read_texts
 from tripflow.scratch import materialize, workspace
+from tripflow.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document its shard and slot. `sharding.write_shards` turns those into files."""
+    """Give each document its shard and slot. `write_shards` turns those into files."""
     return assign_shards(docs, recipe.SHARDS)
 
 
@@ -61,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir), "corpus")
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a corpus into training shards.")
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session("corpus pipeline"), args.corpus), args.output)
+
+
+if __name__ == "__main__":
+    main()

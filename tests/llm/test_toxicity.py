@@ -42,7 +42,7 @@ def test_grams_are_counted_within_framed_words(spark):
         ("good i d i o t, you", "good idiot you"),
         ("y o u  s t u p 1 d  f o o l", "you stupid fool"),
         ("l.o.s.e.r st*pid id-iot", "loser stupid idiot"),
-        ("ｌｏｓｅｒ lоsеr lo​ser", "loser loser loser"),
+        ("ｌｏｓｅｒ l\u043es\u0435r lo\u200bser", "loser loser loser"),
         ("you-fool (good/you) 2024 | жук", "you fool good you жук"),
         ("", ""),
     ],

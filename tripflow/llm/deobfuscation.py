@@ -25,7 +25,8 @@ _STAND_INS = {
     "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou",
     "а": "a", "е": "e", "і": "i", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x",
 }
-_SPACERS = "_.*-­​‌‍"
+# Characters that are put between letters, some of them invisible.
+_SPACERS = "_.*-\u00ad\u200b\u200c\u200d"
 
 # Channel costs, as negative natural logarithms of probabilities.
 _STAND_IN_COST = 2.0
