@@ -5,6 +5,8 @@ import pytest
 from tests.builders import at, metric, metrics, rows_of
 from tripflow.jobs.dashboard import DashboardSettings, read_dashboard, refresh_dashboard
 from tripflow.operators import panels
+from tripflow.scratch import scratch_folder
+from tripflow.sources.files import Folder
 
 NOW = at("00:05")
 
@@ -92,6 +94,13 @@ def test_the_selection_narrows_every_panel_but_the_city_list(served, tmp_path):
         assert rows_of(panel, "city") == [("Selm",)]
 
 
+def test_a_refresh_leaves_nothing_in_the_shared_folder(spark, served, tmp_path):
+    shared = Folder(spark, scratch_folder(spark, "probe").rpartition("/")[0])
+    before = shared.names()
+    refresh_dashboard(served, str(tmp_path), DashboardSettings(NOW))
+    assert shared.names() == before
+
+
 def test_an_empty_lookback_publishes_empty_panels(spark, served, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_dashboard(spark, str(tmp_path))

@@ -74,7 +74,8 @@ def test_the_forecast_beats_both_baselines_on_denser_data_and_keeps_weekly_peaks
     expected[2::7, 20] += weekly_peak
     counts = np.random.default_rng(0).poisson(expected)
     guess = forecast.weekly_profile(counts[:21], np.arange(21)).reshape(7, 24)
-    own, *baselines = (np.linalg.norm(g - counts[21:]) for g in (guess, counts[14:21], counts.mean()))
+    guesses = guess, counts[14:21], counts[:21].mean()
+    own, *baselines = (np.linalg.norm(each - counts[21:]) for each in guesses)
     assert own <= 0.97 * min(baselines)
     assert guess[2, 20] >= 0.95 * weekly_peak
 
@@ -250,7 +251,8 @@ def test_surge_durations_beat_the_earlier_mean_on_the_held_out_week(spark, recor
     assert sorted(cells) == sorted(cell for cell in minutes if cell[0] >= first_test_day)
     assert list(result.actual_minutes) == [minutes[cell] for cell in cells]
     assert list(result.peak_multiplier) == list(peaks[cells])
-    errors = [np.linalg.norm(g - result.actual_minutes) for g in (result.forecast_minutes, earlier_mean)]
+    guesses = result.forecast_minutes, earlier_mean
+    errors = [np.linalg.norm(guess - result.actual_minutes) for guess in guesses]
     assert (result.forecast_minutes >= 0).all() and errors[0] <= 0.97 * errors[1]
 
 

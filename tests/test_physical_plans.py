@@ -19,8 +19,8 @@ REPORTS = {
     for name, query in all_queries().items()
     if query.__module__ in (topic.__name__, dashboard.__name__, reports.__name__)
 }
-# These order 500 rows, and one row per hour, without a partition.
-SHORT_GLOBAL_WINDOWS = {"recent_rows", "lateness_setting_audit"}
+# These order 500 rows, one row per hour and one per minute of a lookback, without a partition.
+SHORT_GLOBAL_WINDOWS = {"recent_rows", "lateness_setting_audit", "metrics_lookback"}
 
 
 def plan_of(result) -> str:

@@ -105,7 +105,8 @@ def test_lateness_goes_by_two_batches_back_even_across_quiet_hours(spark):
 
 def test_a_trip_of_a_thousand_years_overlaps_all_later_ones_as_one_row(spark):
     earlier, later = trip("00:00", "01:00"), trip("2030-01-01T00:00", "2030-01-01T00:10")
-    result = fleet.overlapping_trips(rides(spark, earlier, trip("01:00", "2999-01-01T00:00"), later))
+    endless = trip("01:00", "2999-01-01T00:00")
+    result = fleet.overlapping_trips(rides(spark, earlier, endless, later))
     assert rows_of(result) == [(7, 3, 2, at("01:00"))]
 
 

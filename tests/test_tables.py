@@ -163,6 +163,17 @@ def test_upserts_leave_the_files_of_other_days_alone(spark, tmp_path):
     assert rows_of(table.read(), "events") == [(1,), (1,), (8,)]
 
 
+def test_a_base_without_buckets_is_read_and_then_dealt_out(spark, tmp_path):
+    folder = CommitFolder(spark, str(tmp_path))
+    folder.write(base := folder.begin("base"), counts(spark, a=1, b=1))
+    folder.finish(base)
+    table = KeyedFolder(spark, str(tmp_path), METRICS_LAYOUT, fold_after=2)
+    for count in (2, 3):
+        table.upsert(counts(spark, b=count))
+        assert rows_of(table.read(), "city", "events") == [("a", 1), ("b", count)]
+    assert folder.path_of(base) in table.obsolete_paths()
+
+
 def test_history_is_merged_into_few_folders_and_keeps_its_batch_numbers(spark, tmp_path):
     history = HistoryFolder(spark, str(tmp_path), schemas.METRICS, 3, reader_grace=timedelta(0))
     for number in [*range(10), 4]:

@@ -1,3 +1,3 @@
 """Ride-event analytics on Apache Spark, in batch and as streams."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

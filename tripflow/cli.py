@@ -245,7 +245,7 @@ def build_parser() -> ArgumentParser:
 
     compact = add("compact", _compact, _archive_flags, _output_flags)
     compact.add_argument("--files", type=int, default=2, help="most files per day")
-    compact.add_argument("--sort", action="store_true", help="order files by time; they get smaller")
+    compact.add_argument("--sort", action="store_true", help="order each file by time")
     days = compact.add_mutually_exclusive_group()
     days.add_argument("--day", type=date.fromisoformat, help="UTC day to use instead of yesterday")
     days.add_argument("--catch-up", action="store_true", help="all missed or grown days")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.times import MINUTE
 from tripflow.operators import panels
+from tripflow.scratch import releasing_scratch
 from tripflow.session import map_concurrently
 from tripflow.sources.commits import CommitFolder
 
@@ -93,7 +94,12 @@ def refresh_dashboard(
         "durations": lambda: panels.duration_by_city(shown),
         "recent_rows": lambda: panels.recent_rows(shown),
     }
-    stored = map_concurrently(spark, lambda name: store(name, builders[name]()), Dashboard._fields)
+
+    def publish(name: str) -> DataFrame:
+        with releasing_scratch():
+            return store(name, builders[name]())
+
+    stored = map_concurrently(spark, publish, Dashboard._fields)
     output.finish(commit)
     return Dashboard(*stored)
 

@@ -35,7 +35,8 @@ def price_step() -> Column:
     The scale is nearly linear for usual prices and logarithmic for huge ones. So any price keeps
     its order, yet there are few steps and no single one can dominate the fit.
     """
-    return F.rint(F.asinh(finite(F.col("surge_multiplier")) / _PRICE_SCALE) * _PRICE_SCALE * 10) / 10
+    scaled = F.asinh(finite(F.col("surge_multiplier")) / _PRICE_SCALE) * _PRICE_SCALE
+    return F.rint(scaled * 10) / 10
 
 
 @dataclass(frozen=True)

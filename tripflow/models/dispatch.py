@@ -31,9 +31,9 @@ def shortest_routes(travel_times: DataFrame, limit_sec: int) -> DataFrame:
     """The least `travel_sec` between two different zones, where it is `limit_sec` at most."""
 
     def shortest(routes: DataFrame) -> DataFrame:
-        is_usable = F.col("travel_sec").between(0, limit_sec) & (F.col(_ROUTE[0]) != F.col(_ROUTE[1]))
-        best = routes.where(is_usable).groupBy(_ROUTE).agg(F.min("travel_sec").alias("travel_sec"))
-        return materialize(best, "routes")
+        in_reach = routes.where(F.col("travel_sec").between(0, limit_sec))
+        best = in_reach.groupBy(_ROUTE).agg(F.min("travel_sec").alias("travel_sec"))
+        return materialize(best.where(F.col("from_zone_id") != F.col("to_zone_id")), "routes")
 
     routes, before = shortest(travel_times), None
     while (totals := routes.agg(F.count("*"), F.sum("travel_sec")).first()) != before:

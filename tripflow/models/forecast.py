@@ -94,7 +94,7 @@ def _smooth_profile(typical: np.ndarray, weeks: np.ndarray) -> np.ndarray:
 
 
 def weekly_profile(counts: np.ndarray, days: np.ndarray) -> np.ndarray:
-    """The expected count in each hour of the week, from 24 `counts` for each of the epoch `days`."""
+    """The expected count in each hour of the week, from 24 `counts` per epoch day."""
     weights = np.maximum(0.5 ** ((days.max() - days) / _HALF_LIFE_DAYS), 1e-9)
     weekdays = days % DAYS_PER_WEEK
     weeks = np.bincount(weekdays, weights, DAYS_PER_WEEK)

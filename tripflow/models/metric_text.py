@@ -8,7 +8,6 @@ are weighed by their rarity, and its wording of high and low points along the le
 
 import math
 from collections.abc import Mapping
-from functools import reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
@@ -124,12 +123,14 @@ def _embed_questions(index: DataFrame, questions: Mapping[int, str | None]) -> D
     spark, intents = index.sparkSession, {n: interpret(text) for n, text in questions.items()}
     texts = F.explode(F.lit([intent.rest for intent in intents.values()]).cast("array<string>"))
     asked = spark.range(1).select(texts.alias("text"))
-    words = dict(asked.select("text", _dimensions_of(_words(F.rtrim("text", F.lit(". "))))).collect())
+    dimensions = _dimensions_of(_words(F.rtrim("text", F.lit(". "))))
+    words = dict(asked.select("text", dimensions).collect())
 
     wanted = F.lit(sorted({_ANY_WINDOW}.union(*words.values())))
     uses = dict(index.select(_found_words(wanted)).groupBy("word").count().collect())
     windows = uses.pop(_ANY_WINDOW, 0)
-    rarity = {word: math.log(windows / n) for word, n in uses.items() if n < _COMMON_SHARE * windows}
+    shares = {word: count / windows for word, count in uses.items()}
+    rarity = {word: -math.log(share) for word, share in shares.items() if share < _COMMON_SHARE}
 
     def embedded(number: int) -> tuple:
         telling = [word for word in words[intents[number].rest] if word in rarity]
@@ -198,6 +199,9 @@ def _first_shared_word(words: Column) -> Column:
 
 def answer_questions(index: DataFrame, questions: DataFrame, limit: int = 5) -> DataFrame:
     """`search_windows` for a table of `schemas.QUESTION`, one block of questions at a time."""
-    blocks = batched(questions.select("question_id", "question").toLocalIterator(), QUESTIONS_AT_ONCE)
-    answers = [search_windows(index, dict(block), limit) for block in blocks]
-    return reduce(lambda one, other: one.union(other), answers or [search_windows(index, {}, limit)])
+    rows = questions.select("question_id", "question").toLocalIterator()
+    blocks = map(dict, batched(rows, QUESTIONS_AT_ONCE))
+    answers = search_windows(index, next(blocks, {}), limit)
+    for block in blocks:
+        answers = answers.union(search_windows(index, block, limit))
+    return answers

@@ -132,8 +132,8 @@ class _CellIndex:
         @F.pandas_udf("array<int>")
         def cells(vectors: pd.Series, own_cells: pd.Series, targets: pd.Series) -> pd.Series:
             columns = np.stack(vectors), own_cells.to_numpy(), targets.to_numpy()
-            blocks = (promising(*(c[some] for c in columns)) for some in _blocks(len(vectors), pivots))
-            return pd.Series([np.flatnonzero(row) for block in blocks for row in block])
+            blocks = ([c[some] for c in columns] for some in _blocks(len(vectors), pivots))
+            return pd.Series([np.flatnonzero(row) for block in blocks for row in promising(*block)])
 
         return cells(vector, own_cell, to_beat)
 

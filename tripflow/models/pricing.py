@@ -104,7 +104,8 @@ def _pressure(requests: DataFrame, positions: DataFrame, rules: PricingRules) ->
     return (
         demand.join(supply, _CELL, "left")
         .fillna({"driver_hours": 0.0})
-        .select(*_CELL, "requests", "driver_hours", pressure.alias("pressure"), "current_multiplier")
+        .withColumn("pressure", pressure)
+        .select(*_CELL, "requests", "driver_hours", "pressure", "current_multiplier")
     )
 
 

@@ -82,7 +82,7 @@ def fit_slots_left(cells: DataFrame) -> Column:
 def backtest_last_week(
     requests: DataFrame, window: timedelta = 10 * MINUTE, multiplier: float = SURGE_MULTIPLIER
 ) -> DataFrame:
-    """The last seven days' surging cells, with the minutes of surge left as forecast and in fact."""
+    """The last seven days' surging cells, with the minutes left as forecast and in fact."""
     cells = materialize(surging_cells(requests, window, multiplier), "surging-cells")
     first_test_slot = (day_start(newest_time(requests, "request_ts")) - 6 * DAY - EPOCH) // window
     is_test = F.col("slot") >= first_test_slot

@@ -16,7 +16,7 @@ _POLAR = {
     ("demand", -1): _any_of(r"quiet\w* calm\w* lulls? empt(y|ier|iest) deserted idle slack"),
     ("fare", 1): _any_of(r"expensive costl\w+ pric(e?y|ier|iest) overpriced dear(er|est)?"),
     ("fare", -1): _any_of(r"cheap\w* affordable inexpensive bargains? budget discount\w*"),
-    ("duration", 1): _any_of(r"long(er|est)? length(y|ier|iest) slow(er|est)? drag\w* forever ages"),
+    ("duration", 1): _any_of(r"long(er|est)? length(y|ier|iest) slow(er|est)? drag\w* forever"),
     ("duration", -1): _any_of(r"short(er|est)? brief\w* quick\w* fast(er|est)? speed(y|ier|iest)"),
 }
 # Words for a direction alone. The first that fits counts, as in "hardly any spikes".
@@ -36,8 +36,8 @@ _SUBJECTS = {
         r"""durations? lengths? (trip|ride|travel|journey)\stimes?
         (takes?|took|taking|spend|spent|lasted)(\s\w+){0,3}\s(time|minutes)"""
     ),
-    "fare": _any_of(r"fares? pric(es?|ing) costs? pa(y|ys|ying|id) charg\w+ spen[dt] money dollars?"),
-    "demand": _any_of(r"demand volume traffic activity riders? rides trips requests bookings events"),
+    "fare": _any_of(r"fares? pric(es?|ing) costs? pa(y|ys|ying|id) charg\w+ spen[dt] money"),
+    "demand": _any_of(r"demand volume traffic activity riders? rides trips requests bookings"),
 }
 _NEGATION = _any_of("least less not never")
 _CLAUSE_BREAK = _any_of("and but while yet")

@@ -36,9 +36,13 @@ def lookback(metrics: DataFrame, minutes: int = 15, now: datetime | None = None)
 
 
 def with_window_number(metrics: DataFrame) -> DataFrame:
-    """Add `window_no`, which counts the distinct window starts from 1, oldest first."""
+    """Add `window_no`, which counts the distinct window starts from 1, oldest first.
+
+    Meant for a lookback, which has only as many starts as it has minutes.
+    """
     starts = metrics.select("window_start").distinct()
-    numbered = with_position(starts, ["window_start"], "window_no")
+    number = F.row_number().over(Window.orderBy("window_start")).cast("long")
+    numbered = starts.withColumn("window_no", number)
     return metrics.join(numbered, "window_start").select(*metrics.columns, "window_no")
 
 

@@ -55,7 +55,7 @@ class WindowedMetric:
         )
 
     def _shift_past_epoch(self) -> Column:
-        """A whole number of windows. A watermark starts at 1970, so earlier ones would be closed."""
+        """A whole number of windows. A watermark starts at 1970 and would close earlier ones."""
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
         step_end = epoch + F.lit(self.slide or self.window).cast("interval")
         step = F.timestamp_diff("MICROSECOND", epoch, step_end)

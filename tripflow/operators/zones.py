@@ -1,7 +1,7 @@
 """Demand, supply and surges on the map of zones.
 
-`requests` has the columns of `schemas.REQUEST`, `positions` those of `schemas.POSITION` and `borders`
-those of `schemas.BORDER`. A border holds both ways, however it is listed.
+`requests` has the columns of `schemas.REQUEST`, `positions` those of `schemas.POSITION` and
+`borders` those of `schemas.BORDER`. A border holds both ways, however it is listed.
 """
 
 from datetime import timedelta

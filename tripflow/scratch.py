@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ _STEPWISE_SETTINGS = {
     # Skip a join's sorts where each partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
+_TO_RELEASE: ContextVar[list[Folder]] = ContextVar("folders to release")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -50,7 +52,22 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
 
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     """Compute `rows` once and return them from storage, without lineage and with a known size."""
-    return _stored(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+    folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, label))
+    _TO_RELEASE.get([]).append(folder)
+    return _stored(rows, f"{folder.path}/rows")
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """When the block ends, remove what this thread has materialized inside it."""
+    folders: list[Folder] = []
+    outer = _TO_RELEASE.set(folders)
+    try:
+        yield
+    finally:
+        _TO_RELEASE.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 @contextmanager

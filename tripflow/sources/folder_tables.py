@@ -105,6 +105,9 @@ class KeyedFolder:
             if commit.kind == _BASE:
                 buckets, base = {}, [commit]
             buckets, changes = buckets | dict.fromkeys(self._listings[commit], commit), []
+            # A base without buckets is empty, or predates them. The next fold deals its rows out.
+            if not buckets:
+                changes.append(commit)
         needed = {*base, *buckets.values(), *changes}
         return _Snapshot(buckets, changes, needed, next_number(commits))
 
@@ -113,8 +116,6 @@ class KeyedFolder:
         if commit in self._listings:
             return self._listings[commit]
         names = Folder(self._spark, self._folder.path_of(commit)).names()
-        if any(name.endswith(".parquet") for name in names):
-            raise ValueError(f"{self._folder.path_of(commit)} has no buckets; reload the table")
         return [int(name.partition("=")[2]) for name in names if name.startswith(f"{_BUCKET}=")]
 
     def _bucket_path(self, commit: Commit, bucket: int) -> str:
@@ -182,7 +183,7 @@ class HistoryFolder:
     """A `HistoryTable` that belongs to one streaming checkpoint, whose batch numbers only rise.
 
     Each batch is one commit. Whenever `merge_after` commits of one level have gathered, they are
-    merged into one of the next level, so the folders to read grow with the logarithm of the batches.
+    merged into one of the next level, so the folders to read grow only logarithmically.
     """
 
     def __init__(
@@ -257,9 +258,10 @@ class DailyFolder:
         commit = self._folder.begin("days")
         writer = rows.select(self._schema.names).write.partitionBy(self._date_column)
         writer = writer.options(maxRecordsPerFile=0, compression="zstd")
-        writer.parquet(self._folder.path_of(commit))
+        written = Folder(self._spark, self._folder.path_of(commit))
+        writer.parquet(written.path)
         for day, stamp in (stamps or {}).items():
-            folder = Folder(self._spark, f"{self._folder.path_of(commit)}/{self._date_column}={day}")
+            folder = written.child(f"{self._date_column}={day}")
             if folder.exists():
                 folder.touch(f"_stamp-{stamp}")
         self._folder.finish(commit)
