@@ -92,8 +92,16 @@ class KeyedFolder:
 
     def obsolete_paths(self) -> list[str]:
         """The subfolders that later writes have replaced. No new reader needs them."""
-        commits, needed = self._folder.finished(), self._snapshot().needed
-        return [self._folder.path_of(commit) for commit in commits if commit not in needed]
+        commits, paths = self._folder.finished(), []
+        holders, changes, *_ = self._snapshot()
+        in_use = {*holders.values(), *changes}
+        for commit in commits:
+            if commit in in_use:
+                held = self._listings.get(commit, ())
+                paths += (self._bucket_path(commit, b) for b in held if holders[b] != commit)
+            else:
+                paths.append(self._folder.path_of(commit))
+        return paths
 
     def _snapshot(self) -> _Snapshot:
         commits, buckets, changes, base = self._folder.finished(), {}, [], []
