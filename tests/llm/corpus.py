@@ -49,7 +49,7 @@ def odd_rows() -> list[tuple]:
         (-6, prose("one of two"), None, None),
         (-6, prose("two of two"), "en", "web"),
         (None, prose("no id"), "en", "web"),
-        (2**62, prose("long", 40_000), "en", "web"),
+        (2**62, prose("long", 50_000), "en", "web"),
         (-7, "a" * 100_000, "en", "web"),
         (-8, "la " * 5_000, "en", "web"),
     ]

@@ -3,6 +3,7 @@
 from bisect import bisect_left
 from collections import Counter
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.builders import rows_of
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
-from tripflow.llm.anchors import anchor_runs, byte_symbols
+from tripflow.llm.anchors import anchor_runs, byte_symbols, word_symbols
 from tripflow.llm.batches import flat_bytes, group_chunks, word_bounds
 from tripflow.llm.substring_dedup import path_heads, remove_repeated_passages
 from tripflow.llm.suffix_dedup import bucket_pointers, remove_repeated_bytes
@@ -32,6 +33,8 @@ def overlapping_rows():
         line = prose("line", 16) * (number % 2)
         parts = [prose(number, 9), *borrowed, prose(-number, 3), line, prose((number,), 4)]
         rows.append((119 - number, random.choice([" ", " ", "\n", "\t "]).join(parts)))
+    # The long odd row has these words around the end of its first block of work.
+    rows.append((301, " ".join(prose("long", 50_000).split()[43_000:45_000])))
     return rows + [(300, "ab" * 300), (None, prose("copy", 50))]
 
 
@@ -46,10 +49,11 @@ def test_bucket_pointers_are_ranks_in_the_suffix_array(texts, depth):
 
 
 @settings(deadline=None)
-@given(FEW_SYMBOLS, st.integers(1, 6), st.integers(0, 8))
-def test_runs_cover_each_window_once_and_equal_windows_share_an_anchor(texts, gram, more):
+@given(FEW_SYMBOLS, st.integers(1, 6), st.integers(0, 8), st.integers(1, 50))
+def test_runs_cover_each_window_once_and_equal_windows_share_an_anchor(texts, gram, more, block):
     window, anchors, covered = gram + more, {}, []
-    runs = anchor_runs(byte_symbols(pa.array(texts, pa.binary())), window, gram)
+    with patch("tripflow.llm.anchors._WORK_BLOCK", block):
+        runs = anchor_runs(byte_symbols(pa.array(texts, pa.binary())), window, gram)
     for row, first, count, anchor, _ in zip(*runs):
         for start in range(first, first + count):
             covered.append((row, start))
@@ -63,6 +67,9 @@ def test_words_never_reach_into_the_next_text(texts):
     data, offsets = flat_bytes(pa.array([b"skipped", *texts], pa.binary())[1:])
     found = [data[start:end].tobytes() for start, end in zip(*word_bounds(data, offsets))]
     assert found == [word for text in texts for word in text.split()]
+    with patch("tripflow.llm.anchors._WORK_BLOCK", 7):
+        hashes = word_symbols(pa.array(texts, pa.binary())).values
+    assert len(set(found)) == len(set(hashes)) == len(set(zip(found, hashes, strict=True)))
 
 
 def test_a_group_is_never_cut_even_across_batches():

@@ -9,6 +9,7 @@ share their anchor, and such a run of windows needs only one row.
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,8 @@ from tripflow.scratch import Store, workspace
 _BASE = 0x9E3779B97F4A7C15
 _POSITION_BITS = np.uint64(2**32 - 1)
 _RUN_BLOCK = 1024
+# A longer text is hashed in blocks of this many bytes or symbols, to bound the working memory.
+_WORK_BLOCK = 2**18
 
 
 class Symbols(NamedTuple):
@@ -88,7 +91,12 @@ def byte_symbols(texts: pa.Array) -> Symbols:
 def word_symbols(texts: pa.Array) -> Symbols:
     data, offsets = flat_bytes(texts)
     starts, ends = word_bounds(data, offsets)
-    return Symbols(_range_hashes(data, starts, ends), np.searchsorted(starts, offsets))
+    hashes = np.empty(len(starts), np.uint64)
+    for first, end in pairwise([*np.flatnonzero(changes(starts // _WORK_BLOCK)), len(starts)]):
+        base, some = starts[first], slice(first, end)
+        block = data[base : ends[end - 1]]
+        hashes[some] = _range_hashes(block, starts[some] - base, ends[some] - base)
+    return Symbols(hashes, np.searchsorted(starts, offsets))
 
 
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -102,6 +110,18 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def anchor_runs(symbols: Symbols, window: int, gram: int) -> Runs:
     """Divide all windows into runs of one anchor. Long runs, as in periodic text, are cut."""
+    values, offsets = symbols
+    long_texts = np.flatnonzero(np.diff(offsets) > _WORK_BLOCK)
+    cuts = [cut for row in long_texts for cut in range(*offsets[row : row + 2], _WORK_BLOCK)]
+    blocks = []
+    for first, end in pairwise([0, *cuts, len(values)]):
+        block = values[first : end + window - 1]
+        runs = _block_runs(Symbols(block, (offsets - first).clip(0, len(block))), window, gram)
+        blocks.append(runs._replace(start=runs.start + (first - offsets[runs.row]).clip(0)))
+    return Runs(*map(np.concatenate, zip(*blocks)))
+
+
+def _block_runs(symbols: Symbols, window: int, gram: int) -> Runs:
     starts, hashes = symbols.window_starts(window), symbols.gram_hashes(gram)
     places = _sliding_argmin(hashes, window - gram + 1)[starts]
     moves = np.flatnonzero(changes(places))
