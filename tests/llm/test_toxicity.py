@@ -39,6 +39,7 @@ def test_grams_are_counted_within_framed_words(spark):
         ("10$3r", "loser"),
         ("w0rth1e$$", "worthless"),
         ("stuuuuupiiid fooooool", "stupid fool"),
+        ("iddiot looser good fool", "idiot loser good fool"),
         ("good i d i o t, you", "good idiot you"),
         ("y o u  s t u p 1 d  f o o l", "you stupid fool"),
         ("l.o.s.e.r st*pid id-iot", "loser stupid idiot"),

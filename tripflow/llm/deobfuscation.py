@@ -33,10 +33,13 @@ _STAND_IN_COST = 2.0
 _STAND_IN_AS_BREAK_COST = 5.0
 _SPACER_COST = 1.0
 _REPEAT_COST = 1.0
+# A double letter is common spelling, unless the model finds it at least this costly.
+_ODD_DOUBLE_COST = 6.0
 
 _SPACED_LETTERS = re.compile(r"[\s\"'(][\w$@!](?: {1,2}[\w$@!](?![\w$@])){2,}")
 _OUTER_PUNCTUATION = "!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~"
 _LETTERS = re.compile(r"[^\W\d_]+")
+_DOUBLE = re.compile(r"(.)\1")
 _LONG_RUN = re.compile(r"(.)\1{2,}")
 _BRANCHES = re.compile(rf"[{re.escape(''.join(_STAND_INS) + _SPACERS)}]|(.)\1\1")
 _LATIN = re.compile("[a-z]")
@@ -123,10 +126,18 @@ class Restorer:
     def _restore_token(self, token: str) -> str:
         """Most tokens have just one reading and need no search."""
         token = token.strip(_OUTER_PUNCTUATION)
-        if _BRANCHES.search(token) and _LATIN.search(token):
+        if (_BRANCHES.search(token) or self._has_odd_double(token)) and _LATIN.search(token):
             return self.decode(_LONG_RUN.sub(r"\1\1\1", token))
         return token if token.isalpha() else " ".join(_LETTERS.findall(token))
 
+    def _has_odd_double(self, token: str) -> bool:
+        framed = f" {token}"
+        for double in _DOUBLE.finditer(framed):
+            gram = framed[max(double.end() - ORDER, 0) : double.end()]
+            if self._cost_cached(gram) > _ODD_DOUBLE_COST:
+                return True
+        return False
+
     @cached_property
     def _restore_cached(self) -> Callable[[str], str]:
         return lru_cache(_CACHED)(self._restore_token)
