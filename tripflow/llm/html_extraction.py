@@ -201,7 +201,7 @@ def _main_region(region: _Match) -> _Match:
         best = max(region.children, key=lambda child: child.weight)
         total = sum(child.weight for child in region.children)
         others = [child for child in region.children if child is not best and child.weight >= 1]
-        loose_prose = sum(child.weight for child in others if child.node.tag in _PROSE)
+        loose_prose = sum(child.weight for child in others if child.node.tag in {TEXT, *_PROSE})
         may_repeat = best.term.repeated or best.term.pages < _LEAST_TEMPLATE_PAGES
         continues = best.node.tag not in ("article", "main") and (
             loose_prose > _LOOSE_PROSE_SHARE * total
