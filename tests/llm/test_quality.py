@@ -57,6 +57,7 @@ def test_what_is_junk_depends_on_the_source(spark):
         (201, prose(201).upper().replace(" ", "!! ")),
         (202, prose(202).replace(" ", "$$$ "), "en", "tiny"),
         (203, prose(203), "en", "tables"),
+        (204, "".join(f"{word} " * 5 for word in prose(204).split())),
     ]
     docs = with_clashing_columns(documents(spark, clean + junk + odd_rows()))
     kept = materialize(drop_low_quality(docs))

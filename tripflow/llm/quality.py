@@ -32,6 +32,7 @@ _FEATURES = {
     "sqrt(n_non_letters / word_chars)": 0.12,
     "sqrt(n_dup_lines / n_lines)": 0.25,
     "sqrt(n_repeat_words / n_words)": 0.2,
+    "sqrt(n_stutters / n_words)": 0.12,
     "log1p(n_distinct_words) / log1p(n_words)": 0.06,
 }
 
@@ -71,12 +72,14 @@ def text_statistics(text: Column) -> Column:
         return F.length(text) - F.length(F.regexp_replace(text, character_class, ""))
 
     def statistics(all_words: Column, lines: Column) -> Column:
+        stutters = F.filter(all_words, lambda word, index: word == F.get(all_words, index - 1))
         counts = {
             "n_words": F.size(all_words),
             "word_chars": F.length(F.array_join(all_words, "")),
             "n_symbols": count_characters("[#*$%&|<>]"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _count_repeat_words(all_words),
+            "n_stutters": F.size(stutters),
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(all_words)),
             "n_capitals": count_characters(r"\p{Lu}"),
