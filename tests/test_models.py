@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from tripflow.models import (
     fares,
     forecast,
     metric_text,
+    neighbors,
     patterns,
     surge_duration,
 )
@@ -24,6 +26,7 @@ from tripflow.models.neighbors import nearest_by_cosine
 from tripflow.operators.series import newest_time
 from tripflow.plans import predictions, streams
 from tripflow.plans.definitions import sql_definition
+from tripflow.scratch import materialize
 from tripflow.sources import dataset
 from tripflow.sources.folder_tables import KeyedFolder
 
@@ -175,6 +178,28 @@ def test_without_tolerance_the_sharded_search_is_exact(spark, candidates):
     assert found == pytest.approx(list(-np.sort(-asked @ stored.T)[:, :5].ravel()))
 
 
+def test_the_share_of_pairs_that_is_scored_falls_as_candidates_grow(spark, hourly, monkeypatch):
+    rhythms = hourly.to_numpy().reshape(len(hourly), -1, 24).sum(axis=1)
+    search, random, scored, shares = neighbors._CellIndex.search, np.random.default_rng(0), [], []
+
+    def days(name, count):
+        drawn = rhythms[random.integers(len(rhythms), size=count)]
+        counts = random.poisson(200 * drawn / drawn.sum(axis=1, keepdims=True))
+        vectors = (counts / np.linalg.norm(counts, axis=1, keepdims=True)).tolist()
+        return materialize(spark.createDataFrame(pa.table({name: range(count), "vector": vectors})))
+
+    def counting_search(index, probes, *arguments):
+        scored.extend(index._sizes[cell] for (cell,) in probes.select("cell").collect())
+        return search(index, probes, *arguments)
+
+    monkeypatch.setattr(neighbors._CellIndex, "search", counting_search)
+    for size in (500, 10_000):
+        scored.clear()
+        nearest_by_cosine(days("query", 50), days("match", size), 5, tolerance=0.015)
+        shares.append(sum(scored) / (50 * size))
+    assert shares[1] < 0.8 * shares[0]
+
+
 def test_a_tariff_needs_three_durations_and_r_squared_needs_varied_fares(spark):
     points = {
         "exact": [(60, 5), (120, 7), (600, 23), (7201, 1), (0, 99), (300, 0)],

@@ -9,6 +9,7 @@ from tests.awkward_dataset import awkward_tables, write_dataset
 from tests.comparison import assert_same_rows, run_sql
 from tripflow.plans.catalog import all_queries
 from tripflow.plans.definitions import sql_definition
+from tripflow.session import session_settings
 
 QUERIES = all_queries()
 STATED = {path.name.removesuffix(".sql") for path in (files("tripflow.plans") / "sql").iterdir()}
@@ -37,6 +38,12 @@ def test_query_matches_its_definition(spark, request, name, tables):
     assert_same_rows(QUERIES[name](spark, folder), expected)
 
 
+def test_a_utc_session_parses_the_same(spark, data_dir):
+    expected = run_sql(sql_definition("parse_events"), data_dir)
+    with session_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+        assert_same_rows(QUERIES["parse_events"](spark, data_dir), expected)
+
+
 @pytest.mark.parametrize(
     "name, values",
     [

@@ -12,11 +12,15 @@ from tripflow.functions.times import MINUTE
 from tripflow.operators import panels
 from tripflow.scratch import releasing_scratch
 from tripflow.session import map_concurrently
+from tripflow.sources.archive import utc_today
 from tripflow.sources.commits import CommitFolder
+from tripflow.sources.files import Folder
 
 LOOKBACK_MINUTES = range(1, 241)
 ROLLING_LENGTHS = range(1, 61)
 
+_DAY_PREFIX = "published="
+
 
 @dataclass(frozen=True)
 class DashboardSettings:
@@ -73,9 +77,10 @@ def refresh_dashboard(
 
     The lookback is read once and stored with the panels, so they all show the same moment even
     while the stream keeps writing. Pass `table.read(settings.since)` to have a database filter it.
+    Each day's refreshes get a subfolder, so that none has to list all that came before.
     """
     spark = metrics.sparkSession
-    output = CommitFolder(spark, output_path)
+    output = CommitFolder(spark, f"{output_path}/{_DAY_PREFIX}{utc_today()}")
     commit = output.begin("panels")
 
     def store(name: str, rows: DataFrame) -> DataFrame:
@@ -106,9 +111,11 @@ def refresh_dashboard(
 
 def read_dashboard(spark: SparkSession, output_path: str) -> Dashboard:
     """The newest complete refresh under `output_path`."""
-    output = CommitFolder(spark, output_path)
-    commits = output.finished()
-    if not commits:
-        raise FileNotFoundError(f"No dashboard has been published under {output_path}")
-    path = output.path_of(commits[-1])
-    return Dashboard(*(spark.read.parquet(f"{path}/{name}") for name in Dashboard._fields))
+    root = Folder(spark, output_path)
+    days = [root.child(name) for name in root.names() if name.startswith(_DAY_PREFIX)]
+    for folder in reversed([root, *days]):
+        output = CommitFolder(spark, folder.path)
+        if commits := output.finished():
+            path = output.path_of(commits[-1])
+            return Dashboard(*(spark.read.parquet(f"{path}/{name}") for name in Dashboard._fields))
+    raise FileNotFoundError(f"No dashboard has been published under {output_path}")
