@@ -3,7 +3,7 @@ import logging
 import pytest
 
 from tests.builders import GrowingTopic, message, ride, rows_of
-from tripflow.cli import build_parser, main
+from tripflow.cli import main
 from tripflow.jobs.dashboard import read_dashboard
 from tripflow.operators.outcomes import split_by_outcome
 from tripflow.sources.archive import read_archive
@@ -77,6 +77,9 @@ def test_queries_are_listed_and_run_by_name(spark, run, data_dir, tmp_path, caps
     assert spark.read.parquet(f"{tmp_path}/recent").count() == 500
 
 
-def test_live_tables_count_rides_however_late_unless_told_otherwise():
-    line = "live rides_by_status --recording topic --output tables --checkpoints checkpoints"
-    assert build_parser().parse_args(line.split()).lateness is None
+def test_live_tables_count_a_week_old_ride_by_default(spark, run, tmp_path):
+    inbox = GrowingTopic(tmp_path / "topic")
+    for time in ("2024-01-09T00:00", "2024-01-09T00:01", "2024-01-01T00:00"):
+        inbox.send(ride(time))
+        run("live rides_by_status --recording @topic --output @out --checkpoints @c --trigger none")
+    assert spark.read.parquet(f"{tmp_path}/out/rides_by_status").count() == 3

@@ -150,7 +150,7 @@ def test_an_empty_batch_sends_nothing_to_the_database(spark):
     assert table.upsert(counts(spark)) == table.append(counts(spark)) == 0
 
 
-def test_upserts_leave_the_files_of_other_days_alone(spark, tmp_path):
+def test_upserts_leave_the_files_of_other_hours_alone(spark, tmp_path):
     table = KeyedFolder(spark, str(tmp_path), METRICS_LAYOUT, 2, reader_grace=timedelta(0))
     table.replace(metrics(spark, metric("1969-12-30T00:00"), metric("2023-12-31T23:59")))
     old_files = set(table.read().inputFiles())

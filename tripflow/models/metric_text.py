@@ -10,9 +10,11 @@ import math
 from collections.abc import Mapping
 from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, IntegerType, StringType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, StringType
 
 from tripflow import schemas
 from tripflow.functions.amounts import finite
@@ -20,7 +22,6 @@ from tripflow.functions.times import DAY, MINUTE, clock_label, seconds_between,
 from tripflow.models.wording import interpret
 from tripflow.operators.lookup import join_lookup
 from tripflow.operators.ranking import top_per_group
-from tripflow.scratch import materialize
 from tripflow.sources.keyed import KeyedTable, TableLayout
 
 DIMENSIONS = 2**24
@@ -38,6 +39,15 @@ EMBEDDING_LAYOUT = TableLayout(
     time="window_start",
 )
 
+_EMBEDDED_QUESTION = schemas.struct_of(
+    schemas.QUESTION,
+    vector=schemas.struct_of(
+        directions=ArrayType(IntegerType()),
+        words=ArrayType(IntegerType()),
+        rarities=ArrayType(DoubleType()),
+    ),
+)
+
 _BETWEEN_WORDS = r"[\s,;?!$]"
 _FILLER_WORDS = ["", "at", "of", "on", "with", "rides", "fares", "trips", "minutes"]
 _WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -132,14 +142,13 @@ def _embed_questions(index: DataFrame, questions: Mapping[int, str | None]) -> D
     shares = {word: count / windows for word, count in uses.items()}
     rarity = {word: -math.log(share) for word, share in shares.items() if share < _COMMON_SHARE}
 
-    def embedded(number: int) -> tuple:
+    def embedded(number: int) -> dict:
         telling = [word for word in words[intents[number].rest] if word in rarity]
-        vector = list(intents[number].directions), telling, [rarity[word] for word in telling]
-        return number, questions[number], vector
+        vector = intents[number].directions, telling, [rarity[word] for word in telling]
+        return {"question_id": number, "question": questions[number], "vector": vector}
 
-    vector = "struct<directions: array<int>, words: array<int>, rarities: array<double>>"
-    schema = f"question_id long, question string, vector {vector}"
-    return spark.createDataFrame(map(embedded, questions), schema).coalesce(1)
+    rows = pa.Table.from_pylist([*map(embedded, questions)], to_arrow_schema(_EMBEDDED_QUESTION))
+    return spark.createDataFrame(rows, _EMBEDDED_QUESTION)
 
 
 def _found_words(wanted: Column) -> Column:
@@ -158,7 +167,7 @@ def search_windows(
     """
     if len(questions) > QUESTIONS_AT_ONCE:
         raise ValueError(f"Ask at most {QUESTIONS_AT_ONCE} questions at once")
-    asked = materialize(_embed_questions(index, questions), "questions")
+    asked = _embed_questions(index, questions)
     words, directions = F.col("vector.words"), F.col("vector.directions")
     has_direction = F.exists(directions, lambda direction: direction != 0)
     leads = F.when(F.size(words) > 0, words).when(has_direction, F.lit([_ANY_WINDOW]))

@@ -180,7 +180,8 @@ def nearest_by_cosine(
     """Each query's `limit` best candidates, with their true `similarity` and `sort_position`.
 
     Both sides have a unit-length `vector`; their other columns identify a row and must not share
-    names. At every position the similarity is within `tolerance` of an exhaustive search's.
+    names. At every position the similarity is within `tolerance` of an exhaustive search's. The
+    pivots are trained on a sample of 16 candidates each, and every candidate is indexed.
     """
     ids = _identity(queries)
     order = [F.desc("similarity"), *_identity(candidates)]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from tripflow.functions.times import DAY, EPOCH, slot_of
+from tripflow.functions.times import EPOCH, HOUR, slot_of
 from tripflow.operators.lookup import BROADCAST_ROWS
 from tripflow.operators.ranking import top_per_group
 from tripflow.schemas import struct_of
@@ -40,7 +40,7 @@ class _Snapshot(NamedTuple):
 
 
 class KeyedFolder:
-    """A `KeyedTable` stored in buckets of its time column, plus the changes written since.
+    """A `KeyedTable` stored in hourly buckets of its time column, plus the changes written since.
 
     An upsert writes only its own rows. After `fold_after` of them they are folded into the buckets
     that they touch, so reads stay short and a write does not grow with the table's history. Files
@@ -67,7 +67,7 @@ class KeyedFolder:
         snapshot = self._snapshot()
         if since is None:
             return self._rows_of(snapshot, snapshot.buckets)
-        first = (since.astimezone(UTC) - EPOCH) // DAY
+        first = (since.astimezone(UTC) - EPOCH) // HOUR
         recent = self._rows_of(snapshot, [bucket for bucket in snapshot.buckets if bucket >= first])
         return recent.where(F.col(self.layout.time) >= since)
 
@@ -130,9 +130,9 @@ class KeyedFolder:
         return f"{self._folder.path_of(commit)}/{_BUCKET}={bucket}"
 
     def _bucket(self) -> Column:
-        """The row's day. Rows without a time share one bucket."""
-        day = [slot_of(self.layout.time, DAY)] if self.layout.time else []
-        return F.coalesce(*day, F.lit(0)).alias(_BUCKET)
+        """The row's hour. Rows without a time share one bucket."""
+        hour = [slot_of(self.layout.time, HOUR)] if self.layout.time else []
+        return F.coalesce(*hour, F.lit(0)).alias(_BUCKET)
 
     def _rows_of(self, snapshot: _Snapshot, buckets: Collection[int]) -> DataFrame:
         """Some buckets with all changes. Changes that a count shows to be few are broadcast."""
