@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.documents import indexes
 from tripflow.operators.lookup import join_lookup
+from tripflow.operators.percentiles import exact_percentiles
 from tripflow.scratch import Store
 
 _BROADCAST_COHORTS = 20_000
+_STEPS_PER_FLOOR = 4
 _SHELLS_PER_E_FOLD = 32
 _SETTLED_LOG_DETERMINANT = 0.02
 
@@ -43,10 +45,7 @@ def fit_mcd(
     exactly. The search starts from the medians and ends after `steps` at the latest.
     """
     dimensions = range(len(floors))
-    medians = (F.percentile_approx(F.col("point")[i], 0.5, 1000) for i in dimensions)
-    start = points.groupBy("cohort").agg(
-        F.count("*").alias("size"), F.array(*medians).alias("center")
-    )
+    start = _medians(points, floors)
     scatter = F.lit([floors[i] ** 2 * (i == j) for i in dimensions for j in dimensions])
     models = store(_inverted(start.withColumn("scatter", scatter), len(floors)))
     for step in range(steps):
@@ -69,6 +68,21 @@ def with_distance(points: DataFrame, models: DataFrame, dimensions: int) -> Data
     return joined.select(*points.columns, F.abs(F.expr(" + ".join(terms))).alias("distance"))
 
 
+def _medians(points: DataFrame, floors: Sequence[float]) -> DataFrame:
+    """Each cohort's `size` and its `center` of medians, from histograms finer than the floors."""
+    step = F.lit(list(floors))[F.col("dimension")] / _STEPS_PER_FLOOR
+    counts = (
+        points.select("cohort", F.posexplode("point").alias("dimension", "value"))
+        .groupBy("cohort", "dimension", (F.rint(F.col("value") / step) * step).alias("value"))
+        .count()
+    )
+    medians = exact_percentiles(counts, ["cohort", "dimension"], "value", "count", {"median": 50})
+    in_order = F.sort_array(F.collect_list(F.struct("dimension", "median")))
+    return medians.groupBy("cohort").agg(
+        F.max("count").alias("size"), in_order["median"].alias("center")
+    )
+
+
 def _concentrate(points: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
     """Estimate from the nearest `support` of each cohort.
 
@@ -110,7 +124,7 @@ def _concentrate(points: DataFrame, floors: Sequence[float], support: float) ->
 
 
 def _inverted(estimates: DataFrame, order: int) -> DataFrame:
-    """Replace `scatter` by its inverse and log determinant, by Gauss-Jordan elimination in place."""
+    """Replace `scatter` by its inverse and log determinant, by Gauss-Jordan elimination."""
 
     def state(matrix: Column, log_determinant: Column) -> Column:
         return F.struct(matrix.alias("precision"), log_determinant.alias("log_determinant"))
