@@ -64,7 +64,8 @@ def test_thresholds_are_the_cheapest_that_add_up():
 
 
 def test_correlated_bits_share_parts_which_a_crowd_then_avoids(spark):
-    values = clustered_values(crowd=10_000)
+    # This crowd costs more to verify than the 137 probes that it takes to avoid it.
+    values = clustered_values(crowd=30_000)
     table = spark.createDataFrame(pa.table({"value": values}))
     plan = pigeonhole.plan_search(table, len(values), 4)
     crowded = [number for number, part in enumerate(plan.parts) if min(part) >= 24]

@@ -40,7 +40,9 @@ class DomainClassifier:
 
     def posteriors(self, texts: pa.Array) -> np.ndarray:
         """One row per text and one column per domain. Each row adds up to 1."""
-        return softmax((trigram_features(texts) @ self.weights).astype(float) + self.bias)
+        # Rounded, because the last digits of a matrix product depend on the other rows in it.
+        scores = (trigram_features(texts).astype(float) @ self.weights).round(6)
+        return softmax(scores + self.bias)
 
 
 def train_domain_classifier(
