@@ -1,7 +1,10 @@
 """Decoding against an exhaustive search, and scoring of disguised insults, which are made up."""
 
+from collections import Counter
 from itertools import product
+from math import log
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
@@ -32,6 +35,35 @@ def test_grams_are_counted_within_framed_words(spark):
     assert counts == twice | {" ": 3, "b": 3, "b ": 3, " b": 1, " b ": 1}
 
 
+def test_accented_letters_and_other_scripts_each_share_a_symbol(spark):
+    counts = dict(rows_of(count_character_grams(documents(spark, [(1, "Éa ña Ж 字")]))))
+    assert counts[" ^a "] == counts[" ? "] == 2
+
+
+def test_the_model_keeps_even_the_rarest_gram_of_a_large_vocabulary(spark):
+    random = Random(0)
+    words = [f" {''.join(random.choices(ascii_lowercase, k=12))} " for _ in range(20_000)]
+    counts = Counter(
+        word[start:end]
+        for word in words
+        for start in range(len(word) - 1)
+        for end in range(start, min(start + ORDER, len(word)) + 1)
+    )
+    model = train_restorer(documents(spark, [(n, "".join(words[n::10])) for n in range(10)]))
+    assert len(model.counts) == len(counts) > 300_000
+
+    for gram in [word[3 : 3 + ORDER] for word in words[:200]] + [" zq", "zzzzz", "abc "]:
+        probability = 1e-4
+        for start in reversed(range(len(gram))):
+            if history := counts[gram[start:-1]]:
+                probability += model.trust * (counts[gram[start:]] / history - probability)
+        assert model.cost(gram) == pytest.approx(-log(probability))
+
+
+def test_a_model_of_no_text_still_decodes(spark):
+    assert train_restorer(documents(spark, [(1, None)])).restore("l0ser") == "loser"
+
+
 @pytest.mark.parametrize(
     "written, meant",
     [

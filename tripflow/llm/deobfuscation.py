@@ -3,15 +3,21 @@
 The written text is taken for the output of a noisy channel. Each written character has a few
 readings, each with a cost, and together they form a lattice. The Viterbi algorithm finds the path
 that is likeliest under those costs and a character language model of the corpus.
+
+The model keeps every gram of the corpus. Its alphabet has 29 symbols, so there can be no more than
+22 million of them, or 255 MB, however large the corpus is.
 """
 
 import re
 import unicodedata
-from collections.abc import Callable, Mapping
+from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from math import inf, log
+from string import ascii_lowercase, digits
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +25,15 @@ from tripflow.llm.documents import text_or_empty
 
 ORDER = 5
 
+# The lattice only offers the letters a to z, so the model needs just one symbol for all accented
+# Latin letters and one for all other scripts.
+_ACCENTED, _FOREIGN = "^", "?"
+_ALPHABET = f" {ascii_lowercase}{_ACCENTED}{_FOREIGN}"
+_FOLDS = {"[\u00df-\u024f\u1e00-\u1eff]": _ACCENTED, f"[^{_ALPHABET}]": _FOREIGN}
+# A gram's code is the number that has its symbols as digits. None is zero, so lengths stay apart.
+_BASE = len(_ALPHABET) + 1
+_DIGITS = (digits + ascii_lowercase)[1:_BASE]
+
 # Digits, symbols and Cyrillic look-alikes, with the letters that they can stand for.
 _STAND_INS = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b",
@@ -47,9 +62,11 @@ _CACHED = 2**18
 
 
 def count_character_grams(docs: DataFrame) -> DataFrame:
-    """The `count` of each `gram` of up to `ORDER` characters in all words, framed by spaces."""
-    words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"\p{L}+"), 0)
-    framed = F.concat(F.lit(" "), "word", F.lit(" "))
+    """The `count` of each `gram` of up to `ORDER` symbols in all words, framed by spaces."""
+    words = F.regexp_extract_all(text_or_empty(), F.lit(r"\p{L}+"), 0)
+    framed = F.concat(F.lit(" "), F.lower("word"), F.lit(" "))
+    for letters, symbol in _FOLDS.items():
+        framed = F.regexp_replace(framed, letters, symbol)
     from_each_place = F.regexp_extract_all(framed, F.lit(f"(?=(.{{2,{ORDER}}}))."), 1)
     prefixes = F.array_distinct(F.array(*(F.left("gram", F.lit(n + 1)) for n in range(ORDER))))
     rows = docs.select(F.explode(words).alias("word")).groupBy("word").count()
@@ -59,11 +76,19 @@ def count_character_grams(docs: DataFrame) -> DataFrame:
     return rows
 
 
-def train_restorer(docs: DataFrame, model_grams: int = 200_000) -> "Restorer":
-    """Count over all of `docs`, and keep the `model_grams` most frequent grams as the model."""
-    grams = count_character_grams(docs).orderBy(F.desc("count"), "gram").limit(model_grams)
-    counts = dict(zip(*grams.toArrow().to_pydict().values()))
-    return Restorer(counts | {"": sum(n for gram, n in counts.items() if len(gram) == 1)})
+def train_restorer(docs: DataFrame) -> "Restorer":
+    """A decoder whose model holds all grams of all of `docs`."""
+    code = F.conv(F.translate("gram", _ALPHABET, _DIGITS), _BASE, 10).cast("int").alias("code")
+    grams = count_character_grams(docs).select(code, "count").toArrow().sort_by("code")
+    codes, counts = grams["code"].to_numpy(), grams["count"].to_numpy()
+    return Restorer(np.insert(codes, 0, 0), np.insert(counts, 0, counts[codes < _BASE].sum()))
+
+
+@lru_cache(maxsize=2**12)
+def _digit(character: str) -> int:
+    for letters, symbol in _FOLDS.items():
+        character = re.sub(letters, symbol, character)
+    return _ALPHABET.index(character) + 1
 
 
 @lru_cache(maxsize=2**12)
@@ -80,11 +105,15 @@ def readings(written: str, repeats_previous: bool) -> list[tuple[str, float]]:
     return options + [("", _REPEAT_COST)] * repeats_previous
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Restorer:
-    """A decoder whose model interpolates all orders, trusting each longer history by `trust`."""
+    """A decoder whose model interpolates all orders, trusting each longer history by `trust`.
 
-    counts: Mapping[str, int]
+    `counts` belong to the rising `codes` of the grams, of which the first is the empty gram.
+    """
+
+    codes: np.ndarray
+    counts: np.ndarray
     trust: float = 0.85
 
     def restore(self, text: str) -> str:
@@ -95,11 +124,13 @@ class Restorer:
 
     def cost(self, gram: str) -> float:
         """The negative log probability of a gram's last character after the ones before it."""
-        probability = 1e-4
-        for start in reversed(range(len(gram))):
-            if history := self.counts.get(gram[start:-1]):
-                seen = self.counts.get(gram[start:], 0) / history
-                probability = self.trust * seen + (1 - self.trust) * probability
+        probability, code = 1e-4, 0
+        for place, character in enumerate(reversed(gram)):
+            code += _digit(character) * _BASE**place
+            if not (history := self._count_cached(code // _BASE)):
+                break
+            seen = self._count_cached(code) / history
+            probability = self.trust * seen + (1 - self.trust) * probability
         return -log(probability)
 
     def decode(self, written: str) -> str:
@@ -123,6 +154,11 @@ class Restorer:
             characters.append(character)
         return "".join(reversed(characters)).rstrip()
 
+    def _count(self, code: int) -> int:
+        codes = self.codes.data
+        place = bisect_left(codes, code, hi=len(codes) - 1)
+        return int(self.counts[place]) if codes[place] == code else 0
+
     def _restore_token(self, token: str) -> str:
         """Most tokens have just one reading and need no search."""
         token = token.strip(_OUTER_PUNCTUATION)
@@ -146,5 +182,9 @@ class Restorer:
     def _cost_cached(self) -> Callable[[str], float]:
         return lru_cache(_CACHED)(self.cost)
 
+    @cached_property
+    def _count_cached(self) -> Callable[[int], int]:
+        return lru_cache(_CACHED)(self._count)
+
     def __reduce__(self) -> tuple:
-        return Restorer, (self.counts, self.trust)
+        return Restorer, (self.codes, self.counts, self.trust)
