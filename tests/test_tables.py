@@ -93,12 +93,29 @@ def test_replace_leaves_no_earlier_row(spark, new_table):
     assert table.read().isEmpty()
 
 
+def test_a_refreshed_table_can_be_read_by_time_and_changed(spark, new_table):
+    table = new_table(METRICS_LAYOUT)
+    table.replace(metrics(spark, metric("07:00", events=7)))
+    assert table.refresh(metrics(spark, *(metric(f"0{n}:00", events=n) for n in range(3)))) == 3
+    assert rows_of(table.read(since=at("01:00")), "events") == [(1,), (2,)]
+    table.upsert(metrics(spark, metric("01:00", events=9)))
+    table.delete(metrics(spark, metric("00:00", events=0)))
+    assert rows_of(table.read(), "events") == [(2,), (9,)]
+
+
+def test_a_refresh_writes_no_file_per_hour_and_frees_the_one_before(spark, tmp_path):
+    table = KeyedFolder(spark, str(tmp_path), METRICS_LAYOUT, reader_grace=timedelta(0))
+    for _ in range(2):
+        table.refresh(metrics(spark, *(metric(f"0{n}:00") for n in range(9))).coalesce(1))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
+
+
 def test_a_failed_write_changes_nothing(spark, new_table):
     table = new_table(METRICS_LAYOUT)
     table.upsert(counts(spark, a=1))
     failing = F.when(F.col("city") == "c", F.raise_error("lost")).otherwise(F.col("events"))
     rows = counts(spark, a=2, b=2, c=2).repartition(3).withColumn("events", failing)
-    for write in (table.replace, table.upsert):
+    for write in (table.replace, table.refresh, table.upsert):
         with pytest.raises((PySparkException, Py4JJavaError)):
             write(rows)
         assert rows_of(table.read(), "city", "events") == [("a", 1)]

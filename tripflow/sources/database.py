@@ -200,6 +200,9 @@ class DatabaseTable:
         with self._staged(self.layout.incoming(rows)) as stage:
             return self._execute(f"TRUNCATE TABLE {self._name}", self._insert_all(stage))[-1]
 
+    def refresh(self, rows: DataFrame) -> int:
+        return self.replace(rows)
+
     def delete(self, rows: DataFrame) -> None:
         values = (name for name in self.layout.schema.names if name not in self.layout.key)
         pairs = ((f'{self._name}."{name}"', f's."{name}"') for name in values)

@@ -87,6 +87,14 @@ class KeyedFolder:
     def replace(self, rows: DataFrame) -> int:
         return self._write_buckets(_BASE, self.layout.incoming(rows), self._snapshot())
 
+    def refresh(self, rows: DataFrame) -> int:
+        """Write no buckets, since only later upserts would repay their shuffle and their files."""
+        before = self._snapshot()
+        commit = self._folder.begin(_BASE, before.next_number)
+        written = self._folder.write(commit, self.layout.incoming(rows))
+        self._supersede(before, commit)
+        return written
+
     def delete(self, rows: DataFrame) -> None:
         self._fold(rows.select(self.layout.schema.names))
 
@@ -113,7 +121,7 @@ class KeyedFolder:
             if commit.kind == _BASE:
                 buckets, base = {}, [commit]
             buckets, changes = buckets | dict.fromkeys(self._listings[commit], commit), []
-            # A base without buckets is empty, or predates them. The next fold deals its rows out.
+            # A base without buckets counts as changes, whose rows the next fold deals out.
             if not buckets:
                 changes.append(commit)
         needed = {*base, *buckets.values(), *changes}
@@ -178,9 +186,12 @@ class KeyedFolder:
         # A bucket that has lost all its rows still needs a folder, to hide its earlier version.
         for bucket in touched:
             Folder(self._spark, self._bucket_path(commit, bucket)).create()
+        self._supersede(before, commit)
+        return written
+
+    def _supersede(self, before: _Snapshot, commit: Commit) -> None:
         self._folder.finish(commit)
         self._folder.retire(sorted(before.needed - self._snapshot().needed), self._reader_grace)
-        return written
 
 
 def _merge_level(commit: Commit) -> int:

@@ -68,6 +68,9 @@ class KeyedTable(Protocol):
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the whole content. Returns their number."""
 
+    def refresh(self, rows: DataFrame) -> int:
+        """Like `replace`, for content that will next be replaced again rather than updated."""
+
     def delete(self, rows: DataFrame) -> None:
         """Take out the rows that equal one of `rows` in every column."""
 

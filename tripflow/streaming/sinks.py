@@ -114,7 +114,7 @@ def replace_all(
     stream: DataFrame, table: KeyedTable, checkpoint: str, run: RunOptions
 ) -> StreamingQuery:
     """After each batch, reload a keyed table with the whole aggregate. No state is released."""
-    return _start_batches(stream, "complete", lambda rows, _: table.replace(rows), checkpoint, run)
+    return _start_batches(stream, "complete", lambda rows, _: table.refresh(rows), checkpoint, run)
 
 
 def append_changes(
