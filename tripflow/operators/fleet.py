@@ -26,6 +26,8 @@ from tripflow.functions.times import (
 )
 from tripflow.operators.series import with_run_start
 
+_SLOTS_AT_ONCE = 4096
+
 
 def _trips(rides: DataFrame, key: str) -> DataFrame:
     """The rides with a known `key` that occupy some time [pickup_ts, dropoff_ts)."""
@@ -34,10 +36,15 @@ def _trips(rides: DataFrame, key: str) -> DataFrame:
 
 
 def _split_at_slots(trips: DataFrame, span: timedelta) -> DataFrame:
-    """One row for each `slot` that a trip reaches into, with its `start` and `end` in there."""
-    last_instant = shift("dropoff_ts", -timedelta(microseconds=1))
-    slots = F.sequence(slot_of("pickup_ts", span), slot_of(last_instant, span))
-    return trips.withColumn("slot", F.explode(slots)).withColumns(
+    """One row for each `slot` that a trip reaches into, with its `start` and `end` in there.
+
+    Slots are listed in stretches, so a dropoff that lies centuries ahead builds no huge array.
+    """
+    last = slot_of(shift("dropoff_ts", -timedelta(microseconds=1)), span)
+    stretches = F.sequence(slot_of("pickup_ts", span), last, F.lit(_SLOTS_AT_ONCE))
+    slots = F.sequence("slot", F.least(F.col("slot") + _SLOTS_AT_ONCE - 1, last))
+    pieces = trips.withColumn("slot", F.explode(stretches)).withColumn("slot", F.explode(slots))
+    return pieces.withColumns(
         {
             "start": F.greatest("pickup_ts", slot_start(F.col("slot"), span)),
             "end": F.least("dropoff_ts", slot_start(F.col("slot") + 1, span)),
