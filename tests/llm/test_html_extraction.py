@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.builders import rows_of
 from tests.llm.corpus import prose, with_clashing_columns
 from tripflow.llm import wrappers
-from tripflow.llm.html_extraction import extract_main_text, main_text
+from tripflow.llm.html_extraction import extract_main_text, infer_wrappers, main_text
 from tripflow.llm.html_tokens import parse_page
 
 PAGE = "page_id long, url string, html string"
@@ -114,8 +114,34 @@ def test_articles_are_found_in_many_layouts(layout):
 
 def test_a_wrapper_stays_small_however_much_its_pages_differ():
     pages = [f"<div class=x{prose(n, 5).replace(' ', '')}>a</div><p>{n}" for n in range(600)]
-    pruned = wrappers.expression(wrappers.pruned(wrapper_of(*pages)))
-    assert pruned.count("</") + pruned.count("#") == wrappers.MAX_TERMS and "<p>#slot</p>" in pruned
+    whole = wrapper_of(*pages)
+    small = wrappers.compacted(whole)
+    assert wrappers.expression(small) == "<page>(<...></...>)?<p>#slot</p></page>"
+    for page in map(parse_page, pages):
+        assert main_text(page, small) == main_text(page, whole)
+
+
+@pytest.mark.parametrize(
+    "entry",
+    ["<li><a href='/{0}'>{1}</a>", "<li class={1}><a href='/{0}'>{1}</a>"],
+    ids=["like entries", "entries with names of their own"],
+)
+def test_an_unmarked_layout_is_aligned_behind_a_long_menu(spark, entry):
+    menu = "".join(entry.format(n, prose(n, 5).replace(" ", "")) for n in range(600))
+    articles = [[prose((n, part), 80) for part in range(2 + n % 3)] for n in range(12)]
+    rows = [
+        (n, f"https://a.example/{n}", f"<ul>{menu}</ul>{unmarked_page(n, article)}")
+        for n, article in enumerate(articles)
+    ]
+    found = rows_of(extract_main_text(spark.createDataFrame(rows, PAGE)), "page_id", "text")
+    assert found == [(n, "\n".join(article)) for n, article in enumerate(articles)]
+
+
+def test_menus_and_furniture_take_few_terms(spark):
+    html = f"<nav>{'<p>a' * 600}</nav><ul>{'<li><a href=x>b</a>' * 600}</ul><p>"
+    pages = spark.createDataFrame([(n, "a.example", f"{html}{n}") for n in range(3)], PAGE)
+    found = wrappers.expression(wrappers.from_json(infer_wrappers(pages).first().wrapper))
+    assert found == "<page><nav></nav><ul>(<li>#fixed</li>)+</ul><p>#slot</p></page>"
 
 
 def test_the_wrapper_finds_the_article_where_the_page_alone_would_not(spark):

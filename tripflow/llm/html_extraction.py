@@ -7,7 +7,7 @@ shorter than an advert.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, reduce
+from functools import lru_cache, partial, reduce
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -61,7 +61,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Per `host`, the `wrapper` as JSON that generalises all its `pages`, in a fixed order."""
 
     def own_wrappers(chunk: pa.RecordBatch) -> Columns:
-        found = (wrappers.to_json(wrappers.page_wrapper(page)) for page in _parsed(chunk))
+        found = (wrappers.to_json(_own_wrapper(page, page)) for page in _parsed(chunk))
         return [chunk["host"], chunk["lane"], [1] * len(chunk), list(found)]
 
     schema = "host string, lane long, pages long, wrapper string"
@@ -73,7 +73,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             rows.withColumns({"order": F.col("lane"), "lane": F.pmod("lane", F.lit(lanes))})
             .repartition("host", "lane")
             .sortWithinPartitions("host", "lane", "order")
-            .mapInArrow(_generalise_lanes, schema)
+            .mapInArrow(partial(_generalise_lanes, is_last=lanes == 1), schema)
         )
     return rows.drop("lane")
 
@@ -101,18 +101,22 @@ def _parsed(chunk: pa.RecordBatch) -> Iterator[Node]:
     return (parse_page(html.decode("utf-8-sig", "replace")) for html in chunk["text"].to_pylist())
 
 
-def _generalise_lanes(batches: Batches) -> Batches:
+def _own_wrapper(node: Node, page: Node) -> Term:
+    """What is inside furniture is never read out, so it needs no terms."""
+    return wrappers.page_wrapper(node, lambda inner: _is_furniture(inner, page))
+
+
+def _generalise_lanes(batches: Batches, is_last: bool) -> Batches:
     """Fold each sorted lane into one wrapper, holding only that and the next few."""
 
     def generalised(first: dict, others: Iterator[dict]) -> dict:
-        wrapper = None
-        for some in batched(others, _WRAPPERS_PER_BATCH):
-            terms = (wrappers.from_json(row["wrapper"]) for row in some)
-            wrapper = wrappers.pruned(wrapper) if wrapper else wrappers.from_json(first["wrapper"])
-            wrapper = reduce(wrappers.generalise, terms, wrapper)
-        if wrapper is None:
+        terms = (wrappers.from_json(row["wrapper"]) for row in others)
+        if (second := next(terms, None)) is None:
             return first
-        return first | {"pages": wrapper.pages, "wrapper": wrappers.to_json(wrapper)}
+        wrapper = wrappers.generalise(wrappers.from_json(first["wrapper"]), second)
+        wrapper = reduce(wrappers.generalise, terms, wrapper)
+        text = wrappers.to_json(wrappers.compacted(wrapper) if is_last else wrapper)
+        return first | {"pages": wrapper.pages, "wrapper": text}
 
     rows = (row for batch in batches for row in batch.drop_columns("order").to_pylist())
     lanes = (generalised(next(own), own) for _, own in groupby(rows, itemgetter("host", "lane")))
@@ -125,7 +129,7 @@ _cached_wrapper = lru_cache(maxsize=128)(wrappers.from_json)
 
 def _extract_chunk(chunk: pa.RecordBatch) -> Columns:
     texts = [
-        main_text(page, _cached_wrapper(wrapper) if wrapper else wrappers.page_wrapper(page))
+        main_text(page, _cached_wrapper(wrapper) if wrapper else _own_wrapper(page, page))
         for page, wrapper in zip(_parsed(chunk), chunk["wrapper"].to_pylist())
     ]
     return [chunk["page_id"], chunk["url"], texts]
@@ -149,7 +153,7 @@ def _match(node: Node, term: Term, page: Node, template_pages: float) -> _Match:
             terms |= dict.fromkeys(map(id, theirs), wrappers.fold(ours))
     children = []
     for child in _without_furniture(node, page):
-        own = terms.get(id(child)) or wrappers.page_wrapper(child)
+        own = terms.get(id(child)) or _own_wrapper(child, page)
         if child.tag == TEXT:
             children.append(_match_text(child, own, node.tag in _PROSE, template_pages))
         else:

@@ -6,10 +6,9 @@ element that one side lacks becomes optional, and a differing number of like ele
 repetition. Elements that keep alternating form one repeated group, in which each is optional.
 """
 
-import heapq
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import reduce
 from itertools import groupby
@@ -19,9 +18,8 @@ from zlib import crc32
 
 from tripflow.llm.html_tokens import TEXT, Node
 
-MAX_TERMS = 1000
-
 _GROUP = "()"
+_GAP = "..."
 _kind = attrgetter("kind")
 
 
@@ -46,12 +44,21 @@ class Term(NamedTuple):
 Part = Term | Node
 
 
-def page_wrapper(node: Node) -> Term:
-    """The wrapper that matches just this page."""
-    children = [page_wrapper(child) for child in node.children]
+def page_wrapper(node: Node, is_furniture: Callable[[Node], bool] = lambda node: False) -> Term:
+    """The wrapper of one whole page. A list of links is a repetition, and furniture one term."""
+    children = []
+    if node.children and not is_furniture(node):
+        for _, run in groupby(node.children, _kind):
+            nodes = list(run)
+            terms = [page_wrapper(child, is_furniture) for child in nodes]
+            children += [fold(terms)] if all(map(_is_menu_entry, nodes)) else terms
     return Term(node.kind, children, crc32(node.text.encode()), node.chars, node.link_chars)
 
 
+def _is_menu_entry(node: Node) -> bool:
+    return node.tag == "li" and all(child.link_chars == child.chars for child in node.children)
+
+
 def generalise(one: Term, other: Term, same_pages: bool = False) -> Term:
     """A term that matches what either does. Repeats within a page share their pages."""
     children = []
@@ -127,25 +134,21 @@ def _pair_runs(ours: list, theirs: list) -> Iterator[tuple[str, list, list]]:
             yield from ((key, [], run) for key, run in right)
 
 
-def pruned(wrapper: Term) -> Term:
-    """The `MAX_TERMS` terms that most pages have, so that a wrapper does not grow with its site."""
-    waiting, kept = [(0, (), wrapper)], set()
-    while waiting and len(kept) < MAX_TERMS:
-        _, path, term = heapq.heappop(waiting)
-        kept.add(path)
-        for place, child in enumerate(term.children):
-            heapq.heappush(waiting, (-child.pages, (*path, place), child))
+def compacted(wrapper: Term) -> Term:
+    """A finished wrapper with one gap for each stretch of elements that were met only once.
 
-    def copy(path: tuple[int, ...], term: Term) -> Term:
-        children = (((*path, place), child) for place, child in enumerate(term.children))
-        return term._replace(children=[copy(*child) for child in children if child[0] in kept])
-
-    return copy((), wrapper)
+    Such a term is what `page_wrapper` makes of its element, so its page can supply it again. Names
+    that differ on every page would otherwise make the wrapper grow with its site.
+    """
+    kinds = Counter(map(_kind, wrapper.children))
+    children = []
+    for once, terms in groupby(wrapper.children, lambda t: t.matches == kinds[t.kind] == 1):
+        children += [Term(_GAP, [], None, 0, 0, optional=True)] if once else map(compacted, terms)
+    return wrapper._replace(children=children)
 
 
 def to_json(wrapper: Term) -> str:
-    text = json.dumps(wrapper, separators=(",", ":"))
-    return text if text.count('["') <= MAX_TERMS else to_json(pruned(wrapper))
+    return json.dumps(wrapper, separators=(",", ":"))
 
 
 def from_json(text: str) -> Term:
