@@ -59,6 +59,25 @@ def test_items_are_found_if_their_slots_are_filled_consistently(docs, benchmark,
     assert sorted(found) == [(number, leak) for number, (_, leak) in enumerate(CASES) if leak]
 
 
+@pytest.mark.parametrize("broadcast_windows", [0, 1000])
+def test_exact_copies_are_found_however_many_slots_they_have(spark, broadcast_windows):
+    items = [
+        "Find the median of 12, 45, 7, 88, 23, 56, 91, 34, 67, 19, 72, 5, 41, 60.",
+        "What is 348 * 27 + 15?",
+        "Who directed Star Wars Episode Five?",
+        "12 + 30 = 42",
+        "why do glaciers look blue?",
+    ]
+    cases = (str, str.lower, str.upper, str.title)
+    copies = [(case(item), [(n, 1.0, False)]) for n, item in enumerate(items) for case in cases]
+    others = [("What is 11 * 12 + 13?", []), ("Who directed Blue Moon Part Two?", [])]
+    texts, expected = zip(*copies, *others)
+    docs = documents(spark, [(n, f"{prose(n)} {text} {prose(-n)}") for n, text in enumerate(texts)])
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    result = find_leaks(docs, benchmark, LeakRules(broadcast_windows=broadcast_windows))
+    assert [row.leaks for row in result.orderBy("doc_id").collect()] == list(expected)
+
+
 def test_only_the_leaking_rows_go_even_without_an_id_of_their_own(spark, benchmark):
     leaking = [(None, PASSAGE), (-6, f"{prose('long', 40_000)} {QUESTION}"), *[(1, PASSAGE)] * 2]
     clean, mixed = (

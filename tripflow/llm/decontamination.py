@@ -3,8 +3,10 @@
 Texts are reduced to templates, in which "Ann walks 3 miles" and "Bob walks 12 km" both read
 "<name> walks <number> <unit>". Windows of the two sides' templates meet in a hash join. Matches on
 one diagonal form an alignment, which counts only if it fills the item's slots consistently.
+Windows also meet by their lower-cased tokens, so a word-for-word copy is found whatever its slots.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,9 +47,10 @@ class LeakRules:
     """When an overlap is a leak.
 
     Matching windows of `window` tokens must cover `min_share` of an item or `enough_tokens` of it.
-    A shorter item is one window. A window with fewer than `min_literals` tokens outside slots would
-    match anything and is not searched. `min_consistency` is the least ratio of distinct slot values
-    to their distinct pairings with the other side's; 1 demands that each is always replaced alike.
+    A shorter item is one window. The template of a window with fewer than `min_literals` tokens
+    outside slots would match anything, so it is only searched word for word. `min_consistency` is
+    the least ratio of distinct slot values to their distinct pairings with the other side's; 1
+    demands that each is always replaced alike.
     """
 
     window: int = 8
@@ -106,8 +109,25 @@ def template(text: Column) -> Column:
     )
 
 
-def _window_hash(width: int) -> Column:
-    return F.xxhash64(*(F.get("shapes", F.col("start") + place) for place in range(width)))
+def _with_window_hashes(windows: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Add the hashes `of_tokens` and `of_shapes`, which are equal for a window without slots."""
+
+    def hashed(array: str, width: int) -> Column:
+        values = (F.get(array, F.col("start") + place) for place in range(width))
+        return F.when(F.col("width") == width, F.xxhash64(*values))
+
+    return windows.withColumns(
+        {
+            f"of_{array}": F.coalesce(*(hashed(array, width) for width in widths))
+            for array in ("tokens", "shapes")
+        }
+    )
+
+
+def _each_hash() -> Column:
+    """A row for either hash of a window. The second is null if it would repeat the first."""
+    of_tokens, of_shapes = F.col("of_tokens"), F.col("of_shapes")
+    return F.explode(F.array(of_tokens, F.when(of_shapes != of_tokens, of_shapes)))
 
 
 def _in_window(array: str, width: Column | int) -> Column:
@@ -115,7 +135,7 @@ def _in_window(array: str, width: Column | int) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The items' searchable windows, also without names, as a copy in one case shows none."""
+    """The items' windows, also without names, as a copy in one case shows none."""
     text = text_or_empty()
     forms = benchmark.select(
         "item_id", F.inline(F.array_distinct(F.array(template(text), template(F.lower(text)))))
@@ -124,18 +144,23 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     windows = forms.select(
         "*", width.alias("width"), F.explode(indexes(F.size("tokens") - width + 1)).alias("start")
     ).where(F.col("width") > 0)
-    hashes = F.array(*map(_window_hash, range(1, rules.window + 1)))
-    literals = F.filter("item_shapes", lambda shape: ~shape.startswith("<"))
-    return windows.select(
+    literals = F.filter(_in_window("shapes", F.col("width")), lambda shape: ~shape.startswith("<"))
+    searched = (
+        _with_window_hashes(windows, range(1, rules.window + 1))
+        .withColumn("of_shapes", F.when(F.size(literals) >= rules.min_literals, F.col("of_shapes")))
+        .withColumn("window", _each_hash())
+        .where(F.col("window").isNotNull())
+    )
+    return searched.select(
         "item_id",
         F.xxhash64("tokens", "shapes").alias("form"),
         F.size("tokens").alias("item_tokens"),
         "width",
-        F.element_at(hashes, F.col("width")).alias("window"),
+        "window",
         F.col("start").alias("item_start"),
         _in_window("tokens", F.col("width")).alias("asked"),
         _in_window("shapes", F.col("width")).alias("item_shapes"),
-    ).where(F.size(literals) >= rules.min_literals)
+    )
 
 
 def _matching_windows(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
@@ -148,17 +173,15 @@ def _matching_windows(docs: DataFrame, items: DataFrame, rules: LeakRules) -> Da
     known = items.select("window").distinct()
     if sum(counts.values()) <= rules.broadcast_windows:
         known = F.broadcast(known)
-    window = F.coalesce(*(F.when(F.col("width") == width, _window_hash(width)) for width in widths))
-    return (
+    windows = (
         docs.select(*key_columns(), F.inline(F.array(template(text_or_empty()))))
         .withColumn("width", F.explode(F.lit(widths)))
         .withColumn("start", F.explode(indexes(F.size("tokens") - F.col("width") + 1)))
-        .select(
-            *KEY,
-            "start",
-            window.alias("window"),
-            _in_window("tokens", F.col("width")).alias("given"),
-        )
+    )
+    return (
+        _with_window_hashes(windows, widths)
+        .withColumn("window", _each_hash())
+        .select(*KEY, "start", "window", _in_window("tokens", F.col("width")).alias("given"))
         .join(known, "window", "left_semi")
     )
 
