@@ -34,7 +34,26 @@ def test_random_strings_after_sensitive_words_are_novel(spark):
     keys = [base64.b64encode(random.randbytes(size)).decode() for size in range(12, 200, 3)]
     keys += [random.randbytes(size).hex().upper() for size in range(8, 80, 2)]
     texts = [f"{prose(key)}\n{random.choice(forms).format(key)} {prose(0)}" for key in keys]
-    assert findings(spark, texts) == [[("novel", key)] for key in keys]
+    every_copy = [[("novel", key)] * text.count(key) for key, text in zip(keys, texts)]
+    assert findings(spark, texts) == every_copy
+
+
+def test_every_string_of_a_sensitive_line_or_block_is_measured(spark):
+    # Random bytes, made up for this test.
+    keys = [base64.b64encode(Random(seed).randbytes(48)).decode() for seed in range(26)]
+    one, two, body = *keys[:2], "\n".join(keys)
+    cases = {
+        f'tokens = ["{one}", "{two}"]': [one, two],
+        f'password = decrypt_with_default("{one}")': [one],
+        f"the password, {prose(1, 20)}, is {one}": [one],
+        f'tokens = [\r\n    "{one}",\r\n    "{two}"\r\n]\r\nchecksum {keys[2]}': [one, two],
+        f"secrets:\n- {one}\n- {two}\nchecksum: {keys[2]}": [one, two],
+        f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----": keys,
+    }
+    found = findings(spark, [f"{prose(0)}\n{text}" for text in cases])
+    assert [[text for kind, text in spans if kind == "novel"] for spans in found] == [
+        *cases.values()
+    ]
 
 
 def test_names_placeholders_and_harmless_noise_are_not(spark):

@@ -42,11 +42,17 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _LONG_CUES = "password|passwd|passphrase|secret|token|credential|apikey|authorization|bearer"
 _SHORT_CUES = "key|pwd|auth"
-_CANDIDATE = re.compile(
-    rf"""(?: (?i:{_LONG_CUES}) | (?: (?<![A-Za-z]) | (?=[A-Z][a-z]) ) (?i:{_SHORT_CUES}) (?![a-z]) )
-         \w{{0,64}}+ [^\n]{{1,48}}? (?<![\w+/.-]) (?P<value> [\w+/.-]{{16,}}+ ={{0,2}} )""",
+_SENSITIVE_WORD = re.compile(
+    rf"(?i:{_LONG_CUES}) | (?: (?<![A-Za-z]) | (?=[A-Z][a-z]) ) (?i:{_SHORT_CUES}) (?![a-z])",
     re.ASCII | re.VERBOSE,
 )
+_LONG_STRING = re.compile(r"(?<![\w+/.-])[\w+/.-]{16,}+={0,2}", re.ASCII)
+# A statement goes on after a line that ends open, and into a line that does not start anew.
+_OPEN_ENDS = (*":=,([{|>+-\\", '"""', "'''")
+_BLOCK_LINE = re.compile(
+    r"""[\t\x20] | \r?$ | [-"'] | [\w+/.-]++={0,2}\r?$ | (?:Proc-Type|DEK-Info|Version|Comment):""",
+    re.ASCII | re.MULTILINE | re.VERBOSE,
+)
 _WORTH_A_LOOK = f"(?i:{_LONG_CUES}|{_SHORT_CUES})|{_ACCESS.pattern}|{_HEX.pattern}"
 
 # How the words of a name are joined is no novelty.
@@ -69,10 +75,11 @@ def scan_secrets(docs: DataFrame, rules: NoveltyRules = NoveltyRules()) -> DataF
 
     Positions count code points, and ends are exclusive. `assign` is a whole assignment of six or
     more characters to a sensitive name, `access` a cloud access key id, and `hex` 24 or more
-    lower-case hex digits. `novel` is a string of 16 or more characters shortly after a sensitive
-    word that zstandard cannot compress, given the text around it and a dictionary of identifiers.
-    Kinds may overlap. Null and empty texts have no spans; long ones are scanned in full. Rows are
-    scanned one by one, so null and repeated ids do not matter.
+    lower-case hex digits. `novel` is any string of 16 or more characters that follows a sensitive
+    word, on its line or in the block that the line opens, and that zstandard cannot compress, given
+    the text around it and a dictionary of identifiers. Kinds may overlap. Null and empty texts have
+    no spans; long ones are scanned in full. Rows are scanned one by one, so null and repeated ids
+    do not matter.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
     dictionary = identifier_dictionary(texts, rules)
@@ -131,12 +138,33 @@ def _texts_to_scan(chunk: pa.RecordBatch) -> list[str]:
     return [text.decode(errors="replace") for text in texts]
 
 
+def _sensitive_stretches(text: str) -> Iterator[tuple[int, int]]:
+    """From each sensitive word to the end of its line, or of the block that the line opens.
+
+    A block is a list, an indented value or the body of a key. Stretches do not overlap.
+    """
+
+    def line_end(place: int) -> int:
+        return text.find("\n", place) + 1 or len(text)
+
+    end = 0
+    while word := _SENSITIVE_WORD.search(text, end):
+        start, end, in_block = word.end(), line_end(word.end()), False
+        while end < len(text) and (
+            text[start:end].rstrip().endswith(_OPEN_ENDS)
+            or (in_block and _BLOCK_LINE.match(text, end))
+        ):
+            start, end, in_block = end, line_end(end), True
+        yield word.end(), end
+
+
 def _candidates(text: str, context_chars: int) -> Iterator[tuple[tuple[int, int], str]]:
     """Each candidate's span and surroundings.
 
     Candidates and quoted copies are cut from the latter, or a key given twice would explain itself.
     """
-    spans = [match.span("value") for match in _CANDIDATE.finditer(text)]
+    stretches = _sensitive_stretches(text)
+    spans = [match.span() for ends in stretches for match in _LONG_STRING.finditer(text, *ends)]
     edges = [0, *(edge for span in spans for edge in span), len(text)]
     rest, cut = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])), 0
     for start, end in spans:
