@@ -110,6 +110,20 @@ def test_disguised_insults_score_like_plain_ones_and_odd_rows_score_low(spark):
     assert all(0 < scores[row[0]] < 0.1 for row in odd_rows())
 
 
+def test_every_word_of_a_rich_abusive_vocabulary_counts(spark):
+    # Random letters, made up for this test, stand for 600 different insults.
+    random = Random(0)
+    insults = ["".join(random.sample(ascii_lowercase, 8)) for _ in range(600)]
+    abuse = [" ".join(insults[start : start + 3]) for start in range(0, 600, 3)]
+    endings = abuse * 4 + ["good you good"] * 2400
+    known = [(n, f"{prose(n, 20)} {ending}") for n, ending in enumerate(endings)]
+    unseen = [(-n, f"{prose(-n, 20)} {ending}") for n, ending in enumerate(["good", *abuse], 1)]
+    labels = spark.createDataFrame([(n, int(n < 800)) for n, _ in known], "doc_id long, toxic int")
+    scores = dict(rows_of(score_toxicity(documents(spark, known + unseen), labels)))
+    assert scores[-1] < 0.1
+    assert min(scores[number] for number, _ in unseen[1:]) > 0.5
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     labels = spark.createDataFrame([(0, 0), (1, 0)], "doc_id long, toxic int")
     scores = score_toxicity(documents(spark, examples()[:3]), labels)

@@ -25,6 +25,8 @@ from tripflow.scratch import workspace
 
 # A cue is so many first characters of a word and the space after it.
 _SHORTEST_CUE, _LONGEST_CUE = 3, 16
+# Twice the log likelihood ratio from which a cue's lean is significant, at the 5% level.
+_SIGNIFICANT = 3.84
 _SPARSITY = 0.1
 _RIDGE = 0.5
 _ITERATIONS = 500
@@ -66,9 +68,7 @@ class CueModel:
         return float(sigmoid(self.bias + self.weights[numbers] @ found))
 
 
-def score_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_cues: int = 500
-) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> DataFrame:
     """Per row: `doc_id` and a `score` from 0 to 1, which rests on the whole text and nothing else.
 
     The language model is counted over all of `docs`. The classifier learns from at most
@@ -80,7 +80,7 @@ def score_toxicity(
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
     restorer = context.broadcast(train_restorer(docs))
-    model = context.broadcast(_train(texts, labels, restorer, max_examples, max_cues))
+    model = context.broadcast(_train(texts, labels, restorer, max_examples))
 
     def score(chunk: pa.RecordBatch) -> Columns:
         return [chunk["doc_id"], [*map(model.value.score, _restored(chunk, restorer.value))]]
@@ -92,9 +92,7 @@ def _restored(chunk: pa.RecordBatch, restorer: Restorer) -> list[str]:
     return [restorer.restore(text.decode(errors="replace")) for text in chunk["text"].to_pylist()]
 
 
-def _train(
-    texts: DataFrame, labels: DataFrame, restorer: Broadcast, max_examples: int, max_cues: int
-) -> CueModel:
+def _train(texts: DataFrame, labels: DataFrame, restorer: Broadcast, max_examples: int) -> CueModel:
     def restore(chunk: pa.RecordBatch) -> Columns:
         return [chunk["doc_id"], chunk["toxic"], _restored(chunk, restorer.value)]
 
@@ -113,7 +111,7 @@ def _train(
     with workspace(texts.sparkSession, "toxicity") as store:
         labelled = texts.join(F.broadcast(sample), "doc_id")
         examples = store(map_chunks(labelled, restore, "doc_id long, toxic boolean, text string"))
-        log_ratios = _telling_cues(store(_cue_totals(examples)), max_cues)
+        log_ratios = _telling_cues(store(_cue_totals(examples)))
         cues = Cues(list(log_ratios))
         schema = "doc_id long, toxic boolean, cues array<int>, strengths array<float>"
         # One text per id keeps the bound even where many rows share an id.
@@ -156,8 +154,11 @@ def _cue_totals(examples: DataFrame) -> DataFrame:
     )
 
 
-def _telling_cues(totals: DataFrame, limit: int) -> Mapping[str, float]:
-    """The cues that lean to toxic examples most surely, with how far they do as log odds."""
+def _telling_cues(totals: DataFrame) -> Mapping[str, float]:
+    """All cues that lean significantly to toxic examples, with how far they do as log odds.
+
+    The sample bounds their number, and the elastic net chooses among them.
+    """
     chance = totals.agg(F.sum("in_toxic") / F.sum(F.col("in_toxic") + F.col("in_clean"))).first()[0]
     if not chance or chance == 1:
         return {}
@@ -168,7 +169,8 @@ def _telling_cues(totals: DataFrame, limit: int) -> Mapping[str, float]:
     )
     lean = F.log((toxic / chance + 1) / (clean / (1 - chance) + 1))
     telling = totals.where((F.col("toxic_examples") > 1) & (lean > 0))
-    return dict(telling.orderBy(log_likelihood_ratio.desc(), "cue").select("cue", lean).take(limit))
+    significant = telling.where(2 * log_likelihood_ratio >= _SIGNIFICANT)
+    return dict(sorted(significant.select("cue", lean).collect()))
 
 
 def _fit_logistic(examples: pa.Table, scales: np.ndarray) -> tuple[np.ndarray, float]:
