@@ -1,5 +1,6 @@
 """The helpers that split large groups must give what the plain, single-task way gives."""
 
+import math
 from datetime import timedelta
 from random import Random
 
@@ -11,7 +12,7 @@ from tests.builders import at, borders, ride, rides, rows_of
 from tests.comparison import assert_same_rows
 from tripflow.operators.graphs import connected_components, nearest_sources
 from tripflow.operators.lookup import join_lookup
-from tripflow.operators.ranking import with_position
+from tripflow.operators.ranking import top_of_few_groups, top_per_group, top_per_task, with_position
 from tripflow.operators.series import over_trailing_rows, over_trailing_time
 from tripflow.session import session_settings
 from tripflow.sources.files import stream_files
@@ -68,6 +69,28 @@ def test_positions_run_on_across_partitions(spark):
     assert_same_rows(numbered, rows.withColumn("sort_position", position))
 
 
+@pytest.mark.parametrize("limit", [1, 7, 40, 1000])
+@pytest.mark.parametrize(("way", "sorted_by"), [("ascending", F.asc), ("descending", F.desc)])
+def test_few_groups_rank_ties_nulls_and_nan_as_a_window_does(spark, way, sorted_by, limit):
+    random = Random(3)
+    scores = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1.5]
+    choices = [None, 2**62, 2**62 + 1], scores, [None, "", "a", "a ", "B", "Ł", "ｚ", "😀"]
+    records = [(number, *map(random.choice, choices)) for number in range(900)]
+    rows = spark.createDataFrame(records, "id long, key long, score double, city string")
+    order = {"score": way, "city": "ascending", "id": "descending"}
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 16}):
+        found = rows_of(top_of_few_groups(rows.coalesce(2), "key", order, limit, "n"), "id", "n")
+    plain = top_per_group(rows, ["key"], [sorted_by("score"), "city", F.desc("id")], limit, "n")
+    assert found == rows_of(plain, "id", "n")
+
+
+def test_a_task_passes_on_only_the_leading_rows_of_each_group(spark):
+    number = F.col("id")
+    rows = spark.range(150_000, numPartitions=3).where(number < 100_000)
+    kept = top_per_task(rows.withColumn("key", number % 3), "key", {"id": "descending"}, 2)
+    assert rows_of(kept, "id") == [(n,) for end in (50_000, 100_000) for n in range(end - 6, end)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("broadcast_rows", [3, 1000])
 def test_lookup_joins_are_the_same_on_either_side_of_the_size_check(spark, how, broadcast_rows):

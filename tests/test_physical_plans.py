@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from tests.builders import at, metric, metrics, ride, rides
+from tripflow.models import metric_text
 from tripflow.plans import dashboard, reports, topic
 from tripflow.plans.catalog import all_queries
 from tripflow.sources.archive import append_to_archive, read_archive_day
@@ -69,3 +70,11 @@ def test_the_lookback_is_applied_before_a_tables_changes_are_merged(spark, tmp_p
     for start in ("00:00", "00:01"):
         table.upsert(metrics(spark, metric(start)))
     assert "GreaterThanOrEqual(window_start" in plan_of(table.read(since=at("00:01")))
+
+
+def test_a_search_does_not_sort_all_its_scored_windows(spark, tmp_path):
+    index = KeyedFolder(spark, str(tmp_path), metric_text.EMBEDDING_LAYOUT)
+    metric_text.index_windows(metrics(spark, metric("00:00"), metric("00:01", events=9)), index)
+    plan = plan_of(metric_text.search_windows(index.read(), {0: "When was it busy?"}))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert steps.index("BroadcastHashJoin") < steps.index("MapInArrow") < steps.index("Sort")

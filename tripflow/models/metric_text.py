@@ -21,7 +21,7 @@ from tripflow.functions.amounts import finite
 from tripflow.functions.times import DAY, MINUTE, clock_label, seconds_between, slot_of, utc_date
 from tripflow.models.wording import interpret
 from tripflow.operators.lookup import join_lookup
-from tripflow.operators.ranking import top_per_group
+from tripflow.operators.ranking import top_of_few_groups
 from tripflow.sources.keyed import KeyedTable, TableLayout
 
 DIMENSIONS = 2**24
@@ -59,6 +59,12 @@ _MEASURED = ("rate", "avg_fare", "avg_duration_sec")
 _LOCAL_WEIGHT = 1e-4
 _COMMON_SHARE = 0.9
 _ANY_WINDOW = -1
+_BEST_FIRST = {
+    "score": "descending",
+    "window_start": "descending",
+    "city": "ascending",
+    "window_end": "ascending",
+}
 
 
 def _compared(measure: str, below: str, usual: str, above: str) -> Column:
@@ -190,11 +196,9 @@ def search_windows(
         .select("vector", *shown, (word_score + level / (1 + F.abs(level))).alias("score"))
         .where(F.col("score") > 0)
     )
-    order = [F.desc("score"), F.desc("window_start"), "city", "window_end"]
     meaning = F.xxhash64("vector").alias("meaning")
-    best = top_per_group(
-        hits.select(meaning, *shown, "score"), ["meaning"], order, limit, position="sort_position"
-    )
+    scored = hits.select(meaning, *shown, "score")
+    best = top_of_few_groups(scored, "meaning", _BEST_FIRST, limit, position="sort_position")
     return best.join(asked.select(meaning, "question_id", "question"), "meaning").select(
         "question_id", "question", "sort_position", *shown, "score"
     )

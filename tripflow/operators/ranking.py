@@ -1,12 +1,18 @@
 """Positions in an order, without sorting everything in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from typing import Literal
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.scratch import materialize
 
+Order = Mapping[str, Literal["ascending", "descending"]]
+
 
 def with_position(
     rows: DataFrame, order: Sequence[Column | str], name: str = "sort_position"
@@ -47,3 +53,49 @@ def top_per_group(
     if position:
         best = best.withColumn(position, F.col("_place").cast("long"))
     return best.drop("_place")
+
+
+def top_of_few_groups(
+    rows: DataFrame, key: str, order: Order, limit: int, position: str | None = None
+) -> DataFrame:
+    """`top_per_group` for a bounded number of groups, however many rows they have.
+
+    There, each task sorts all its rows before it applies the limit. Here it holds only a few
+    batches and the leading rows so far, and just those are sorted in the end.
+    """
+    columns = [F.asc(name) if way == "ascending" else F.desc(name) for name, way in order.items()]
+    return top_per_group(top_per_task(rows, key, order, limit), [key], columns, limit, position)
+
+
+def top_per_task(rows: DataFrame, key: str, order: Order, limit: int) -> DataFrame:
+    """The first `limit` rows that each task has of each group, found in one pass."""
+
+    def criteria(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, str]]:
+        """Spark ranks null below and NaN above every value, whereas Arrow puts both last."""
+        for name, way in order.items():
+            if batch[name].null_count:
+                yield batch[name].is_valid(), way
+            if pa.types.is_floating(batch[name].type):
+                yield batch[name].is_nan(), way
+            yield batch[name], way
+
+    def leading(batch: pa.RecordBatch) -> pa.RecordBatch:
+        groups = batch[key].dictionary_encode(null_encoding="encode").indices
+        values, ways = zip((groups, "ascending"), *criteria(batch), strict=True)
+        by = {str(number): way for number, way in enumerate(ways)}
+        ranked = pc.sort_indices(pa.record_batch([*values], [*by]), [*by.items()])
+        runs = groups.take(ranked).to_numpy()
+        places = np.arange(len(runs)) - np.searchsorted(runs, runs)
+        return batch.take(ranked.filter(places < limit))
+
+    def keep_leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            # Waiting until new rows outnumber the kept ones keeps the sorts cheap for any limit.
+            if sum(map(len, held)) > 2 * len(held[0]):
+                held = [leading(pa.concat_batches(held))]
+        if held:
+            yield leading(pa.concat_batches(held))
+
+    return rows.mapInArrow(keep_leading, rows.schema)
