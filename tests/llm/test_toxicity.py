@@ -1,5 +1,6 @@
 """Decoding against an exhaustive search, and scoring of disguised insults, which are made up."""
 
+import re
 from collections import Counter
 from itertools import product
 from math import log
@@ -10,6 +11,7 @@ import pytest
 
 from tests.builders import rows_of
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tests.test_physical_plans import plan_of
 from tripflow.llm.deobfuscation import ORDER, count_character_grams, readings, train_restorer
 from tripflow.llm.toxicity import score_toxicity
 
@@ -40,6 +42,24 @@ def test_accented_letters_and_other_scripts_each_share_a_symbol(spark):
     assert counts[" ^a "] == counts[" ? "] == 2
 
 
+def test_grams_are_counted_without_shuffling_words(spark):
+    plan = plan_of(count_character_grams(documents(spark, examples())))
+    assert re.findall(r"hashpartitioning\((\w+)", plan) == ["gram", "gram"]
+
+
+def test_grams_of_odd_rows_equal_a_plain_count(spark):
+    rows = [*odd_rows(), (1, "A ab abc ABCD abcde abcdef İz \u212aelvin Straße ЖУК 𝒜b l'été")]
+    expected = Counter()
+    for word in re.findall(r"[^\W\d_]+", " ".join(row[1] or "" for row in rows)):
+        word = re.sub("[^ a-z^]", "?", re.sub("[ß-ɏ]", "^", f" {word.lower()} "))
+        expected.update(
+            word[start:end]
+            for start in range(len(word) - 1)
+            for end in range(start + 1, min(start + ORDER, len(word)) + 1)
+        )
+    assert dict(rows_of(count_character_grams(documents(spark, rows)))) == expected
+
+
 def test_the_model_keeps_even_the_rarest_gram_of_a_large_vocabulary(spark):
     random = Random(0)
     words = [f" {''.join(random.choices(ascii_lowercase, k=12))} " for _ in range(20_000)]

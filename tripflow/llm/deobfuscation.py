@@ -18,7 +18,7 @@ from math import inf, log
 from string import ascii_lowercase, digits
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.documents import text_or_empty
@@ -61,19 +61,41 @@ _LATIN = re.compile("[a-z]")
 _CACHED = 2**18
 
 
-def count_character_grams(docs: DataFrame) -> DataFrame:
-    """The `count` of each `gram` of up to `ORDER` symbols in all words, framed by spaces."""
-    words = F.regexp_extract_all(text_or_empty(), F.lit(r"\p{L}+"), 0)
-    framed = F.concat(F.lit(" "), F.lower("word"), F.lit(" "))
+def _framed(word: Column) -> Column:
+    """A word in the model's symbols, between spaces. An ASCII word has nothing to fold."""
+    folded = lowered = F.lower(word)
     for letters, symbol in _FOLDS.items():
-        framed = F.regexp_replace(framed, letters, symbol)
-    from_each_place = F.regexp_extract_all(framed, F.lit(f"(?=(.{{2,{ORDER}}}))."), 1)
+        folded = F.regexp_replace(folded, letters, symbol)
+    is_ascii = F.length(word) == F.octet_length(word)
+    return F.concat(F.lit(" "), F.when(is_ascii, lowered).otherwise(folded), F.lit(" "))
+
+
+def _windows(docs: DataFrame) -> DataFrame:
+    """Every `gram` of exactly `ORDER` symbols in the framed words. A shorter word stays whole."""
+    words = F.regexp_extract_all(text_or_empty(), F.lit(r"\p{L}+"), 0)
+    starts = F.sequence(F.lit(1), F.greatest(F.length("word") - ORDER + 1, F.lit(1)))
+    # Each symbol is one byte. Cut as a string, a long word would be walked anew for every window.
+    return (
+        docs.select(F.explode(words).alias("word"))
+        .select(_framed(F.col("word")).cast("binary").alias("word"))
+        .select("word", F.explode(starts).alias("start"))
+        .select(F.substring("word", F.col("start"), ORDER).cast("string").alias("gram"))
+    )
+
+
+def count_character_grams(docs: DataFrame) -> DataFrame:
+    """The `count` of each `gram` of up to `ORDER` symbols in all words, framed by spaces.
+
+    Tasks exchange counts of windows, which the alphabet bounds, and never their vocabularies. Each
+    gram is the beginning of a window, or of an ending of a word's last window.
+    """
+    endings = F.regexp_extract_all("gram", F.lit("(?=(.{2,}))."), 1)
+    from_each_place = F.when(F.col("gram").endswith(" "), endings).otherwise(F.array("gram"))
     prefixes = F.array_distinct(F.array(*(F.left("gram", F.lit(n + 1)) for n in range(ORDER))))
-    rows = docs.select(F.explode(words).alias("word")).groupBy("word").count()
+    rows = _windows(docs).groupBy("gram").count()
     for grams in (from_each_place, prefixes):
         rows = rows.select(F.explode(grams).alias("gram"), "count")
-        rows = rows.groupBy("gram").agg(F.sum("count").alias("count"))
-    return rows
+    return rows.groupBy("gram").agg(F.sum("count").alias("count"))
 
 
 def train_restorer(docs: DataFrame) -> "Restorer":
