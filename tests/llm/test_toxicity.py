@@ -47,6 +47,21 @@ def test_grams_are_counted_without_shuffling_words(spark):
     assert re.findall(r"hashpartitioning\((\w+)", plan) == ["gram", "gram"]
 
 
+def test_repeated_words_are_tallied_before_they_are_cut_up(spark):
+    docs = documents(spark, [(number, "ab  ab\nb " * 10_000) for number in range(120)])
+    grams = count_character_grams(docs.coalesce(1))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(grams), re.MULTILINE)
+    assert steps.index("MapInArrow") < steps.index("Generate")
+    counts = dict(rows_of(grams))
+    assert (counts[" ab "], counts[" b "]) == (2_400_000, 1_200_000)
+
+
+def test_broken_utf8_separates_words(spark):
+    # The corrupted bytes are made up for this test.
+    docs = spark.createDataFrame([(b"ab\xc3 ab\xffab \xa9ab",)], "text binary")
+    assert dict(rows_of(count_character_grams(docs)))[" ab "] == 4
+
+
 def test_grams_of_odd_rows_equal_a_plain_count(spark):
     rows = [*odd_rows(), (1, "A ab abc ABCD abcde abcdef İz \u212aelvin Straße ЖУК 𝒜b l'été")]
     expected = Counter()

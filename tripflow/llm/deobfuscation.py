@@ -14,14 +14,18 @@ from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from itertools import batched
 from math import inf, log
 from string import ascii_lowercase, digits
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.documents import text_or_empty
+from tripflow.llm.batches import Batches, Columns, map_chunks, text_chunks
+from tripflow.llm.documents import text_bytes, text_or_empty
 
 ORDER = 5
 
@@ -59,6 +63,7 @@ _LONG_RUN = re.compile(r"(.)\1{2,}")
 _BRANCHES = re.compile(rf"[{re.escape(''.join(_STAND_INS) + _SPACERS)}]|(.)\1\1")
 _LATIN = re.compile("[a-z]")
 _CACHED = 2**18
+_CHUNKS_PER_TALLY = 32
 
 
 def _framed(word: Column) -> Column:
@@ -70,16 +75,35 @@ def _framed(word: Column) -> Column:
     return F.concat(F.lit(" "), F.when(is_ascii, lowered).otherwise(folded), F.lit(" "))
 
 
-def _windows(docs: DataFrame) -> DataFrame:
-    """Every `gram` of exactly `ORDER` symbols in the framed words. A shorter word stays whole."""
+def _token_tallies(docs: DataFrame) -> DataFrame:
+    """Each `text` between spaces with its `count`, tallied per 8 MB or so and without a shuffle.
+
+    Most of a text is made of frequent words, which then need to be cut up only once per tally.
+    """
+
+    def chunks(batches: Batches) -> Batches:
+        for batch in batches:
+            yield from map(pa.concat_batches, batched(text_chunks([batch]), _CHUNKS_PER_TALLY))
+
+    def tally(chunk: pa.RecordBatch) -> Columns:
+        return pc.split_pattern(chunk["text"], " ").flatten().value_counts().flatten()
+
+    return map_chunks(docs.select(text_bytes()), tally, "text binary, count long", chunks)
+
+
+def _window_counts(docs: DataFrame) -> DataFrame:
+    """The `count` of each `gram` of exactly `ORDER` symbols. A shorter framed word stays whole."""
     words = F.regexp_extract_all(text_or_empty(), F.lit(r"\p{L}+"), 0)
     starts = F.sequence(F.lit(1), F.greatest(F.length("word") - ORDER + 1, F.lit(1)))
     # Each symbol is one byte. Cut as a string, a long word would be walked anew for every window.
     return (
-        docs.select(F.explode(words).alias("word"))
-        .select(_framed(F.col("word")).cast("binary").alias("word"))
-        .select("word", F.explode(starts).alias("start"))
-        .select(F.substring("word", F.col("start"), ORDER).cast("string").alias("gram"))
+        _token_tallies(docs)
+        .select(F.explode(words).alias("word"), "count")
+        .withColumn("word", _framed(F.col("word")).cast("binary"))
+        .withColumn("start", F.explode(starts))
+        .withColumn("gram", F.substring("word", F.col("start"), ORDER).cast("string"))
+        .groupBy("gram")
+        .agg(F.sum("count").alias("count"))
     )
 
 
@@ -92,7 +116,7 @@ def count_character_grams(docs: DataFrame) -> DataFrame:
     endings = F.regexp_extract_all("gram", F.lit("(?=(.{2,}))."), 1)
     from_each_place = F.when(F.col("gram").endswith(" "), endings).otherwise(F.array("gram"))
     prefixes = F.array_distinct(F.array(*(F.left("gram", F.lit(n + 1)) for n in range(ORDER))))
-    rows = _windows(docs).groupBy("gram").count()
+    rows = _window_counts(docs)
     for grams in (from_each_place, prefixes):
         rows = rows.select(F.explode(grams).alias("gram"), "count")
     return rows.groupBy("gram").agg(F.sum("count").alias("count"))
