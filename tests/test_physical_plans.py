@@ -59,6 +59,13 @@ def test_trips_are_not_expanded_and_parsing_keeps_its_tasks(spark, data_dir):
     assert "Coalesce" not in plan_of(topic.arrival_lag_percentiles(spark, data_dir))
 
 
+def test_starts_and_ends_of_rides_are_shuffled_once_and_without_derived_columns(spark, data_dir):
+    plan = plan_of(reports.peak_concurrent_rides(spark, data_dir))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan, re.MULTILINE)
+    columns = [re.findall(r"(\w+)#", listed) for listed in shuffled]
+    assert columns == [["city", "at", "change"], ["city", "change", "peak", "at"]]
+
+
 def test_one_archive_day_reads_one_partition(spark, tmp_path):
     append_to_archive(rides(spark, ride(), ride("2024-01-02T00:00")), str(tmp_path))
     plan = plan_of(read_archive_day(spark, str(tmp_path), date(2024, 1, 2)))

@@ -1,6 +1,9 @@
 """Hand-worked cases for the reports, with settings other than those of the ready-made queries."""
 
 from datetime import date, timedelta
+from random import Random
+
+import pytest
 
 from tests.builders import (
     at,
@@ -20,6 +23,7 @@ from tests.builders import (
 )
 from tripflow import schemas
 from tripflow.operators import bookings, business, fleet, metric_history, topic_audit, zones
+from tripflow.session import session_settings
 
 MINUTE = timedelta(minutes=1)
 
@@ -78,6 +82,32 @@ def test_a_days_peak_can_be_at_midnight(spark):
     ]
 
 
+@pytest.mark.parametrize("block", [15 * MINUTE, 7 * 60 * MINUTE, timedelta(days=2)])
+def test_peaks_are_exact_when_equal_instants_lie_in_different_batches(spark, block):
+    random = Random(0)
+    hours = [at("1969-12-30T00:00") + timedelta(hours=hour) for hour in range(0, 97, 3)]
+    sent = [
+        ride("00:00", *random.choices([*hours, None], k=2), city=random.choice(["A", "", None]))
+        for _ in range(300)
+    ] * 2
+    known = [row for row in sent if None not in (row["city"], row["pickup_ts"], row["dropoff_ts"])]
+    peaks = {}
+    for hour in hours:
+        running = [row["city"] for row in known if row["pickup_ts"] <= hour < row["dropoff_ts"]]
+        for city in set(running):
+            if running.count(city) > peaks.get((hour.date(), city), (0,))[0]:
+                peaks[hour.date(), city] = (running.count(city), hour)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
+        result = rows_of(fleet.peak_concurrent_rides(rides(spark, *sent), block))
+    assert result == sorted(key + peak for key, peak in peaks.items())
+
+
+def test_rides_that_take_no_time_have_no_peak(spark):
+    sent = rides(spark, ride(), trip("01:00", None), trip("01:00", "01:00"), trip("02:00", "01:00"))
+    assert rows_of(fleet.peak_concurrent_rides(sent)) == []
+    assert rows_of(fleet.peak_concurrent_rides(rides(spark))) == []
+
+
 def test_silent_minutes_are_drops_but_the_open_minute_is_not_judged(spark):
     counts = {"00:00": 10, "00:01": 10, "00:02": 14, "00:04": 99}
     served = metrics(spark, *(metric(start, events=events) for start, events in counts.items()))

peak_concurrent_rides: shuffle starts and ends only once

Symptom: Every start and end of a ride was shuffled twice, first to merge equal instants and then to sort each quarter hour.
Evidence: On 1.8 million rides, those shuffles wrote 52 and 63 of 129 MB, and the first merged only 158 of the 3.06 million rows it moved.
Fix: Equal instants are merged within each Arrow batch, which still thins out a crowded one. Day and block are derived after the shuffle. Results are unchanged.
Effect: at 1 GB of input CPU 467 -> 397 s, shuffle 1.42 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 1473 -> 1278 s, shuffle 8.68 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 671 -> 436 MB; with hot keys, at 1 GB of input CPU 372 -> 378 s, shuffle 1.36 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -4,8 +4,10 @@ One city or one shared fleet account can hold a large part of all rides. So ride
 sorted within a short slot of time, never across a whole city or driver.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,19 +121,39 @@ def overlapping_trips(rides: DataFrame, block: timedelta = 5 * MINUTE) -> DataFr
     )
 
 
-def _highest_level(steps: DataFrame, *keys: str) -> DataFrame:
-    """Chain each group's steps in time order into one step.
+def _merged_per_batch(steps: DataFrame) -> DataFrame:
+    """Sum the `change` per `city` and instant `at` within each batch of rows.
+
+    This thins out a crowded instant. A `groupBy` would cost a shuffle of all the others as well.
+    """
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            instants = pa.table(batch).group_by(["city", "at"], use_threads=False)
+            sums = instants.aggregate([("change", "sum")])
+            yield from sums.rename_columns({"change_sum": "change"}).to_batches()
+
+    schema = "city string, at timestamp, change long"
+    return steps.select("city", "at", "change").mapInArrow(merge, schema)
+
+
+def _highest_level(steps: DataFrame, period: Column, peak: str = "peak") -> DataFrame:
+    """Chain a city's steps of each `period` in time order into one step.
 
     A step moves the level by `change` in all, and at the instant `at` reaches its highest point,
-    `peak` above where it began.
+    `peak` above where it began. Of the steps of one instant, those that go down come first, so that
+    they make no false peak. The period follows from `at` and so is not sent through the shuffle.
     """
-    in_order = Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    level = F.sum("change").over(in_order) - F.col("change") + F.col("peak")
+    in_order = Window.partitionBy("period", "city").orderBy("at", "change")
+    moved = F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     best = F.min(F.struct((-F.col("level")).alias("depth"), "at"))
     return (
-        steps.withColumn("level", level)
-        .groupBy(*keys)
+        steps.repartition("city", period)
+        .withColumn("period", period)
+        .withColumn("level", moved - F.col("change") + F.col(peak))
+        .groupBy("period", "city")
         .agg(F.sum("change").alias("change"), F.max("level").alias("peak"), best["at"].alias("at"))
+        .drop("period")
     )
 
 
@@ -139,20 +161,20 @@ def peak_concurrent_rides(rides: DataFrame, block: timedelta = 15 * MINUTE) -> D
     """Per city and UTC date, the most rides under way at once and when that first happened.
 
     Starts count +1 and ends -1. The running sum is taken within blocks of time and then over the
-    blocks of a day.
+    blocks of a day. Each day begins at zero, so ends at its closing midnight are left out.
     """
     ends = [
         F.struct(F.col(edge).alias("at"), F.lit(change).alias("change"))
         for edge, change in (("start", 1), ("end", -1))
     ]
-    instants = (
+    instants = _merged_per_batch(
         _split_at_slots(_trips(rides, "city"), DAY)
-        .select("city", F.col("slot").alias("day"), F.inline(F.array(*ends)))
-        .groupBy("city", "day", "at")
-        .agg(F.sum("change").alias("change"), F.sum("change").alias("peak"))
-        .withColumn("block", slot_of("at", block))
+        .select("city", "slot", F.inline(F.array(*ends)))
+        .where(slot_of("at", DAY) == F.col("slot"))
     )
-    days = _highest_level(_highest_level(instants, "block", "city", "day"), "city", "day")
+    midnight = floor_time("at", DAY)
+    blocks = _highest_level(instants, F.greatest(floor_time("at", block), midnight), peak="change")
+    days = _highest_level(blocks, midnight)
     return days.select(
         utc_date("at").alias("ride_date"),
         "city",
