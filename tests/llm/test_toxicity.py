@@ -12,8 +12,10 @@ import pytest
 from tests.builders import rows_of
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.test_physical_plans import plan_of
+from tripflow.llm import toxicity
 from tripflow.llm.deobfuscation import ORDER, count_character_grams, readings, train_restorer
 from tripflow.llm.toxicity import score_toxicity
+from tripflow.scratch import materialize
 
 INSULTS = ["idiot", "loser", "stupid", "fool", "worthless"]
 
@@ -159,6 +161,20 @@ def test_every_word_of_a_rich_abusive_vocabulary_counts(spark):
     assert min(scores[number] for number, _ in unseen[1:]) > 0.5
 
 
+def test_cues_that_cannot_tell_are_pooled_without_changing_the_others(spark, monkeypatch):
+    texts = [(n % 4 == 0, prose(n, 20) + " fool" * (n % 4 == 0)) for n in range(40)]
+    odd = [(True, ""), (False, ""), texts[1]]
+    labelled = spark.createDataFrame(texts + odd, "toxic boolean, text string").coalesce(2)
+    pooled = materialize(toxicity._cue_totals(labelled, materialize))
+    monkeypatch.setattr(toxicity, "_CUE_BUCKETS", 1)
+    whole = materialize(toxicity._cue_totals(labelled, materialize))
+    kept = set(rows_of(pooled.where("cue IS NOT NULL")))
+    assert set(rows_of(whole.where("toxic_examples > 1"))) <= kept <= set(rows_of(whole))
+    assert len(kept) < whole.count() / 2
+    telling = toxicity._telling_cues(pooled)
+    assert "fool " in telling and telling == toxicity._telling_cues(whole)
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     labels = spark.createDataFrame([(0, 0), (1, 0)], "doc_id long, toxic int")
     scores = score_toxicity(documents(spark, examples()[:3]), labels)

@@ -14,19 +14,21 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.batches import Columns, map_chunks, owners
 from tripflow.llm.deobfuscation import Restorer, train_restorer
 from tripflow.llm.documents import text_bytes
 from tripflow.llm.linear import descend, sigmoid
-from tripflow.scratch import workspace
+from tripflow.scratch import Store, workspace
 
 # A cue is so many first characters of a word and the space after it.
 _SHORTEST_CUE, _LONGEST_CUE = 3, 16
 # Twice the log likelihood ratio from which a cue's lean is significant, at the 5% level.
 _SIGNIFICANT = 3.84
+# At most so many integers are broadcast, however many cues there are. No score depends on it.
+_CUE_BUCKETS = 2**20
 _SPARSITY = 0.1
 _RIDGE = 0.5
 _ITERATIONS = 500
@@ -111,7 +113,7 @@ def _train(texts: DataFrame, labels: DataFrame, restorer: Broadcast, max_example
     with workspace(texts.sparkSession, "toxicity") as store:
         labelled = texts.join(F.broadcast(sample), "doc_id")
         examples = store(map_chunks(labelled, restore, "doc_id long, toxic boolean, text string"))
-        log_ratios = _telling_cues(store(_cue_totals(examples)))
+        log_ratios = _telling_cues(store(_cue_totals(examples, store)))
         cues = Cues(list(log_ratios))
         schema = "doc_id long, toxic boolean, cues array<int>, strengths array<float>"
         # One text per id keeps the bound even where many rows share an id.
@@ -140,18 +142,33 @@ def _list_cues(examples: pa.RecordBatch) -> Columns:
     return [cues, toxic, np.concatenate(found)]
 
 
-def _cue_totals(examples: DataFrame) -> DataFrame:
-    """Each cue's summed strength `in_toxic` and `in_clean` examples, in exact thousandths."""
+def _cue_totals(examples: DataFrame, store: Store) -> DataFrame:
+    """Each cue's summed strength `in_toxic` and `in_clean` examples, in exact thousandths.
+
+    Only a cue of several toxic examples is a candidate to be telling; of the others, just the sum
+    matters. So cues that share no hash bucket with a candidate are pooled as one null `cue` before
+    the shuffle. All other totals are complete.
+    """
     strength, toxic = F.rint(1000 * F.col("strength")), F.col("toxic").cast("int")
-    return (
-        map_chunks(examples, _list_cues, "cue string, toxic boolean, strength double")
-        .groupBy("cue")
-        .agg(
-            F.sum(toxic).alias("toxic_examples"),
-            F.sum(strength * toxic).alias("in_toxic"),
-            F.sum(strength * (1 - toxic)).alias("in_clean"),
-        )
-    )
+    parts = dict(toxic_examples=toxic, in_toxic=strength * toxic, in_clean=strength * (1 - toxic))
+
+    def listed(texts: DataFrame) -> DataFrame:
+        cues = map_chunks(texts, _list_cues, "cue string, toxic boolean, strength double")
+        return cues.withColumns(parts).select("cue", *parts)
+
+    def summed(cues: DataFrame) -> DataFrame:
+        return cues.groupBy("cue").agg(*(F.sum(name).alias(name) for name in parts))
+
+    toxic_totals = store(summed(listed(examples.where(F.col("toxic")))))
+    rows = toxic_totals.unionByName(listed(examples.where(~F.col("toxic"))))
+    bucket = F.pmod(F.hash("cue"), F.lit(_CUE_BUCKETS))
+    wanted = toxic_totals.where(_is_candidate()).select(bucket.alias("wanted")).distinct()
+    marked = rows.join(F.broadcast(wanted), bucket == F.col("wanted"), "left")
+    return summed(marked.withColumn("cue", F.when(F.col("wanted").isNotNull(), F.col("cue"))))
+
+
+def _is_candidate() -> Column:
+    return F.col("cue").isNotNull() & (F.col("toxic_examples") > 1)
 
 
 def _telling_cues(totals: DataFrame) -> Mapping[str, float]:
@@ -168,7 +185,7 @@ def _telling_cues(totals: DataFrame) -> Mapping[str, float]:
         for seen, share in ((toxic, chance), (clean, 1 - chance))
     )
     lean = F.log((toxic / chance + 1) / (clean / (1 - chance) + 1))
-    telling = totals.where((F.col("toxic_examples") > 1) & (lean > 0))
+    telling = totals.where(_is_candidate() & (lean > 0))
     significant = telling.where(2 * log_likelihood_ratio >= _SIGNIFICANT)
     return dict(sorted(significant.select("cue", lean).collect()))
 
